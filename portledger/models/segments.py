@@ -36,11 +36,14 @@ def segment_importers(lines: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:
         means=F.array(*map(F.mean, features)),
         spreads=F.array(*map(F.stddev_pop, features)),
     )
-    if not importers.n_rows:
+    means, spreads = importers.statistics["means"], importers.statistics["spreads"]
+    if not importers.n_rows or max(spreads) <= _MIN_SPREAD:
         return importers.rows.withColumn("segment", F.lit(1))
 
-    scales = zip(features, importers.statistics["means"], importers.statistics["spreads"])
-    scaled = [(x - mean) / sd if sd > _MIN_SPREAD else F.lit(0.0) for x, mean, sd in scales]
+    scaled = [
+        (feature - mean) / spread if spread > _MIN_SPREAD else F.lit(0.0)
+        for feature, mean, spread in zip(features, means, spreads)
+    ]
     points = importers.rows.withColumn("features", array_to_vector(F.array(*scaled)))
     model = KMeans(k=k, seed=seed, maxIter=60, tol=5e-3).fit(points)
 
