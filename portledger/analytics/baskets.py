@@ -5,9 +5,12 @@ import math
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from portledger.functions.measures import filled
 from portledger.functions.products import NO_DESCRIPTION
 from portledger.operators.joins import lookup_join
+from portledger.schema import empty_frame
 from portledger.workspace import materialize, measure
 
 _RESULT = "productos array<string>, n_docs bigint, lift double"
@@ -20,7 +23,7 @@ def frequent_baskets(lines: DataFrame, min_docs: int = 3, one_in: int = 1000) ->
     the mean basket size of them, however large one declaration is. FP-growth then finds the sets
     without listing each basket's combinations.
     """
-    contents = lines.where(F.col("nro_doc").isNotNull()).select("nro_doc", "producto").distinct()
+    contents = lines.where(filled("nro_doc")).select("nro_doc", "producto").distinct()
     contents = materialize(contents, "basket-contents")
     n_declarations = contents.select("nro_doc").distinct().count()
     needed = max(min_docs, math.ceil(n_declarations / one_in))
@@ -41,7 +44,7 @@ def frequent_baskets(lines: DataFrame, min_docs: int = 3, one_in: int = 1000) ->
         "baskets",
     )
     if baskets.n_rows < needed:
-        return lines.sparkSession.createDataFrame([], _RESULT)
+        return empty_frame(lines.sparkSession, StructType.fromDDL(_RESULT))
 
     # Half a basket below the count, so that rounding the share back up gives exactly `needed`.
     model = FPGrowth(minSupport=(needed - 0.5) / baskets.n_rows).fit(baskets.rows)

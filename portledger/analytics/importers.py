@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from portledger.functions.measures import (
     as_doubles,
+    filled,
     leader,
     percent,
     share_pct,
@@ -26,7 +27,7 @@ def importer_ranking(lines: DataFrame) -> DataFrame:
     """All importers by value, with share and running share. Ties have one rank and one total."""
     sums = materialize(lines.groupBy("importador").agg(*totals("fob_usd")), "importers")
     whole = sums.agg(F.sum("fob_usd")).scalar()
-    importers = sums.dropna(subset="importador")
+    importers = sums.where(filled("importador"))
     levels = importers.groupBy("fob_usd").agg(
         F.count("*").alias("n_tied"),
         F.count("*").alias("n_so_far"),
@@ -44,7 +45,7 @@ def importer_ranking(lines: DataFrame) -> DataFrame:
 
 def market_concentration(lines: DataFrame, n: int = 3) -> DataFrame:
     """The `n` largest importers with their running share of the value of all lines."""
-    importers = lines.dropna(subset="importador").groupBy("importador").agg(*totals("fob_usd"))
+    importers = lines.where(filled("importador")).groupBy("importador").agg(*totals("fob_usd"))
     largest = top_rows(importers, [F.desc("fob_usd"), "importador"], n)
     so_far = F.sum("fob_usd").over(Window.orderBy("position"))
     whole = lines.agg(F.sum("fob_usd")).scalar()
@@ -59,7 +60,7 @@ def concentration_by_tariff(lines: DataFrame) -> DataFrame:
     market = ["anio", "partida"]
     stake = F.col("stake")
     stakes = (
-        lines.dropna(subset=[*market, "importador"])
+        lines.where(filled(*market, "importador"))
         .groupBy(*market, "importador")
         .agg(F.sum("fob_usd").alias("stake"))
         .where(stake > 0)
@@ -93,7 +94,7 @@ def importer_profiles(lines: DataFrame, period: Period = REPORTING_PERIOD) -> Da
     """Each importer's size, reach, main port, main supplier and months of activity."""
     facets = ("pais_origen", "proveedor", "aduana", "month")
     by_facet = (
-        lines.where(F.col("importador").isNotNull())
+        lines.where(filled("importador"))
         .withColumn("month", period.month_of(F.col("anio"), F.col("mes")))
         .groupingSets([["importador", facet] for facet in facets], "importador", *facets)
         .agg(*value_and_ops(), (F.grouping("month") == 0).alias("by_month"))
@@ -128,7 +129,7 @@ def importer_cohorts(lines: DataFrame, period: Period = REPORTING_PERIOD) -> Dat
 
     size, active = F.count("*"), F.count_if("active")
     return (
-        lines.where(F.col("importador").isNotNull() & year.isin(*period.years))
+        lines.where(filled("importador") & year.isin(*period.years))
         .groupBy("importador")
         .agg(F.min(year).alias("cohort"), F.array(*map(activity, period.years)).alias("years"))
         .select("cohort", F.inline("years"))

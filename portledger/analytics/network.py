@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portledger.functions.measures import total, totals
+from portledger.functions.measures import filled, total, totals
 from portledger.operators.graphs import page_rank, with_component
 from portledger.operators.joins import lookup_join
 from portledger.operators.ranking import with_ids
@@ -35,7 +35,7 @@ def influence(lines: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
 
 def _pairs(lines: DataFrame) -> DataFrame:
-    return lines.dropna(subset=_ROLES).groupBy(*_ROLES).agg(*totals("fob_usd"))
+    return lines.where(filled(*_ROLES)).groupBy(*_ROLES).agg(*totals("fob_usd"))
 
 
 def _as_graph(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:

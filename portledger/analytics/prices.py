@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from portledger.functions.measures import (
     as_doubles,
+    filled,
     is_priced,
     line_count,
     price_per_litre,
@@ -17,7 +18,7 @@ from portledger.operators.quantiles import exact_quantiles
 def price_bands(lines: DataFrame) -> DataFrame:
     """Exact price quartiles and the average price by year and tariff code."""
     market = ["anio", "partida"]
-    priced = lines.where(is_priced()).dropna(subset=market).withColumn("price", price_per_litre())
+    priced = lines.where(is_priced()).where(filled(*market)).withColumn("price", price_per_litre())
     quartiles = exact_quantiles(priced, market, "price", p25=0.25, p50=0.5, p75=0.75)
     sums = priced.groupBy(*market).agg(line_count(), *totals("fob_usd", "cantidad_litros"))
     return sums.join(quartiles, market).select(
@@ -32,7 +33,7 @@ def guide_prices(lines: DataFrame, rank_error: float = 0.002) -> DataFrame:
     estimates = F.percentile_approx(price_per_litre(), [*quantiles.values()], round(1 / rank_error))
     return (
         lines.where(is_priced())
-        .dropna(subset=pair)
+        .where(filled(*pair))
         .groupBy(*pair)
         .agg(line_count(), *(estimates[index].alias(name) for index, name in enumerate(quantiles)))
     )

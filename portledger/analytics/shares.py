@@ -5,7 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from portledger.functions.measures import as_doubles, leader, share_pct, totals, value_and_ops
+from portledger.functions.measures import (
+    as_doubles,
+    filled,
+    leader,
+    share_pct,
+    totals,
+    value_and_ops,
+)
 
 
 def value_share(
@@ -36,7 +43,7 @@ def trade_routes(lines: DataFrame) -> DataFrame:
     """Value from each country through each port to each state, with its weight at either end."""
     route = ["pais_origen", "aduana", "estado"]
     routes = (
-        lines.dropna(subset=route)
+        lines.where(filled(*route))
         .groupBy(*route)
         .agg(*value_and_ops(), F.count_distinct("importador").alias("n_importadores"))
     )
@@ -52,4 +59,4 @@ def _stacked(lines: DataFrame, dimensions: Sequence[str], kept: str) -> DataFram
     """One row per line and dimension with a non-null `member`, so that one scan serves all."""
     members = [F.col(name).cast("string").alias(name) for name in dimensions]
     stacked = lines.unpivot(["fob_usd", kept], members, "dimension", "member")
-    return stacked.where(F.col("member").isNotNull())
+    return stacked.where(filled("member"))

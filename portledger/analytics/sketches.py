@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from portledger.functions.measures import line_count, totals
+from portledger.functions.measures import filled, line_count, totals
 
 # Name of each estimate and the field whose distinct values it counts.
 COUNTED = {"n_importadores": "importador", "n_proveedores": "proveedor", "n_docs": "nro_doc"}
@@ -17,7 +17,7 @@ def monthly_summaries(lines: DataFrame, precision: int = 14) -> DataFrame:
         value = F.when(F.col(field).isNotNull(), F.xxhash64(field))
         return F.hll_sketch_agg(value, precision).alias(field)
 
-    dated = lines.where(F.col("anio").isNotNull())
+    dated = lines.where(filled("anio"))
     return dated.groupBy("anio", "mes", "categoria").agg(line_count(), *map(sketch, COUNTED.values()))
 
 

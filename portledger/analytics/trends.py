@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from portledger.functions.measures import (
     as_doubles,
+    filled,
     growth_pct,
     is_priced,
     percent,
@@ -61,7 +62,7 @@ def like_for_like_growth(lines: DataFrame, period: Period = REPORTING_PERIOD) ->
     years = Window.partitionBy("categoria").orderBy("anio")
     follows_directly = F.lag("anio").over(years) == F.col("anio") - 1
     growth = (
-        lines.where(F.col("mes").between(1, period.end[1]) & F.col("anio").isNotNull())
+        lines.where(F.col("mes").between(1, period.end[1]) & filled("anio"))
         .groupBy("anio", "categoria")
         .agg(*totals("fob_usd"))
         .withColumn("previous_usd", F.when(follows_directly, F.lag("fob_usd").over(years)))
@@ -105,7 +106,7 @@ def price_volume_split(lines: DataFrame, earlier: int, later: int) -> DataFrame:
         return F.sum(F.when(F.col("anio") == year, F.col(amount)))
 
     origins = (
-        lines.where(is_priced() & F.col("partida").isNotNull() & F.col("anio").isin(earlier, later))
+        lines.where(is_priced() & filled("partida") & F.col("anio").isin(earlier, later))
         .groupBy("partida", "pais_origen")
         .agg(
             yearly("fob_usd", earlier).alias("value_before"),

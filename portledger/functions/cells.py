@@ -29,15 +29,12 @@ MISSING_TOKENS = (
     "null",
 )
 
-_NUMBER = r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
-_PLAIN_WHOLE = r"^[0-9]++\z"
-_PLAIN_DECIMAL = r"^-?[0-9]++\.?[0-9]*+\z"
-_ZERO = r"^[^1-9eE]*+(?:[eE]|\z)"
-# Exponents of six digits and more are settled by their sign; a cast would try to expand them.
-_VANISHING = r"[eE]-0*+[0-9]{6}"
-_IMMENSE = r"[eE]\+?0*+[0-9]{6}"
-
-_WHOLE = DecimalType(18, 0)
+_MANTISSA = r" *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+_NUMBER = rf"^{_MANTISSA}(?:[eE][+-]?[0-9]++)? *+\z"
+# A cast would try to expand an exponent of six digits or more, so those are settled by their sign.
+_CASTABLE = rf"^{_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,5}})? *+\z"
+_VANISHING = rf"^{_MANTISSA}[eE]-0*+[0-9]{{6,}} *+\z"
+_ZERO = r"^ *+[+-]?(?:0++\.?0*+|\.0++)(?:[eE][+-]?[0-9]++)? *+\z"
 
 
 def present(cell: Column) -> Column:
@@ -56,25 +53,21 @@ def is_whole(number: Column) -> Column:
     digits = F.rtrim(F.replace(mantissa, F.lit(".")), F.lit("0"))
     decimals = F.length(digits) - F.length(F.substring_index(mantissa, ".", 1))
     exponent = F.regexp_extract(number, r"[eE]([+-]?[0-9]+)", 1).try_cast("double")
-    return number.rlike(_ZERO) | (decimals <= F.coalesce(exponent, F.lit(0.0)))
+    return number.rlike(rf"^[0-9]++\z|{_ZERO}") | (decimals <= F.coalesce(exponent, F.lit(0.0)))
 
 
 def to_amount(cell: Column) -> Column:
     """The number rounded to six places, halves away from zero; null if it is none or too large."""
-    return F.when(cell.rlike(_PLAIN_DECIMAL), cell.try_cast(AMOUNT)).when(
-        is_number(cell), _to_decimal(cell, AMOUNT)
-    )
+    return _to_decimal(cell, AMOUNT)
 
 
 def to_whole(cell: Column) -> Column:
     """The whole number of up to 18 digits that the cell spells (`2.2060091E7`), else null."""
-    number = F.when(cell.rlike(_PLAIN_WHOLE), cell.try_cast(_WHOLE)).when(
-        is_number(cell) & is_whole(cell), _to_decimal(cell, _WHOLE)
-    )
-    return number.cast("bigint")
+    return F.when(is_whole(cell), _to_decimal(cell, DecimalType(18, 0)).cast("bigint"))
 
 
-def _to_decimal(number: Column, kind: DecimalType) -> Column:
-    return F.when(number.rlike(f"{_ZERO}|{_VANISHING}"), F.lit(0).cast(kind)).when(
-        ~number.rlike(_IMMENSE), number.try_cast(kind)
+def _to_decimal(cell: Column, kind: DecimalType) -> Column:
+    return F.coalesce(
+        F.when(cell.rlike(_CASTABLE), cell.try_cast(kind)),
+        F.when(cell.rlike(f"{_ZERO}|{_VANISHING}"), F.lit(0).cast(kind)),
     )

@@ -1,26 +1,25 @@
-"""SHA-256 fingerprints, so that equal lines and files are found without shuffling them whole."""
+"""Fingerprints, so that equal lines and files are found without shuffling them whole."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from portledger.schema import EXPORT_FIELDS, TEXT_FIELDS
+from portledger.schema import FIELD_TYPES
 
+LINE_KEY = ("line_hash_1", "line_hash_2")
 
-def fingerprint(content: Column) -> Column:
-    """The 32-byte digest of a text or of a file's bytes."""
+
+def file_digest(content: Column) -> Column:
+    """The SHA-256 digest of a file's bytes."""
     return F.unhex(F.sha2(content, 256))
 
 
-def line_fingerprint() -> Column:
-    """A digest that two lines share if all sixteen export fields are equal, null equal to null.
+def line_key() -> dict[str, Column]:
+    """The `LINE_KEY` columns, which lines share if all sixteen fields are equal, nulls included.
 
-    Each text is preceded by its length, so no content can imitate a field boundary or a null.
+    Two differently seeded 64-bit hashes: among a trillion lines, the chance that any two unequal
+    ones share both is about one in 10^15. A cryptographic digest would triple the cost of a scan.
     """
-
-    def encoded(name: str) -> Column:
-        value = F.col(name).cast("string")
-        if name in TEXT_FIELDS:
-            value = F.concat(F.octet_length(value).cast("string"), F.lit(":"), value)
-        return F.coalesce(value, F.lit(""))
-
-    return fingerprint(F.concat_ws("|", *map(encoded, EXPORT_FIELDS)))
+    fields = [F.col(name).cast(kind) for name, kind in FIELD_TYPES.items()]
+    # The hash skips nulls, so which fields are null is hashed too.
+    parts = [*fields, *(field.isNull() for field in fields)]
+    return dict(zip(LINE_KEY, (F.xxhash64(*parts), F.xxhash64(F.lit(1), *reversed(parts)))))

@@ -1,5 +1,8 @@
 """Aggregates and ratios with the report's conventions for missing values and zero totals."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +11,11 @@ def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def filled(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike `dropna`, this is pushed down to the scan."""
+    return reduce(operator.and_, (F.col(name).isNotNull() for name in names))
+
+
 def total(amount: Column | str, where: Column | None = None) -> Column:
     """The sum over all rows or those meeting `where`; nulls are skipped and no values give 0."""
     counted = amount if where is None else F.when(where, _column(amount))

@@ -62,7 +62,7 @@ PRODUCT_RULES = (
 
 def prepared_text(description: Column) -> Column:
     """The whole description as rules see it: upper-cased and stripped, never null."""
-    return strip(F.upper(F.coalesce(description, F.lit(NO_DESCRIPTION))))
+    return F.coalesce(F.upper(strip(description)), F.lit(NO_DESCRIPTION))
 
 
 def first_rule(text: Column, rules: Sequence[ProductRule] = PRODUCT_RULES) -> Column:

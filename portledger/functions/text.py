@@ -4,24 +4,20 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every code point with the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680"
-    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
-# The ASCII file, group, record and unit separators.
-SEPARATORS = "\x1c\x1d\x1e\x1f"
+_WHITE_SPACE = r"\p{IsWhite_Space}"
+# White space and the ASCII file, group, record and unit separators.
+_PADDING = rf"[{_WHITE_SPACE}\x1c-\x1f]"
 
 
 def strip(text: Column) -> Column:
-    """Remove white space and separators from both ends; `trim` removes plain spaces only."""
-    return F.btrim(text, F.lit(WHITE_SPACE + SEPARATORS))
+    """Remove Unicode white space and separators from both ends; `trim` knows plain spaces only."""
+    stripped = F.regexp_replace(text, rf"^{_PADDING}++|(?<!{_PADDING}){_PADDING}++\z", "")
+    return F.when(_has_plain_ends(text), text).otherwise(stripped)
 
 
 def is_untidy(text: Column) -> Column:
-    """Whether the text is empty, or begins or ends with white space."""
-    return (text == "") | (F.btrim(text, F.lit(WHITE_SPACE)) != text)
+    """Whether the text is empty, or begins or ends with Unicode white space."""
+    return ~_has_plain_ends(text) & text.rlike(rf"^\z|^{_WHITE_SPACE}|{_WHITE_SPACE}\z")
 
 
 def normalize(text: Column, form: str) -> Column:
@@ -45,3 +41,9 @@ def without_accents(text: Column) -> Column:
 def words(text: Column, min_letters: int) -> Column:
     """The maximal runs of at least `min_letters` letters, in order of appearance."""
     return F.regexp_extract_all(text, F.lit(rf"\p{{L}}{{{min_letters},}}"), 0)
+
+
+def _has_plain_ends(text: Column) -> Column:
+    """Whether the first and last byte are visible ASCII, which spares most texts a regex."""
+    first, last = (F.substring(text.cast("binary"), at, 1) for at in (1, -1))
+    return first.between(b"!", b"~") & last.between(b"!", b"~")

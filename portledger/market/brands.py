@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from portledger.functions.measures import (
     as_doubles,
+    filled,
     is_priced,
     line_count,
     ratio,
@@ -52,8 +53,8 @@ def competitor_matrix(lines: DataFrame, brands: DataFrame) -> DataFrame:
 def formulation_mix(lines: DataFrame, brands: DataFrame) -> DataFrame:
     """Each year's branded value by alcohol base; a brand without one forms a group of its own."""
     mix = (
-        with_brand(lines.where(F.col("anio").isNotNull()), brands, "formulacion")
-        .where(F.col("brand_id").isNotNull())
+        with_brand(lines.where(filled("anio")), brands, "formulacion")
+        .where(filled("brand_id"))
         .groupBy("anio", "formulacion")
         .agg(F.count_distinct("brand_id").alias("n_brands"), *totals("fob_usd", "cantidad_litros"))
     )

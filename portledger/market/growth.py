@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from portledger.functions.measures import as_doubles, ratio, total
+from portledger.functions.measures import as_doubles, filled, ratio, total
 
 
 def compound_growth(
@@ -13,7 +13,7 @@ def compound_growth(
 
     The rate is null unless the first value is above 0 and the last is at least 0.
     """
-    members = lines.where(F.col(by).isNotNull()).groupBy(by)
+    members = lines.where(filled(by)).groupBy(by)
     growth = members.agg(
         _value_in(first_year).alias("v0"),
         _value_in(last_year).alias("v1"),
@@ -32,7 +32,7 @@ def project_value(
     projected = F.col("v1") * F.pow(ratio("v1", "v0"), spans)
     return (
         compound_growth(lines, first_year, last_year, by)
-        .where(F.col("cagr_pct").isNotNull())
+        .where(filled("cagr_pct"))
         .withColumn("anio", F.explode(F.sequence(F.lit(last_year + 1), F.lit(until))))
         .select(by, "anio", projected.alias("projected_usd"))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from portledger.functions.measures import as_doubles, percent, totals
+from portledger.functions.measures import as_doubles, filled, percent, totals
 from portledger.functions.tariffs import heading
 
 # The ad valorem rates of a market and heading, in the order in which they compound.
@@ -18,7 +18,7 @@ def combined_rate() -> Column:
 
 def value_by_heading(lines: DataFrame) -> DataFrame:
     """`fob_usd` of each traded four-digit heading `hs4`."""
-    coded = lines.where(F.col("partida").isNotNull())
+    coded = lines.where(filled("partida"))
     return coded.groupBy(heading(F.col("partida")).alias("hs4")).agg(*totals("fob_usd"))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from portledger.functions.measures import leader, line_count, total, totals
+from portledger.functions.measures import filled, leader, line_count, total, totals
 from portledger.functions.text import without_accents, words
 from portledger.models.phrase_classifier import classify, learn_phrases
 from portledger.operators.joins import lookup_join
@@ -29,7 +29,7 @@ def discover_families(lines: DataFrame, min_wordings: int = 3, one_in: int = 500
     """
     text = F.array_join(words(without_accents(F.upper("producto_raw")), min_letters=2), " ")
     descriptions = (
-        with_product(lines.where(F.col("producto_raw").isNotNull()))
+        with_product(lines.where(filled("producto_raw")))
         .groupBy("producto_raw")
         .agg(line_count(), *totals("fob_usd"), F.max("rule_no").alias("rule_no"))
         .where(F.col("rule_no").isNull())

@@ -7,7 +7,7 @@ Lines of the hold-out year are scored but not learned from, so each run reports
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from portledger.functions.measures import leader, line_count, price_per_litre, total, totals
+from portledger.functions.measures import filled, leader, line_count, price_per_litre, total, totals
 from portledger.functions.periods import REPORTING_PERIOD
 from portledger.functions.text import words
 from portledger.models.phrase_classifier import classify, learn_phrases
@@ -24,12 +24,12 @@ def predict_tariff_codes(lines: DataFrame, holdout_year: int = HOLDOUT_YEAR) ->
 
     `confidence` is that phrase's. A text without a known phrase gets the commonest code.
     """
-    described = lines.where(F.col("producto_raw").isNotNull()).withColumns(
+    described = lines.where(filled("producto_raw")).withColumns(
         {"split": _split("partida", holdout_year), "text": F.upper("producto_raw")}
     )
     label = F.when(F.col("split") == "train", F.col("partida")).alias("label")
     texts = materialize(described.groupBy("text", label).agg(line_count()), "descriptions")
-    examples = texts.where(F.col("label").isNotNull())
+    examples = texts.where(filled("label"))
 
     predictions = classify(texts.select("text").distinct(), learn_phrases(examples))
     codes = examples.groupBy("label").agg(*totals("n_lines"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from portledger.functions.measures import leader, line_count, totals
+from portledger.functions.measures import filled, leader, line_count, totals
 from portledger.functions.products import NO_DESCRIPTION
 from portledger.functions.text import normalize
 from portledger.operators.graphs import with_component
@@ -22,7 +22,7 @@ def resolve_companies(lines: DataFrame, name: str = "importador", min_length: in
     chains of links join, however long.
     """
     key = F.regexp_replace(normalize(F.upper(name), "NFD"), r"[^\p{L}\p{Nd}]+", "")
-    spellings = lines.dropna(subset=name).groupBy(name).agg(line_count(), *totals("fob_usd"))
+    spellings = lines.where(filled(name)).groupBy(name).agg(line_count(), *totals("fob_usd"))
     spellings = materialize(with_ids(spellings.withColumn("key", key), "node"), "spellings")
 
     keyed = spellings.where(F.col("key") != "")

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portledger.functions.measures import is_priced, line_count, percent, ratio, total
+from portledger.functions.measures import filled, is_priced, line_count, percent, ratio, total
 from portledger.functions.tariffs import DISTILLED
 from portledger.workspace import measure
 
@@ -20,7 +20,7 @@ def segment_importers(lines: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:
     """
     value = F.sum("fob_usd")
     importers = (
-        lines.where(is_priced() & F.col("importador").isNotNull())
+        lines.where(is_priced() & filled("importador"))
         .groupBy("importador")
         .agg(
             value.cast("double").alias("fob_usd"),

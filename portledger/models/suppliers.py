@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from portledger.functions.measures import filled
 from portledger.operators.joins import lookup_join
 from portledger.operators.ranking import number_rows, top_rows_per_group
 from portledger.session import run_together
@@ -21,7 +22,7 @@ def suggest_suppliers(
     this takes the same work for every link, however large a hub is. Places that the walks leave
     open go to the suppliers with the most customers. The walks are hashed, so results repeat.
     """
-    history = lines.where(F.col("anio") <= last_year).select(*_PAIR).dropna().distinct()
+    history = lines.where(F.col("anio") <= last_year).where(filled(*_PAIR)).select(*_PAIR).distinct()
     history = materialize(history, "history")
 
     def degrees(actor: str, name: str) -> MeasuredTable:

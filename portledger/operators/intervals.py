@@ -1,26 +1,62 @@
 """Count the rows near each probe in time, without forming the matching pairs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from portledger.operators.joins import lookup_join
 from portledger.operators.ranking import accumulate
+from portledger.workspace import measure
 
 
-def matches_within(probes: DataFrame, targets: DataFrame, key: str, reach: int) -> DataFrame:
+def matches_within(
+    probes: DataFrame, targets: DataFrame, keys: Sequence[str], reach: int
+) -> DataFrame:
     """For each probe's `row_id`: `n_matches` and `first_match`, the lowest matching `row_id`.
 
-    Both inputs have `row_id`, the `key` column and a bigint `time`. A target matches if its key
-    is equal and its time is at most `reach` away.
+    Both inputs have `row_id`, the `keys` and a bigint `time`. A target matches if its keys are
+    equal and its time is at most `reach` away. The work is linear even if all keys are the same.
 
-    Time is cut into blocks twice as long as the reach, so a probe's interval is the end of one
-    block plus the start of the next. Running counts and minima over each block, one forwards and
-    one backwards, answer both halves. The work is linear even if every row has the same key.
+    Most probes reach either all of their key's targets or none, which one summary per key settles.
+    Only the others are swept.
     """
     if reach <= 0:
         raise ValueError("reach must be positive")
+    spans = targets.groupBy(*keys).agg(
+        F.count("*").alias("n_targets"),
+        F.min("row_id").alias("lowest"),
+        F.min("time").alias("earliest"),
+        F.max("time").alias("latest"),
+    )
+    start, end = F.col("time") - reach, F.col("time") + reach
+    reaches_all = (start <= F.col("earliest")) & (F.col("latest") <= end)
+    overlaps = (start <= F.col("latest")) & (F.col("earliest") <= end)
+    summarised = lookup_join(probes, spans, keys, "left").select(
+        "row_id",
+        *keys,
+        "time",
+        F.when(reaches_all, F.col("n_targets")).otherwise(0).alias("n_matches"),
+        F.when(reaches_all, F.col("lowest")).alias("first_match"),
+        F.coalesce(overlaps & ~reaches_all, F.lit(False)).alias("open"),
+    )
+    summarised = measure(summarised, "probes", any_open=F.bool_or("open"))
+    settled = summarised.rows.where(~F.col("open")).select("row_id", "n_matches", "first_match")
+    if not summarised.statistics["any_open"]:
+        return settled
+    unsettled = summarised.rows.where("open")
+    nearby = lookup_join(targets, unsettled.select(*keys).distinct(), keys, "left_semi")
+    return settled.unionByName(_sweep(unsettled, nearby, keys, reach))
+
+
+def _sweep(probes: DataFrame, targets: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
+    """Running counts and minima in both directions over blocks of time twice the reach long.
+
+    A probe's interval is the end of one such block plus the start of the next.
+    """
     time = F.col("time")
 
-    def sweep(direction: int, moment: Column) -> Column:
+    def visit(direction: int, moment: Column) -> Column:
         return F.struct(
             F.lit(direction).alias("direction"),
             (moment - F.pmod(moment, F.lit(2 * reach))).alias("block"),
@@ -30,19 +66,19 @@ def matches_within(probes: DataFrame, targets: DataFrame, key: str, reach: int)
     def events(rows: DataFrame, is_probe: bool) -> DataFrame:
         offset = reach if is_probe else 0
         return rows.select(
-            key,
+            *keys,
             "row_id",
             F.lit(is_probe).alias("is_probe"),
             F.lit(0 if is_probe else 1).alias("n_matches"),
             (F.lit(None) if is_probe else F.col("row_id")).alias("first_match"),
-            F.inline(F.array(sweep(1, time + offset), sweep(-1, time - offset))),
+            F.inline(F.array(visit(1, time + offset), visit(-1, time - offset))),
         )
 
     swept = accumulate(
         events(targets, is_probe=False).unionByName(events(probes, is_probe=True)),
         order=["moment", "is_probe", "row_id"],
         aggregates={"n_matches": F.sum, "first_match": F.min},
-        by=[key, "direction", "block"],
+        by=[*keys, "direction", "block"],
     )
     return (
         swept.where("is_probe")

@@ -3,19 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portledger.functions.measures import totals
+from portledger.functions.measures import filled, totals
 from portledger.functions.periods import Period
 
 
 def in_period(lines: DataFrame, period: Period) -> DataFrame:
     """The enriched lines of the period, each with its month number as `month`."""
     month = period.month_of(F.col("anio"), F.col("mes"))
-    return lines.withColumn("month", month).where(F.col("month").isNotNull())
+    return lines.withColumn("month", month).where(filled("month"))
 
 
 def monthly_series(lines: DataFrame, by: str, period: Period) -> DataFrame:
     """`fob_usd` in every `month` of the period, 0 if empty, for each non-null member of `by`."""
-    sums = in_period(lines, period).dropna(subset=by).groupBy(by, "month").agg(*totals("fob_usd"))
+    sums = in_period(lines, period).where(filled(by)).groupBy(by, "month").agg(*totals("fob_usd"))
     one_per_month = F.map_from_entries(F.collect_list(F.struct("month", "fob_usd")))
     calendar = F.sequence(F.lit(period.months[0]).cast("bigint"), F.lit(period.months[-1]))
     value = F.coalesce(F.try_element_at("sums", F.col("month")), F.lit(0))

@@ -3,26 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portledger.functions.fingerprints import line_fingerprint
+from portledger.functions.fingerprints import LINE_KEY, line_key
 from portledger.operators.joins import lookup_join
 from portledger.operators.ranking import number_rows
 from portledger.schema import EXPORT_FIELDS
 from portledger.sinks.tables import replace_table
-from portledger.workspace import measure
 
 
 def count_copies(primary: DataFrame, secondary: DataFrame, *fields: str) -> DataFrame:
-    """Each distinct `line` fingerprint with the named fields, `n_primary` and `n_secondary`."""
+    """Each distinct line's key with the named fields, `n_primary` and `n_secondary`."""
 
     def side(lines: DataFrame, is_primary: bool) -> DataFrame:
-        return lines.select(
-            line_fingerprint().alias("line"), *fields, F.lit(is_primary).alias("is_primary")
-        )
+        keyed = lines.withColumns(line_key())
+        return keyed.select(*LINE_KEY, *fields, F.lit(is_primary).alias("is_primary"))
 
     return (
         side(primary, True)
         .unionByName(side(secondary, False))
-        .groupBy("line", *fields)
+        .groupBy(*LINE_KEY, *fields)
         .agg(
             F.count_if(F.col("is_primary")).alias("n_primary"),
             F.count_if(~F.col("is_primary")).alias("n_secondary"),
@@ -38,10 +36,8 @@ def merge_exports(primary: DataFrame, secondary: DataFrame) -> DataFrame:
     """
     copies = count_copies(primary, secondary)
     short = copies.where(F.col("n_secondary") > F.col("n_primary")).drop("n_secondary")
-    candidates = lookup_join(
-        secondary.withColumn("line", line_fingerprint()), measure(short, "surplus"), ["line"]
-    )
-    numbered = number_rows(candidates, ["row_id"], "copy", by=["line"])
+    candidates = lookup_join(secondary.withColumns(line_key()), short, LINE_KEY)
+    numbered = number_rows(candidates, ["row_id"], "copy", by=LINE_KEY)
     added = numbered.where(F.col("copy") > F.col("n_primary"))
 
     if "origin" not in primary.columns:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portledger.functions.measures import as_doubles, totals
+from portledger.functions.measures import as_doubles, filled, totals
 from portledger.operators.joins import lookup_join
 from portledger.report.enrichment import with_period, with_tariff_labels
 from portledger.report.layers import tally
@@ -27,7 +27,7 @@ _SUMS = ("fob_usd", "ops", "peso_kg", "n_lines")
 
 def newest_exports(updates: DataFrame) -> MeasuredTable:
     """Each non-null `nro_doc` among the update rows with its highest `export_no`."""
-    declarations = updates.dropna(subset="nro_doc").groupBy("nro_doc")
+    declarations = updates.where(filled("nro_doc")).groupBy("nro_doc")
     return measure(declarations.agg(F.max("export_no").alias("export_no")), "newest-exports")
 
 
@@ -158,7 +158,7 @@ class MonthlyLayer:
 
 
 def _signed_sums(lines: DataFrame) -> DataFrame:
-    dated = tally(with_tariff_labels(with_period(lines))).dropna(subset=list(_MONTH))
+    dated = tally(with_tariff_labels(with_period(lines))).where(filled(*_MONTH))
     return dated.select(*_MONTH, *((F.col(name) * F.col("sign")).alias(name) for name in _SUMS))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portledger.functions.measures import is_priced, price_per_litre
+from portledger.functions.measures import filled, is_priced, price_per_litre
 from portledger.operators.joins import lookup_join
 from portledger.operators.quantiles import exact_quantiles, order_statistics
 
@@ -18,7 +18,7 @@ def exchange_rate_faults(
     month = ["anio", "mes"]
     rate, month_rate, expected = F.col("tasa_cambio"), F.col("month_rate"), F.col("expected_mxn")
     middles = order_statistics(
-        enriched.where(rate > 0).dropna(subset=month),
+        enriched.where(rate > 0).where(filled(*month)),
         month,
         "tasa_cambio",
         lambda n: [F.floor((n - 1) / 2), F.floor(n / 2)],
@@ -30,7 +30,7 @@ def exchange_rate_faults(
     # Narrowed so that scaling keeps all twelve places. What does not fit dwarfs any peso amount.
     narrowed = expected.try_cast("decimal(30,12)")
     mismatch = F.abs(F.col("fob_mxn") - narrowed) * 100 > F.abs(narrowed) * value_tolerance_pct
-    value_off = F.coalesce(mismatch, expected.isNotNull() & F.col("fob_mxn").isNotNull())
+    value_off = F.coalesce(mismatch, expected.isNotNull() & filled("fob_mxn"))
     return (
         lookup_join(enriched, medians, month, "left")
         .withColumn("expected_mxn", F.col("fob_usd") * rate)
@@ -54,7 +54,7 @@ def price_outliers(enriched: DataFrame, factor: float = 5.0, min_peers: int = 10
     value.
     """
     peers = ["partida", "pais_origen", "anio"]
-    priced = enriched.where(is_priced()).dropna(subset=peers).withColumn("price", price_per_litre())
+    priced = enriched.where(is_priced()).where(filled(*peers)).withColumn("price", price_per_litre())
     medians = exact_quantiles(priced, peers, "price", median_price=0.5)
     ratio = F.col("ratio")
 

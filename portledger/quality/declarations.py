@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from portledger.functions.measures import as_doubles, line_count, total, totals
+from portledger.functions.measures import as_doubles, filled, line_count, total, totals
 
 # Fields that should be the same on all lines of a declaration.
 HEADER_FIELDS = ("anio", "mes", "importador", "aduana", "peso_kg")
@@ -16,7 +16,7 @@ def declaration_totals(enriched: DataFrame) -> DataFrame:
     """One row per document number: its sums, its weight once, and whether headers disagree."""
     disagreement = reduce(operator.or_, (F.min(name) != F.max(name) for name in HEADER_FIELDS))
     declarations = (
-        enriched.where(F.col("nro_doc").isNotNull())
+        enriched.where(filled("nro_doc"))
         .groupBy("nro_doc")
         .agg(
             line_count(),
@@ -47,7 +47,7 @@ def monthly_weight(enriched: DataFrame) -> DataFrame:
     allocated = F.when(unnumbered, F.col("summed_kg")).otherwise(weight * share)
     return (
         parts.withColumn("allocated_kg", allocated)
-        .dropna(subset=list(month))
+        .where(filled(*month))
         .groupBy(*month)
         .agg(
             F.sum(F.when(unnumbered, F.col("n_lines")).otherwise(1)).alias("n_declarations"),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from portledger.functions.fingerprints import line_fingerprint
+from portledger.functions.fingerprints import LINE_KEY, line_key
 from portledger.functions.measures import total
 from portledger.operators.joins import lookup_join
 from portledger.plans.merge import count_copies
@@ -14,7 +14,8 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
     """Each line that occurs more than once, with the value at stake if the copies are errors."""
     surplus = F.coalesce((F.col("n_copies") - 1) * F.col("fob_usd"), F.lit(0))
     return (
-        lines.groupBy(line_fingerprint(), "nro_doc", "importador", "fob_usd")
+        lines.withColumns(line_key())
+        .groupBy(*LINE_KEY, "nro_doc", "importador", "fob_usd")
         .agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("n_copies"))
         .where(F.col("n_copies") > 1)
         .select(

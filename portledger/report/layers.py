@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from portledger.functions.measures import as_doubles, rounded_percent, total, totals
+from portledger.functions.measures import as_doubles, filled, rounded_percent, total, totals
 from portledger.functions.periods import REPORTING_PERIOD, Period, period_key
 from portledger.functions.tariffs import DISTILLED, FERMENTED
 from portledger.operators.ranking import top_rows
@@ -33,7 +33,7 @@ def tally(rows: DataFrame) -> DataFrame:
     """Give lines the additive counts `n_lines` and `ops`, which a roll-up already has."""
     if "n_lines" in rows.columns:
         return rows
-    return rows.withColumns({"n_lines": F.lit(1), "ops": F.col("nro_doc").isNotNull().cast("int")})
+    return rows.withColumns({"n_lines": F.lit(1), "ops": filled("nro_doc").cast("int")})
 
 
 def headline(rows: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
@@ -173,7 +173,7 @@ def build_layers(enriched: DataFrame, period: Period = REPORTING_PERIOD) -> dict
 
 
 def _grouped(rows: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
-    keyed = tally(rows).dropna(subset=list(keys))
+    keyed = tally(rows).where(filled(*keys))
     return keyed.groupBy(*keys).agg(*totals("fob_usd", "ops"), *more)
 
 

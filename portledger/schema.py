@@ -2,8 +2,9 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import DecimalType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, IntegerType, StringType, StructType
 
 # Name of the worksheet on which an export holds its lines.
 DATA_SHEET = "Datasur"
@@ -37,6 +38,12 @@ TEXT_FIELDS = tuple(name for name in EXPORT_FIELDS if name not in NUMERIC_FIELDS
 # Amounts are decimals so that sums, and therefore rankings, do not depend on partitioning.
 AMOUNT = DecimalType(18, 6)
 
+FIELD_TYPES = {
+    **dict.fromkeys(EXPORT_FIELDS, StringType()),
+    **dict.fromkeys(WHOLE_FIELDS, IntegerType()),
+    **dict.fromkeys(AMOUNT_FIELDS, AMOUNT),
+}
+
 
 class MissingColumnsError(ValueError):
     """An input lacks columns that a job needs."""
@@ -49,3 +56,9 @@ def require_columns(frame: DataFrame, names: Iterable[str]) -> DataFrame:
     if missing:
         raise MissingColumnsError(f"missing required columns: {', '.join(missing)}")
     return frame
+
+
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows of the given columns. Unlike `createDataFrame([])`, it starts no Python workers."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(1).select(*nulls).limit(0)

@@ -10,6 +10,8 @@ _SETTINGS = {
     # Recording a Python call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
+    # Lets a task write its few years side by side instead of first sorting its lines by year.
+    "spark.sql.maxConcurrentOutputFileWriters": "12",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from portledger import filesystem
+from portledger.schema import empty_frame
 from portledger.sinks.tables import replace_table
 
 
@@ -50,7 +51,7 @@ class BatchLog:
             return reader.parquet(*folders)
         schema = StructType([*schema, StructField("batch", LongType())])
         if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return empty_frame(self.spark, schema)
         return reader.schema(schema).parquet(*folders)
 
     def latest(self) -> DataFrame:

@@ -4,8 +4,7 @@ Every function takes rows whose sixteen fields are named either by column name o
 Other columns, such as `row_id`, are carried along.
 """
 
-import operator
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +21,12 @@ from portledger.schema import (
 from portledger.session import run_together
 from portledger.sinks.tables import replace_table
 
+# The numeric cells of a row, each followed by a bar, if all are absent or short plain numbers.
+_PLAIN_ROW = (
+    rf"^(?:[0-9]{{0,9}}+\|){{{len(WHOLE_FIELDS)}}}"
+    rf"(?:(?:[0-9]{{1,11}}+(?:\.[0-9]*+)?+)?+\|){{{len(AMOUNT_FIELDS)}}}\z"
+)
+
 
 def accepted_rows(rows: DataFrame) -> DataFrame:
     """The rows whose numeric cells are all numbers or missing, typed, with tokens as nulls."""
@@ -31,8 +36,7 @@ def accepted_rows(rows: DataFrame) -> DataFrame:
 
 def refused_rows(rows: DataFrame) -> DataFrame:
     """The other rows, unchanged, with `problems`: each bad cell's column, text and reason."""
-    checked = F.array(*(F.when(_is_bad(name), _problem(name)) for name in NUMERIC_FIELDS))
-    return _bind(rows).where(_has_bad_cell()).withColumn("problems", F.array_compact(checked))
+    return _bind(rows).where(_has_bad_cell()).withColumn("problems", _problems())
 
 
 def bad_cells(rows: DataFrame) -> DataFrame:
@@ -61,30 +65,38 @@ def _bind(rows: DataFrame) -> DataFrame:
 
 def _typed(name: str) -> Column:
     cell = F.col(name)
-    if name in WHOLE_FIELDS:
-        return cells.to_whole(cell).try_cast("int")
-    if name in AMOUNT_FIELDS:
-        return cells.to_amount(cell)
+    if name in NUMERIC_FIELDS:
+        return _number(cell, whole=name in WHOLE_FIELDS)
     if name == "partida":
         return F.coalesce(cells.to_whole(cell).cast("string"), cells.present(cell))
     return cells.present(cell)
 
 
-def _is_bad(name: str) -> Column:
-    return cells.present(F.col(name)).isNotNull() & _typed(name).isNull()
+def _number(cell: Column, whole: bool) -> Column:
+    return cells.to_whole(cell).try_cast("int") if whole else cells.to_amount(cell)
 
 
 def _has_bad_cell() -> Column:
-    return reduce(operator.or_, map(_is_bad, NUMERIC_FIELDS))
+    """One pattern clears most rows; only the rest are examined cell by cell."""
+    row = F.concat_ws("|", *(F.coalesce(name, F.lit("")) for name in NUMERIC_FIELDS), F.lit(""))
+    return ~row.rlike(_PLAIN_ROW) & (F.size(_problems()) > 0)
 
 
-def _problem(name: str) -> Column:
-    cell = F.col(name)
-    reason = F.when(~cells.is_number(cell), "not_a_number")
-    if name in WHOLE_FIELDS:
+def _problems() -> Column:
+    def examined(names: Sequence[str], whole: bool) -> Column:
+        def finding(name: Column, cell: Column) -> Column:
+            reason = _reason(cell, whole).alias("reason")
+            return F.struct(name.alias("column_name"), cell.alias("cell_text"), reason)
+
+        return F.zip_with(F.lit(list(names)), F.array(*names), finding)
+
+    findings = F.concat(examined(WHOLE_FIELDS, whole=True), examined(AMOUNT_FIELDS, whole=False))
+    return F.filter(findings, lambda finding: finding["reason"].isNotNull())
+
+
+def _reason(cell: Column, whole: bool) -> Column:
+    is_fine = cells.present(cell).isNull() | _number(cell, whole).isNotNull()
+    reason = F.when(is_fine, None).when(~cells.is_number(cell), "not_a_number")
+    if whole:
         reason = reason.when(~cells.is_whole(cell), "not_whole")
-    return F.struct(
-        F.lit(name).alias("column_name"),
-        cell.alias("cell_text"),
-        reason.otherwise("out_of_range").alias("reason"),
-    )
+    return reason.otherwise("out_of_range")

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from portledger.functions.fingerprints import fingerprint
+from portledger.functions.fingerprints import file_digest
+from portledger.functions.measures import filled
 from portledger.operators.joins import lookup_join
 from portledger.schema import DATA_SHEET, EXPORT_FIELDS, SHEET_HEADERS
 from portledger.sources import xlsx
@@ -84,7 +85,7 @@ def scan_workbooks(files: DataFrame, sheet: str = DATA_SHEET) -> WorkbookScan:
     )
     if decoded.statistics["n_skipped"]:
         _log.warning("%d workbook(s) cannot be loaded", decoded.statistics["n_skipped"])
-    is_row = F.col("sheet_row").isNotNull()
+    is_row = filled("sheet_row")
     return WorkbookScan(
         files=decoded.rows.where(~is_row).drop("sheet_row", *EXPORT_FIELDS),
         rows=decoded.rows.where(is_row).drop(*_VERDICT),
@@ -99,7 +100,7 @@ def validate_workbooks(workbooks: DataFrame, sheet: str = DATA_SHEET) -> DataFra
     files = workbooks.select(
         "workbook_id",
         "file_name",
-        fingerprint(F.col("file_bytes")).alias("digest"),
+        file_digest(F.col("file_bytes")).alias("digest"),
         F.col("file_bytes").alias("content"),
     )
     verdicts = _decode(files, sheet, with_rows=False).drop("sheet_row", *EXPORT_FIELDS)

@@ -5,16 +5,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import (
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-)
-
-from portledger.schema import AMOUNT, AMOUNT_FIELDS, TEXT_FIELDS, WHOLE_FIELDS
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampNTZType
+
+from portledger.schema import FIELD_TYPES
 from portledger.sinks.batches import BatchLog
 from portledger.sources.tables import instalments
 
@@ -22,9 +15,7 @@ _FEED_TYPES = {
     "row_id": LongType(),
     "export_no": IntegerType(),
     "received_at": TimestampNTZType(),
-    **dict.fromkeys(TEXT_FIELDS, StringType()),
-    **dict.fromkeys(WHOLE_FIELDS, IntegerType()),
-    **dict.fromkeys(AMOUNT_FIELDS, AMOUNT),
+    **FIELD_TYPES,
 }
 
 

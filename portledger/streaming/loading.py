@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from portledger.functions.fingerprints import fingerprint
+from portledger.functions.fingerprints import file_digest
 from portledger.functions.measures import total, totals
 from portledger.operators.joins import lookup_join
 from portledger.session import run_together
@@ -72,7 +72,7 @@ class WorkbookLoad(StreamingJob):
         files = empty.join(earlier, "path", "left_anti").unionByName(batch)
 
         # Hashing is cheap beside decoding, so files are read twice rather than copies decoded.
-        arrived = arrivals.write(number, files.select("path", fingerprint(F.col("content")).alias("digest")))
+        arrived = arrivals.write(number, files.select("path", file_digest(F.col("content")).alias("digest")))
         firsts = arrived.groupBy("digest").agg(F.min("path").alias("path"))
         unseen = firsts.join(earlier.select("digest").distinct(), "digest", "left_anti")
         scan = scan_workbooks(lookup_join(files, unseen, ["path"], spread_by="path"))

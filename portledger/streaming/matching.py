@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from portledger.functions.fingerprints import line_fingerprint
+from portledger.functions.fingerprints import LINE_KEY, line_key
 from portledger.operators.intervals import matches_within
 from portledger.operators.joins import lookup_join
 from portledger.schema import EXPORT_FIELDS
@@ -27,15 +27,12 @@ class SecondaryMatches(LineJob):
     reach = timedelta(days=7)
 
     def writer(self, primary: DataFrame, secondary: DataFrame) -> DataStreamWriter:
-        epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+        seconds = F.col("received_at") - F.lit("1970-01-01").cast("timestamp_ntz")
+        microseconds = (seconds.cast("decimal(18,6)") * 10**6).cast("bigint").alias("time")
 
         def arrivals(lines: DataFrame, is_secondary: bool) -> DataFrame:
-            return lines.select(
-                "row_id",
-                line_fingerprint().alias("line"),
-                ((F.col("received_at") - epoch).cast("decimal(18,6)") * 10**6).cast("bigint").alias("time"),
-                F.lit(is_secondary).alias("is_secondary"),
-            )
+            side = F.lit(is_secondary).alias("is_secondary")
+            return lines.withColumns(line_key()).select("row_id", *LINE_KEY, microseconds, side)
 
         both = arrivals(primary, False).unionByName(arrivals(secondary, True))
         return self._each_batch(both, "append", self._store)
@@ -48,23 +45,22 @@ class SecondaryMatches(LineJob):
         log.write(number, arrived)
         touched = measure(
             log.read([number], arrived.schema)
-            .groupBy("line")
+            .groupBy(*LINE_KEY)
             .agg(F.min("time").alias("earliest"), F.max("time").alias("latest")),
             "touched-lines",
             earliest=F.min("earliest"),
             latest=F.max("latest"),
         )
         earliest, latest = (touched.statistics[end] or 0 for end in ("earliest", "latest"))
+        logged = log.read(schema=arrived.schema)
 
-        def logged(is_secondary: bool, margin: int) -> DataFrame:
+        def near(is_secondary: bool, margin: int) -> DataFrame:
             # The time range lets Parquet skip the parts of the log that are too old to matter.
-            near = F.col("time").between(earliest - margin, latest + margin)
-            return log.read(schema=arrived.schema).where(near & (F.col("is_secondary") == is_secondary))
+            in_range = F.col("time").between(earliest - margin, latest + margin)
+            return logged.where(in_range & (F.col("is_secondary") == is_secondary))
 
-        affected = lookup_join(logged(True, reach), touched, ["line"], "left_semi")
-        sought = affected.select("line").distinct()
-        candidates = lookup_join(logged(False, 2 * reach), sought, ["line"], "left_semi")
-        counts = matches_within(affected, candidates, "line", reach)
+        affected = lookup_join(near(True, reach), touched, LINE_KEY, "left_semi")
+        counts = matches_within(affected, near(False, 2 * reach), LINE_KEY, reach)
         self._matches.upsert(number, counts.withColumnRenamed("first_match", "primary_row_id"))
 
     @property

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from portledger.functions.measures import line_count, value_and_ops
+from portledger.functions.measures import filled, line_count, value_and_ops
 from portledger.report import enrichment, layers
-from portledger.schema import EXPORT_FIELDS
+from portledger.schema import EXPORT_FIELDS, empty_frame
 from portledger.sinks.batches import KeyedTable
 from portledger.streaming.jobs import LineJob
 
@@ -20,7 +20,7 @@ class LiveFacts(LineJob):
         return writer.format("parquet").option("path", f"{self.path}/facts")
 
     def read(self) -> DataFrame:
-        schema = self._facts(self.spark.createDataFrame([], self.schema)).schema
+        schema = self._facts(empty_frame(self.spark, self.schema)).schema
         return enrichment.facts(self.spark.read.schema(schema).parquet(f"{self.path}/facts"))
 
     @staticmethod
@@ -56,7 +56,7 @@ class LiveTopImporters(LineJob):
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
         sums = (
-            lines.dropna(subset=list(layers.IMPORTER_ADDRESS))
+            lines.where(filled(*layers.IMPORTER_ADDRESS))
             .groupBy(*layers.IMPORTER_ADDRESS, "pais_origen")
             .agg(*value_and_ops(), line_count())
         )

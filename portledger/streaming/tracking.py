@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from portledger.functions.measures import as_doubles, line_count, total, totals
+from portledger.functions.measures import as_doubles, filled, line_count, total, totals
 from portledger.functions.periods import full_year, month_number
 from portledger.sinks.batches import KeyedTable
 from portledger.streaming.jobs import LineJob
@@ -21,7 +21,7 @@ class DeclarationVersions(LineJob):
 
     def writer(self, updates: DataFrame) -> DataStreamWriter:
         versions = (
-            updates.where(F.col("nro_doc").isNotNull())
+            updates.where(filled("nro_doc"))
             .dropDuplicates(["row_id"])
             .groupBy("nro_doc", "export_no")
             .agg(line_count(), *totals("fob_usd"))
@@ -61,7 +61,7 @@ class TradeLinks(LineJob):
     def writer(self, lines: DataFrame) -> DataStreamWriter:
         first = F.min(F.struct("received_at", "row_id", "pais_origen", "fob_usd"))
         links = (
-            lines.dropna(subset=self._links.keys)
+            lines.where(filled(*self._links.keys))
             .groupBy(*self._links.keys)
             .agg(
                 first["row_id"].alias("first_row_id"),

@@ -1,6 +1,5 @@
 """Column expressions on single values."""
 
-import sys
 from decimal import Decimal
 from fractions import Fraction
 
@@ -8,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from portledger.functions import measures, periods, products, tariffs, text
-from portledger.functions.fingerprints import line_fingerprint
+from portledger.functions.fingerprints import line_key
 from portledger.functions.periods import Period
 from portledger.functions.products import ProductRule
 from portledger.report.enrichment import with_product
@@ -107,9 +106,9 @@ def test_own_product_rules_replace_the_built_in_ones(spark):
         ProductRule("RON")
 
 
-def test_strip_covers_the_same_characters_as_python():
-    every = map(chr, range(sys.maxunicode + 1))
-    assert set(text.WHITE_SPACE + text.SEPARATORS) == set(filter(str.isspace, every))
+def test_strip_removes_the_same_characters_as_python(spark):
+    cases = {f"{c}{c}a{c}b{c}": f"{c}{c}a{c}b{c}".strip() for c in map(chr, range(0x3100))}
+    assert evaluate(spark, text.strip, "text string", cases) == cases
 
 
 def test_strength_is_the_first_number_before_a_percent_sign(spark):
@@ -170,4 +169,4 @@ def test_fingerprints_tell_apart_nulls_blanks_and_shifted_text(spark):
         {"anio_raw": 24},
         {"mes": 24},
     ]
-    assert frame(spark, lines * 2).select(line_fingerprint()).distinct().count() == len(lines)
+    assert frame(spark, lines * 2).select(*line_key().values()).distinct().count() == len(lines)

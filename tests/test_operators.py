@@ -116,15 +116,15 @@ def test_quantiles_are_exact_on_coarse_and_fine_grids(spark, max_cell_values):
 def test_interval_matches_equal_those_of_all_pairs(spark):
     draw = random.Random(3)
     probes, targets = (
-        [(n, draw.choice("aaab" + extra), draw.randint(-60, 60)) for n in range(150)]
-        for extra in "cd"
+        [(n, draw.choice([0, 0, draw.randrange(80)]), draw.randint(-20, 20)) for n in range(300)]
+        for _ in range(2)
     )
     expected = []
     for row_id, key, time in probes:
         near = [n for n, other, moment in targets if other == key and abs(moment - time) <= 5]
         expected.append((row_id, len(near), min(near, default=None)))
     frames = (spark.createDataFrame(rows, ["row_id", "key", "time"]) for rows in (probes, targets))
-    assert_rows(matches_within(*frames, "key", 5), expected)
+    assert_rows(matches_within(*frames, ["key"], 5), expected)
 
 
 def test_components_of_a_long_chain_a_star_and_loners(spark):
