@@ -10,6 +10,8 @@ from portledger.operators.joins import lookup_join
 from portledger.operators.quantiles import HASH_GRIDS, order_statistics
 from portledger.operators.ranking import number_rows
 from portledger.report.enrichment import FACT_FIELDS
+from portledger.schema import require_columns
+from portledger.workspace import materialize
 
 # The explorer's filters; in a cube's `filters` the first has the highest bit.
 EXPLORER_FILTERS = ("anio", "categoria", "pais_origen", "importador")
@@ -20,19 +22,22 @@ def drill_down(facts: DataFrame, filters: Mapping[str, object], page_size: int =
 
     Takes enriched lines or the stored fact table, where a filter on `anio` prunes partitions.
     """
-    unknown = sorted(set(filters) - set(FACT_FIELDS))
-    if unknown:
-        raise ValueError(f"not fact columns: {', '.join(unknown)}")
-    if page_size < 1:
-        raise ValueError("page_size must be at least 1")
-    chosen = facts.select("row_id", *FACT_FIELDS)
-    for name, value in filters.items():
-        chosen = chosen.where(F.col(name) == F.lit(value))
-    numbered = number_rows(chosen, [F.desc_nulls_last("fob_usd"), "row_id"], "position")
+    chosen = materialize(_filtered(facts, filters), "drill-down")
     page = F.ceil(F.col("position") / page_size).alias("page")
+    numbered = number_rows(chosen, _highest_first(), "position")
     return numbered.select("row_id", "position", page, *FACT_FIELDS)
 
 
+def one_page(
+    facts: DataFrame, filters: Mapping[str, object], page: int, page_size: int = 50
+) -> DataFrame:
+    """The facts on one page of `drill_down`, in order, from a single scan with no shuffle."""
+    if page < 1:
+        raise ValueError("pages are numbered from 1")
+    in_order = _filtered(facts, filters).orderBy(*_highest_first())
+    return in_order.offset((page - 1) * page_size).limit(page_size)
+
+
 def filter_cube(lines: DataFrame, dimensions: Sequence[str] = EXPLORER_FILTERS) -> DataFrame:
     """Totals for every subset of the filters; `filters` has a bit for each one that is set.
 
@@ -77,3 +82,14 @@ def stratified_sample(lines: DataFrame, one_in: int = 100, seed: int = 0) -> Dat
     )
     drawn = lookup_join(keyed, cut_offs, strata).where(F.col("draw") <= F.col("cut_off"))
     return drawn.select(*lines.columns, "weight")
+
+
+def _filtered(facts: DataFrame, filters: Mapping[str, object]) -> DataFrame:
+    chosen = require_columns(facts.select("row_id", *FACT_FIELDS), filters)
+    for name, value in filters.items():
+        chosen = chosen.where(F.col(name) == F.lit(value))
+    return chosen
+
+
+def _highest_first() -> list[Column]:
+    return [F.desc_nulls_last("fob_usd"), F.asc("row_id")]

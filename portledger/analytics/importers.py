@@ -19,23 +19,31 @@ from portledger.functions.measures import (
 from portledger.functions.periods import REPORTING_PERIOD, Period, month_key
 from portledger.operators.joins import lookup_join
 from portledger.operators.ranking import accumulate, top_rows, top_rows_per_group
+from portledger.operators.series import in_period
 from portledger.report.layers import importer_addresses
-from portledger.workspace import materialize
+from portledger.workspace import measure
 
+# The fewest active months in a year for each buying habit, from the most frequent down.
+HABITS = {"monthly": 10, "regular": 4, "occasional": 2, "once": 1}
 
-def importer_ranking(lines: DataFrame) -> DataFrame:
-    """All importers by value, with share and running share. Ties have one rank and one total."""
-    sums = materialize(lines.groupBy("importador").agg(*totals("fob_usd")), "importers")
-    whole = sums.agg(F.sum("fob_usd")).scalar()
-    importers = sums.where(filled("importador"))
+
+def importer_ranking(lines: DataFrame, name: str = "importador") -> DataFrame:
+    """All importers by value, with share and running share. Ties have one rank and one total.
+
+    Rows without a `name` are not ranked, but count towards the total.
+    """
+    sums = measure(lines.groupBy(name).agg(*totals("fob_usd")), "sums", whole=total("fob_usd"))
+    whole = F.lit(sums.statistics["whole"])
+    importers = sums.rows.where(filled(name))
     levels = importers.groupBy("fob_usd").agg(
         F.count("*").alias("n_tied"),
         F.count("*").alias("n_so_far"),
         F.sum("fob_usd").alias("fob_so_far"),
     )
     levels = accumulate(levels, [F.desc("fob_usd")], {"n_so_far": F.sum, "fob_so_far": F.sum})
-    return lookup_join(importers, levels, ["fob_usd"], spread_by="importador").select(
-        "importador",
+    ranked = lookup_join(importers, sums.derive(levels, growth=2), ["fob_usd"], spread_by=name)
+    return ranked.select(
+        name,
         (F.col("n_so_far") - F.col("n_tied") + 1).alias("ranking"),
         F.col("fob_usd").cast("double"),
         share_pct("fob_usd", whole).alias("share_pct"),
@@ -142,3 +150,24 @@ def importer_cohorts(lines: DataFrame, period: Period = REPORTING_PERIOD) -> Dat
             F.sum("fob_usd").cast("double").alias("fob_usd"),
         )
     )
+
+
+def purchase_frequency(lines: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
+    """How many importers have each buying habit in each complete year, and their part of its value.
+
+    An unfinished year is left out, since nobody could have bought monthly in it yet.
+    """
+    habit = F.coalesce(*(F.when(F.col("n_months") >= n, name) for name, n in HABITS.items()))
+    habits = (
+        in_period(lines, period)
+        .where(filled("importador") & F.col("anio").isin(*period.complete_years))
+        .groupBy("anio", "importador")
+        .agg(F.bit_count(F.bit_or(F.expr("1 << mes"))).alias("n_months"), *totals("fob_usd"))
+        .groupBy("anio", habit.alias("habit"))
+        .agg(F.count("*").alias("n_importadores"), *totals("fob_usd"))
+    )
+    shares = {
+        name: share_pct(part, F.sum(part).over(Window.partitionBy("anio")))
+        for name, part in (("importers_pct", "n_importadores"), ("value_pct", "fob_usd"))
+    }
+    return as_doubles(habits.withColumns(shares), "fob_usd")

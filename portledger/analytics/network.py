@@ -47,9 +47,13 @@ def _as_graph(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
         .agg(*totals("fob_usd"))
     )
     actors = measure(with_ids(actors, "node"), "actors")
-    links = pairs
-    for role, other, end in (("importador", "proveedor", "src"), ("proveedor", "importador", "dst")):
-        nodes = actors.select("actor_role", F.col("actor_name").alias(role), F.col("node").alias(end))
-        in_role = links.withColumn("actor_role", F.lit(role))
-        links = lookup_join(in_role, nodes, ["actor_role", role], spread_by=other)
+
+    def with_node(rows: DataFrame, role: str, partner: str, end: str) -> DataFrame:
+        name, node = F.col("actor_name").alias(role), F.col("node").alias(end)
+        in_role = rows.withColumn("actor_role", F.lit(role))
+        nodes = actors.select("actor_role", name, node)
+        return lookup_join(in_role, nodes, ["actor_role", role], spread_by=partner)
+
+    links = with_node(pairs, "importador", "proveedor", "src")
+    links = with_node(links, "proveedor", "importador", "dst")
     return actors.rows, links.select("src", "dst", F.col("fob_usd").cast("double").alias("weight"))

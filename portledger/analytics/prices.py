@@ -18,10 +18,10 @@ from portledger.operators.quantiles import exact_quantiles
 def price_bands(lines: DataFrame) -> DataFrame:
     """Exact price quartiles and the average price by year and tariff code."""
     market = ["anio", "partida"]
-    priced = lines.where(is_priced()).where(filled(*market)).withColumn("price", price_per_litre())
+    priced = lines.where(is_priced() & filled(*market)).withColumn("price", price_per_litre())
     quartiles = exact_quantiles(priced, market, "price", p25=0.25, p50=0.5, p75=0.75)
     sums = priced.groupBy(*market).agg(line_count(), *totals("fob_usd", "cantidad_litros"))
-    return sums.join(quartiles, market).select(
+    return sums.join(quartiles.rows, market).select(
         *market, "n_lines", "p25", "p50", "p75", price_per_litre().alias("usd_per_litre")
     )
 
@@ -32,8 +32,7 @@ def guide_prices(lines: DataFrame, rank_error: float = 0.002) -> DataFrame:
     quantiles = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
     estimates = F.percentile_approx(price_per_litre(), [*quantiles.values()], round(1 / rank_error))
     return (
-        lines.where(is_priced())
-        .where(filled(*pair))
+        lines.where(is_priced() & filled(*pair))
         .groupBy(*pair)
         .agg(line_count(), *(estimates[index].alias(name) for index, name in enumerate(quantiles)))
     )

@@ -99,6 +99,11 @@ def importer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return importers.importer_cohorts(enrich(spark, data_dir))
 
 
+def purchase_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's importers by how many months they buy in."""
+    return importers.purchase_frequency(enrich(spark, data_dir))
+
+
 def fact_explorer(
     spark: SparkSession, data_dir: str, filters: Mapping[str, object] | None = None
 ) -> DataFrame:

@@ -17,8 +17,8 @@ def monthly_summaries(lines: DataFrame, precision: int = 14) -> DataFrame:
         value = F.when(F.col(field).isNotNull(), F.xxhash64(field))
         return F.hll_sketch_agg(value, precision).alias(field)
 
-    dated = lines.where(filled("anio"))
-    return dated.groupBy("anio", "mes", "categoria").agg(line_count(), *map(sketch, COUNTED.values()))
+    months = lines.where(filled("anio")).groupBy("anio", "mes", "categoria")
+    return months.agg(line_count(), *map(sketch, COUNTED.values()))
 
 
 def distinct_actors(summaries: DataFrame) -> DataFrame:

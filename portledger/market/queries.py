@@ -29,6 +29,13 @@ def tax_burden(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tax_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unusually high, incomplete and absent tax rates, with the traded value they concern."""
+    return taxes.tax_alerts(
+        read_table(spark, data_dir, "customs_lines"), read_table(spark, data_dir, "tax_rates")
+    )
+
+
 def market_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected growth beside measured trade, growth and tax burden for each researched market."""
     return scorecard.market_scorecard(

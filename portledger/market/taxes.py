@@ -1,9 +1,11 @@
 """What each destination market would levy on the traded value."""
 
-from pyspark.sql import Column, DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from portledger.functions.measures import as_doubles, filled, percent, totals
+from portledger.functions.measures import as_doubles, filled, percent, total, totals
 from portledger.functions.tariffs import heading
 
 # The ad valorem rates of a market and heading, in the order in which they compound.
@@ -12,7 +14,7 @@ LEVIES = ("duty", "excise", "vat")
 
 def combined_rate() -> Column:
     """The three rates compounded into one, a null rate counting as 0."""
-    duty, excise, vat = (F.coalesce(F.col(levy) + 1, F.lit(1)).cast("decimal(7,4)") for levy in LEVIES)
+    duty, excise, vat = (F.coalesce(levy, F.lit(Decimal(0))) + 1 for levy in LEVIES)
     return duty * excise * vat - 1
 
 
@@ -36,3 +38,32 @@ def tax_burden(lines: DataFrame, tax_rates: DataFrame) -> DataFrame:
         .withColumn("burden_pct", percent("tax_usd", "fob_usd"))
     )
     return as_doubles(markets, "fob_usd")
+
+
+def tax_alerts(lines: DataFrame, tax_rates: DataFrame, margin_pct: int = 25) -> DataFrame:
+    """The special cases behind the tax comparison, each with the traded value that it concerns.
+
+    `incomplete_rates`: a traded heading has a null rate, so the market's burden is understated.
+    `high_rate`: its combined rate is more than `margin_pct` per cent above the mean of the markets
+    with complete rates. `unrated_trade`, with a null `hs4`: headings that the market has no rate
+    for at all.
+    """
+    rated = (
+        tax_rates.withColumns({"rate": combined_rate(), "complete": filled(*LEVIES)})
+        .join(value_by_heading(lines), "hs4", "left")
+        .withColumn("whole", lines.where(filled("partida")).agg(total("fob_usd")).scalar())
+    )
+    usual = F.avg(F.when(F.col("complete"), F.col("rate"))).over(Window.partitionBy("hs4"))
+    alert = F.when(~F.col("complete"), "incomplete_rates").when(
+        F.col("rate") * 100 > usual * (100 + margin_pct), "high_rate"
+    )
+    by_heading = rated.select(
+        "mercado", "hs4", alert.alias("alert"), (F.col("rate") * 100).alias("rate_pct"), "fob_usd"
+    ).where(filled("alert", "fob_usd"))
+    unrated = (
+        rated.groupBy("mercado", F.lit("unrated_trade").alias("alert"))
+        .agg((F.max("whole") - total("fob_usd")).alias("fob_usd"))
+        .where(F.col("fob_usd") != 0)
+    )
+    alerts = by_heading.unionByName(unrated, allowMissingColumns=True)
+    return as_doubles(alerts, "rate_pct", "fob_usd")

@@ -33,4 +33,5 @@ def emerging_terms(
         .withColumn("order", fraction_order(after, before))
     )
     growth = (after / before) * ((all_earlier + 1) / (all_later + 1))
-    return top_rows(candidates, [F.desc("order"), "term"], k).withColumn("growth", growth).drop("order")
+    fastest = top_rows(candidates, [F.desc("order"), "term"], k)
+    return fastest.withColumn("growth", growth).drop("order")

@@ -5,27 +5,33 @@ from pyspark.sql import functions as F
 
 from portledger.functions.measures import filled, leader, line_count, total, totals
 from portledger.functions.text import without_accents, words
-from portledger.models.phrase_classifier import classify, learn_phrases
+from portledger.models.phrase_classifier import classify, learn_phrases, phrases_of
 from portledger.operators.joins import lookup_join
 from portledger.operators.ranking import top_rows_per_group
 from portledger.report.enrichment import with_product
 from portledger.workspace import materialize, measure
 
+# How sure the other words of a wording must be for it to join a family.
 _MIN_CONFIDENCE = 0.9
-_N_KEYWORDS = 5
+# A family is named by the words that this share of its wordings have, if that share is this many
+# times higher than in the other families.
+_NAME_COVERAGE = 0.7
+_NAME_LIFT = 1.5
+_MAX_NAME_WORDS = 20
 # A keyword is in at least this share of its family's wordings, and this share of its uses is there.
 _MIN_COVERAGE = 0.1
 _MIN_PRECISION = 0.5
+_N_KEYWORDS = 5
 
 
 def discover_families(lines: DataFrame, min_wordings: int = 3, one_in: int = 500) -> DataFrame:
     """One row per family: a proposed name and keywords, its size and value, and an example.
 
     Descriptions mostly open with the kind of drink, whereas brands, flavours and packs turn up
-    anywhere. So a word founds a family if it opens most of the wordings it is in, and at least
-    `min_wordings` and one in `one_in` of all. Wordings without such a word, misspelt ones for
-    instance, join the family that their other words clearly point to. The rest are reported under
-    a null `family`, so the rows add up to all unmatched descriptions.
+    anywhere. So a word or pair of words founds a family if it opens most of the wordings it is in,
+    and at least `min_wordings` and one in `one_in` of all. Wordings without such a phrase, misspelt
+    ones for instance, join the family that their other words clearly point to. The rest are
+    reported under a null `family`, so the rows add up to all unmatched descriptions.
     """
     text = F.array_join(words(without_accents(F.upper("producto_raw")), min_letters=2), " ")
     descriptions = (
@@ -58,41 +64,47 @@ def discover_families(lines: DataFrame, min_wordings: int = 3, one_in: int = 500
     return _proposals(seeds).join(sizes, "label", "right").drop("label")
 
 
-def _occurrences(wordings: DataFrame) -> DataFrame:
-    distinct_words = F.array_distinct(words(F.col("text"), min_letters=2))
-    return wordings.select("*", F.posexplode(distinct_words).alias("place", "word"))
-
-
 def _seed_families(wordings: DataFrame, needed: float) -> DataFrame:
-    """The wordings that hold a founding word, with the first such word as their `label`."""
-    occurrences = _occurrences(wordings.select("text", "n_lines"))
-    opens = F.count_if(F.col("place") == 0)
-    founds = (opens >= needed) & (2 * opens >= F.count("*"))
-    founders = occurrences.groupBy("word").agg(founds.alias("founds")).where("founds")
+    """The wordings that hold a founding phrase, with the most used such phrase as their `label`."""
+    text, space = F.col("text"), F.lit(" ")
+    occurrences = wordings.select(text, "n_lines", F.explode(phrases_of(text)).alias("phrase"))
+    opens = F.concat(text, space).startswith(F.concat("phrase", space))
+    founders = (
+        occurrences.groupBy("phrase")
+        .agg(F.count_if(opens).alias("n_opened"), F.count("*").alias("n_wordings"))
+        .where((F.col("n_opened") >= needed) & (2 * F.col("n_opened") >= F.col("n_wordings")))
+    )
     seeds = (
-        lookup_join(occurrences, founders, ["word"], "left_semi", spread_by="text")
+        lookup_join(occurrences, founders, ["phrase"], spread_by="text")
         .groupBy("text", "n_lines")
-        .agg(F.min_by("word", "place").alias("label"))
+        .agg(leader("phrase", "n_opened")["name"].alias("label"))
     )
     return materialize(seeds, "families")
 
 
 def _proposals(seeds: DataFrame) -> DataFrame:
     """A `family` name from the words that most wordings have, and the most telling `keywords`."""
-    uses = _occurrences(seeds).groupBy("label", "word")
-    uses = materialize(uses.agg(F.count("*").alias("n"), F.mean("place").alias("place")), "uses")
+    distinct_words = F.array_distinct(F.split("text", " "))
+    uses = seeds.select("label", F.posexplode(distinct_words).alias("place", "word"))
+    uses = uses.groupBy("label", "word").agg(F.count("*").alias("n"), F.avg("place").alias("place"))
+    uses = materialize(uses, "word-uses")
     family_sizes = seeds.groupBy("label").agg(F.count("*").alias("family_size"))
     word_totals = uses.groupBy("word").agg(F.sum("n").alias("word_total"))
     coverage, precision = F.col("n") / F.col("family_size"), F.col("n") / F.col("word_total")
     common = lookup_join(uses, family_sizes, ["label"], spread_by="word")
     common = common.where(coverage >= _MIN_COVERAGE).join(word_totals, "word")
-    best = top_rows_per_group(common, ["label"], [(coverage * precision).desc(), "word"], 20)
+    n_others = seeds.agg(F.count("*")).scalar() - F.col("family_size")
+    elsewhere = (F.col("word_total") - F.col("n")) / F.greatest(n_others, F.lit(1))
+    common = common.withColumn("elsewhere", elsewhere)
+    is_typical = coverage >= F.greatest(F.lit(_NAME_COVERAGE), F.col("elsewhere") * _NAME_LIFT)
+    telling_first = [(coverage * precision).desc(), "word"]
+    best = top_rows_per_group(common, ["label"], telling_first, _MAX_NAME_WORDS)
 
     def listed(condition: Column, order: str) -> Column:
-        chosen = condition | (F.col("word") == F.col("label"))
+        chosen = condition | F.array_contains(F.split("label", " "), F.col("word"))
         return F.sort_array(F.collect_list(F.when(chosen, F.struct(order, "word"))))["word"]
 
     return best.groupBy("label").agg(
-        F.array_join(listed(coverage > 0.75, "place"), " ").alias("family"),
+        F.array_join(listed(is_typical, "place"), " ").alias("family"),
         F.slice(listed(precision >= _MIN_PRECISION, "position"), 1, _N_KEYWORDS).alias("keywords"),
     )

@@ -4,15 +4,19 @@ Lines of the hold-out year are scored but not learned from, so each run reports
 `split` is `train`, `test`, or `fill` for a line that lacks the answer.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portledger.functions.measures import filled, leader, line_count, price_per_litre, total, totals
 from portledger.functions.periods import REPORTING_PERIOD
+from portledger.functions.tariffs import heading
 from portledger.functions.text import words
 from portledger.models.phrase_classifier import classify, learn_phrases
 from portledger.operators.joins import lookup_join
-from portledger.workspace import materialize
+from portledger.session import run_together
+from portledger.workspace import SizedTable, materialize, measure
 
 HOLDOUT_YEAR = REPORTING_PERIOD.years[-1]
 # A group's own mean price counts as much as its parent's estimate once it has this many lines.
@@ -41,6 +45,26 @@ def predict_tariff_codes(lines: DataFrame, holdout_year: int = HOLDOUT_YEAR) ->
     )
 
 
+def disputed_codes(lines: DataFrame, min_confidence: float = 0.8) -> DataFrame:
+    """Per importer, the declared tariff headings that its descriptions clearly contradict.
+
+    The heading decides the taxes and the report's category, so only its four digits are compared.
+    `phrase` is the most telling evidence for the suggested heading.
+    """
+    declared = heading(F.col("partida")).alias("declared_hs4")
+    suggested = heading(F.col("predicted_partida")).alias("suggested_hs4")
+    return (
+        predict_tariff_codes(lines)
+        .where((declared != suggested) & (F.col("confidence") >= min_confidence))
+        .groupBy("importador", declared, suggested)
+        .agg(
+            line_count(),
+            total("fob_usd").cast("double").alias("fob_usd"),
+            leader("phrase", "confidence")["name"].alias("phrase"),
+        )
+    )
+
+
 def estimate_values(lines: DataFrame, holdout_year: int = HOLDOUT_YEAR) -> DataFrame:
     """The lines with litres and a positive or missing value, with `split` and `estimated_usd`.
 
@@ -57,22 +81,26 @@ def estimate_values(lines: DataFrame, holdout_year: int = HOLDOUT_YEAR) -> DataF
     scored = lines.where((F.col("cantidad_litros") > 0) & (value.isNull() | (value > 0)))
     scored = scored.withColumns({"split": _split("fob_usd", holdout_year), **groups})
     log_price = F.when(F.col("split") == "train", F.log(price_per_litre()))
-    sums = scored.groupBy(*groups).agg(F.count(log_price).alias("n"), total(log_price).alias("logs"))
-    sums = materialize(sums, "price-groups")
+    sums = scored.groupBy(*groups).agg(F.count(log_price), total(log_price))
+    sums = measure(sums.toDF(*groups, "n", "logs"), "price-groups")
+
+    def summed(group: str) -> SizedTable:
+        wider = sums.rows.groupBy(group).sum("n", "logs").toDF(group, "its_n", "its_logs")
+        return measure(wider, "price-groups")
 
     def shrunk(n: str, logs: str) -> Column:
         return (F.col(logs) + _PRIOR_LINES * F.col("estimate")) / (F.col(n) + _PRIOR_LINES)
 
-    overall = sums.agg(F.try_divide(F.sum("logs"), F.sum("n"))).scalar()
-    estimates = sums.withColumn("estimate", overall)
-    for group in outer_groups:
-        wider = sums.groupBy(group).agg(F.sum("n").alias("its_n"), F.sum("logs").alias("its_logs"))
+    outer_sums = run_together(lines.sparkSession, *(partial(summed, g) for g in outer_groups))
+    overall = sums.rows.agg(F.try_divide(F.sum("logs"), F.sum("n"))).scalar()
+    estimates = sums.rows.withColumn("estimate", overall)
+    for group, wider in zip(outer_groups, outer_sums):
         estimates = (
             lookup_join(estimates, wider, [group], spread_by=narrowest)
             .withColumn("estimate", shrunk("its_n", "its_logs"))
             .drop("its_n", "its_logs")
         )
-    prices = estimates.select(*groups, F.exp(shrunk("n", "logs")).alias("price"))
+    prices = sums.derive(estimates.select(*groups, F.exp(shrunk("n", "logs")).alias("price")))
     return (
         lookup_join(scored, prices, list(groups))
         .withColumn("estimated_usd", F.col("cantidad_litros") * F.col("price"))

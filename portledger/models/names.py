@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from portledger.analytics.importers import importer_ranking
 from portledger.functions.measures import filled, leader, line_count, totals
 from portledger.functions.products import NO_DESCRIPTION
 from portledger.functions.text import normalize
@@ -14,12 +15,15 @@ from portledger.quality.rules import unmatched_products
 from portledger.workspace import materialize, measure
 
 
-def resolve_companies(lines: DataFrame, name: str = "importador", min_length: int = 10) -> DataFrame:
+def resolve_companies(
+    lines: DataFrame, name: str = "importador", min_length: int = 10
+) -> DataFrame:
     """Each spelling in the column `name` with its `company`, named by the most used spelling.
 
     Spellings are linked if they agree apart from case, accents, spaces and punctuation, or if
     they are then at least `min_length` long and one edit apart. A company is everything that
-    chains of links join, however long.
+    chains of links join, however long. Also gives the spelling's own `fob_usd`, and the company's
+    `n_spellings` and `company_fob_usd`.
     """
     key = F.regexp_replace(normalize(F.upper(name), "NFD"), r"[^\p{L}\p{Nd}]+", "")
     spellings = lines.where(filled(name)).groupBy(name).agg(line_count(), *totals("fob_usd"))
@@ -37,16 +41,20 @@ def resolve_companies(lines: DataFrame, name: str = "importador", min_length: in
         F.sum("fob_usd").cast("double").alias("company_fob_usd"),
     )
     named = lookup_join(members, companies, ["component"], spread_by="node")
-    return named.select(name, "company", "n_spellings", "company_fob_usd")
+    return named.select(name, "fob_usd", "company", "n_spellings", "company_fob_usd")
+
+
+def company_ranking(lines: DataFrame) -> DataFrame:
+    """The importer ranking with each company's spellings counted together."""
+    spellings = resolve_companies(lines).select("company", "fob_usd")
+    unnamed = lines.where(~filled("importador")).agg(*totals("fob_usd"))
+    return importer_ranking(spellings.unionByName(unnamed, allowMissingColumns=True), "company")
 
 
 def product_merge_suggestions(lines: DataFrame) -> DataFrame:
     """For product names that no rule gave, a nearly identical one that is used at least as much."""
-    product = F.col("producto")
-    names = unmatched_products(lines).select(product.alias("name"), F.col("n_lines").alias("weight"))
-    names = materialize(names, "product-names")
-    comparable = names.where((F.col("name") != NO_DESCRIPTION) & (F.length("name") >= 3))
-    return better_spellings(comparable).toDF("producto", "n_lines", "similar_to", "similarity")
+    names = unmatched_products(lines, ignored=[NO_DESCRIPTION]).toDF("name", "weight")
+    return better_spellings(names).toDF("producto", "n_lines", "similar_to", "similarity")
 
 
 def _one_edit_links(keys: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ def learn_phrases(examples: DataFrame) -> DataFrame:
     purity = commonest["amount"] / F.sum("n_lines")
     evidence = F.sum("n_texts") / (F.sum("n_texts") + _DOUBT)
     return (
-        examples.withColumn("phrase", F.explode(_phrases(F.col("text"))))
+        examples.withColumn("phrase", F.explode(phrases_of(F.col("text"))))
         .groupBy("phrase", "label")
         .agg(F.sum("n_lines").alias("n_lines"), F.count("*").alias("n_texts"))
         .groupBy("phrase")
@@ -30,7 +30,7 @@ def learn_phrases(examples: DataFrame) -> DataFrame:
 
 def classify(texts: DataFrame, model: DataFrame) -> DataFrame:
     """`confidence`, `phrase` and `label` of each `text`'s most telling phrase, if it has any."""
-    phrases = texts.select("text", F.explode(_phrases(F.col("text"))).alias("phrase"))
+    phrases = texts.select("text", F.explode(phrases_of(F.col("text"))).alias("phrase"))
     return (
         lookup_join(phrases, model, ["phrase"], spread_by="text")
         .groupBy("text")
@@ -39,6 +39,7 @@ def classify(texts: DataFrame, model: DataFrame) -> DataFrame:
     )
 
 
-def _phrases(text: Column) -> Column:
+def phrases_of(text: Column) -> Column:
+    """The distinct words of two or more letters, and the pairs of them that one space joins."""
     adjacent = F.regexp_extract_all(text, F.lit(r"(?<!\p{L})(?=(\p{L}{2,}+ \p{L}{2,}+))"), 1)
     return F.array_union(words(text, min_letters=2), adjacent)

@@ -12,7 +12,12 @@ SUGGESTION_HISTORY_END = 2024
 
 def importer_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spelling of an importer with the company that it belongs to."""
-    return names.resolve_companies(read_table(spark, data_dir, "customs_lines"))
+    return names.resolve_companies(read_table(spark, data_dir, "customs_lines")).drop("fob_usd")
+
+
+def company_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All importers ranked by value once their spellings are merged."""
+    return names.company_ranking(read_table(spark, data_dir, "customs_lines"))
 
 
 def product_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +31,11 @@ def tariff_code_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("row_id", "split", "partida", "predicted_partida")
 
 
+def tariff_code_disputes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importers whose declared tariff headings do not fit their descriptions, and the value."""
+    return imputation.disputed_codes(enrich(spark, data_dir))
+
+
 def missing_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's declared value beside an estimate, which stands in where it has none."""
     estimated = imputation.estimate_values(enrich(spark, data_dir))

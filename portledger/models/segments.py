@@ -18,7 +18,7 @@ def segment_importers(lines: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:
 
     Segments are numbered from 1 by the typical value of their importers, largest first.
     """
-    value = F.sum("fob_usd")
+    value, spirits = F.sum("fob_usd"), total("fob_usd", F.col("categoria") == DISTILLED)
     importers = (
         lines.where(is_priced() & filled("importador"))
         .groupBy("importador")
@@ -26,7 +26,7 @@ def segment_importers(lines: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:
             value.cast("double").alias("fob_usd"),
             line_count(),
             ratio(value, F.sum("cantidad_litros")).alias("usd_per_litre"),
-            percent(total("fob_usd", F.col("categoria") == DISTILLED), value).alias("pct_destilados"),
+            percent(spirits, value).alias("pct_destilados"),
         )
     )
     features = [F.log("fob_usd"), F.log("n_lines"), F.log("usd_per_litre"), F.col("pct_destilados")]

@@ -7,7 +7,7 @@ from portledger.functions.measures import filled
 from portledger.operators.joins import lookup_join
 from portledger.operators.ranking import number_rows, top_rows_per_group
 from portledger.session import run_together
-from portledger.workspace import MeasuredTable, materialize, measure
+from portledger.workspace import SizedTable, materialize, measure
 
 _PAIR = ["importador", "proveedor"]
 
@@ -22,15 +22,17 @@ def suggest_suppliers(
     this takes the same work for every link, however large a hub is. Places that the walks leave
     open go to the suppliers with the most customers. The walks are hashed, so results repeat.
     """
-    history = lines.where(F.col("anio") <= last_year).where(filled(*_PAIR)).select(*_PAIR).distinct()
-    history = materialize(history, "history")
+    history = lines.where((F.col("anio") <= last_year) & filled(*_PAIR))
+    history = materialize(history.select(*_PAIR).distinct(), "history")
 
-    def degrees(actor: str, name: str) -> MeasuredTable:
+    def degrees(actor: str, name: str) -> SizedTable:
         return measure(history.groupBy(actor).agg(F.count("*").alias(name)), "degrees")
 
     spark = lines.sparkSession
     importers, suppliers = run_together(
-        spark, lambda: degrees("importador", "n_suppliers"), lambda: degrees("proveedor", "n_customers")
+        spark,
+        lambda: degrees("importador", "n_suppliers"),
+        lambda: degrees("proveedor", "n_customers"),
     )
     customers, purchases, by_popularity = run_together(
         spark,
@@ -39,20 +41,7 @@ def suggest_suppliers(
         lambda: number_rows(suppliers.rows, [F.desc("n_customers"), "proveedor"], "rank"),
     )
 
-    def step(walks: DataFrame, at: str, degree: str, exits: DataFrame) -> DataFrame:
-        # Joining on the chosen exit as well spreads the walks at a hub over all its links.
-        chosen = F.pmod(F.xxhash64("walk", F.lit(at)), degree) + 1
-        return walks.select("origin", "walk", at, chosen.alias("exit")).join(exits, [at, "exit"])
-
-    walks = (
-        lookup_join(history, suppliers, ["proveedor"], spread_by="importador")
-        .withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(walks_per_link))))
-        .withColumns({"origin": F.col("importador"), "walk": F.xxhash64(*_PAIR, "number")})
-    )
-    walks = step(walks, "proveedor", "n_customers", customers)
-    walks = step(walks, "importador", "n_suppliers", purchases)
-    reached = walks.select(F.col("origin").alias("importador"), "proveedor", "n_customers", "walk")
-
+    reached = _walk(customers, purchases, suppliers, walks_per_link)
     candidates = (
         reached.unionByName(_fallbacks(purchases, by_popularity, k), allowMissingColumns=True)
         .groupBy(*_PAIR)
@@ -64,12 +53,40 @@ def suggest_suppliers(
     return best.select("importador", "position", "proveedor")
 
 
-def _exits(history: DataFrame, actor: str, partner: str, degrees: MeasuredTable) -> DataFrame:
+def _exits(history: DataFrame, actor: str, partner: str, degrees: SizedTable) -> DataFrame:
     """Each actor's links numbered from 1 as `exit`, with the degree of the partner they lead to."""
     links = lookup_join(history, degrees, [partner], spread_by=actor)
     return number_rows(links, [partner], "exit", by=[actor])
 
 
+def _walk(customers: DataFrame, purchases: DataFrame, suppliers: SizedTable, n: int) -> DataFrame:
+    """One row per `walk`: the importer that it started from and the supplier that it reached.
+
+    Each step joins on the actor and the chosen exit, which spreads a hub's walks over its links.
+    """
+    n_customers = F.col("n_customers")
+    n_others = F.nullif(n_customers - 1, F.lit(0))
+    # A link's walks take the supplier's other exits in turn, from a random one on.
+    skipped = F.pmod(F.hash(*_PAIR).cast("bigint") + F.col("number"), n_others)
+    at_suppliers = (
+        lookup_join(customers, suppliers, ["proveedor"], spread_by="exit")
+        .where(n_customers > 1)
+        .withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(n))))
+        .select(
+            F.col("importador").alias("origin"),
+            F.xxhash64(*_PAIR, "number").alias("walk"),
+            "proveedor",
+            (F.pmod(F.col("exit") + skipped, n_customers) + 1).alias("exit"),
+        )
+    )
+    at_customers = at_suppliers.join(customers, ["proveedor", "exit"]).select(
+        "origin", "walk", "importador", (F.pmod("walk", "n_suppliers") + 1).alias("exit")
+    )
+    return at_customers.join(purchases, ["importador", "exit"]).select(
+        F.col("origin").alias("importador"), "proveedor", "n_customers", "walk"
+    )
+
+
 def _fallbacks(purchases: DataFrame, by_popularity: DataFrame, k: int) -> DataFrame:
     """For an importer with n suppliers the n + k most popular, of which at least k are new."""
     link = F.col("exit")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portledger.operators.joins import lookup_join, piece_count
-from portledger.workspace import MeasuredTable, materialize, measure
+from portledger.workspace import SizedTable, materialize, measure
 
 # PageRank writes its scores after this many iterations, which bounds both plan size and the
 # work lost with an executor.
@@ -21,23 +21,17 @@ def with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
     A constant share of nodes is expected to go in each step, so even one long chain needs only a
     logarithmic number of them.
     """
-    levels = [nodes.withColumn("leader", F.col("node"))]
+    merges = []
     remaining = _proper_links(links)
     while remaining.n_rows:
-        leaders = _choose_leaders(remaining.rows)
-        levels.append(leaders.rows)
-        remaining = _proper_links(_contract(remaining.rows, leaders))
+        merges.append(_choose_leaders(remaining))
+        remaining = _proper_links(_contract(remaining.rows, merges[-1]))
 
-    # From the smallest graph back to the first, each node takes on its leader's component.
     components = None
-    for step, level in reversed(list(enumerate(levels))):
-        component = F.struct(F.lit(step).alias("step"), F.col("leader"))
-        if components is not None:
-            of_leader = components.withColumnRenamed("node", "leader")
-            level = lookup_join(level, of_leader, ["leader"], "left", spread_by="node")
-            component = F.coalesce("component", component)
-        components = level.withColumn("component", component).drop("leader")
-    return materialize(components, "components")
+    for step, merge in reversed(list(enumerate(merges, 1))):
+        components = merge.derive(_follow_leaders(merge.rows, step, components), growth=2)
+    own_leaders = nodes.withColumn("leader", F.col("node"))
+    return materialize(_follow_leaders(own_leaders, 0, components), "components")
 
 
 def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -87,7 +81,7 @@ def _both_ways(links: DataFrame, *kept: str) -> DataFrame:
     return links.select(F.inline(F.array(F.struct("src", "dst"), backwards)), *kept)
 
 
-def _proper_links(links: DataFrame) -> MeasuredTable:
+def _proper_links(links: DataFrame) -> SizedTable:
     """Each link between two different nodes, once."""
     ordered = links.where(F.col("src") != F.col("dst")).select(
         F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
@@ -95,26 +89,36 @@ def _proper_links(links: DataFrame) -> MeasuredTable:
     return measure(ordered.distinct(), "links")
 
 
-def _choose_leaders(links: DataFrame) -> MeasuredTable:
+def _choose_leaders(links: SizedTable) -> SizedTable:
     """Each `node` with its `leader`, the lowest hash within two links.
 
     xxhash64 is one-to-one on a single bigint, so the hash can serve as the merged node's id, and
     hashing it again in the next step gives a fresh random order.
     """
-    arcs = _both_ways(links)
+    arcs = _both_ways(links.rows)
     nearby = arcs.groupBy("dst").agg(
         F.least(F.min(F.xxhash64("src")), F.xxhash64("dst")).alias("leader")
     )
     leaders = (
-        lookup_join(arcs, nearby, ["dst"], spread_by="src")
+        lookup_join(arcs, links.derive(nearby, growth=2), ["dst"], spread_by="src")
         .groupBy(F.col("src").alias("node"))
         .agg(F.min("leader").alias("leader"))
     )
     return measure(leaders, "leaders")
 
 
-def _contract(links: DataFrame, leaders: MeasuredTable) -> DataFrame:
+def _contract(links: DataFrame, leaders: SizedTable) -> DataFrame:
     for end, other in (("src", "dst"), ("dst", "src")):
         of_end = leaders.select(F.col("node").alias(end), F.col("leader").alias(f"new_{end}"))
         links = lookup_join(links, of_end, [end], spread_by=other)
     return links.select(F.col("new_src").alias("src"), F.col("new_dst").alias("dst"))
+
+
+def _follow_leaders(nodes: DataFrame, step: int, later: SizedTable | None) -> DataFrame:
+    """Give nodes their leader's component; a leader that had no links left is one by itself."""
+    component = F.struct(F.lit(step).alias("step"), F.col("leader"))
+    if later is not None:
+        of_leader = later.select(F.col("node").alias("leader"), "component")
+        nodes = lookup_join(nodes, of_leader, ["leader"], "left", spread_by="node")
+        component = F.coalesce("component", component)
+    return nodes.withColumn("component", component).drop("leader")

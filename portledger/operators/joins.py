@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from portledger.workspace import MeasuredTable, measure
+from portledger.workspace import SizedTable, measure
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 # Keys are counted in this many hash slots when looking for hot ones.
@@ -17,21 +17,21 @@ _PIECES_PER_PARTITION = 8
 
 def lookup_join(
     rows: DataFrame,
-    table: DataFrame | MeasuredTable,
+    table: DataFrame | SizedTable,
     on: Sequence[str],
     how: str = "inner",
     spread_by: str = "row_id",
 ) -> DataFrame:
     """Join `rows`, in which any key may be hot, to a `table` with few rows per key.
 
-    The table is written and measured unless it already is. Within the session's broadcast
+    A table of unknown size is written and measured first. Within the session's broadcast
     threshold it is broadcast and `rows` are not shuffled. Beyond it both sides are shuffled, and
     hot keys are salted by `spread_by`, a column that varies among the rows of one key. The `on`
     columns must have the same types on both sides.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"join type must be one of {_JOIN_TYPES}, not {how!r}")
-    if not isinstance(table, MeasuredTable):
+    if not isinstance(table, SizedTable):
         table = measure(table, "lookup")
     if table.n_bytes <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(table.rows), list(on), how)

@@ -1,7 +1,6 @@
 """Match whole texts against a table of keyword rules, without pairing every text and rule."""
 
 from collections import defaultdict
-from functools import partial
 
 import ahocorasick
 import pyarrow as pa
@@ -9,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portledger.operators.joins import lookup_join
-from portledger.workspace import MeasuredTable, measure
+from portledger.workspace import SizedTable, measure
 
 # The largest rule table that is compiled into an automaton and sent to every executor.
 MAX_AUTOMATON_BYTES = 4 << 20
@@ -40,7 +39,7 @@ def with_best_rule(
 
 
 def _match_in_place(
-    rows: DataFrame, text: str, rules: MeasuredTable, whole_words: bool
+    rows: DataFrame, text: str, rules: SizedTable, whole_words: bool
 ) -> DataFrame:
     """One Aho-Corasick pass over each text finds the terms of all rules; nothing is shuffled."""
     automaton, by_longest_term = ahocorasick.Automaton(), defaultdict(list)
@@ -55,8 +54,8 @@ def _match_in_place(
     @F.arrow_udf("bigint")
     def best_rule(texts: pa.Array) -> pa.Array:
         distinct = texts.dictionary_encode()
-        find = partial(_best_rule, *compiled.value, whole_words)
-        return pa.array(map(find, distinct.dictionary.to_pylist()), pa.int64()).take(distinct.indices)
+        best = [_best_rule(*compiled.value, whole_words, t) for t in distinct.dictionary.tolist()]
+        return pa.array(best, pa.int64()).take(distinct.indices)
 
     return rows.withColumn("rule_id", best_rule(text))
 
@@ -80,7 +79,7 @@ def _stands_alone(text: str, start: int, end: int) -> bool:
 
 
 def _match_by_join(
-    rows: DataFrame, text: str, rules: MeasuredTable, whole_words: bool
+    rows: DataFrame, text: str, rules: SizedTable, whole_words: bool
 ) -> DataFrame:
     """Each text meets only the rules whose longest term could start somewhere in it."""
     content = F.col(text)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from portledger.operators.joins import lookup_join
-from portledger.workspace import measure
+from portledger.workspace import SizedTable, measure
 
 Grid = Callable[[Column], Column]
 
@@ -34,7 +34,7 @@ def order_statistics(
     places: Callable[[Column], Sequence[Column]],
     grids: Sequence[Grid] = POSITIVE_GRIDS,
     max_cell_values: int = MAX_CELL_VALUES,
-) -> DataFrame:
+) -> SizedTable:
     """Per group, its size `n` and the array `values` found at `places(n)`, counted from 0.
 
     `rows` need a `row_id`, and neither the group keys nor the values may be null.
@@ -69,12 +69,12 @@ def order_statistics(
 
     found = cells.select(*by, "n", "_cell", F.explode("_wanted.slot").alias("slot"))
     one_per_place = F.sort_array(F.collect_list(F.struct("slot", "_cell")))
-    return found.groupBy(*by, "n").agg(one_per_place["_cell"].alias("values"))
+    return known.derive(found.groupBy(*by, "n").agg(one_per_place["_cell"].alias("values")))
 
 
 def exact_quantiles(
     rows: DataFrame, by: Sequence[str], value: str, **quantiles: float
-) -> DataFrame:
+) -> SizedTable:
     """Per group, its size `n` and each named quantile of positive values, linearly interpolated."""
 
     def neighbours(n: Column) -> list[Column]:

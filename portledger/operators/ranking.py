@@ -43,7 +43,8 @@ def accumulate(
 
     A plain window would sort each group, or the whole table, in one task. Here the rows are cut
     into ranges of similar size, so a large group spans many. Each of its ranges starts with one
-    extra row that carries the aggregate of the ranges before it.
+    extra row that carries the aggregate of the ranges before it. Finding the ranges runs the last
+    stage of `rows` twice, so write them first if that stage is a large scan.
     """
     # Range bounds come from a sample, so the assignment is written before it is read twice.
     ranged = materialize(

@@ -5,89 +5,110 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portledger.operators.joins import lookup_join
-from portledger.operators.ranking import number_rows
 from portledger.workspace import materialize, measure
 
 # Two names with similarity 0.8 share at least one of these MinHash bands 98.8% of the time.
 _BANDS = 24
 _HASHES_PER_BAND = 8
 _BITMAP_WORDS = ("bits_0", "bits_1")
-# Names first meet the top few of each bucket; those still open meet this many times more.
-_FIRST_PLACES = 4
+# A name first meets about this many of each bucket; if still open, this many times more.
+_FIRST_REACH = 8
 _WIDENING = 64
+# The seekers of a large bucket are joined in tiles of this many, to spread it over tasks.
+_TILE = 4096
 
 
 def better_spellings(names: DataFrame, threshold: float = 0.8) -> DataFrame:
     """For names that have one, a name at least `threshold` similar that ranks before them.
 
-    `names` has a distinct `name` of three or more characters and its `weight`; more weight ranks
-    first, then the lower spelling. Returns `name`, `weight`, `similar_to` and the exact
-    `similarity`. No row is false; a match is missed only if MinHash never brings the two together.
+    `names` has a distinct `name` and its `weight`; more weight ranks first, then the lower
+    spelling. Returns `name`, `weight`, `similar_to` and the exact `similarity`. No row is false,
+    and a match is missed only if MinHash never puts the two names in one bucket.
 
-    Within a bucket, names are tried best first in ever wider waves, and a name stops at its first
-    wave with a match. A crowd of near copies is thus settled in the first wave, and no bucket is
-    cut short. A bitmap test in the join discards dissimilar names before they become rows.
+    A bucket's names are offered in ever wider waves, and each name stops seeking at its first wave
+    with a match. A crowd of near copies is thus settled at once, yet no bucket is cut short. A
+    bitmap test in the join discards dissimilar names before they become rows.
     """
-    ranked = number_rows(_bucketed(names), [F.desc("weight"), "name"], "place", by=["bucket"])
-    members = materialize(ranked, "buckets")
-    place = F.col("place")
-    seeking, tried, reach, waves = members.where(place > 1), 0, _FIRST_PLACES, []
+    members = _bucket_members(names)
+    seeking, tried, reach, waves = members, 0, _FIRST_REACH, []
     while True:
-        wave = _match(seeking, members.where(place.between(tried + 1, reach)), threshold)
-        waves.append(materialize(wave, "matches"))
-        unsettled = seeking.where(place > reach + 1).join(waves[-1], "name", "left_anti")
+        offered = members.where(F.col("place").between(tried, reach - 1))
+        waves.append(materialize(_match(seeking, offered, threshold), "matches"))
+        unsettled = seeking.where(F.col("size") > reach).join(waves[-1], "name", "left_anti")
         unsettled = measure(unsettled, "unmatched")
         if not unsettled.n_rows:
             return reduce(DataFrame.unionByName, waves)
         seeking, tried, reach = unsettled.rows, reach, reach * _WIDENING
 
 
-def trigrams(name: Column) -> Column:
-    """The distinct runs of three code points in a name that has at least one."""
-    starts = F.sequence(F.lit(1), F.length(name) - 2)
-    return F.array_distinct(F.transform(starts, lambda start: F.substring(name, start, 3)))
+def _bucket_members(names: DataFrame) -> DataFrame:
+    """Each name in each `bucket` that it shares, with the bucket's `size` and a random `place`."""
+    bitmap = ", ".join(f"{word} bigint" for word in _BITMAP_WORDS)
+    schema = f"name string, weight bigint, n_trigrams bigint, {bitmap}, buckets array<bigint>"
+    sketches = names.select("name", F.col("weight").cast("bigint")).mapInArrow(_sketch, schema)
+    members = materialize(sketches, "sketches").withColumn("bucket", F.explode("buckets"))
+    shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    members = lookup_join(members.drop("buckets"), shared, ["bucket"], spread_by="name")
+    place = F.pmod(F.xxhash64("name", "bucket"), "size")
+    return materialize(members.withColumn("place", place), "buckets")
 
 
 def _match(seeking: DataFrame, offered: DataFrame, threshold: float) -> DataFrame:
-    shown = ("name", "place", "n_trigrams", *_BITMAP_WORDS)
-    others = offered.select("bucket", *(F.col(name).alias(f"other_{name}") for name in shown))
+    shown = ("name", "weight", "n_trigrams", *_BITMAP_WORDS)
+    others = offered.select(
+        "bucket",
+        F.explode(F.sequence(F.lit(0), F.floor(F.col("size") / _TILE))).alias("tile"),
+        *(F.col(name).alias(f"other_{name}") for name in shown),
+    )
+    heavier = F.col("other_weight") - F.col("weight")
+    ranks_before = (heavier > 0) | ((heavier == 0) & (F.col("other_name") < F.col("name")))
     # Each trigram flips one bit, so differing bits never outnumber differing trigrams.
     differing_bits = sum(
         F.bit_count(F.col(word).bitwiseXOR(F.col(f"other_{word}"))) for word in _BITMAP_WORDS
     )
     sizes = F.col("n_trigrams") + F.col("other_n_trigrams")
-    might_match = (sizes - differing_bits) / (sizes + differing_bits) >= threshold
-    shared = F.size(F.array_intersect(trigrams(F.col("name")), trigrams(F.col("other_name"))))
-    similarity = F.col("shared") / (F.col("sizes") - F.col("shared"))
-    closest = F.max(F.struct(similarity.alias("similarity"), F.col("other_name")))
+    upper_bound = (sizes - differing_bits) / (sizes + differing_bits)
+    # Few per name: one with many would almost surely have been settled in the wave before.
+    candidates = F.collect_set(F.struct(upper_bound, "other_weight", "other_name"))
     return (
-        lookup_join(seeking, others, ["bucket"], spread_by="place")
-        .where((F.col("other_place") < F.col("place")) & might_match)
-        .select("name", "weight", "other_name", sizes.alias("sizes"))
-        .distinct()
-        .withColumn("shared", shared)
+        seeking.withColumn("tile", F.floor(F.col("place") / _TILE))
+        .join(others, ["bucket", "tile"])
+        .where((upper_bound >= threshold) & ranks_before)
         .groupBy("name", "weight")
-        .agg(closest["other_name"].alias("similar_to"), closest["similarity"].alias("similarity"))
-        .where(F.col("similarity") >= threshold)
+        .agg(F.sort_array(candidates, asc=False)["other_name"].alias("candidates"))
+        .select("name", "weight", F.inline(_first_similar(threshold)))
     )
 
 
-def _bucketed(names: DataFrame) -> DataFrame:
-    """One row per name and MinHash band."""
-    bitmap = ", ".join(f"{word} bigint" for word in _BITMAP_WORDS)
-    schema = f"name string, weight bigint, n_trigrams bigint, {bitmap}, buckets array<bigint>"
-    sketched = names.select("name", F.col("weight").cast("bigint")).mapInArrow(_sketch, schema)
-    return sketched.withColumn("bucket", F.explode("buckets")).drop("buckets")
+def _first_similar(threshold: float) -> Column:
+    """The first of the `candidates` that really is similar to `name`, as an array of 0 or 1."""
+
+    def check_next(found: Column, other: Column) -> Column:
+        own, others = _trigrams(F.col("name")), _trigrams(other)
+        similarity = F.size(F.array_intersect(own, others)) / F.size(F.array_union(own, others))
+        checked = F.array(F.struct(other.alias("similar_to"), similarity.alias("similarity")))
+        confirmed = F.filter(checked, lambda pair: pair["similarity"] >= threshold)
+        return F.when(F.size(found) > 0, found).otherwise(confirmed)
+
+    nothing = F.array().cast("array<struct<similar_to: string, similarity: double>>")
+    return F.aggregate("candidates", nothing, check_next)
+
+
+def _trigrams(name: Column) -> Column:
+    return F.regexp_extract_all(name, F.lit("(?s)(?=(...))."), 1)
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the trigram count, bitmap and MinHash buckets to each name that has a trigram."""
     random = np.random.default_rng(0)
     multipliers = random.integers(0, 2**64, (_BANDS, _HASHES_PER_BAND, 1), np.uint64) | 1
     for batch in batches:
+        batch = batch.filter(pc.greater_equal(pc.utf8_length(batch["name"]), 3))
         if not batch.num_rows:
             continue
         coded = [_trigram_codes(name) for name in batch["name"].to_pylist()]

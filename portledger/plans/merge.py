@@ -8,6 +8,7 @@ from portledger.operators.joins import lookup_join
 from portledger.operators.ranking import number_rows
 from portledger.schema import EXPORT_FIELDS
 from portledger.sinks.tables import replace_table
+from portledger.workspace import materialize
 
 
 def count_copies(primary: DataFrame, secondary: DataFrame, *fields: str) -> DataFrame:
@@ -37,7 +38,7 @@ def merge_exports(primary: DataFrame, secondary: DataFrame) -> DataFrame:
     copies = count_copies(primary, secondary)
     short = copies.where(F.col("n_secondary") > F.col("n_primary")).drop("n_secondary")
     candidates = lookup_join(secondary.withColumns(line_key()), short, LINE_KEY)
-    numbered = number_rows(candidates, ["row_id"], "copy", by=LINE_KEY)
+    numbered = number_rows(materialize(candidates, "surplus"), ["row_id"], "copy", by=LINE_KEY)
     added = numbered.where(F.col("copy") > F.col("n_primary"))
 
     if "origin" not in primary.columns:

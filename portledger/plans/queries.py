@@ -43,7 +43,8 @@ def monthly_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored monthly layer after the later exports have been merged in, in instalments."""
     folder = new_folder(spark, "monthly-update")
     lines = read_table(spark, data_dir, "customs_lines")
-    layer = MonthlyLayer(DeclarationTable.create(lines, f"{folder}/lines"), f"{folder}/monthly")
+    table = DeclarationTable.create(lines, f"{folder}/lines", MonthlyLayer.fields)
+    layer = MonthlyLayer(table, f"{folder}/monthly")
     layer.catch_up()
     for instalment in instalments(read_table(spark, data_dir, "customs_updates"), "row_id"):
         layer.apply(instalment)

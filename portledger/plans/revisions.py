@@ -5,7 +5,10 @@ and in any order, and one version can be split over several instalments. Update
 therefore kept by `row_id`, which makes every step here safe to repeat.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,20 +21,19 @@ from portledger.schema import EXPORT_FIELDS, require_columns
 from portledger.session import run_together
 from portledger.sinks.batches import BatchLog
 from portledger.sinks.tables import replace_table
-from portledger.workspace import MeasuredTable, measure
+from portledger.workspace import SizedTable, measure
 
-_LINE = ("row_id", "export_no", *EXPORT_FIELDS)
 _MONTH = ("anio", "mes", "categoria")
 _SUMS = ("fob_usd", "ops", "peso_kg", "n_lines")
 
 
-def newest_exports(updates: DataFrame) -> MeasuredTable:
+def newest_exports(updates: DataFrame) -> SizedTable:
     """Each non-null `nro_doc` among the update rows with its highest `export_no`."""
     declarations = updates.where(filled("nro_doc")).groupBy("nro_doc")
     return measure(declarations.agg(F.max("export_no").alias("export_no")), "newest-exports")
 
 
-def newest_lines(updates: DataFrame, newest: MeasuredTable) -> DataFrame:
+def newest_lines(updates: DataFrame, newest: SizedTable) -> DataFrame:
     """The update rows of the `newest` versions, each once however often it was delivered."""
     return lookup_join(updates, newest, ["nro_doc", "export_no"], "left_semi").distinct()
 
@@ -50,12 +52,14 @@ class DeclarationTable:
     path: str
 
     @classmethod
-    def create(cls, lines: DataFrame, path: str) -> "DeclarationTable":
-        """Store the primary export as version 0, unless a finished table is already at `path`."""
+    def create(
+        cls, lines: DataFrame, path: str, fields: Sequence[str] = EXPORT_FIELDS
+    ) -> "DeclarationTable":
+        """Store the export's `fields` as version 0, unless a finished table is already there."""
         table = cls(lines.sparkSession, path)
         if not table._revised.numbers():
-            lines = require_columns(lines, ("row_id", *EXPORT_FIELDS))
-            lines = lines.withColumn("export_no", F.lit(None).cast("int")).select(*_LINE)
+            no_export = F.lit(None).cast("int").alias("export_no")
+            lines = require_columns(lines, ("row_id", *fields)).select("row_id", no_export, *fields)
             replace_table(lines, f"{path}/primary")
             table._revised.write(0, lines.limit(0))
         return table
@@ -68,50 +72,52 @@ class DeclarationTable:
             raise FileNotFoundError(f"no declaration table at {self.path}")
         return numbers[-1]
 
+    @cached_property
+    def primary_lines(self) -> DataFrame:
+        """The primary export as it was stored."""
+        return self.spark.read.parquet(f"{self.path}/primary")
+
     def upsert(self, updates: DataFrame) -> int:
         """Merge update rows in and return the new version; rows without a number are set aside."""
-        updates = require_columns(updates, _LINE).select(*_LINE)
+        columns = self.primary_lines.columns
+        updates = require_columns(updates, columns).select(*columns)
         version = self.version + 1
-        known = self.revised_lines(version - 1).unionByName(updates)
+        known = self._revised_lines(version - 1).unionByName(updates)
         newest, _ = run_together(
             self.spark,
             lambda: newest_exports(known),
-            lambda: self._quarantine.write(version, updates.where(F.col("nro_doc").isNull())),
+            lambda: self._quarantine.write(version, updates.where(~filled("nro_doc"))),
         )
-        self._revised.write(version, newest_lines(known, newest).select(*_LINE))
+        self._revised.write(version, newest_lines(known, newest).select(*columns))
         return version
 
     def lines(self, version: int | None = None) -> DataFrame:
         """The table at the given or newest version; `origin` is `primary` or `update`."""
-        revised = self.revised_lines(self.version if version is None else version)
+        revised = self._revised_lines(self.version if version is None else version)
         replaced = revised.select("nro_doc").distinct()
-        kept = lookup_join(self.primary_lines(), replaced, ["nro_doc"], "left_anti")
-        return kept.select(F.lit("primary").alias("origin"), *_LINE).unionByName(
-            revised.select(F.lit("update").alias("origin"), *_LINE)
+        kept = lookup_join(self.primary_lines, replaced, ["nro_doc"], "left_anti")
+        return kept.select(F.lit("primary").alias("origin"), *revised.columns).unionByName(
+            revised.withColumn("origin", F.lit("update"))
         )
 
-    def changes(self, since: int, until: int) -> DataFrame:
-        """Lines to take away (`sign` -1) and to add (1) to get from one version to a later one."""
-        before, after = self.revised_lines(since), self.revised_lines(until)
-        first_revised = after.select("nro_doc").distinct().join(
-            before.select("nro_doc").distinct(), "nro_doc", "left_anti"
-        )
-        replaced = lookup_join(self.primary_lines(), first_revised, ["nro_doc"], "left_semi")
-        removed = replaced.unionByName(before.join(after, "row_id", "left_anti"))
-        added = after.join(before, "row_id", "left_anti")
-        return removed.withColumn("sign", F.lit(-1)).unionByName(added.withColumn("sign", F.lit(1)))
+    def difference(self, since: int, until: int) -> DataFrame:
+        """Lines to take away (`sign` -1) and to add (1) to get from one version to a later one.
+
+        A revised line that both versions have is listed with both signs and cancels out.
+        """
+        sign = F.col("sign")
+        revised = self._revised_lines(since).withColumn("sign", F.lit(-1))
+        revised = revised.unionByName(self._revised_lines(until).withColumn("sign", F.lit(1)))
+        first_revised = revised.groupBy("nro_doc").agg(F.min(sign).alias("sign")).where(sign == 1)
+        replaced = lookup_join(self.primary_lines, first_revised, ["nro_doc"], "left_semi")
+        return revised.unionByName(replaced.withColumn("sign", F.lit(-1)))
 
     def quarantined(self) -> DataFrame:
         """The update rows that had no document number, each once."""
-        return self._quarantine.read(schema=self.primary_lines().schema).drop("batch").distinct()
+        return self._quarantine.read(schema=self.primary_lines.schema).drop("batch").distinct()
 
-    def primary_lines(self) -> DataFrame:
-        """The primary export as it was stored."""
-        return self.spark.read.parquet(f"{self.path}/primary")
-
-    def revised_lines(self, version: int) -> DataFrame:
-        """The lines of the declarations that had been re-sent by `version`."""
-        return self._revised.read([version]).drop("batch")
+    def _revised_lines(self, version: int) -> DataFrame:
+        return self._revised.read([version], self.primary_lines.schema).drop("batch")
 
     @property
     def _revised(self) -> BatchLog:
@@ -130,17 +136,20 @@ class MonthlyLayer:
     stop between an upsert and the layer's update is made good by the next `catch_up`.
     """
 
+    # The export fields that the table must keep for this layer.
+    fields: ClassVar = ("anio_raw", "mes", "partida", "nro_doc", "fob_usd", "peso_kg")
+
     table: DeclarationTable
     path: str
 
     def catch_up(self) -> None:
         """Store the initial layer if there is none, then merge in all changes since the last."""
         if not self._snapshots.numbers():
-            initial = _signed_sums(self.table.primary_lines().withColumn("sign", F.lit(1)))
+            initial = _signed_sums(self.table.primary_lines.withColumn("sign", F.lit(1)))
             self._snapshots.write(0, _by_month(initial))
         since, until = self._snapshots.numbers()[-1], self.table.version
         if since < until:
-            changes = _signed_sums(self.table.changes(since, until))
+            changes = _signed_sums(self.table.difference(since, until))
             self._snapshots.write(until, _by_month(self._snapshots.latest().unionByName(changes)))
 
     def apply(self, instalment: DataFrame) -> None:

@@ -1,6 +1,6 @@
 """Lines whose amounts are at odds with each other or with their peers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portledger.functions.measures import filled, is_priced, price_per_litre
@@ -18,7 +18,7 @@ def exchange_rate_faults(
     month = ["anio", "mes"]
     rate, month_rate, expected = F.col("tasa_cambio"), F.col("month_rate"), F.col("expected_mxn")
     middles = order_statistics(
-        enriched.where(rate > 0).where(filled(*month)),
+        enriched.where((rate > 0) & filled(*month)),
         month,
         "tasa_cambio",
         lambda n: [F.floor((n - 1) / 2), F.floor(n / 2)],
@@ -54,16 +54,17 @@ def price_outliers(enriched: DataFrame, factor: float = 5.0, min_peers: int = 10
     value.
     """
     peers = ["partida", "pais_origen", "anio"]
-    priced = enriched.where(is_priced()).where(filled(*peers)).withColumn("price", price_per_litre())
+    priced = enriched.where(is_priced() & filled(*peers)).withColumn("price", price_per_litre())
     medians = exact_quantiles(priced, peers, "price", median_price=0.5)
     ratio = F.col("ratio")
 
-    def is_far(value):
+    def is_far(value: Column) -> Column:
         return (value > factor) | (value < 1 / factor)
 
     # Rounding keeps a price of exactly `factor` times the median from tipping over by an ulp.
     return (
-        lookup_join(priced, medians.where(F.col("n") >= min_peers), peers)
+        lookup_join(priced, medians, peers)
+        .where(F.col("n") >= min_peers)
         .withColumn("ratio", F.col("price") / F.col("median_price"))
         .where(is_far(ratio) & is_far(F.round(ratio, 6)))
         .select(

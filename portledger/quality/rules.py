@@ -50,11 +50,12 @@ def rule_coverage(lines: DataFrame, rules: Sequence[ProductRule] = PRODUCT_RULES
     )
 
 
-def unmatched_products(lines: DataFrame, rules: Sequence[ProductRule] = PRODUCT_RULES) -> DataFrame:
-    """Each `producto` that no rule gave, with its `n_lines`."""
+def unmatched_products(lines: DataFrame, ignored: Sequence[str] = ()) -> DataFrame:
+    """Each `producto` that no built-in rule gave and that is not `ignored`, with its `n_lines`."""
     # Counting rather than filtering: a pushed-down filter would prepare the text once per keyword.
-    unmatched = F.count_if(F.col("rule_no").isNull()).alias("n_lines")
-    return with_product(lines, rules).groupBy("producto").agg(unmatched).where("n_lines > 0")
+    wanted = F.col("rule_no").isNull() & ~F.col("producto").isin(*ignored)
+    counts = with_product(lines).groupBy("producto").agg(F.count_if(wanted).alias("n_lines"))
+    return counts.where(F.col("n_lines") > 0)
 
 
 def frequent_unmatched(lines: DataFrame, one_in: int = 500) -> DataFrame:

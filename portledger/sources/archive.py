@@ -31,8 +31,8 @@ def restore_workbooks(archive: DataFrame, folder: str) -> str:
                     stream.write(content.as_py())
             yield batch.select(["name"])
 
-    written = archive.select(name.alias("name"), "file_bytes").mapInArrow(write_files, "name string")
-    written.write.format("noop").mode("append").save()
+    files = archive.select(name.alias("name"), "file_bytes")
+    files.mapInArrow(write_files, "name string").write.format("noop").mode("append").save()
     return folder
 
 

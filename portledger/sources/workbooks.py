@@ -159,7 +159,8 @@ def _batches(
     pending, previous = [], 1
     for number, cells in rows:
         pending.extend({"sheet_row": blank} for blank in range(previous + 1, number))
-        pending.append({"sheet_row": number} | {name: cells.get(at) for name, at in columns.items()})
+        fields = {name: cells.get(column) for name, column in columns.items()}
+        pending.append({"sheet_row": number, **fields})
         previous = number
         if len(pending) >= _ROWS_PER_BATCH:
             yield pa.RecordBatch.from_pylist(pending, _DECODED)

@@ -71,8 +71,8 @@ def _cell_text(cell: Element, shared: list[str]) -> str | None:
 
 def _string(item: Element) -> str:
     """Plain or rich text, without the phonetic guides that sit beside it."""
-    runs = (run for run in item if _local(run.tag) != "rPh")
-    text = "".join(part.text or "" for run in runs for part in run.iter() if _local(part.tag) == "t")
+    parts = (part for run in item if _local(run.tag) != "rPh" for part in run.iter())
+    text = "".join(part.text or "" for part in parts if _local(part.tag) == "t")
     return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)
 
 

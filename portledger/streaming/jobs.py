@@ -45,7 +45,8 @@ class StreamingJob(ABC):
     def _each_batch(
         self, stream: DataFrame, mode: str, store: Callable[[int, DataFrame], object]
     ) -> DataStreamWriter:
-        return self._checkpointed(stream, mode).foreachBatch(lambda rows, number: store(number, rows))
+        writer = self._checkpointed(stream, mode)
+        return writer.foreachBatch(lambda rows, number: store(number, rows))
 
     def _log(self, name: str) -> BatchLog:
         return BatchLog(self.spark, f"{self.path}/{name}")

@@ -72,7 +72,8 @@ class WorkbookLoad(StreamingJob):
         files = empty.join(earlier, "path", "left_anti").unionByName(batch)
 
         # Hashing is cheap beside decoding, so files are read twice rather than copies decoded.
-        arrived = arrivals.write(number, files.select("path", file_digest(F.col("content")).alias("digest")))
+        digest = file_digest(F.col("content")).alias("digest")
+        arrived = arrivals.write(number, files.select("path", digest))
         firsts = arrived.groupBy("digest").agg(F.min("path").alias("path"))
         unseen = firsts.join(earlier.select("digest").distinct(), "digest", "left_anti")
         scan = scan_workbooks(lookup_join(files, unseen, ["path"], spread_by="path"))

@@ -54,7 +54,7 @@ class DeclarationVersions(LineJob):
 
 
 class TradeLinks(LineJob):
-    """When each importer first bought from each supplier, by delivery time and not reading order."""
+    """When each importer first bought from each supplier, by delivery time, not reading order."""
 
     columns = ("row_id", "received_at", "importador", "proveedor", "pais_origen", "fob_usd")
 

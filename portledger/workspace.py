@@ -8,7 +8,7 @@ application keeps to its own sub-folder, which can be expired once the applicati
 import tempfile
 import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -46,20 +46,24 @@ def materialize(frame: DataFrame, label: str, *partition_by: str) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class MeasuredTable:
-    """A written table with its row count, its uncompressed size and any further statistics."""
+class SizedTable:
+    """A table with upper bounds on its rows and uncompressed bytes, exact if it was measured."""
 
     rows: DataFrame
     n_rows: int
     n_bytes: int
     statistics: Mapping[str, object]
 
-    def select(self, *columns: Column | str) -> "MeasuredTable":
-        """Keep or rename some columns; the measured size remains an upper bound."""
-        return replace(self, rows=self.rows.select(*columns))
+    def derive(self, rows: DataFrame, growth: int = 1) -> "SizedTable":
+        """Bound a table that is computed from this one and is at most `growth` times as large."""
+        return SizedTable(rows, self.n_rows * growth, self.n_bytes * growth, {})
 
+    def select(self, *columns: Column | str) -> "SizedTable":
+        """A projection that makes no row wider."""
+        return self.derive(self.rows.select(*columns))
 
-def measure(frame: DataFrame, label: str, **statistics: Column) -> MeasuredTable:
+
+def measure(frame: DataFrame, label: str, **statistics: Column) -> SizedTable:
     """Materialize `frame`, taking its size and the given aggregates in the same pass."""
     row_bytes = sum(_size(F.col(field.name), field.dataType) for field in frame.schema)
     observation = Observation()
@@ -71,7 +75,7 @@ def measure(frame: DataFrame, label: str, **statistics: Column) -> MeasuredTable
     )
     rows = materialize(observed, label)
     seen = dict(observation.get)
-    return MeasuredTable(rows, seen.pop("n_rows"), seen.pop("n_bytes") or 0, seen)
+    return SizedTable(rows, seen.pop("n_rows"), seen.pop("n_bytes") or 0, seen)
 
 
 def _size(value: Column, kind: DataType) -> Column:

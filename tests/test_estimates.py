@@ -44,7 +44,8 @@ def test_guide_prices_are_within_one_per_cent_in_rank(spark, data_dir):
 
 
 def test_the_sample_has_exact_sizes_and_follows_each_stratum(spark, data_dir):
-    lines = connect(data_dir).sql(f"SELECT row_id, anio, categoria, fob_usd FROM {LINES}").fetchall()
+    columns = "row_id, anio, categoria, fob_usd"
+    lines = connect(data_dir).sql(f"SELECT {columns} FROM {LINES}").fetchall()
     sample = queries.fact_sample(spark, data_dir).collect()
     assert len({row[:4] for row in sample} & set(lines)) == len(sample)
     assert sum(row.weight for row in sample) == pytest.approx(len(lines))

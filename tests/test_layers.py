@@ -75,7 +75,7 @@ def test_a_ranking_can_be_cut_elsewhere(golden):
     assert_rows(layers.top_countries(golden, k=2), EXPECTED["country_total"][:2])
 
 
-@pytest.mark.parametrize(("value", "rounded"), [("0.125", 0.12), ("1.015", 1.02), ("-2.675", -2.68)])
+@pytest.mark.parametrize(("value", "rounded"), [(0.125, 0.12), (1.015, 1.02), (-2.675, -2.68)])
 def test_headline_takes_halves_to_even(spark, value, rounded):
     figures = layers.headline(enrich(frame(spark, [{"fob_usd": value}]))).first()
     assert figures.total_fob_usd == rounded

@@ -2,6 +2,7 @@
 
 import math
 import random
+import string
 from collections import Counter, defaultdict
 from statistics import median
 
@@ -103,6 +104,18 @@ def test_tariff_codes_beat_the_commonest_code_on_held_out_lines(spark, sample_di
     assert errors <= 0.25 * sum(row.partida != commonest for row in held_out)
 
 
+def test_only_a_contradicted_heading_is_disputed(spark):
+    def line(kind, brand, code, importer="ALFA"):
+        text = f"{kind} {brand * 3}"
+        return {"producto_raw": text, "partida": code, "importador": importer, "fob_usd": 10}
+
+    kinds = (("SIDRA", "22060091"), ("MEZCAL", "22089005"))
+    lines = [line(kind, brand, code) for kind, code in kinds for brand in string.ascii_uppercase]
+    lines += [line("MEZCAL", "A", "22060091", "BETA"), line("SIDRA", "B", "2206.00.91", "GAMA")]
+    disputes = imputation.disputed_codes(enrich(frame(spark, lines)))
+    assert_rows(disputes, [("BETA", "2206", "2208", 1, 10, "MEZCAL")])
+
+
 def test_every_line_with_litres_gets_a_positive_value(spark, data_dir):
     estimated = queries.missing_value_model(spark, data_dir).collect()
     expected = fetch(
@@ -220,7 +233,8 @@ def test_each_importer_gets_five_new_suppliers_or_all_there_are(spark, data_dir)
 
 
 def test_suggestions_beat_popularity_on_later_years(spark, sample_dir):
-    history, later = suppliers_of(sample_dir, "anio <= 2024"), suppliers_of(sample_dir, "anio > 2024")
+    history = suppliers_of(sample_dir, "anio <= 2024")
+    later = suppliers_of(sample_dir, "anio > 2024")
     customers = Counter(supplier for own in history.values() for supplier in own)
     ranked = sorted(customers, key=lambda supplier: (-customers[supplier], supplier))
     popular = {name: [s for s in ranked if s not in own][:5] for name, own in history.items()}

@@ -106,9 +106,9 @@ def test_quantiles_are_exact_on_coarse_and_fine_grids(spark, max_cell_values):
     found = quantiles.order_statistics(rows, ["g"], "v", places, max_cell_values=max_cell_values)
     ordered = {name: (len(values), sorted(values)) for name, values in samples.items()}
     expected = [(g, n, [v[0], v[n // 3], v[n // 2], v[-1]]) for g, (n, v) in ordered.items()]
-    assert_rows(found, expected)
+    assert_rows(found.rows, expected)
     assert_rows(
-        quantiles.exact_quantiles(rows, ["g"], "v", low=0.1, middle=0.5),
+        quantiles.exact_quantiles(rows, ["g"], "v", low=0.1, middle=0.5).rows,
         [(g, n, *np.quantile(v, [0.1, 0.5])) for g, (n, v) in ordered.items()],
     )
 
@@ -132,8 +132,9 @@ def test_components_of_a_long_chain_a_star_and_loners(spark):
     star = [(n, 1500) for n in range(1501, 2500)]
     links = spark.createDataFrame([*chain, *star, (2500, 2500), (2501, 2502)], ["src", "dst"])
     members = graphs.with_component(spark.range(2504).toDF("node"), links)
+    spans = members.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
     assert_rows(
-        members.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*")).drop("component"),
+        spans.drop("component"),
         [(0, 1499, 1500), (1500, 2499, 1000), (2500, 2500, 1), (2501, 2502, 2), (2503, 2503, 1)],
     )
 

@@ -1,4 +1,4 @@
-"""Streaming jobs across stops, repeated batches and awkward arrival orders. All rows are made up."""
+"""Streaming jobs across stops, repeated batches and odd arrival orders. All rows are made up."""
 
 from datetime import date, datetime, timedelta
 

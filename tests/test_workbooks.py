@@ -65,8 +65,8 @@ def test_sheet_and_columns_are_found_by_exact_name(spark):
     headers = [f"EXTRA {n}" for n in range(20)] + HEADERS[::-1] + ["MES"]
     cells = [None] * 20 + export_row(anio_raw=24, mes=3)[::-1] + [99]
     decoy = sheet([HEADERS, export_row(mes=1)])
-    content = workbook({f"{DATA_SHEET} (2)": decoy, "Notas": "", DATA_SHEET: sheet([headers, cells])})
-    assert filled_cells(spark, content) == {2: {"anio_raw": "24", "mes": "3"}}
+    sheets = {f"{DATA_SHEET} (2)": decoy, "Notas": "", DATA_SHEET: sheet([headers, cells])}
+    assert filled_cells(spark, workbook(sheets)) == {2: {"anio_raw": "24", "mes": "3"}}
 
 
 def test_blank_rows_count_up_to_the_last_cell_in_any_column(spark):
@@ -86,7 +86,7 @@ def test_a_long_sheet_comes_back_whole(spark):
 
 
 def test_validation_names_the_first_fault_and_the_original_of_a_copy(spark):
-    good = export({"mes": 1})
+    good, misspelt = export({"mes": 1}), ["ANO", *HEADERS[2:]]
     cases = [
         (good, "ok", None, None),
         (export(), "ok", None, None),
@@ -100,7 +100,7 @@ def test_validation_names_the_first_fault_and_the_original_of_a_copy(spark):
         (export({"mes": Raw('t="s"><v>7</v>')}), "unreadable", None, None),
         (workbook({DATA_SHEET: sheet({1: HEADERS, 10**9: [1]})}), "unreadable", None, None),
         (workbook({DATA_SHEET.lower(): sheet([HEADERS])}), "missing_sheet", None, None),
-        (workbook({DATA_SHEET: sheet([["ANO", *HEADERS[2:]]])}), "missing_headers", "AÑO|MES", None),
+        (workbook({DATA_SHEET: sheet([misspelt])}), "missing_headers", "AÑO|MES", None),
         (workbook({DATA_SHEET: sheet({2: HEADERS})}), "missing_headers", "|".join(HEADERS), None),
     ]
     files = [
@@ -171,10 +171,8 @@ def read_by_patterns(content):
 
 def load_by_hand(rows):
     """The numbers of loaded and refused rows, and the loaded value."""
-    checked = [
-        {name: typed(row[1 + EXPORT_FIELDS.index(name)], name in WHOLE_FIELDS) for name in NUMERIC_FIELDS}
-        for row in rows
-    ]
+    named = [dict(zip(EXPORT_FIELDS, row[1:])) for row in rows]
+    checked = [{n: typed(row[n], whole=n in WHOLE_FIELDS) for n in NUMERIC_FIELDS} for row in named]
     loaded = [row for row in checked if not any(reason for _, reason in row.values())]
     return len(loaded), len(rows) - len(loaded), sum(row["fob_usd"][0] or 0 for row in loaded)
 
