@@ -27,6 +27,7 @@ def _publish(arguments: argparse.Namespace) -> None:
         arguments.secondary,
         arguments.period,
         arguments.sheet,
+        arguments.allow_empty,
     )
     summary.show(vertical=True)
 
@@ -56,6 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     publish = commands.add_parser("publish", help="turn XLSX exports into the JSON report")
     publish.add_argument("--primary", required=True, help="a workbook, a folder of them or a glob")
     publish.add_argument("--sheet", default=DATA_SHEET, help="the sheet that holds the lines")
+    publish.add_argument("--allow-empty", action="store_true", help="publish even if nothing loads")
     publish.set_defaults(run=_publish)
 
     tables = commands.add_parser("tables", help="turn loaded lines into the report's tables")
@@ -68,6 +70,7 @@ def _parser() -> argparse.ArgumentParser:
         refresh.add_argument(
             "--period",
             type=Period.parse,
+            metavar="YYYY-MM/YYYY-MM",
             default=REPORTING_PERIOD,
             help=f"the report's label (default: {REPORTING_PERIOD.label})",
         )

@@ -53,10 +53,12 @@ def importer_ranking(lines: DataFrame, name: str = "importador") -> DataFrame:
 
 def market_concentration(lines: DataFrame, n: int = 3) -> DataFrame:
     """The `n` largest importers with their running share of the value of all lines."""
-    importers = lines.where(filled("importador")).groupBy("importador").agg(*totals("fob_usd"))
-    largest = top_rows(importers, [F.desc("fob_usd"), "importador"], n)
+    sums = lines.groupBy("importador").agg(*totals("fob_usd"))
+    whole = sums.agg(F.sum("fob_usd")).scalar()
+    # The unnamed group is dropped last, so that the ranking and the total share one scan.
+    named = filled("importador")
+    largest = top_rows(sums, [named.desc(), F.desc("fob_usd"), "importador"], n).where(named)
     so_far = F.sum("fob_usd").over(Window.orderBy("position"))
-    whole = lines.agg(F.sum("fob_usd")).scalar()
     return as_doubles(largest.withColumn("cum_share_pct", share_pct(so_far, whole)), "fob_usd")
 
 

@@ -19,11 +19,10 @@ def price_bands(lines: DataFrame) -> DataFrame:
     """Exact price quartiles and the average price by year and tariff code."""
     market = ["anio", "partida"]
     priced = lines.where(is_priced() & filled(*market)).withColumn("price", price_per_litre())
-    quartiles = exact_quantiles(priced, market, "price", p25=0.25, p50=0.5, p75=0.75)
-    sums = priced.groupBy(*market).agg(line_count(), *totals("fob_usd", "cantidad_litros"))
-    return sums.join(quartiles.rows, market).select(
-        *market, "n_lines", "p25", "p50", "p75", price_per_litre().alias("usd_per_litre")
-    )
+    amounts = ["fob_usd", "cantidad_litros"]
+    quartiles = exact_quantiles(priced, market, "price", amounts, p25=0.25, p50=0.5, p75=0.75)
+    bands = quartiles.rows.withColumnRenamed("n", "n_lines")
+    return bands.withColumn("usd_per_litre", price_per_litre()).drop(*amounts)
 
 
 def guide_prices(lines: DataFrame, rank_error: float = 0.002) -> DataFrame:

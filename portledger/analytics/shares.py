@@ -10,18 +10,24 @@ from portledger.functions.measures import (
     filled,
     leader,
     share_pct,
+    total,
     totals,
     value_and_ops,
 )
+from portledger.workspace import measure
 
 
 def value_share(
     lines: DataFrame, dimensions: Sequence[str] = ("pais_origen", "aduana", "estado", "categoria")
 ) -> DataFrame:
     """Each member's share of the value of all lines, those with a null member included."""
-    members = _stacked(lines, dimensions, "nro_doc").groupBy("dimension", "member")
-    whole = lines.agg(F.sum("fob_usd")).scalar()
-    shares = members.agg(*value_and_ops()).withColumn("share_pct", share_pct("fob_usd", whole))
+    members = measure(
+        _stacked(lines, dimensions, "nro_doc").groupBy("dimension", "member").agg(*value_and_ops()),
+        "members",
+        whole=total("fob_usd", F.col("dimension") == dimensions[0]),
+    )
+    share = share_pct("fob_usd", F.lit(members.statistics["whole"]))
+    shares = members.rows.where(filled("member")).withColumn("share_pct", share)
     return as_doubles(shares, "fob_usd")
 
 
@@ -32,6 +38,7 @@ def leading_product(
     best = leader("producto", "fob_usd")
     return (
         _stacked(lines, dimensions, "producto")
+        .where(filled("member"))
         .groupBy("dimension", "member", "producto")
         .agg(*totals("fob_usd"))
         .groupBy("dimension", "member")
@@ -56,7 +63,6 @@ def trade_routes(lines: DataFrame) -> DataFrame:
 
 
 def _stacked(lines: DataFrame, dimensions: Sequence[str], kept: str) -> DataFrame:
-    """One row per line and dimension with a non-null `member`, so that one scan serves all."""
+    """One row per line and dimension with its `member`, so that one scan serves all."""
     members = [F.col(name).cast("string").alias(name) for name in dimensions]
-    stacked = lines.unpivot(["fob_usd", kept], members, "dimension", "member")
-    return stacked.where(filled("member"))
+    return lines.unpivot(["fob_usd", kept], members, "dimension", "member")

@@ -81,9 +81,9 @@ def growth_contributions(
     in_earlier, in_later = F.col("anio") == earlier, F.col("anio") == later
     before, after = f"fob_{earlier}", f"fob_{later}"
     status = F.when(~F.bool_or(in_earlier), "entered").when(~F.bool_or(in_later), "left")
+    yearly = lines.where(in_earlier | in_later).groupBy(by, "anio").agg(*totals("fob_usd"))
     members = (
-        lines.where(in_earlier | in_later)
-        .groupBy(by)
+        yearly.groupBy(by)
         .agg(
             status.otherwise("stayed").alias("status"),
             total("fob_usd", in_earlier).alias(before),
@@ -91,7 +91,7 @@ def growth_contributions(
         )
         .withColumn("change_usd", F.col(after) - F.col(before))
     )
-    base = lines.where(in_earlier).agg(F.sum("fob_usd")).scalar()
+    base = yearly.agg(total("fob_usd", in_earlier)).scalar()
     members = members.withColumn("points", percent("change_usd", base))
     return as_doubles(members, before, after, "change_usd")
 

@@ -50,7 +50,7 @@ def is_number(cell: Column) -> Column:
 def is_whole(number: Column) -> Column:
     """Whether a text that `is_number` has no fraction, however many digits it is written with."""
     mantissa = F.regexp_extract(number, r"[0-9.]+", 0)
-    digits = F.rtrim(F.replace(mantissa, F.lit(".")), F.lit("0"))
+    digits = F.regexp_extract(F.replace(mantissa, F.lit(".")), r"^.*[1-9]", 0)
     decimals = F.length(digits) - F.length(F.substring_index(mantissa, ".", 1))
     exponent = F.regexp_extract(number, r"[eE]([+-]?[0-9]+)", 1).try_cast("double")
     return number.rlike(rf"^[0-9]++\z|{_ZERO}") | (decimals <= F.coalesce(exponent, F.lit(0.0)))

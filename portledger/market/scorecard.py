@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from portledger.functions.measures import share_pct, totals
 from portledger.market.growth import cagr_pct
 from portledger.market.taxes import tax_burden
+from portledger.workspace import materialize
 
 
 def market_scorecard(
@@ -17,8 +18,9 @@ def market_scorecard(
         F.count_distinct("importador").alias("n_importadores"),
         cagr_pct(first_year, last_year).alias("measured_cagr_pct"),
     )
-    burdens = tax_burden(lines, tax_rates).select("mercado", "burden_pct")
-    whole = lines.agg(F.sum("fob_usd")).scalar()
+    codes = materialize(lines.groupBy("partida").agg(*totals("fob_usd")), "codes")
+    burdens = tax_burden(codes, tax_rates).select("mercado", "burden_pct")
+    whole = codes.agg(F.sum("fob_usd")).scalar()
     return (
         profiles.join(trade, "mercado", "left")
         .join(burdens, "mercado", "left")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from portledger.functions.measures import as_doubles, filled, percent, total, totals
 from portledger.functions.tariffs import heading
+from portledger.workspace import measure
 
 # The ad valorem rates of a market and heading, in the order in which they compound.
 LEVIES = ("duty", "excise", "vat")
@@ -48,11 +49,9 @@ def tax_alerts(lines: DataFrame, tax_rates: DataFrame, margin_pct: int = 25) ->
     with complete rates. `unrated_trade`, with a null `hs4`: headings that the market has no rate
     for at all.
     """
-    rated = (
-        tax_rates.withColumns({"rate": combined_rate(), "complete": filled(*LEVIES)})
-        .join(value_by_heading(lines), "hs4", "left")
-        .withColumn("whole", lines.where(filled("partida")).agg(total("fob_usd")).scalar())
-    )
+    traded = measure(value_by_heading(lines), "headings", whole=total("fob_usd"))
+    rated = tax_rates.withColumns({"rate": combined_rate(), "complete": filled(*LEVIES)})
+    rated = rated.join(traded.rows, "hs4", "left")
     usual = F.avg(F.when(F.col("complete"), F.col("rate"))).over(Window.partitionBy("hs4"))
     alert = F.when(~F.col("complete"), "incomplete_rates").when(
         F.col("rate") * 100 > usual * (100 + margin_pct), "high_rate"
@@ -62,7 +61,7 @@ def tax_alerts(lines: DataFrame, tax_rates: DataFrame, margin_pct: int = 25) ->
     ).where(filled("alert", "fob_usd"))
     unrated = (
         rated.groupBy("mercado", F.lit("unrated_trade").alias("alert"))
-        .agg((F.max("whole") - total("fob_usd")).alias("fob_usd"))
+        .agg((F.lit(traded.statistics["whole"]) - total("fob_usd")).alias("fob_usd"))
         .where(F.col("fob_usd") != 0)
     )
     alerts = by_heading.unionByName(unrated, allowMissingColumns=True)

@@ -57,7 +57,8 @@ def _match_in_place(
         best = [_best_rule(*compiled.value, whole_words, t) for t in distinct.dictionary.tolist()]
         return pa.array(best, pa.int64()).take(distinct.indices)
 
-    return rows.withColumn("rule_id", best_rule(text))
+    # Otherwise a later filter on the result would be pushed down and run the search a second time.
+    return rows.withColumn("rule_id", best_rule.asNondeterministic()(text))
 
 
 def _best_rule(

@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from portledger.functions.measures import totals
 from portledger.operators.joins import lookup_join
 from portledger.workspace import SizedTable, measure
 
@@ -34,12 +35,15 @@ def order_statistics(
     places: Callable[[Column], Sequence[Column]],
     grids: Sequence[Grid] = POSITIVE_GRIDS,
     max_cell_values: int = MAX_CELL_VALUES,
+    summed: Sequence[str] = (),
 ) -> SizedTable:
     """Per group, its size `n` and the array `values` found at `places(n)`, counted from 0.
 
-    `rows` need a `row_id`, and neither the group keys nor the values may be null.
+    `rows` need a `row_id`, and neither the group keys nor the values may be null. The columns
+    in `summed` are added up per group on the way, which saves the caller a scan.
     """
-    rows = rows.select("row_id", *by, F.col(value).alias("_value"))
+    known_sums = ["n", *summed]
+    rows = rows.select("row_id", *by, *summed, F.col(value).alias("_value"))
     wanted = F.array(
         *(
             F.struct(F.lit(slot).alias("slot"), place.cast("bigint").alias("place"))
@@ -47,8 +51,9 @@ def order_statistics(
         )
     )
     counts = (
-        _count_cells(rows, by, grids[0](F.col("_value")))
-        .withColumn("n", F.sum("_size").over(Window.partitionBy(*by)))
+        _count_cells(rows, by, grids[0](F.col("_value")), *totals(*summed))
+        .withColumn("n", F.col("_size"))
+        .withColumns({name: F.sum(name).over(Window.partitionBy(*by)) for name in known_sums})
         .withColumn("_wanted", wanted)
     )
     cells = _wanted_cells(counts, by)
@@ -56,24 +61,25 @@ def order_statistics(
     for grid, finer in zip(grids, [*grids[1:], None]):
         known = measure(cells, "quantile-cells", largest=F.max("_most_values"))
         inside = lookup_join(
-            rows.withColumn("_parent", grid(F.col("_value"))),
-            known.select(*by, F.col("_cell").alias("_parent"), "n", "_wanted"),
+            rows.drop(*summed).withColumn("_parent", grid(F.col("_value"))),
+            known.select(*by, F.col("_cell").alias("_parent"), *known_sums, "_wanted"),
             [*by, "_parent"],
         )
         by_value = finer is None or (known.statistics["largest"] or 0) <= max_cell_values
         cell = F.col("_value") if by_value else finer(F.col("_value"))
-        counts = _count_cells(inside, [*by, "_parent", "n", "_wanted"], cell)
+        counts = _count_cells(inside, [*by, "_parent", *known_sums, "_wanted"], cell)
         cells = _wanted_cells(counts, [*by, "_parent"])
         if by_value:
             break
 
-    found = cells.select(*by, "n", "_cell", F.explode("_wanted.slot").alias("slot"))
+    found = cells.select(*by, *known_sums, "_cell", F.explode("_wanted.slot").alias("slot"))
     one_per_place = F.sort_array(F.collect_list(F.struct("slot", "_cell")))
-    return known.derive(found.groupBy(*by, "n").agg(one_per_place["_cell"].alias("values")))
+    values = found.groupBy(*by, *known_sums).agg(one_per_place["_cell"].alias("values"))
+    return known.derive(values)
 
 
 def exact_quantiles(
-    rows: DataFrame, by: Sequence[str], value: str, **quantiles: float
+    rows: DataFrame, by: Sequence[str], value: str, summed: Sequence[str] = (), **quantiles: float
 ) -> SizedTable:
     """Per group, its size `n` and each named quantile of positive values, linearly interpolated."""
 
@@ -85,14 +91,15 @@ def exact_quantiles(
         return low + (high - low) * ((q * (F.col("n") - 1)) % 1)
 
     columns = (interpolated(i, q).alias(name) for i, (name, q) in enumerate(quantiles.items()))
-    return order_statistics(rows, by, value, neighbours).select(*by, "n", *columns)
+    found = order_statistics(rows, by, value, neighbours, summed=summed)
+    return found.select(*by, "n", *summed, *columns)
 
 
-def _count_cells(rows: DataFrame, keys: Sequence[str], cell: Column) -> DataFrame:
+def _count_cells(rows: DataFrame, keys: Sequence[str], cell: Column, *more: Column) -> DataFrame:
     size = F.count("*")
     most_values = F.when(F.min("_value") == F.max("_value"), 1).otherwise(size)
     return rows.groupBy(*keys, cell.alias("_cell")).agg(
-        size.alias("_size"), most_values.alias("_most_values")
+        size.alias("_size"), most_values.alias("_most_values"), *more
     )
 
 

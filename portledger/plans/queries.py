@@ -13,7 +13,7 @@ def workbook_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived workbooks, publish their JSON report and return the run summary."""
     folder = new_folder(spark, "workbook-refresh")
     inbox = restore_workbooks(read_table(spark, data_dir, "customs_workbooks"), f"{folder}/inbox")
-    return refresh.refresh_from_workbooks(spark, inbox, f"{folder}/report")
+    return refresh.refresh_from_workbooks(spark, inbox, f"{folder}/report", allow_empty=True)
 
 
 def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

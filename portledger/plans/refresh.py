@@ -19,7 +19,7 @@ from portledger.functions.periods import REPORTING_PERIOD, Period
 from portledger.report import publishing
 from portledger.report.enrichment import enrich, write_facts
 from portledger.report.layers import build_layers
-from portledger.schema import DATA_SHEET, EXPORT_FIELDS, require_columns
+from portledger.schema import DATA_SHEET, EXPORT_FIELDS, require_typed
 from portledger.session import run_together
 from portledger.sinks.tables import replace_table
 from portledger.sources import conform
@@ -38,17 +38,21 @@ def refresh_from_workbooks(
     secondary: str | None = None,
     period: Period = REPORTING_PERIOD,
     sheet: str = DATA_SHEET,
+    allow_empty: bool = False,
 ) -> DataFrame:
     """Publish the JSON report of the workbooks at `primary`; returns a one-row run summary.
 
     `primary` is a file, a folder or a glob, and every line in it counts. `output` receives
     `report.json`, `facts`, `summary`, and under `quarantine` the bad `files` and `rows` with their
     reasons. A `secondary` export repeats part of the primary, so it is accepted but never read.
+    If no workbook can be loaded, the earlier report is left alone unless `allow_empty` is set.
     """
     _note_unread(secondary)
     scan = scan_workbooks(read_files(spark, primary), sheet)
+    if scan.n_skipped == scan.n_files and not allow_empty:
+        raise ValueError(f"none of the {scan.n_files} files at {primary} is a loadable workbook")
     with _refreshing(spark, output):
-        lines, bad_files, bad_rows = run_together(
+        lines, _, bad_rows = run_together(
             spark,
             lambda: materialize(conform.accepted_rows(scan.rows).select(*EXPORT_FIELDS), "lines"),
             lambda: replace_table(scan.skipped, f"{output}/quarantine/files"),
@@ -56,16 +60,13 @@ def refresh_from_workbooks(
         )
         publishing.publish_report(enrich(lines), output, period)
 
-        def count(rows: DataFrame) -> Column:
-            return rows.agg(F.count("*")).scalar()
-
         def published(figure: str, kind: str) -> Column:
             return F.variant_get("document", f"$.meta.{figure}", kind).alias(figure)
 
         summary = publishing.read_document(spark, output).select(
-            count(scan.files).alias("n_files"),
-            count(bad_files).alias("n_bad_files"),
-            count(bad_rows).alias("n_bad_rows"),
+            F.lit(scan.n_files).cast("bigint").alias("n_files"),
+            F.lit(scan.n_skipped).cast("bigint").alias("n_bad_files"),
+            bad_rows.agg(F.count("*")).scalar().alias("n_bad_rows"),
             lines.agg(F.count_distinct("partida")).scalar().alias("n_partidas"),
             published("total_fob_usd", "double"),
             published("total_ops", "bigint"),
@@ -84,10 +85,10 @@ def refresh_tables(
     """Write all eleven layers of typed `lines` as Parquet tables named after them under `output`.
 
     Returns `layer`, `n_rows`, `fob_usd` and `ops`, read back from each written table. A missing
-    column fails before anything is written. A `secondary` export is never read.
+    or untyped column fails before anything is written. A `secondary` export is never read.
     """
     spark = lines.sparkSession
-    enriched = enrich(require_columns(lines, EXPORT_FIELDS))
+    enriched = enrich(require_typed(lines))
     _note_unread(secondary)
 
     def write_summaries() -> dict[str, DataFrame]:

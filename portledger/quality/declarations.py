@@ -14,7 +14,9 @@ HEADER_FIELDS = ("anio", "mes", "importador", "aduana", "peso_kg")
 
 def declaration_totals(enriched: DataFrame) -> DataFrame:
     """One row per document number: its sums, its weight once, and whether headers disagree."""
-    disagreement = reduce(operator.or_, (F.min(name) != F.max(name) for name in HEADER_FIELDS))
+    # Comparing hashes keeps the aggregate fixed-width; a minimum of texts would force a sort.
+    hashes = [F.when(filled(name), F.xxhash64(name)) for name in HEADER_FIELDS]
+    disagreement = reduce(operator.or_, (F.min(value) != F.max(value) for value in hashes))
     declarations = (
         enriched.where(filled("nro_doc"))
         .groupBy("nro_doc")

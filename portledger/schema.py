@@ -58,6 +58,15 @@ def require_columns(frame: DataFrame, names: Iterable[str]) -> DataFrame:
     return frame
 
 
+def require_typed(lines: DataFrame) -> DataFrame:
+    """Return `lines` if they have all sixteen fields, with numbers where numbers belong."""
+    schema = require_columns(lines, EXPORT_FIELDS).schema
+    untyped = [name for name in NUMERIC_FIELDS if isinstance(schema[name].dataType, StringType)]
+    if untyped:
+        raise TypeError(f"columns still hold cell text: {', '.join(untyped)}")
+    return lines
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows of the given columns. Unlike `createDataFrame([])`, it starts no Python workers."""
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)

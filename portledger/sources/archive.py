@@ -1,6 +1,7 @@
 """Restore workbooks from the archive table, which keeps each delivery's bytes, to a folder."""
 
 import re
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -15,7 +16,7 @@ def restore_workbooks(archive: DataFrame, folder: str) -> str:
     """Have the executors write each workbook to `folder` as `wb<workbook_id>_<file_name>`.
 
     Delivered names are reused and can hold anything, hence the id and the plain characters.
-    A retried task writes the same files again. Returns the folder.
+    A file gets its name only when complete, so tasks can be retried. Returns the folder.
     """
     spark = archive.sparkSession
     filesystem.make_folder(spark, folder)
@@ -27,8 +28,10 @@ def restore_workbooks(archive: DataFrame, folder: str) -> str:
         system, base = _open_folder(location)
         for batch in batches:
             for file_name, content in zip(batch["name"], batch["file_bytes"]):
-                with system.open_output_stream(f"{base}/{file_name}", compression=None) as stream:
+                hidden = f"{base}/.{uuid.uuid4().hex}"
+                with system.open_output_stream(hidden) as stream:
                     stream.write(content.as_py())
+                system.move(hidden, f"{base}/{file_name}")
             yield batch.select(["name"])
 
     files = archive.select(name.alias("name"), "file_bytes")

@@ -1,7 +1,7 @@
 """Parallel scan and validation of XLSX exports.
 
 A workbook cannot be split, so the unit of work is a file. Each is decoded once, in the task that
-read it, and its bytes are never shuffled.
+read it.
 """
 
 import logging
@@ -44,6 +44,9 @@ class WorkbookScan:
     rows: DataFrame
     """`sheet_row` and the sixteen fields as cell text, for the files whose status is `ok`."""
 
+    n_files: int
+    n_skipped: int
+
     @property
     def skipped(self) -> DataFrame:
         """The files that gave no rows because of a fault."""
@@ -81,14 +84,17 @@ def scan_workbooks(files: DataFrame, sheet: str = DATA_SHEET) -> WorkbookScan:
     is written once, so that everything downstream reads Parquet.
     """
     decoded = measure(
-        _decode(files, sheet, with_rows=True), "cells", n_skipped=F.count_if(F.col("status") != OK)
+        _decode(files, sheet, with_rows=True),
+        "cells",
+        n_files=F.count("status"),
+        n_skipped=F.count_if(F.col("status") != OK),
     )
     if decoded.statistics["n_skipped"]:
-        _log.warning("%d workbook(s) cannot be loaded", decoded.statistics["n_skipped"])
-    is_row = filled("sheet_row")
+        _log.warning("%(n_skipped)d of %(n_files)d workbooks are skipped", decoded.statistics)
     return WorkbookScan(
-        files=decoded.rows.where(~is_row).drop("sheet_row", *EXPORT_FIELDS),
-        rows=decoded.rows.where(is_row).drop(*_VERDICT),
+        files=decoded.rows.where(filled("status")).drop("sheet_row", *EXPORT_FIELDS),
+        rows=decoded.rows.where(filled("sheet_row")).drop(*_VERDICT),
+        **decoded.statistics,
     )
 
 
@@ -103,6 +109,10 @@ def validate_workbooks(workbooks: DataFrame, sheet: str = DATA_SHEET) -> DataFra
         file_digest(F.col("file_bytes")).alias("digest"),
         F.col("file_bytes").alias("content"),
     )
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        # Decoding takes far longer per byte than the split size assumes.
+        files = files.repartition(cores, "workbook_id")
     verdicts = _decode(files, sheet, with_rows=False).drop("sheet_row", *EXPORT_FIELDS)
     verdicts = materialize(verdicts, "verdicts")
     originals = verdicts.groupBy("digest").agg(F.min("workbook_id").alias("original"))

@@ -77,3 +77,9 @@ def test_the_explorer_prunes_the_fact_table(spark, awkward_dir, written_plans):
 def test_the_top_three_of_a_market_are_cut_before_the_shuffle(spark, sample_dir):
     plan = plan_of(QUERIES["concentration_by_tariff"](spark, sample_dir))
     assert re.search(r"WindowGroupLimit .* 3, Partial", plan)
+
+
+@pytest.mark.parametrize("name", ["competitor_matrix", "formulation_mix"])
+def test_descriptions_are_searched_for_brands_once(spark, awkward_dir, name):
+    plan = plan_of(QUERIES[name](spark, awkward_dir))
+    assert plan.count("ArrowEvalPython") == 1 and "proveedor" not in plan

@@ -116,7 +116,15 @@ def test_a_table_refresh_drops_years_that_are_gone(spark, tmp_path):
     assert_rows(written.select("n_rows", "fob_usd"), [(1, 100)] * 11)
 
 
-def test_a_missing_column_stops_a_table_refresh_before_it_writes(spark, tmp_path):
+def test_nothing_is_published_if_no_workbook_loads(spark, inbox, tmp_path):
+    with pytest.raises(ValueError, match="loadable workbook"):
+        refresh.refresh_from_workbooks(spark, f"{inbox}/broken.xlsx", f"{tmp_path}/out")
+    assert not (tmp_path / "out").exists()
+
+
+def test_a_missing_or_untyped_column_stops_a_table_refresh_before_it_writes(spark, tmp_path):
+    with pytest.raises(TypeError, match="fob_usd"):
+        refresh.refresh_tables(frame(spark, [{}], "customs_text_rows"), str(tmp_path))
     with pytest.raises(MissingColumnsError, match="proveedor"):
         refresh.refresh_tables(frame(spark, GOLDEN_LINES).drop("proveedor"), str(tmp_path))
     assert not list(tmp_path.iterdir())
