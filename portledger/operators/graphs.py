@@ -37,43 +37,51 @@ def with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
 def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     """`node` and `score` after exactly `iterations` steps over links with a positive `weight`.
 
-    A hub's links are cut into slices that each get a copy of its score, so the join of links and
-    scores stays balanced. The sums flowing into a hub combine map-side.
+    The links are partitioned once and stay in place; only scores and partial sums are shuffled.
+    A hub's links are cut into slices that each get a copy of its score, so no task holds them all.
     """
-    arcs = _both_ways(materialize(links, "links"), "weight")
+    nodes, arcs = _sliced(_both_ways(materialize(links, "links"), "weight"))
+    uniform = 1 / max(nodes.n_rows, 1)
+    scores = nodes.rows.select("src", "slices", F.lit(uniform).alias("score"))
+    each_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
+    next_score = (1 - damping) * uniform + damping * F.sum(F.col("score") * F.col("share"))
+
+    arcs = arcs.repartition("src", "slice").sortWithinPartitions("src", "slice").persist()
+    try:
+        for iteration in range(1, iterations + 1):
+            scores = (
+                arcs.join(scores.select("src", "score", each_slice), ["src", "slice"])
+                .groupBy("dst", "dst_slices")
+                .agg(next_score)
+                .toDF("src", "slices", "score")
+            )
+            if iteration % _ITERATIONS_PER_WRITE == 0 or iteration == iterations:
+                scores = materialize(scores, "scores")
+    finally:
+        arcs.unpersist()
+    return scores.select(F.col("src").alias("node"), "score")
+
+
+def _sliced(arcs: DataFrame) -> tuple[SizedTable, DataFrame]:
+    """Nodes with their number of `slices`, and arcs with their `slice` and `share` of weight."""
     nodes = measure(
         arcs.groupBy("src").agg(F.sum("weight").alias("strength"), F.count("*").alias("degree")),
         "nodes",
         n_arcs=F.sum("degree"),
     )
-    even_share = (nodes.statistics["n_arcs"] or 0) // piece_count(links.sparkSession)
+    even_share = (nodes.statistics["n_arcs"] or 0) // piece_count(arcs.sparkSession)
     slices = F.ceil(F.col("degree") / max(even_share, _MIN_SLICE_LINKS)).cast("int")
-    sources = nodes.select("src", "strength", slices.alias("src_slices"))
+    sources = nodes.select("src", "strength", slices.alias("slices"))
     targets = nodes.select(F.col("src").alias("dst"), slices.alias("dst_slices"))
     arcs = lookup_join(arcs, sources, ["src"], spread_by="dst")
     arcs = lookup_join(arcs, targets, ["dst"], spread_by="src").select(
         "src",
-        F.pmod(F.hash("dst"), "src_slices").alias("slice"),
+        F.pmod(F.hash("dst"), "slices").alias("slice"),
         "dst",
         "dst_slices",
         (F.col("weight") / F.col("strength")).alias("share"),
     )
-    arcs = materialize(arcs, "arcs")
-
-    uniform = 1 / max(nodes.n_rows, 1)
-    scores = nodes.rows.select("src", slices.alias("slices"), F.lit(uniform).alias("score"))
-    each_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
-    next_score = (1 - damping) * uniform + damping * F.sum(F.col("score") * F.col("share"))
-    for iteration in range(1, iterations + 1):
-        scores = (
-            arcs.join(scores.select("src", "score", each_slice), ["src", "slice"])
-            .groupBy("dst", "dst_slices")
-            .agg(next_score)
-            .toDF("src", "slices", "score")
-        )
-        if iteration % _ITERATIONS_PER_WRITE == 0:
-            scores = materialize(scores, "scores")
-    return scores.select(F.col("src").alias("node"), "score")
+    return sources, materialize(arcs, "arcs")
 
 
 def _both_ways(links: DataFrame, *kept: str) -> DataFrame:
