@@ -15,7 +15,7 @@ from portledger.analytics import (
     trends,
 )
 from portledger.functions.tariffs import FERMENTED
-from portledger.report.queries import enrich
+from portledger.report.inputs import enriched_lines, labelled_lines
 from portledger.sinks.tables import replace_table
 from portledger.workspace import new_folder
 
@@ -31,77 +31,77 @@ DEFAULT_FILTERS = {
 
 def monthly_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every month of the reporting period, with one value column per category."""
-    return trends.monthly_timeline(enrich(spark, data_dir))
+    return trends.monthly_timeline(labelled_lines(spark, data_dir))
 
 
 def country_rolling_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's monthly value, trailing year and growth."""
-    return trends.rolling_trend(enrich(spark, data_dir))
+    return trends.rolling_trend(labelled_lines(spark, data_dir))
 
 
 def like_for_like_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly growth on the months that the unfinished last year has."""
-    return trends.like_for_like_growth(enrich(spark, data_dir))
+    return trends.like_for_like_growth(labelled_lines(spark, data_dir))
 
 
 def growth_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The importers behind the change in value from 2023 to 2024."""
-    return trends.growth_contributions(enrich(spark, data_dir), *DEFAULT_YEARS)
+    return trends.growth_contributions(labelled_lines(spark, data_dir), *DEFAULT_YEARS)
 
 
 def price_volume_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change from 2023 to 2024 per tariff code, as price, volume, new and lost origins."""
-    return trends.price_volume_split(enrich(spark, data_dir), *DEFAULT_YEARS)
+    return trends.price_volume_split(labelled_lines(spark, data_dir), *DEFAULT_YEARS)
 
 
 def value_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's, port's, state's and category's share of the value."""
-    return shares.value_share(enrich(spark, data_dir))
+    return shares.value_share(labelled_lines(spark, data_dir))
 
 
 def leading_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main product of every country and importer."""
-    return shares.leading_product(enrich(spark, data_dir))
+    return shares.leading_product(enriched_lines(spark, data_dir))
 
 
 def trade_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value by country, port and state."""
-    return shares.trade_routes(enrich(spark, data_dir))
+    return shares.trade_routes(labelled_lines(spark, data_dir))
 
 
 def importer_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All importers ranked by value, with share and running share."""
-    return importers.importer_ranking(enrich(spark, data_dir))
+    return importers.importer_ranking(labelled_lines(spark, data_dir))
 
 
 def market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of the three largest importers."""
-    return importers.market_concentration(enrich(spark, data_dir))
+    return importers.market_concentration(labelled_lines(spark, data_dir))
 
 
 def concentration_by_tariff(spark: SparkSession, data_dir: str) -> DataFrame:
     """How concentrated each tariff code's market is in each year."""
-    return importers.concentration_by_tariff(enrich(spark, data_dir))
+    return importers.concentration_by_tariff(labelled_lines(spark, data_dir))
 
 
 def importer_search(spark: SparkSession, data_dir: str, text: str = DEFAULT_SEARCH) -> DataFrame:
     """The directory entries whose name contains `text`."""
-    return importers.search_importers(enrich(spark, data_dir), text)
+    return importers.search_importers(labelled_lines(spark, data_dir), text)
 
 
 def importer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The importer directory."""
-    return importers.importer_profiles(enrich(spark, data_dir))
+    return importers.importer_profiles(labelled_lines(spark, data_dir))
 
 
 def importer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retention of each year's new importers."""
-    return importers.importer_cohorts(enrich(spark, data_dir))
+    return importers.importer_cohorts(labelled_lines(spark, data_dir))
 
 
 def purchase_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's importers by how many months they buy in."""
-    return importers.purchase_frequency(enrich(spark, data_dir))
+    return importers.purchase_frequency(labelled_lines(spark, data_dir))
 
 
 def fact_explorer(
@@ -109,51 +109,51 @@ def fact_explorer(
 ) -> DataFrame:
     """The facts that meet the explorer's filters, in pages from the highest value."""
     chosen = DEFAULT_FILTERS if filters is None else filters
-    return explorer.drill_down(enrich(spark, data_dir), chosen)
+    return explorer.drill_down(enriched_lines(spark, data_dir), chosen)
 
 
 def explorer_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals for every setting of the explorer's four filters."""
-    return explorer.filter_cube(enrich(spark, data_dir))
+    return explorer.filter_cube(labelled_lines(spark, data_dir))
 
 
 def fact_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable, weighted one-per-cent sample by year and category."""
-    sample = explorer.stratified_sample(enrich(spark, data_dir))
+    sample = explorer.stratified_sample(labelled_lines(spark, data_dir))
     return sample.select("row_id", "anio", "categoria", "fob_usd", "weight")
 
 
 def unit_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact price quartiles by year and tariff code."""
-    return prices.price_bands(enrich(spark, data_dir))
+    return prices.price_bands(labelled_lines(spark, data_dir))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated low, middle and high prices by tariff code and origin."""
-    return prices.guide_prices(enrich(spark, data_dir))
+    return prices.guide_prices(labelled_lines(spark, data_dir))
 
 
 def price_strength_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price against alcoholic strength."""
-    return prices.price_by_strength(enrich(spark, data_dir))
+    return prices.price_by_strength(labelled_lines(spark, data_dir))
 
 
 def product_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets of products that are often on one declaration."""
-    return baskets.frequent_baskets(enrich(spark, data_dir))
+    return baskets.frequent_baskets(enriched_lines(spark, data_dir))
 
 
 def approx_distinct_actors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct importers, suppliers and declarations, estimated from stored monthly summaries."""
-    summaries = sketches.monthly_summaries(enrich(spark, data_dir))
+    summaries = sketches.monthly_summaries(labelled_lines(spark, data_dir))
     return sketches.distinct_actors(replace_table(summaries, new_folder(spark, "actor-summaries")))
 
 
 def trade_network_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The separate trading networks of importers and suppliers."""
-    return network.trading_groups(enrich(spark, data_dir))
+    return network.trading_groups(labelled_lines(spark, data_dir))
 
 
 def trade_network_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each importer and supplier is in the trade network."""
-    return network.influence(enrich(spark, data_dir))
+    return network.influence(labelled_lines(spark, data_dir))

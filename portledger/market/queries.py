@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from portledger.functions.periods import REPORTING_PERIOD
 from portledger.market import brands, growth, scorecard, taxes, terms
-from portledger.report.queries import enrich
+from portledger.report.inputs import labelled_lines
 from portledger.sources.tables import read_table
 
 FIRST_YEAR = REPORTING_PERIOD.complete_years[0]
@@ -14,12 +14,13 @@ PLANNING_HORIZON = 2034
 
 def market_cagr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compound annual growth per country of origin."""
-    return growth.compound_growth(enrich(spark, data_dir), FIRST_YEAR, LAST_YEAR)
+    return growth.compound_growth(labelled_lines(spark, data_dir), FIRST_YEAR, LAST_YEAR)
 
 
 def value_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's value up to the planning horizon at its compound rate."""
-    return growth.project_value(enrich(spark, data_dir), FIRST_YEAR, LAST_YEAR, PLANNING_HORIZON)
+    lines = labelled_lines(spark, data_dir)
+    return growth.project_value(lines, FIRST_YEAR, LAST_YEAR, PLANNING_HORIZON)
 
 
 def tax_burden(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def tax_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected growth beside measured trade, growth and tax burden for each researched market."""
     return scorecard.market_scorecard(
-        enrich(spark, data_dir),
+        labelled_lines(spark, data_dir),
         read_table(spark, data_dir, "market_profiles"),
         read_table(spark, data_dir, "tax_rates"),
         FIRST_YEAR,
@@ -56,9 +57,9 @@ def competitor_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def formulation_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly mix of branded value by alcohol base."""
     listed = read_table(spark, data_dir, "competitor_brands")
-    return brands.formulation_mix(enrich(spark, data_dir), listed)
+    return brands.formulation_mix(labelled_lines(spark, data_dir), listed)
 
 
 def emerging_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 description words whose use grew most."""
-    return terms.emerging_terms(enrich(spark, data_dir), FIRST_YEAR, LAST_YEAR)
+    return terms.emerging_terms(labelled_lines(spark, data_dir), FIRST_YEAR, LAST_YEAR)

@@ -35,13 +35,15 @@ def predict_tariff_codes(lines: DataFrame, holdout_year: int = HOLDOUT_YEAR) ->
     texts = materialize(described.groupBy("text", label).agg(line_count()), "descriptions")
     examples = texts.where(filled("label"))
 
-    predictions = classify(texts.select("text").distinct(), learn_phrases(examples))
+    text_id = {"text_id": F.xxhash64("text")}
+    distinct = texts.select("text").distinct().withColumns(text_id)
+    predictions = classify(distinct, learn_phrases(examples), key="text_id")
     codes = examples.groupBy("label").agg(*totals("n_lines"))
     commonest = codes.agg(leader("label", "n_lines")["name"]).scalar()
     return (
-        lookup_join(described, predictions, ["text"], "left")
+        lookup_join(described.withColumns(text_id), predictions, ["text_id"], "left")
         .withColumn("predicted_partida", F.coalesce("label", commonest))
-        .drop("text", "label")
+        .drop("text", "text_id", "label")
     )
 
 

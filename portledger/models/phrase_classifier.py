@@ -28,14 +28,17 @@ def learn_phrases(examples: DataFrame) -> DataFrame:
     )
 
 
-def classify(texts: DataFrame, model: DataFrame) -> DataFrame:
-    """`confidence`, `phrase` and `label` of each `text`'s most telling phrase, if it has any."""
-    phrases = texts.select("text", F.explode(phrases_of(F.col("text"))).alias("phrase"))
+def classify(texts: DataFrame, model: DataFrame, key: str = "text") -> DataFrame:
+    """`confidence`, `phrase` and `label` of each `text`'s most telling phrase, if it has any.
+
+    Texts are identified by the column `key`, which is all that is shuffled with each phrase.
+    """
+    phrases = texts.select(key, F.explode(phrases_of(F.col("text"))).alias("phrase"))
     return (
-        lookup_join(phrases, model, ["phrase"], spread_by="text")
-        .groupBy("text")
+        lookup_join(phrases, model, ["phrase"], spread_by=key)
+        .groupBy(key)
         .agg(F.max(F.struct("confidence", "phrase", "label")).alias("best"))
-        .select("text", "best.*")
+        .select(key, "best.*")
     )
 
 

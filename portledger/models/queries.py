@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from portledger.models import families, forecast, imputation, names, segments, suppliers
-from portledger.report.queries import enrich
+from portledger.report.inputs import labelled_lines
 from portledger.sources.tables import read_table
 
 # Suggestions learn from trade up to this year, so that the later years can test them.
@@ -27,34 +27,34 @@ def product_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tariff_code_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each described line's declared tariff code beside the one that its text suggests."""
-    predicted = imputation.predict_tariff_codes(enrich(spark, data_dir))
+    predicted = imputation.predict_tariff_codes(labelled_lines(spark, data_dir))
     return predicted.select("row_id", "split", "partida", "predicted_partida")
 
 
 def tariff_code_disputes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Importers whose declared tariff headings do not fit their descriptions, and the value."""
-    return imputation.disputed_codes(enrich(spark, data_dir))
+    return imputation.disputed_codes(labelled_lines(spark, data_dir))
 
 
 def missing_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's declared value beside an estimate, which stands in where it has none."""
-    estimated = imputation.estimate_values(enrich(spark, data_dir))
+    estimated = imputation.estimate_values(labelled_lines(spark, data_dir))
     return estimated.select("row_id", "split", "fob_usd", "estimated_usd")
 
 
 def import_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's monthly value a year ahead, with a back-test on the last twelve months."""
-    return forecast.forecast_imports(enrich(spark, data_dir))
+    return forecast.forecast_imports(labelled_lines(spark, data_dir))
 
 
 def importer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Importers in five segments."""
-    return segments.segment_importers(enrich(spark, data_dir))
+    return segments.segment_importers(labelled_lines(spark, data_dir))
 
 
 def supplier_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five suppliers that each importer is likely to take on next."""
-    return suppliers.suggest_suppliers(enrich(spark, data_dir), SUGGESTION_HISTORY_END)
+    return suppliers.suggest_suppliers(labelled_lines(spark, data_dir), SUGGESTION_HISTORY_END)
 
 
 def product_family_discovery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 The values are first counted in the cells of a coarse grid, which tells in which cell each wanted
 place falls. Only the rows of those cells are looked at again: on a finer grid while a cell is
-still large, and finally value by value. Nothing but counts is shuffled.
+still large, and finally value by value.
 """
 
 from collections.abc import Callable, Sequence

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from portledger.functions.measures import as_doubles, filled, totals
 from portledger.operators.joins import lookup_join
-from portledger.report.enrichment import with_period, with_tariff_labels
+from portledger.report.enrichment import with_labels
 from portledger.report.layers import tally
 from portledger.schema import EXPORT_FIELDS, require_columns
 from portledger.session import run_together
@@ -167,7 +167,7 @@ class MonthlyLayer:
 
 
 def _signed_sums(lines: DataFrame) -> DataFrame:
-    dated = tally(with_tariff_labels(with_period(lines))).where(filled(*_MONTH))
+    dated = tally(with_labels(lines)).where(filled(*_MONTH))
     return dated.select(*_MONTH, *((F.col(name) * F.col("sign")).alias(name) for name in _SUMS))
 
 

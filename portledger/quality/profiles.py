@@ -36,7 +36,8 @@ def column_profile(lines: DataFrame) -> DataFrame:
     """
 
     def cell(name: str) -> Column:
-        text, number = (F.col(name), F.lit(None))[:: 1 if name in TEXT_FIELDS else -1]
+        text = F.col(name) if name in TEXT_FIELDS else F.lit(None)
+        number = F.lit(None) if name in TEXT_FIELDS else F.col(name)
         return F.struct(
             F.lit(name).alias("column_name"),
             text.cast("string").alias("text"),

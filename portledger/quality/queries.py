@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from portledger.quality import anomalies, declarations, overlaps, profiles, reconciliation, rules
-from portledger.report.queries import enrich
+from portledger.report.inputs import enriched_lines, labelled_lines
 from portledger.sources.tables import read_table
 
 
 def load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, tariff codes and the months that the export really covers."""
-    return profiles.load_profile(enrich(spark, data_dir))
+    return profiles.load_profile(labelled_lines(spark, data_dir))
 
 
 def tariff_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per tariff code, largest first."""
-    return profiles.tariff_coverage(enrich(spark, data_dir))
+    return profiles.tariff_coverage(labelled_lines(spark, data_dir))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each summary layer reconciled with the headline total."""
-    return reconciliation.reconcile_layers(enrich(spark, data_dir))
+    return reconciliation.reconcile_layers(enriched_lines(spark, data_dir))
 
 
 def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,19 +59,19 @@ def restatement_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def declaration_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines rolled up to declarations, with conflicting headers flagged."""
-    return declarations.declaration_totals(enrich(spark, data_dir))
+    return declarations.declaration_totals(labelled_lines(spark, data_dir))
 
 
 def monthly_declaration_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly weight with each declaration's weight counted once."""
-    return declarations.monthly_weight(enrich(spark, data_dir))
+    return declarations.monthly_weight(labelled_lines(spark, data_dir))
 
 
 def exchange_rate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines with an implausible exchange rate or peso value."""
-    return anomalies.exchange_rate_faults(enrich(spark, data_dir))
+    return anomalies.exchange_rate_faults(labelled_lines(spark, data_dir))
 
 
 def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines whose price per litre is far from that of their peers."""
-    return anomalies.price_outliers(enrich(spark, data_dir))
+    return anomalies.price_outliers(labelled_lines(spark, data_dir))

@@ -52,6 +52,11 @@ def with_tariff_labels(
     )
 
 
+def with_labels(lines: DataFrame) -> DataFrame:
+    """Add all derived columns but the product, which is all that most analyses need."""
+    return with_tariff_labels(with_period(lines))
+
+
 def with_product(lines: DataFrame, rules: Sequence[ProductRule] = PRODUCT_RULES) -> DataFrame:
     """Add the product name `producto` and `rule_no`, the rule that gave it or null."""
     text = F.col("_text")
@@ -67,7 +72,7 @@ def with_product(lines: DataFrame, rules: Sequence[ProductRule] = PRODUCT_RULES)
 
 def enrich(lines: DataFrame, rules: Sequence[ProductRule] = PRODUCT_RULES) -> DataFrame:
     """Add `anio`, `fecha`, `categoria`, `tipo_producto` and `producto` to batch or stream lines."""
-    return with_product(with_tariff_labels(with_period(lines)), rules).drop("rule_no")
+    return with_product(with_labels(lines), rules).drop("rule_no")
 
 
 def facts(enriched: DataFrame) -> DataFrame:

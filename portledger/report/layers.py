@@ -39,8 +39,8 @@ def tally(rows: DataFrame) -> DataFrame:
 def headline(rows: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
     """One row of totals. `period` is only its label, and shares are taken of the rounded sums."""
 
-    def rounded_value(category: str | None = None) -> Column:
-        return F.bround(total("fob_usd", category and F.col("categoria") == category), 2)
+    def rounded_value(where: Column | None = None) -> Column:
+        return F.bround(total("fob_usd", where), 2)
 
     def share(name: str) -> Column:
         return F.coalesce(rounded_percent(F.col(name), F.col("total_fob_usd"), 1), F.lit(0.0))
@@ -51,8 +51,8 @@ def headline(rows: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
         _n_countries(),
         _n_importers(),
         F.lit(period.label).alias("periodo"),
-        rounded_value(FERMENTED).alias("fob_fermentadas"),
-        rounded_value(DISTILLED).alias("fob_destilados"),
+        rounded_value(F.col("categoria") == FERMENTED).alias("fob_fermentadas"),
+        rounded_value(F.col("categoria") == DISTILLED).alias("fob_destilados"),
     )
     figures = figures.withColumns(
         {"pct_fermentadas": share("fob_fermentadas"), "pct_destilados": share("fob_destilados")}

@@ -46,9 +46,14 @@ def write_fact_records(enriched: DataFrame, path: str) -> None:
     enriched.select(fact_record()).write.mode("overwrite").text(path)
 
 
+def summary_records(name: str, layer: DataFrame) -> DataFrame:
+    """Each row of the named summary layer as a JSON `record` with the dashboard's field names."""
+    return layer.select(F.to_json(_renamed(name, layer), _EXPLICIT_NULLS).alias("record"))
+
+
 def summary_document(layers: Mapping[str, DataFrame]) -> DataFrame:
     """One row whose `document` is the JSON text of the layers that `build_layers` gives."""
-    lists = [_records(name, layers[name]).scalar().alias(name) for name in LISTS]
+    lists = [_as_list(name, layers[name]).scalar().alias(name) for name in LISTS]
     parts = layers["meta"].select(F.struct("*").alias("meta"), *lists)
     return parts.select(F.to_json(F.struct("*"), _EXPLICIT_NULLS).alias("document"))
 
@@ -91,11 +96,14 @@ def published_values(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-def _records(name: str, layer: DataFrame) -> DataFrame:
-    """One row holding the layer's records, renamed and in published order."""
+def _renamed(name: str, layer: DataFrame) -> Column:
     names = JSON_NAMES | LAYER_JSON_NAMES.get(name, {})
+    columns = [column for column in layer.columns if column != "position"]
+    return F.struct(*(F.col(column).alias(names.get(column, column)) for column in columns))
+
+
+def _as_list(name: str, layer: DataFrame) -> DataFrame:
+    """One row holding the layer's records, renamed and in published order."""
     order = ["position"] if "position" in layer.columns else LISTS[name].keys
-    columns = layer.drop("position").columns
-    record = F.struct(*(F.col(column).alias(names.get(column, column)) for column in columns))
-    in_order = F.sort_array(F.collect_list(F.struct(*order, record.alias("record"))))
+    in_order = F.sort_array(F.collect_list(F.struct(*order, _renamed(name, layer).alias("record"))))
     return layer.agg(in_order["record"])

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from portledger.report import enrichment, layers, publishing
+from portledger.report.inputs import enriched_lines, labelled_lines
 from portledger.sources.tables import read_table
 from portledger.workspace import new_folder
 
 
 def enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line with its full year, month key, category, product type and product name."""
-    return enrichment.enrich(read_table(spark, data_dir, "customs_lines"))
+    return enriched_lines(spark, data_dir)
 
 
 def product_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,62 +28,62 @@ def rule_table_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table, written by year and read back."""
-    return enrichment.write_facts(enrich(spark, data_dir), new_folder(spark, "facts"))
+    return enrichment.write_facts(enriched_lines(spark, data_dir), new_folder(spark, "facts"))
 
 
 def meta(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures."""
-    return layers.headline(enrich(spark, data_dir))
+    return layers.headline(labelled_lines(spark, data_dir))
 
 
 def monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value, operations and weight by month and category."""
-    return layers.monthly(enrich(spark, data_dir))
+    return layers.monthly(labelled_lines(spark, data_dir))
 
 
 def annual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value, operations, countries and importers by year and category."""
-    return layers.annual(enrich(spark, data_dir))
+    return layers.annual(labelled_lines(spark, data_dir))
 
 
 def annual_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly value and growth."""
-    return layers.annual_growth(enrich(spark, data_dir))
+    return layers.annual_growth(labelled_lines(spark, data_dir))
 
 
 def country_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 leading countries of origin."""
-    return layers.top_countries(enrich(spark, data_dir))
+    return layers.top_countries(labelled_lines(spark, data_dir))
 
 
 def country_cat(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 leading pairs of country and category."""
-    return layers.top_country_categories(enrich(spark, data_dir))
+    return layers.top_country_categories(labelled_lines(spark, data_dir))
 
 
 def importer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 leading importers, each at one address."""
-    return layers.top_importers(enrich(spark, data_dir))
+    return layers.top_importers(labelled_lines(spark, data_dir))
 
 
 def product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 leading pairs of product and category."""
-    return layers.top_products(enrich(spark, data_dir))
+    return layers.top_products(enriched_lines(spark, data_dir))
 
 
 def aduana(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 leading ports of entry."""
-    return layers.top_ports(enrich(spark, data_dir))
+    return layers.top_ports(labelled_lines(spark, data_dir))
 
 
 def estado(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 leading importer states."""
-    return layers.top_states(enrich(spark, data_dir))
+    return layers.top_states(labelled_lines(spark, data_dir))
 
 
 def layer_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the facts as JSON lines; returns each line's `row_id` and record."""
-    lines = enrich(spark, data_dir)
+    lines = enriched_lines(spark, data_dir)
     publishing.write_fact_records(lines, new_folder(spark, "fact-records"))
     return lines.select("row_id", publishing.fact_record())
 
@@ -90,5 +91,5 @@ def layer_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the JSON report; returns every value of the written summary document."""
     output = new_folder(spark, "report-bundle")
-    publishing.publish_report(enrich(spark, data_dir), output)
+    publishing.publish_report(enriched_lines(spark, data_dir), output)
     return publishing.published_values(spark, output)

@@ -166,14 +166,18 @@ def _batches(
     rows: Iterator[tuple[int, dict[int, str]]], columns: dict[str, int | None]
 ) -> Iterator[pa.RecordBatch]:
     """Rows from 2 to the last that holds anything, with the blank ones in between."""
-    pending, previous = [], 1
+    first, pending = 2, []
+
+    def batch() -> pa.RecordBatch:
+        texts = {name: [cells.get(column) for cells in pending] for name, column in columns.items()}
+        no_verdict = dict.fromkeys(_VERDICT, pa.nulls(len(pending), pa.string()))
+        numbers = range(first, first + len(pending))
+        return pa.record_batch({"sheet_row": numbers, **no_verdict, **texts}, schema=_DECODED)
+
     for number, cells in rows:
-        pending.extend({"sheet_row": blank} for blank in range(previous + 1, number))
-        fields = {name: cells.get(column) for name, column in columns.items()}
-        pending.append({"sheet_row": number, **fields})
-        previous = number
+        pending += [{}] * (number - first - len(pending)) + [cells]
         if len(pending) >= _ROWS_PER_BATCH:
-            yield pa.RecordBatch.from_pylist(pending, _DECODED)
-            pending = []
+            yield batch()
+            first, pending = number + 1, []
     if pending:
-        yield pa.RecordBatch.from_pylist(pending, _DECODED)
+        yield batch()

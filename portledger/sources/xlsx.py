@@ -6,7 +6,8 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator
-from xml.etree.ElementTree import Element, ParseError, iterparse
+from functools import cache
+from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser
 
 # What a damaged, encrypted or foreign file can raise on the way through the archive and its XML.
 DECODING_ERRORS = (
@@ -16,69 +17,82 @@ DECODING_ERRORS = (
     EOFError,
     LookupError,
     OSError,
+    OverflowError,
     RuntimeError,
     ValueError,
 )
 
+_COMPRESSIONS = {zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED}
 _MAX_ROWS = 1_048_576
+_CHUNK_BYTES = 1 << 16
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
 
 def read_sheet(content: bytes, sheet_name: str) -> Iterator[tuple[int, dict[int, str]]] | None:
     """Row numbers with their non-empty cells by column number; `None` if the sheet is absent."""
     archive = zipfile.ZipFile(io.BytesIO(content))
+    if {entry.compress_type for entry in archive.infolist()} - _COMPRESSIONS:
+        raise ValueError("the archive uses a compression that XLSX does not allow")
     workbook = _related_parts(archive, "").get("officeDocument", "xl/workbook.xml")
     parts = _related_parts(archive, workbook)
     sheets = {
         sheet.get("name"): {_local(key): value for key, value in sheet.items()}["id"]
-        for sheet in _elements(archive, workbook, "sheet")
+        for sheet in _children(archive, workbook, "*/{*}sheets")
     }
     if not sheets:
         raise ValueError("the archive holds no workbook")
     if sheet_name not in sheets:
         return None
     strings = parts.get("sharedStrings")
-    shared = [_string(item) for item in _elements(archive, strings, "si")] if strings else []
-    return _rows(_elements(archive, parts[sheets[sheet_name]], "row"), shared)
+    shared = [_string(item) for item in _children(archive, strings, "*")] if strings else []
+    return _rows(_children(archive, parts[sheets[sheet_name]], "*/{*}sheetData"), shared)
 
 
 def _rows(rows: Iterator[Element], shared: list[str]) -> Iterator[tuple[int, dict[int, str]]]:
-    number = 0
+    number, column_number = 0, cache(_column_number)
     for row in rows:
         previous, number = number, int(row.get("r", number + 1))
         if not previous < number <= _MAX_ROWS:
             raise ValueError(f"row {number} cannot follow row {previous}")
-        cells, column = {}, 0
+        cells, column, value_tag = {}, 0, row.tag.removesuffix("row") + "v"
         for cell in row:
             address = cell.get("r")
-            column = _column_number(address) if address else column + 1
-            if text := _cell_text(cell, shared):
+            column = column_number(address.rstrip("0123456789")) if address else column + 1
+            if text := _cell_text(cell, value_tag, shared):
                 cells[column] = text
         if cells:
             yield number, cells
 
 
-def _cell_text(cell: Element, shared: list[str]) -> str | None:
+def _cell_text(cell: Element, value_tag: str, shared: list[str]) -> str | None:
     kind = cell.get("t")
-    for part in cell:
-        name = _local(part.tag)
-        if name == "is":
-            return _string(part)
-        if name == "v" and part.text and kind != "e":
-            return shared[int(part.text)] if kind == "s" else part.text
-    return None
+    if kind == "inlineStr":
+        return "".join(map(_string, cell))
+    value = cell.findtext(value_tag)
+    if not value or kind == "e":
+        return None
+    return shared[int(value)] if kind == "s" else value
 
 
 def _string(item: Element) -> str:
     """Plain or rich text, without the phonetic guides that sit beside it."""
-    parts = (part for run in item if _local(run.tag) != "rPh" for part in run.iter())
-    text = "".join(part.text or "" for part in parts if _local(part.tag) == "t")
-    return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)
+    text = ""
+    for part in item:
+        name = _local(part.tag)
+        if name == "t":
+            text += _ESCAPED_CHARACTER.sub(_unescape, part.text or "")
+        elif name == "r":
+            text += _string(part)
+    return text
+
+
+def _unescape(escape: re.Match) -> str:
+    return chr(int(escape[1], 16))
 
 
-def _column_number(address: str) -> int:
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789").upper():
+    for letter in letters.upper():
         number = number * 26 + ord(letter) - ord("A") + 1
     return number
 
@@ -88,20 +102,27 @@ def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     folder, name = posixpath.split(part)
     links, present = posixpath.join(folder, "_rels", f"{name}.rels"), set(archive.namelist())
     related = {}
-    for link in _elements(archive, links, "Relationship") if links in present else ():
+    for link in _children(archive, links, "*") if links in present else ():
         target = posixpath.normpath(posixpath.join("/", folder, link.attrib["Target"])).lstrip("/")
         if target in present:
             related[link.attrib["Id"]] = related[posixpath.basename(link.attrib["Type"])] = target
     return related
 
 
-def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[Element]:
-    """Stream the elements of one name, in any namespace, freeing each after use."""
+def _children(archive: zipfile.ZipFile, part: str, parent_path: str) -> Iterator[Element]:
+    """Stream the children of one element of an XML part, freeing them chunk by chunk."""
+    builder = TreeBuilder()
+    document = builder.start("document", {})
+    parser = XMLParser(target=builder)
     with archive.open(part) as stream:
-        for _, element in iterparse(stream):
-            if element.tag.endswith(name) and _local(element.tag) == name:
-                yield element
-                element.clear()
+        while chunk := stream.read(_CHUNK_BYTES):
+            parser.feed(chunk)
+            if (parent := document.find(parent_path)) is not None:
+                # The last child may be unfinished.
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    yield from document.iterfind(f"{parent_path}/*")
 
 
 def _local(tag: str) -> str:

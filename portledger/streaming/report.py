@@ -34,7 +34,7 @@ class LiveMonthlyLayer(LineJob):
     columns = ("anio_raw", "mes", "partida", "nro_doc", "fob_usd", "peso_kg")
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
-        months = layers.monthly(enrichment.with_tariff_labels(enrichment.with_period(lines)))
+        months = layers.monthly(enrichment.with_labels(lines))
         return self._each_batch(months, "update", self._months.upsert)
 
     def read(self) -> DataFrame:

@@ -79,8 +79,13 @@ def test_company_names_are_linked_by_single_edits_only(spark):
         ["--"],
     ]
     spellings = [name for company in companies for name in (company[0], *company)]
-    resolved = names.resolve_companies(frame(spark, [{"importador": name} for name in spellings]))
-    expected = [(name, company[0], len(company), 0) for company in companies for name in company]
+    lines = frame(spark, [{"importador": name, "fob_usd": 1} for name in spellings])
+    resolved = names.resolve_companies(lines)
+    expected = [
+        (name, spellings.count(name), company[0], len(company), len(company) + 1)
+        for company in companies
+        for name in company
+    ]
     assert_rows(resolved, expected)
 
 

@@ -1,12 +1,13 @@
 """Each query with a fixed result equals its plain SQL statement."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
 
 import pytest
 
 from portledger.catalog import PACKAGES, named_queries
 from portledger.sqltext import load_sql
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, setting
 
 QUERIES = named_queries()
 
@@ -26,21 +27,27 @@ STATEMENTS = {
 }
 
 
-def check(spark, name, data_dir):
-    assert_matches_sql(QUERIES[name](spark, data_dir), load_sql(STATEMENTS[name]), data_dir)
+@pytest.fixture(
+    scope="module",
+    params=[("sample_dir", "10MB"), ("awkward_dir", "-1"), ("empty_dir", "10MB")],
+    ids=["sample", "awkward_without_broadcasts", "empty"],
+)
+def comparisons(request, spark):
+    """The selected comparisons on one data folder, run a few at a time since each is small."""
+    folder, broadcast_threshold = request.param
+    data_dir = request.getfixturevalue(folder)
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    names = [params["name"] for params in selected if params["comparisons"] == request.param]
 
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, data_dir), load_sql(STATEMENTS[name]), data_dir)
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_data(spark, sample_dir, name):
-    check(spark, name, sample_dir)
-
-
-@pytest.mark.usefixtures("no_broadcast")
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_data_without_broadcasts(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_threshold):
+        pool = ThreadPoolExecutor(max_workers=5)
+        yield {name: pool.submit(compare, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+def test_query_equals_its_statement(comparisons, name):
+    comparisons[name].result()

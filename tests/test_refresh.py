@@ -10,6 +10,7 @@ from portledger.catalog import named_queries
 from portledger.plans import refresh
 from portledger.report import publishing, queries
 from portledger.report.enrichment import FACT_FIELDS, enrich
+from portledger.report.layers import annual_growth
 from portledger.schema import MissingColumnsError
 from portledger.sqltext import load_sql
 from tests.support.compare import assert_rows, connect, setting
@@ -58,6 +59,12 @@ def test_the_document_has_the_dashboards_names_and_order(spark, tmp_path):
     assert "ESPAÑA" in text
 
 
+def test_a_summary_layer_can_be_exported_as_records(spark):
+    growth = annual_growth(enrich(frame(spark, GOLDEN_LINES[:1])))
+    ((record,),) = publishing.summary_records("annual_pivot", growth).collect()
+    assert strict_json(record) == {"AÑO_FULL": 2022, "FOB USD": 100, "yoy_pct": None}
+
+
 def test_records_parse_back_to_the_facts(spark, awkward_dir, tmp_path):
     records = dict(queries.layer_records(spark, awkward_dir).collect())
     parsed = {row_id: strict_json(text, parse_float=Decimal) for row_id, text in records.items()}

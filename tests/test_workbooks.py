@@ -2,6 +2,7 @@
 
 import html
 import io
+import random
 import re
 import zipfile
 from collections import defaultdict
@@ -113,6 +114,21 @@ def test_validation_names_the_first_fault_and_the_original_of_a_copy(spark):
     )
 
 
+def test_no_damage_to_a_file_fails_the_scan(spark):
+    draw, good = random.Random(6), export(*({"mes": n, "estado": "JALISCO"} for n in range(5)))
+    with zipfile.ZipFile(io.BytesIO(good)) as source:
+        parts = {name: source.read(name) for name in source.namelist()}
+
+    def damaged(content):
+        at = draw.randrange(len(content))
+        return content[:at] + draw.randbytes(1) + content[at + draw.choice([1, 1, 1, 9]) :]
+
+    files = [damaged(good) for _ in range(3000)]
+    files += [archive({**parts, name: damaged(parts[name])}) for name in list(parts) * 500]
+    scan = scan_workbooks(spark.createDataFrame([(file,) for file in files], "content binary"))
+    assert scan.n_files == len(files) > scan.n_skipped > len(files) / 2
+
+
 def test_faulty_files_are_named_and_do_not_stop_the_others(spark, tmp_path):
     (tmp_path / "año 1+1 100%.xlsx").write_bytes(export({"mes": 1}))
     (tmp_path / "vacío +.xlsx").write_bytes(b"")
