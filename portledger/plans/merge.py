@@ -1,8 +1,11 @@
 """Merge overlapping exports, whose lines have no key and may really repeat."""
 
+from urllib.parse import unquote, urlsplit
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from portledger import filesystem
 from portledger.functions.fingerprints import LINE_KEY, line_key
 from portledger.operators.joins import lookup_join
 from portledger.operators.ranking import number_rows
@@ -49,5 +52,8 @@ def merge_exports(primary: DataFrame, secondary: DataFrame) -> DataFrame:
 
 
 def write_merged(primary: DataFrame, secondary: DataFrame, path: str) -> DataFrame:
-    """Replace the table at `path`, which must not be one of the inputs, with the merged exports."""
+    """Replace the table at `path` with the merged exports, and return it."""
+    folder = urlsplit(filesystem.qualified(primary.sparkSession, path)).path + "/"
+    if any(folder in unquote(uri) for lines in (primary, secondary) for uri in lines.inputFiles()):
+        raise ValueError(f"{path} holds an input of the merge and cannot be replaced by it")
     return replace_table(merge_exports(primary, secondary), path)

@@ -64,17 +64,13 @@ def empty_files(files: DataFrame) -> DataFrame:
 
     They are failed deliveries, which must be reported like any other unreadable file.
     """
-    uris = pa.table({"uri": pa.array(files.inputFiles(), pa.string())})
+    spark, uris = files.sparkSession, files.inputFiles()
+    if len(uris) == files.count():
+        return files.select("path", "content").limit(0)
     decoded = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
     path = F.regexp_replace(decoded, r"^(\w+):///", "$1:/").alias("path")
-    listed = files.sparkSession.createDataFrame(uris).select(path, F.lit(False).alias("read"))
-    return (
-        listed.unionByName(files.select("path", F.lit(True).alias("read")))
-        .groupBy("path")
-        .agg(F.bool_or("read").alias("read"))
-        .where(~F.col("read"))
-        .select("path", F.lit(b"").alias("content"))
-    )
+    listed = spark.createDataFrame(pa.table({"uri": uris})).select(path)
+    return listed.join(files.select("path"), "path", "left_anti").withColumn("content", F.lit(b""))
 
 
 def scan_workbooks(files: DataFrame, sheet: str = DATA_SHEET) -> WorkbookScan:

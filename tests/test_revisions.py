@@ -38,6 +38,8 @@ def test_merge_adds_surplus_copies_once(spark, tmp_path):
     merged = write_merged(frame(spark, [twice, twice, once]), secondary, str(tmp_path))
     added = merged.where("origin = 'secondary'").select("row_id")
     assert_rows(added, [(3,), (4,)])
+    with pytest.raises(ValueError, match="holds an input"):
+        write_merged(merged, secondary, str(tmp_path))
     assert_rows(merge_exports(merged, secondary), merged.collect())
 
 
