@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from portledger.session import shuffle_partitions
 from portledger.workspace import SizedTable, measure
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
@@ -47,7 +48,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def piece_count(spark: SparkSession) -> int:
     """Into how many pieces to cut a table so that a hash shuffle spreads them evenly."""
-    return _PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return _PIECES_PER_PARTITION * shuffle_partitions(spark)
 
 
 def _salted_join(

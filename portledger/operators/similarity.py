@@ -1,29 +1,35 @@
 """Find a similar, more frequent spelling for each short name, by trigram Jaccard similarity."""
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from portledger.operators.joins import lookup_join
-from portledger.workspace import materialize, measure
+from portledger.session import shuffle_partitions
+from portledger.workspace import SizedTable, materialize, measure
 
 # Two names with similarity 0.8 share at least one of these MinHash bands 98.8% of the time.
 _BANDS = 24
 _HASHES_PER_BAND = 8
-_BITMAP_WORDS = ("bits_0", "bits_1")
+_BITMAP_WORDS = ("bits_0", "bits_1", "bits_2", "bits_3")
 # A name first meets about this many of each bucket; if still open, this many times more.
-_FIRST_REACH = 8
+_FIRST_REACH = 4
 _WIDENING = 64
+# What is still open in a MinHash bucket larger than this is searched by rare trigrams instead.
+CROWD_SIZE = 256
 # The seekers of a large bucket are joined in tiles of this many, to spread it over tasks.
 _TILE = 4096
 
 
-def better_spellings(names: DataFrame, threshold: float = 0.8) -> DataFrame:
+def better_spellings(
+    names: DataFrame, threshold: float = 0.8, crowd_size: int = CROWD_SIZE
+) -> DataFrame:
     """For names that have one, a name at least `threshold` similar that ranks before them.
 
     `names` has a distinct `name` and its `weight`; more weight ranks first, then the lower
@@ -31,34 +37,77 @@ def better_spellings(names: DataFrame, threshold: float = 0.8) -> DataFrame:
     and a match is missed only if MinHash never puts the two names in one bucket.
 
     A bucket's names are offered in ever wider waves, and each name stops seeking at its first wave
-    with a match. A crowd of near copies is thus settled at once, yet no bucket is cut short. A
-    bitmap test in the join discards dissimilar names before they become rows.
+    with a match, so a crowd of near copies is settled at once. A crowd that shares a template but
+    not enough of it stays open, and is then searched exactly by the trigrams that differ.
     """
-    members = _bucket_members(names)
-    seeking, tried, reach, waves = members, 0, _FIRST_REACH, []
+    members = _minhash_buckets(names)
+    matches, unsettled = _search(members, members, threshold, crowd_size)
+    if unsettled.n_rows:
+        crowds = members.where(F.col("size") > crowd_size).drop("bucket", "size", "place")
+        seeking, offered = _rare_trigram_buckets(crowds.distinct(), threshold)
+        seeking = seeking.join(unsettled.rows, "name", "left_semi")
+        matches += _search(seeking, offered, threshold, math.inf)[0]
+    return reduce(DataFrame.unionByName, matches)
+
+
+def _search(
+    seeking: DataFrame, offered: DataFrame, threshold: float, max_reach: float
+) -> tuple[list[DataFrame], SizedTable]:
+    """The matches of each wave, and the seekers left in buckets that go beyond `max_reach`."""
+    tried, reach, matches = 0, _FIRST_REACH, []
     while True:
-        offered = members.where(F.col("place").between(tried, reach - 1))
-        waves.append(materialize(_match(seeking, offered, threshold), "matches"))
-        unsettled = seeking.where(F.col("size") > reach).join(waves[-1], "name", "left_anti")
+        wave = offered.where(F.col("place").between(tried, reach - 1))
+        matches.append(materialize(_match(seeking, wave, threshold), "matches"))
+        unsettled = seeking.where(F.col("size") > reach).join(matches[-1], "name", "left_anti")
         unsettled = measure(unsettled, "unmatched")
-        if not unsettled.n_rows:
-            return reduce(DataFrame.unionByName, waves)
+        if not unsettled.n_rows or reach >= max_reach:
+            return matches, unsettled
         seeking, tried, reach = unsettled.rows, reach, reach * _WIDENING
 
 
-def _bucket_members(names: DataFrame) -> DataFrame:
-    """Each name in each `bucket` that it shares, with the bucket's `size` and a random `place`."""
+def _minhash_buckets(names: DataFrame) -> DataFrame:
     bitmap = ", ".join(f"{word} bigint" for word in _BITMAP_WORDS)
-    schema = f"name string, weight bigint, n_trigrams bigint, {bitmap}, buckets array<bigint>"
+    schema = f"name string, weight bigint, n_trigrams bigint, {bitmap}, bucket array<bigint>"
+    # A fixed count, because the work per name is far more than its few bytes suggest to Spark.
+    names = names.repartition(shuffle_partitions(names.sparkSession))
     sketches = names.select("name", F.col("weight").cast("bigint")).mapInArrow(_sketch, schema)
-    members = materialize(sketches, "sketches").withColumn("bucket", F.explode("buckets"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    members = lookup_join(members.drop("buckets"), shared, ["bucket"], spread_by="name")
-    place = F.pmod(F.xxhash64("name", "bucket"), "size")
-    return materialize(members.withColumn("place", place), "buckets")
+    members = materialize(sketches, "sketches").withColumn("bucket", F.explode("bucket"))
+    return materialize(_placed(members, min_size=2), "buckets")
+
+
+def _rare_trigram_buckets(names: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Seekers and offers such that any two similar names meet, by prefix filtering.
+
+    Similar names share a trigram that is among the few rarest of both, and among even fewer, the
+    `rarest`, of the shorter one. So names never meet on a trigram that is rarest for neither.
+    """
+
+    def is_among_first(share: float) -> Column:
+        return F.col("rarity") <= F.floor(F.round(F.col("n_trigrams") * share, 9)) + 1
+
+    members = names.withColumn("bucket", F.explode(_trigrams(F.col("name"))))
+    rare = materialize(
+        _placed(members, min_size=1)
+        .withColumn("rarity", F.rank().over(Window.partitionBy("name").orderBy("size", "bucket")))
+        .where(is_among_first(1 - threshold) & (F.col("size") > 1))
+        .withColumn("rarest", is_among_first((1 - threshold) / (1 + threshold))),
+        "buckets",
+    )
+    partners = F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("rarest"))))
+    bucket = {"bucket": F.xxhash64("bucket", "rarest")}
+    return rare.withColumn("rarest", partners).withColumns(bucket), rare.withColumns(bucket)
+
+
+def _placed(members: DataFrame, min_size: int) -> DataFrame:
+    """The members of each large enough `bucket`, with its `size` and a random `place` in it."""
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
+    sizes = sizes.where(F.col("size") >= min_size)
+    sized = lookup_join(members, sizes, ["bucket"], spread_by="name")
+    return sized.withColumn("place", F.pmod(F.xxhash64("name", "bucket"), "size"))
 
 
 def _match(seeking: DataFrame, offered: DataFrame, threshold: float) -> DataFrame:
+    """One wave. A bitmap test in the join discards dissimilar names before they become rows."""
     shown = ("name", "weight", "n_trigrams", *_BITMAP_WORDS)
     others = offered.select(
         "bucket",
@@ -67,20 +116,23 @@ def _match(seeking: DataFrame, offered: DataFrame, threshold: float) -> DataFram
     )
     heavier = F.col("other_weight") - F.col("weight")
     ranks_before = (heavier > 0) | ((heavier == 0) & (F.col("other_name") < F.col("name")))
-    # Each trigram flips one bit, so differing bits never outnumber differing trigrams.
-    differing_bits = sum(
-        F.bit_count(F.col(word).bitwiseXOR(F.col(f"other_{word}"))) for word in _BITMAP_WORDS
+    # Each trigram flips one bit per word, so differing bits never outnumber differing trigrams.
+    differing_bits = F.greatest(
+        *(F.bit_count(F.col(word).bitwiseXOR(F.col(f"other_{word}"))) for word in _BITMAP_WORDS)
     )
     sizes = F.col("n_trigrams") + F.col("other_n_trigrams")
     upper_bound = (sizes - differing_bits) / (sizes + differing_bits)
     # Few per name: one with many would almost surely have been settled in the wave before.
-    candidates = F.collect_set(F.struct(upper_bound, "other_weight", "other_name"))
+    candidates = F.collect_set(
+        F.struct(upper_bound, "other_weight", "other_name", "other_n_trigrams")
+    )
     return (
         seeking.withColumn("tile", F.floor(F.col("place") / _TILE))
         .join(others, ["bucket", "tile"])
         .where((upper_bound >= threshold) & ranks_before)
         .groupBy("name", "weight")
-        .agg(F.sort_array(candidates, asc=False)["other_name"].alias("candidates"))
+        .agg(F.sort_array(candidates, asc=False).alias("candidates"))
+        .withColumn("trigrams", _trigrams(F.col("name")))
         .select("name", "weight", F.inline(_first_similar(threshold)))
     )
 
@@ -89,9 +141,10 @@ def _first_similar(threshold: float) -> Column:
     """The first of the `candidates` that really is similar to `name`, as an array of 0 or 1."""
 
     def check_next(found: Column, other: Column) -> Column:
-        own, others = _trigrams(F.col("name")), _trigrams(other)
-        similarity = F.size(F.array_intersect(own, others)) / F.size(F.array_union(own, others))
-        checked = F.array(F.struct(other.alias("similar_to"), similarity.alias("similarity")))
+        name = other["other_name"]
+        shared = F.size(F.filter("trigrams", lambda trigram: name.contains(trigram)))
+        similarity = shared / (F.size("trigrams") + other["other_n_trigrams"] - shared)
+        checked = F.array(F.struct(name.alias("similar_to"), similarity.alias("similarity")))
         confirmed = F.filter(checked, lambda pair: pair["similarity"] >= threshold)
         return F.when(F.size(found) > 0, found).otherwise(confirmed)
 
@@ -100,7 +153,7 @@ def _first_similar(threshold: float) -> Column:
 
 
 def _trigrams(name: Column) -> Column:
-    return F.regexp_extract_all(name, F.lit("(?s)(?=(...))."), 1)
+    return F.array_distinct(F.regexp_extract_all(name, F.lit("(?s)(?=(...))."), 1))
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,15 +169,14 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = np.cumsum(sizes) - sizes
         hashes = _scramble(np.concatenate(coded))
 
-        flips, word_of = np.uint64(1) << (hashes & 63), (hashes >> 6) % len(_BITMAP_WORDS)
         batch = batch.append_column("n_trigrams", pa.array(sizes))
         for index, word in enumerate(_BITMAP_WORDS):
-            bits = np.bitwise_xor.reduceat(flips * (word_of == index), starts)
+            bits = np.bitwise_xor.reduceat(np.uint64(1) << ((hashes >> 6 * index) & 63), starts)
             batch = batch.append_column(word, pa.array(bits.view(np.int64)))
 
         minima = (np.minimum.reduceat(band * hashes, starts, axis=1) for band in multipliers)
         buckets = np.column_stack([_scramble(band).sum(axis=0) for band in minima])
-        yield batch.append_column("buckets", pa.array(list(buckets.view(np.int64))))
+        yield batch.append_column("bucket", pa.array(list(buckets.view(np.int64))))
 
 
 def _trigram_codes(name: str) -> np.ndarray:

@@ -69,6 +69,20 @@ def test_a_match_is_found_deep_in_a_crowded_bucket(spark):
     assert_sound_suggestions(better_spellings(crowd).collect(), weights)
 
 
+def test_the_search_by_rare_trigrams_finds_matches_of_unequal_length(spark):
+    draw = random.Random(8)
+    stem = "BEBIDA DE PRUEBA CON UN NOMBRE LARGO "
+    weights = {
+        stem + "".join(draw.choices("ABCDEFGH", k=draw.randint(5, 13))): draw.randint(1, 3)
+        for _ in range(1200)
+    }
+    crowd = spark.createDataFrame(list(weights.items()), "name string, weight bigint")
+    by_trigrams = better_spellings(crowd, crowd_size=4).collect()
+    assert_sound_suggestions(by_trigrams, weights)
+    by_buckets = better_spellings(crowd, crowd_size=len(weights)).collect()
+    assert {row.name for row in by_trigrams} >= {row.name for row in by_buckets}
+
+
 def test_company_names_are_linked_by_single_edits_only(spark):
     companies = [
         ["ABCDEFGHIJ", "abcdefghij", "ABCDEFGHIJK", "XBCDEFGHIJK", "XBCDEFGHJK"],
