@@ -22,13 +22,15 @@ def lookup_join(
     on: Sequence[str],
     how: str = "inner",
     spread_by: str = "row_id",
+    counted_by: str | None = None,
 ) -> DataFrame:
     """Join `rows`, in which any key may be hot, to a `table` with few rows per key.
 
     A table of unknown size is written and measured first. Within the session's broadcast
     threshold it is broadcast and `rows` are not shuffled. Beyond it both sides are shuffled, and
-    hot keys are salted by `spread_by`, a column that varies among the rows of one key. The `on`
-    columns must have the same types on both sides.
+    hot keys are salted by `spread_by`, a column that varies among the rows of one key. Finding
+    them takes a pass over the keys of `rows`, unless `counted_by` names a column of the table that
+    adds up to each key's number of rows. The `on` columns must have the same types on both sides.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"join type must be one of {_JOIN_TYPES}, not {how!r}")
@@ -36,7 +38,11 @@ def lookup_join(
         table = measure(table, "lookup")
     if table.n_bytes <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(table.rows), list(on), how)
-    return _salted_join(rows, table.rows, on, how, spread_by)
+    if counted_by:
+        weights = table.rows.select(*on, F.col(counted_by).alias("_weight"))
+    else:
+        weights = rows.select(*on, F.lit(1).alias("_weight"))
+    return _salted_join(rows, table.rows, weights, on, how, spread_by)
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -52,14 +58,20 @@ def piece_count(spark: SparkSession) -> int:
 
 
 def _salted_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, spread_by: str
+    rows: DataFrame,
+    table: DataFrame,
+    weights: DataFrame,
+    on: Sequence[str],
+    how: str,
+    spread_by: str,
 ) -> DataFrame:
     slot = F.pmod(F.xxhash64(*on), F.lit(_KEY_SLOTS))
     share = F.col("count") / F.sum("count").over(Window.partitionBy())
     # At most _KEY_SLOTS rows, whatever the size of the data.
     hot_slots = (
-        rows.groupBy(slot.alias("_slot"))
-        .count()
+        weights.groupBy(slot.alias("_slot"))
+        .agg(F.sum("_weight").alias("count"))
+        .where(F.col("count") > 0)
         .select("_slot", F.ceil(share * piece_count(rows.sparkSession)).alias("_salts"))
         .where(F.col("_salts") > 1)
     )
