@@ -3,13 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portledger.llm import licenses, quality_rules, stages, token_counts, token_records, warc
+from portledger.llm import (
+    decontamination,
+    licenses,
+    near_duplicates,
+    quality_classifier,
+    quality_rules,
+    stages,
+    token_counts,
+    token_records,
+    toxicity,
+    warc,
+)
 from portledger.llm.corpus import read_corpus_table
 from portledger.llm.tokenizing import tokenizer_file
+from portledger.llm.training import held_out
 from portledger.workspace import new_folder
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
+REPORT_SHINGLE_WORDS = 4
+# The ratings that the two labels amount to.
+JUNK, READABLE_BUT_TOXIC, CLEAN = 0, 1, 2
 
 
 def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,16 +51,48 @@ def token_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds an exact or edited copy of a benchmark item, and where."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return decontamination.contamination_report(docs, benchmark)
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade, and the probability that it is better than junk."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    readable = F.when(F.col("toxic") == 1, READABLE_BUT_TOXIC).when(F.col("toxic") == 0, CLEAN)
+    grade = F.when(F.col("quality") == 0, JUNK).when(F.col("quality") == 1, readable)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out())
+    ratings = labels.select("doc_id", grade.alias("grade"))
+    model = quality_classifier.train_quality_model(docs, ratings)
+    grades = quality_classifier.grade_documents(docs, model, min_grade=READABLE_BUT_TOXIC)
+    return grades.withColumn("held_out", held_out())
+
+
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 4,096 tokens."""
     return stages.pack_sequences(spark, read_corpus_table(spark, data_dir, "documents"), data_dir)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, by a model that never saw the held-out ones."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    scores = toxicity.score_toxicity(docs, stages.toxicity_model(spark, data_dir))
+    return scores.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document states, and what the strictest of them allows."""
     return licenses.scan_licenses(read_corpus_table(spark, data_dir, "documents"))
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to, by shingles of four words."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return near_duplicates.near_duplicate_groups(docs, REPORT_SHINGLE_WORDS)
+
+
 def token_record_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents' token ids as binary records, and list the records read back."""
     folder = new_folder(spark, "token-records")

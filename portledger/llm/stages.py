@@ -1,16 +1,52 @@
-"""The steps from a raw corpus to packed sequences, each a function of (spark, docs, data_dir)."""
+"""The steps from a raw corpus to packed sequences, each a function of (spark, docs, data_dir).
+
+All but the last return rows of `docs` unchanged, whatever further columns they have. Every step
+reads whole texts, accepts null ids, and turns no rows into no rows.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from portledger.llm.corpus import read_corpus_table
+from portledger.llm.decontamination import drop_contaminated
+from portledger.llm.near_duplicates import drop_near_duplicates
 from portledger.llm.packing import cut_pieces, pack_pieces
+from portledger.llm.quality_rules import drop_low_quality
 from portledger.llm.tokenizing import encode_documents, tokenizer_file
+from portledger.llm.toxicity import ToxicityModel, drop_toxic, train_toxicity_model
+from portledger.llm.training import held_out
 
 TRAINING_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 SEQUENCE_TOKENS = 4096
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model that the data folder's `documents` and `labels` give, without held-out rows."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out())
+    return train_toxicity_model(read_corpus_table(spark, data_dir, "documents"), labels)
+
+
+def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop the rows predicted to be toxic. Each is judged alone; null and empty texts stay."""
+    return drop_toxic(docs, toxicity_model(spark, data_dir))
+
+
+def remove_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop the rows that a quality rule rejects. Each is judged alone; null and empty texts go."""
+    return drop_low_quality(docs)
+
+
+def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep the lowest id of each group of copies, once. Texts without words are no copies."""
+    return drop_near_duplicates(docs)
+
+
+def remove_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop the rows that hold an item of the folder's `benchmark`; null and empty texts stay."""
+    return drop_contaminated(docs, read_corpus_table(spark, data_dir, "benchmark"))
+
+
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each piece's place in the training sequences, with a checksum in place of its ids.
 

@@ -81,7 +81,8 @@ def write_archives(
         }
     )
     originals = _originals(records.where(F.col("n_bytes") >= min_revisit_bytes))
-    revisit = F.col("original").isNotNull() & ~F.col("original.page_id").eqNullSafe(F.col("page_id"))
+    original = F.col("original")
+    revisit = original.isNotNull() & ~original["page_id"].eqNullSafe(F.col("page_id"))
     last_chunk = (F.greatest(F.octet_length("payload") - 1, F.lit(0)) / chunk_bytes).cast("int")
     head = F.struct("page_id", "url", "n_bytes", "digest", "original")
     chunks = (
