@@ -23,7 +23,7 @@ HOLDOUT_YEAR = REPORTING_PERIOD.years[-1]
 _PRIOR_LINES = 2
 
 
-def predict_tariff_codes(lines: DataFrame, holdout_year: int = HOLDOUT_YEAR) -> DataFrame:
+def predict_tariff_codes(lines: DataFrame, holdout_year: int | None = HOLDOUT_YEAR) -> DataFrame:
     """The described lines with `split`, `predicted_partida`, and the `phrase` that decided it.
 
     `confidence` is that phrase's. A text without a known phrase gets the commonest code.
@@ -38,12 +38,14 @@ def predict_tariff_codes(lines: DataFrame, holdout_year: int = HOLDOUT_YEAR) ->
     text_id = {"text_id": F.xxhash64("text")}
     distinct = texts.select("text").distinct().withColumns(text_id)
     predictions = classify(distinct, learn_phrases(examples), key="text_id")
+    uses = texts.withColumns(text_id).groupBy("text_id").agg(F.sum("n_lines").alias("n_uses"))
+    predictions = uses.join(predictions, "text_id", "left")
     codes = examples.groupBy("label").agg(*totals("n_lines"))
     commonest = codes.agg(leader("label", "n_lines")["name"]).scalar()
     return (
-        lookup_join(described.withColumns(text_id), predictions, ["text_id"], "left")
+        lookup_join(described.withColumns(text_id), predictions, ["text_id"], counted_by="n_uses")
         .withColumn("predicted_partida", F.coalesce("label", commonest))
-        .drop("text", "text_id", "label")
+        .drop("text", "text_id", "label", "n_uses")
     )
 
 
@@ -56,7 +58,7 @@ def disputed_codes(lines: DataFrame, min_confidence: float = 0.8) -> DataFrame:
     declared = heading(F.col("partida")).alias("declared_hs4")
     suggested = heading(F.col("predicted_partida")).alias("suggested_hs4")
     return (
-        predict_tariff_codes(lines)
+        predict_tariff_codes(lines, holdout_year=None)
         .where((declared != suggested) & (F.col("confidence") >= min_confidence))
         .groupBy("importador", declared, suggested)
         .agg(
@@ -83,8 +85,8 @@ def estimate_values(lines: DataFrame, holdout_year: int = HOLDOUT_YEAR) -> DataF
     scored = lines.where((F.col("cantidad_litros") > 0) & (value.isNull() | (value > 0)))
     scored = scored.withColumns({"split": _split("fob_usd", holdout_year), **groups})
     log_price = F.when(F.col("split") == "train", F.log(price_per_litre()))
-    sums = scored.groupBy(*groups).agg(F.count(log_price), total(log_price))
-    sums = measure(sums.toDF(*groups, "n", "logs"), "price-groups")
+    sums = scored.groupBy(*groups).agg(F.count(log_price), total(log_price), line_count())
+    sums = measure(sums.toDF(*groups, "n", "logs", "n_uses"), "price-groups")
 
     def summed(group: str) -> SizedTable:
         wider = sums.rows.groupBy(group).sum("n", "logs").toDF(group, "its_n", "its_logs")
@@ -102,14 +104,15 @@ def estimate_values(lines: DataFrame, holdout_year: int = HOLDOUT_YEAR) -> DataF
             .withColumn("estimate", shrunk("its_n", "its_logs"))
             .drop("its_n", "its_logs")
         )
-    prices = sums.derive(estimates.select(*groups, F.exp(shrunk("n", "logs")).alias("price")))
+    price = F.exp(shrunk("n", "logs")).alias("price")
+    prices = estimates.select(*groups, price, "n_uses")
     return (
-        lookup_join(scored, prices, list(groups))
+        lookup_join(scored, prices, list(groups), counted_by="n_uses")
         .withColumn("estimated_usd", F.col("cantidad_litros") * F.col("price"))
-        .drop("price", *groups)
+        .drop("price", "n_uses", *groups)
     )
 
 
-def _split(target: str, holdout_year: int) -> Column:
+def _split(target: str, holdout_year: int | None) -> Column:
     held_out = F.col("anio") == holdout_year
     return F.when(F.col(target).isNull(), "fill").when(held_out, "test").otherwise("train")

@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from portledger.session import shuffle_partitions
@@ -30,7 +30,7 @@ def lookup_join(
     threshold it is broadcast and `rows` are not shuffled. Beyond it both sides are shuffled, and
     hot keys are salted by `spread_by`, a column that varies among the rows of one key. Finding
     them takes a pass over the keys of `rows`, unless `counted_by` names a column of the table that
-    adds up to each key's number of rows. The `on` columns must have the same types on both sides.
+    holds each key's number of rows. The `on` columns must have the same types on both sides.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"join type must be one of {_JOIN_TYPES}, not {how!r}")
@@ -38,11 +38,12 @@ def lookup_join(
         table = measure(table, "lookup")
     if table.n_bytes <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(table.rows), list(on), how)
+    slot = F.pmod(F.xxhash64(*on), F.lit(_KEY_SLOTS))
     if counted_by:
-        weights = table.rows.select(*on, F.col(counted_by).alias("_weight"))
+        hot_slots = _hot_slots_from_counts(table.rows, slot, counted_by)
     else:
-        weights = rows.select(*on, F.lit(1).alias("_weight"))
-    return _salted_join(rows, table.rows, weights, on, how, spread_by)
+        hot_slots = _hot_slots(rows, slot)
+    return _salted_join(rows, table.rows, on, how, spread_by, slot, hot_slots)
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -57,24 +58,34 @@ def piece_count(spark: SparkSession) -> int:
     return _PIECES_PER_PARTITION * shuffle_partitions(spark)
 
 
+def _hot_slots(rows: DataFrame, slot: Column) -> DataFrame:
+    share = F.col("count") / F.sum("count").over(Window.partitionBy())
+    return (
+        rows.groupBy(slot.alias("_slot"))
+        .count()
+        .select("_slot", F.ceil(share * piece_count(rows.sparkSession)).alias("_salts"))
+        .where(F.col("_salts") > 1)
+    )
+
+
+def _hot_slots_from_counts(table: DataFrame, slot: Column, counted_by: str) -> DataFrame:
+    """Fewer keys than there are pieces can hold more than a piece, so one task gathers them."""
+    share = F.try_divide(F.col(counted_by), table.agg(F.sum(counted_by)).scalar())
+    salts = F.ceil(share * piece_count(table.sparkSession))
+    hot = table.select(slot.alias("_slot"), salts.alias("_salts")).where(F.col("_salts") > 1)
+    return hot.repartition(1).groupBy("_slot").agg(F.max("_salts").alias("_salts"))
+
+
 def _salted_join(
     rows: DataFrame,
     table: DataFrame,
-    weights: DataFrame,
     on: Sequence[str],
     how: str,
     spread_by: str,
+    slot: Column,
+    hot_slots: DataFrame,
 ) -> DataFrame:
-    slot = F.pmod(F.xxhash64(*on), F.lit(_KEY_SLOTS))
-    share = F.col("count") / F.sum("count").over(Window.partitionBy())
-    # At most _KEY_SLOTS rows, whatever the size of the data.
-    hot_slots = (
-        weights.groupBy(slot.alias("_slot"))
-        .agg(F.sum("_weight").alias("count"))
-        .where(F.col("count") > 0)
-        .select("_slot", F.ceil(share * piece_count(rows.sparkSession)).alias("_salts"))
-        .where(F.col("_salts") > 1)
-    )
+    """`hot_slots` has at most `_KEY_SLOTS` rows, whatever the size of the data."""
 
     def with_salts(side: DataFrame) -> DataFrame:
         return side.withColumn("_slot", slot).join(F.broadcast(hot_slots), "_slot", "left")

@@ -62,8 +62,9 @@ def order_statistics(
         known = measure(cells, "quantile-cells", largest=F.max("_most_values"))
         inside = lookup_join(
             rows.drop(*summed).withColumn("_parent", grid(F.col("_value"))),
-            known.select(*by, F.col("_cell").alias("_parent"), *known_sums, "_wanted"),
+            known.select(*by, F.col("_cell").alias("_parent"), *known_sums, "_wanted", "_size"),
             [*by, "_parent"],
+            counted_by="_size",
         )
         by_value = finer is None or (known.statistics["largest"] or 0) <= max_cell_values
         cell = F.col("_value") if by_value else finer(F.col("_value"))
@@ -112,5 +113,5 @@ def _wanted_cells(counts: DataFrame, within: Sequence[str]) -> DataFrame:
         counts.withColumn("_before", before)
         .withColumn("_wanted", F.filter(moved, lambda w: w["place"].between(0, size - 1)))
         .where(F.size("_wanted") > 0)
-        .drop("_before", "_size", "_parent")
+        .drop("_before", "_parent")
     )

@@ -63,7 +63,7 @@ def price_outliers(enriched: DataFrame, factor: float = 5.0, min_peers: int = 10
 
     # Rounding keeps a price of exactly `factor` times the median from tipping over by an ulp.
     return (
-        lookup_join(priced, medians, peers)
+        lookup_join(priced, medians.rows, peers, counted_by="n")
         .where(F.col("n") >= min_peers)
         .withColumn("ratio", F.col("price") / F.col("median_price"))
         .where(is_far(ratio) & is_far(F.round(ratio, 6)))
