@@ -1,36 +1,84 @@
-"""Single-file operations on any file system that Spark is configured for."""
+"""Single-file operations on any file system that Spark is configured for.
 
+Tasks have no session, and reach files through Arrow instead: local, HDFS, S3, GCS and Azure ones.
+"""
+
+import re
+import uuid
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as Hadoop's object."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of `path`, with its scheme, as Spark would resolve it."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toString()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     system.mkdirs(location)
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
-    system, location = _locate(spark, pattern)
+    system, location = locate(spark, pattern)
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a short UTF-8 text file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, True)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text file so that readers find the old or the new one, but never a part."""
+    folder, name = qualified(spark, path).rsplit("/", 1)
+    draft = f"{folder}/.{name}-{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    (system, source), (_, target) = locate(spark, draft), locate(spark, f"{folder}/{name}")
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(target.toUri(), system.getConf())
+    context.rename(source, target, options)
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a short UTF-8 text file, or None if there is no such file."""
+    system, location = locate(spark, path)
+    if not system.exists(location):
+        return None
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def in_task(address: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system of a `qualified` path, and the path within it."""
+    if address.startswith("file:"):
+        return fs.LocalFileSystem(), re.sub("^file:/+", "/", address)
+    return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", address), safe="/:@"))
+
+
+def open_in_task(address: str) -> pa.NativeFile:
+    """Open the file at a `qualified` path for reading at any offset."""
+    system, path = in_task(address)
+    return system.open_input_file(path)

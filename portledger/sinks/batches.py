@@ -23,9 +23,9 @@ class BatchLog:
     spark: SparkSession
     path: str
 
-    def write(self, number: int, rows: DataFrame) -> DataFrame:
+    def write(self, number: int, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Store `rows` as the batch `number` and return the stored rows."""
-        stored = replace_table(rows, self._folder(number))
+        stored = replace_table(rows, self._folder(number), *partition_by)
         marker = f"{self._folder(number)}/_SUCCESS"
         if not filesystem.matching(self.spark, marker):
             filesystem.write_text(self.spark, marker, "")

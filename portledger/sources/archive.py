@@ -1,11 +1,9 @@
 """Restore workbooks from the archive table, which keeps each delivery's bytes, to a folder."""
 
-import re
 import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,22 +14,23 @@ def restore_workbooks(archive: DataFrame, folder: str) -> str:
     """Have the executors write each workbook to `folder` as `wb<workbook_id>_<file_name>`.
 
     Delivered names are reused and can hold anything, hence the id and the plain characters.
-    A file gets its name only when complete, so tasks can be retried. Returns the folder.
+    A file enters the folder only when complete, so tasks can be retried. Returns the folder.
     """
     spark = archive.sparkSession
-    filesystem.make_folder(spark, folder)
     location = filesystem.qualified(spark, folder)
+    for needed in (location, f"{location}-unfinished"):
+        filesystem.make_folder(spark, needed)
     plain_name = F.right(F.regexp_replace("file_name", r"[^A-Za-z0-9.-]+", "-"), F.lit(100))
     name = F.concat(F.lit("wb"), F.col("workbook_id").cast("string"), F.lit("_"), plain_name)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = _open_folder(location)
+        system, base = filesystem.in_task(location)
         for batch in batches:
             for file_name, content in zip(batch["name"], batch["file_bytes"]):
-                hidden = f"{base}/.{uuid.uuid4().hex}"
-                with system.open_output_stream(hidden) as stream:
+                draft = f"{base}-unfinished/{uuid.uuid4().hex}"
+                with system.open_output_stream(draft) as stream:
                     stream.write(content.as_py())
-                system.move(hidden, f"{base}/{file_name}")
+                system.move(draft, f"{base}/{file_name}")
             yield batch.select(["name"])
 
     files = archive.select(name.alias("name"), "file_bytes")
@@ -44,7 +43,7 @@ def archived_id(path: Column) -> Column:
     return F.regexp_extract(path, r"/wb(-?[0-9]+)_[^/]*$", 1).cast("bigint")
 
 
-def _open_folder(location: str) -> tuple[fs.FileSystem, str]:
-    if location.startswith("file:"):
-        return fs.LocalFileSystem(), location.removeprefix("file:")
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", location))
+def as_archived(archive: DataFrame, files: DataFrame) -> DataFrame:
+    """Give restored files the `received_at`, `workbook_id` and `file_name` of their delivery."""
+    details = archive.select("received_at", "workbook_id", "file_name")
+    return files.join(details, archived_id(F.col("path")) == details["workbook_id"])

@@ -13,17 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from portledger import filesystem
 from portledger.functions.fingerprints import file_digest
 from portledger.functions.measures import filled
 from portledger.operators.joins import lookup_join
 from portledger.schema import DATA_SHEET, EXPORT_FIELDS, SHEET_HEADERS
+from portledger.session import shuffle_partitions
 from portledger.sources import xlsx
+from portledger.sources.files import list_files
 from portledger.workspace import materialize, measure
 
 OK = "ok"
 UNREADABLE = "unreadable"
 MISSING_SHEET = "missing_sheet"
 MISSING_HEADERS = "missing_headers"
+# A task holds one whole file at a time.
+MAX_FILE_BYTES = 1 << 30
 
 _VERDICT = ("status", "missing_headers", "error")
 _DECODED = pa.schema(
@@ -54,33 +59,23 @@ class WorkbookScan:
 
 
 def read_files(spark: SparkSession, location: str) -> DataFrame:
-    """`path` and `content` of a file, of the files in a folder, or of those matching a glob."""
-    files = spark.read.format("binaryFile").load(location)
-    return files.select("path", "content").unionByName(empty_files(files))
+    """`path` and `size` of a file, of all files below a folder, or of those matching a glob."""
+    return list_files(spark, location).select("path", "size")
 
 
-def empty_files(files: DataFrame) -> DataFrame:
-    """`path` and `content` of the zero-byte files that a `binaryFile` read lists but leaves out.
+def scan_workbooks(
+    files: DataFrame, sheet: str = DATA_SHEET, max_bytes: int = MAX_FILE_BYTES
+) -> WorkbookScan:
+    """Decode files given by their `content`, or else by `path` and `size`.
 
-    They are failed deliveries, which must be reported like any other unreadable file.
-    """
-    spark, uris = files.sparkSession, files.inputFiles()
-    if len(uris) == files.count():
-        return files.select("path", "content").limit(0)
-    decoded = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-    path = F.regexp_replace(decoded, r"^(\w+):///", "$1:/").alias("path")
-    listed = spark.createDataFrame(pa.table({"uri": uris})).select(path)
-    return listed.join(files.select("path"), "path", "left_anti").withColumn("content", F.lit(b""))
-
-
-def scan_workbooks(files: DataFrame, sheet: str = DATA_SHEET) -> WorkbookScan:
-    """Decode the `content` of each file; its other columns are carried along to identify it.
-
-    A faulty file yields a status and no rows, and does not disturb the others. The decoded text
-    is written once, so that everything downstream reads Parquet.
+    Their other columns are carried along to identify them. A faulty file, or one over
+    `max_bytes`, yields a status and no rows, and does not disturb the others. The decoded text is
+    written once, so that everything downstream reads Parquet.
     """
+    if "content" not in files.columns:
+        files = files.repartition(shuffle_partitions(files.sparkSession), "path")
     decoded = measure(
-        _decode(files, sheet, with_rows=True),
+        _decode(files, sheet, with_rows=True, max_bytes=max_bytes),
         "cells",
         n_files=F.count("status"),
         n_skipped=F.count_if(F.col("status") != OK),
@@ -121,7 +116,9 @@ def validate_workbooks(workbooks: DataFrame, sheet: str = DATA_SHEET) -> DataFra
     )
 
 
-def _decode(files: DataFrame, sheet: str, with_rows: bool) -> DataFrame:
+def _decode(
+    files: DataFrame, sheet: str, with_rows: bool, max_bytes: int = MAX_FILE_BYTES
+) -> DataFrame:
     """Each file's verdict, with a null `sheet_row`, followed by its rows."""
     schema = StructType([*files.drop("content").schema]).add("sheet_row", "integer")
     for name in (*_VERDICT, *EXPORT_FIELDS):
@@ -129,9 +126,10 @@ def _decode(files: DataFrame, sheet: str, with_rows: bool) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            identities = batch.drop_columns("content")
-            for index, content in enumerate(batch["content"]):
-                verdict, parts = _decode_file(content.as_py(), sheet, with_rows)
+            identities = batch.select([name for name in batch.column_names if name != "content"])
+            for index in range(batch.num_rows):
+                (file,) = batch.slice(index, 1).to_pylist()
+                verdict, parts = _load_file(file, sheet, with_rows, max_bytes)
                 for part in [pa.RecordBatch.from_pylist([verdict], _DECODED), *parts]:
                     identity = identities.take([index] * part.num_rows)
                     yield pa.record_batch(identity.columns + part.columns, names=schema.names)
@@ -139,6 +137,22 @@ def _decode(files: DataFrame, sheet: str, with_rows: bool) -> DataFrame:
     return files.mapInArrow(decode, schema)
 
 
+def _load_file(
+    file: dict, sheet: str, with_rows: bool, max_bytes: int
+) -> tuple[dict, list[pa.RecordBatch]]:
+    """A passing fault of the storage fails the task, so that it is tried again."""
+    if "content" in file:
+        return _decode_file(file["content"], sheet, with_rows)
+    if file["size"] > max_bytes:
+        return {"status": UNREADABLE, "error": f"the file has more than {max_bytes} bytes"}, []
+    try:
+        with filesystem.open_in_task(file["path"]) as stored:
+            content = stored.read()
+    except (FileNotFoundError, PermissionError) as error:
+        return {"status": UNREADABLE, "error": repr(error)}, []
+    return _decode_file(content, sheet, with_rows)
+
+
 def _decode_file(content: bytes, sheet: str, with_rows: bool) -> tuple[dict, list[pa.RecordBatch]]:
     """Rows are held back until the sheet has been read to its end; the format bounds how many."""
     try:

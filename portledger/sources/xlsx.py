@@ -25,7 +25,8 @@ DECODING_ERRORS = (
 _COMPRESSIONS = {zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED}
 _MAX_ROWS = 1_048_576
 _CHUNK_BYTES = 1 << 16
-_ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
+# Each escape stands for one UTF-16 unit, so it can take two to make a character.
+_ESCAPES = re.compile(r"(?:_x[0-9A-Fa-f]{4}_)+")
 
 
 def read_sheet(content: bytes, sheet_name: str) -> Iterator[tuple[int, dict[int, str]]] | None:
@@ -71,7 +72,11 @@ def _cell_text(cell: Element, value_tag: str, shared: list[str]) -> str | None:
     value = cell.findtext(value_tag)
     if not value or kind == "e":
         return None
-    return shared[int(value)] if kind == "s" else value
+    if kind == "s":
+        if int(value) < 0:
+            raise IndexError(f"there is no shared string {value}")
+        return shared[int(value)]
+    return _ESCAPES.sub(_unescape, value) if kind == "str" else value
 
 
 def _string(item: Element) -> str:
@@ -80,14 +85,14 @@ def _string(item: Element) -> str:
     for part in item:
         name = _local(part.tag)
         if name == "t":
-            text += _ESCAPED_CHARACTER.sub(_unescape, part.text or "")
+            text += _ESCAPES.sub(_unescape, part.text or "")
         elif name == "r":
             text += _string(part)
     return text
 
 
-def _unescape(escape: re.Match) -> str:
-    return chr(int(escape[1], 16))
+def _unescape(escapes: re.Match) -> str:
+    return bytes.fromhex(re.sub("[_x]", "", escapes[0])).decode("utf-16-be", "replace")
 
 
 def _column_number(letters: str) -> int:

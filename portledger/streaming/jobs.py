@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampNTZType
 
+from portledger import filesystem
 from portledger.schema import FIELD_TYPES
 from portledger.sinks.batches import BatchLog
 from portledger.sources.tables import instalments
+from portledger.workspace import scratch
 
 _FEED_TYPES = {
     "row_id": LongType(),
@@ -45,8 +47,11 @@ class StreamingJob(ABC):
     def _each_batch(
         self, stream: DataFrame, mode: str, store: Callable[[int, DataFrame], object]
     ) -> DataStreamWriter:
-        writer = self._checkpointed(stream, mode)
-        return writer.foreachBatch(lambda rows, number: store(number, rows))
+        def run(rows: DataFrame, number: int) -> None:
+            with scratch(self.spark):
+                store(number, rows)
+
+        return self._checkpointed(stream, mode).foreachBatch(run)
 
     def _log(self, name: str) -> BatchLog:
         return BatchLog(self.spark, f"{self.path}/{name}")
@@ -67,10 +72,21 @@ class LineJob(StreamingJob):
         return self.spark.readStream.schema(self.schema).options(**options).parquet(folder)
 
     def backfill(self, *tables: DataFrame, loads: int = 2) -> DataFrame:
-        """Feed stored tables to a new job in several loads, stopping after each; returns `read`."""
-        folders = [f"{self.path}/feed-{number}" for number in range(len(tables))]
-        for parts in zip(*(instalments(table, "row_id", loads) for table in tables)):
-            for part, folder in zip(parts, folders):
-                part.select(*self.columns).write.mode("append").parquet(folder)
-            self.catch_up(*map(self.feed, folders))
+        """Feed stored tables to the job in several loads, stopping after each; returns `read`.
+
+        A stopped backfill can be run again on the same tables: delivered loads are skipped.
+        """
+        marker = f"{self.path}/_BACKFILL_LOADS"
+        if (planned := filesystem.read_text(self.spark, marker)) and int(planned) != loads:
+            raise ValueError(f"the backfill at {self.path} was begun with {planned} loads")
+        filesystem.write_text(self.spark, marker, str(loads))
+        feeds = [self._log(f"backfill-{number}") for number in range(len(tables))]
+        deliveries = list(zip(*(instalments(table, "row_id", loads) for table in tables)))
+        # The stream must not run before a half-written load has been replaced.
+        resume_at = min(loads - 1, *(len(feed.numbers()) for feed in feeds))
+        for load in range(resume_at, loads):
+            for part, feed in zip(deliveries[load], feeds):
+                if load not in feed.numbers():
+                    feed.write(load, part.select(*self.columns))
+            self.catch_up(*(self.feed(feed.path, recursiveFileLookup=True) for feed in feeds))
         return self.read()

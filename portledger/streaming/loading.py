@@ -1,58 +1,91 @@
 """Load workbooks as they arrive in a folder."""
 
+import time
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from portledger.functions.fingerprints import file_digest
+from portledger import filesystem
 from portledger.functions.measures import total, totals
-from portledger.operators.joins import lookup_join
 from portledger.session import run_together
+from portledger.sinks.batches import KeyedTable
 from portledger.sources import conform
-from portledger.sources.workbooks import empty_files, scan_workbooks
+from portledger.sources.files import list_files, stored_digest
+from portledger.sources.workbooks import MAX_FILE_BYTES, scan_workbooks
 from portledger.streaming.jobs import StreamingJob
+from portledger.workspace import materialize, measure, scratch
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-_ARRIVAL = "path string, digest binary"
+_FILE = "path string, size bigint"
 
 
 class WorkbookLoad(StreamingJob):
     """Appends the typed rows of each distinct workbook once, whatever it is named.
 
-    Files with the same bytes are one delivery. Faulty files and rows that cannot be typed go to
-    `quarantine`. As with any file stream, a file must appear in the folder complete.
+    Files with the same bytes are one delivery, which the stream's state remembers by its digest.
+    Faulty files and rows that cannot be typed go to `quarantine`. As with any file stream, a file
+    must appear in the folder or a sub-folder complete.
+
+    Spark's file stream passes over empty files and hidden names. They are looked for at each start
+    and, while batches run, every `sweep_seconds`, and join the stream through a feed of their own.
     """
 
+    sweep_seconds = 300
+    max_file_bytes = MAX_FILE_BYTES
+
+    def __init__(
+        self, spark: SparkSession, path: str, identify: Callable[[Column], Column] = lambda p: p
+    ) -> None:
+        super().__init__(spark, path)
+        self._identify = identify
+        self._swept_at = 0.0
+
     def writer(self, inbox: str) -> DataStreamWriter:
-        files = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE).load(inbox)
-        return self._each_batch(
-            files.select("path", "content"),
-            "append",
-            lambda number, batch: self._load(number, batch, inbox),
+        inbox = filesystem.qualified(self.spark, inbox)
+        self._sweep(inbox)
+        reader = self.spark.readStream.format("binaryFile").option("recursiveFileLookup", True)
+        visible = reader.schema(_BINARY_FILE).load(inbox).selectExpr("path", "length AS size")
+        overlooked = self.spark.readStream.schema(_FILE).parquet(self._overlooked_feed)
+        # All rows of a batch see the same clock, also when the batch is repeated.
+        arrival = F.struct(F.col("batch_time"), "path", "size")
+        deliveries = (
+            visible.where(~_is_overlooked(inbox))
+            .unionByName(overlooked)
+            .withColumns({"digest": stored_digest("path"), "batch_time": F.current_timestamp()})
+            .groupBy("digest")
+            .agg(
+                F.min(self._identify(F.col("path"))).alias("first_file"),
+                F.count("*").alias("n_files"),
+                F.min(arrival).alias("first"),
+                F.max("batch_time").alias("last_time"),
+            )
         )
+        return self._each_batch(deliveries, "update", lambda n, rows: self._load(n, rows, inbox))
 
     def lines(self) -> DataFrame:
         """The loaded lines, each with its file's `path` and `digest` and its `sheet_row`."""
-        return self._log("lines").read().drop("batch")
+        return self._log("lines").read(self._deliveries.log.numbers()).drop("batch", "size")
 
-    def read(self, identify: Callable[[Column], Column] = lambda path: path) -> DataFrame:
+    def read(self) -> DataFrame:
         """One row per delivery; `first_file` is the lowest `identify(path)` among its files."""
-        one = F.lit(1)
+        one, no_file = F.lit(1), self._identify(F.lit(None).cast("string"))
         entries = [
-            self._read("arrivals", _ARRIVAL).withColumn("n_files", one),
-            self._read("deliveries", "digest binary, status string"),
+            self._read("verdicts", "digest binary, status string, n_files bigint"),
             self._read("lines", "digest binary, fob_usd decimal(18,6)").withColumn("n_loaded", one),
             self._read("quarantine/rows", "digest binary").withColumn("n_refused", one),
         ]
+        entries = [entry.withColumn("first_file", no_file) for entry in entries]
+        if self._deliveries.log.numbers():
+            entries.append(self._deliveries.read())
         return (
             reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), entries)
             .groupBy("digest")
             .agg(
-                F.min(identify(F.col("path"))).alias("first_file"),
+                F.min("first_file").alias("first_file"),
                 *totals("n_files"),
                 F.max("status").alias("status"),
                 *totals("n_loaded", "n_refused"),
@@ -63,24 +96,42 @@ class WorkbookLoad(StreamingJob):
 
     def _read(self, name: str, columns: str) -> DataFrame:
         """Only batches whose deliveries are recorded count, since those are written last."""
-        return self._log(name).read(self._log("deliveries").numbers(), StructType.fromDDL(columns))
-
-    def _load(self, number: int, batch: DataFrame, inbox: str) -> None:
-        arrivals, columns = self._log("arrivals"), StructType.fromDDL(_ARRIVAL)
-        earlier = arrivals.read(range(number), columns)
-        empty = empty_files(self.spark.read.format("binaryFile").load(inbox))
-        files = empty.join(earlier, "path", "left_anti").unionByName(batch)
-
-        # Hashing is cheap beside decoding, so files are read twice rather than copies decoded.
-        digest = file_digest(F.col("content")).alias("digest")
-        arrived = arrivals.write(number, files.select("path", digest))
-        firsts = arrived.groupBy("digest").agg(F.min("path").alias("path"))
-        unseen = firsts.join(earlier.select("digest").distinct(), "digest", "left_anti")
-        scan = scan_workbooks(lookup_join(files, unseen, ["path"], spread_by="path"))
+        return self._log(name).read(self._deliveries.log.numbers(), StructType.fromDDL(columns))
+
+    def _load(self, number: int, changed: DataFrame, inbox: str) -> None:
+        changed = materialize(changed, "deliveries")
+        unseen = changed.where(F.col("first.batch_time") == F.col("last_time"))
+        files = unseen.select("first.path", "first.size", "digest")
+        scan = scan_workbooks(files, max_bytes=self.max_file_bytes)
         run_together(
             self.spark,
+            lambda: self._log("verdicts").write(number, scan.files),
             lambda: self._log("lines").write(number, conform.accepted_rows(scan.rows)),
             lambda: self._log("quarantine/rows").write(number, conform.refused_rows(scan.rows)),
             lambda: self._log("quarantine/files").write(number, scan.skipped),
         )
-        self._log("deliveries").write(number, scan.files)
+        self._deliveries.upsert(number, changed.select("digest", "first_file", "n_files"))
+        if time.monotonic() - self._swept_at > self.sweep_seconds:
+            self._sweep(inbox)
+
+    def _sweep(self, inbox: str) -> None:
+        filesystem.make_folder(self.spark, self._overlooked_feed)
+        fed = self.spark.read.schema(_FILE).parquet(self._overlooked_feed)
+        with scratch(self.spark):
+            found = list_files(self.spark, inbox).where(_is_overlooked(inbox)).drop("modified")
+            new = measure(found.join(fed, "path", "left_anti"), "overlooked")
+            if new.n_rows:
+                new.rows.write.mode("append").parquet(self._overlooked_feed)
+        self._swept_at = time.monotonic()
+
+    @property
+    def _overlooked_feed(self) -> str:
+        return f"{self.path}/overlooked"
+
+    @property
+    def _deliveries(self) -> KeyedTable:
+        return KeyedTable(self._log("deliveries"), ["digest"])
+
+
+def _is_overlooked(inbox: str) -> Column:
+    return F.substr("path", F.lit(len(inbox) + 1)).rlike("/[_.]") | (F.col("size") == 0)

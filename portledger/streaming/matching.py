@@ -57,10 +57,10 @@ class SecondaryMatches(LineJob):
         def near(is_secondary: bool, margin: int) -> DataFrame:
             # The time range lets Parquet skip the parts of the log that are too old to matter.
             in_range = F.col("time").between(earliest - margin, latest + margin)
-            return logged.where(in_range & (F.col("is_secondary") == is_secondary))
+            side = logged.where(in_range & (F.col("is_secondary") == is_secondary))
+            return lookup_join(side, touched, LINE_KEY, "left_semi")
 
-        affected = lookup_join(near(True, reach), touched, LINE_KEY, "left_semi")
-        counts = matches_within(affected, near(False, 2 * reach), LINE_KEY, reach)
+        counts = matches_within(near(True, reach), near(False, 2 * reach), LINE_KEY, reach)
         self._matches.upsert(number, counts.withColumnRenamed("first_match", "primary_row_id"))
 
     @property

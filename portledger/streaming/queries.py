@@ -17,10 +17,10 @@ from portledger.workspace import new_folder
 
 def stream_workbook_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct archived workbook, loaded once as its files arrive in a folder."""
-    job = WorkbookLoad(spark, new_folder(spark, "workbook-load"))
+    job = WorkbookLoad(spark, new_folder(spark, "workbook-load"), archived_id)
     for load in instalments(read_table(spark, data_dir, "customs_workbooks"), "workbook_id"):
         job.catch_up(restore_workbooks(load, f"{job.path}/inbox"))
-    return job.read(archived_id).withColumnRenamed("first_file", "workbook_id")
+    return job.read().withColumnRenamed("first_file", "workbook_id")
 
 
 def stream_facts_append(spark: SparkSession, data_dir: str) -> DataFrame:

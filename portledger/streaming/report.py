@@ -1,13 +1,16 @@
 """The fact table and summary layers, kept current."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from portledger.functions.measures import filled, line_count, value_and_ops
+from portledger.functions.measures import as_doubles, filled, value_and_ops
+from portledger.operators.ranking import top_rows
 from portledger.report import enrichment, layers
 from portledger.schema import EXPORT_FIELDS, empty_frame
 from portledger.sinks.batches import KeyedTable
 from portledger.streaming.jobs import LineJob
+from portledger.workspace import materialize
 
 
 class LiveFacts(LineJob):
@@ -48,22 +51,41 @@ class LiveMonthlyLayer(LineJob):
 class LiveTopImporters(LineJob):
     """The importer layer, stored anew after each batch.
 
-    State is kept per address and country. That makes the count of countries exact, and lets an
-    importer that a negative correction has pushed out of the ranking return to it.
+    A batch stores the totals of the addresses that it changed, and ranks only those and the last
+    leaders. All stored totals are read only when a negative correction has pushed a leader below
+    the last cut, since an unchanged address may then return to the ranking.
     """
 
     columns = (*layers.IMPORTER_ADDRESS, "pais_origen", "nro_doc", "fob_usd")
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
-        sums = (
-            lines.where(filled(*layers.IMPORTER_ADDRESS))
-            .groupBy(*layers.IMPORTER_ADDRESS, "pais_origen")
-            .agg(*value_and_ops(), line_count())
+        address = layers.IMPORTER_ADDRESS
+        lines = lines.where(filled(*address))
+        new_countries = lines.select(*address, "pais_origen").dropDuplicates()
+        changed = (
+            lines.drop("pais_origen")
+            .unionByName(new_countries, allowMissingColumns=True)
+            .groupBy(*address)
+            .agg(*value_and_ops(), F.count("pais_origen").alias("n_paises"))
         )
-        return self._each_batch(sums, "complete", self._rank)
+        return self._each_batch(changed, "update", self._rank)
 
     def read(self) -> DataFrame:
-        return self._log("ranking").latest()
-
-    def _rank(self, number: int, sums: DataFrame) -> None:
-        self._log("ranking").write(number, layers.top_importers(sums))
+        return as_doubles(self._log("ranking").latest(), "fob_usd")
+
+    def _rank(self, number: int, changed: DataFrame) -> None:
+        address, k = layers.IMPORTER_ADDRESS, layers.top_importers.k
+        order = [F.desc("fob_usd"), *address]
+        addresses, rankings = KeyedTable(self._log("addresses"), address), self._log("ranking")
+        changed = addresses.upsert(number, changed)
+        leaders = rankings.read([number - 1] if number else [], changed.schema).drop("batch")
+        contenders = leaders.join(changed, list(address), "left_anti").unionByName(changed)
+        ranking = materialize(top_rows(contenders, order, k), "ranking")
+
+        def cut(top: DataFrame) -> list[tuple]:
+            ranked = top.select(-F.col("fob_usd"), *address).collect()
+            return sorted(ranked)[k - 1 :]
+
+        if (last_cut := cut(leaders)) and cut(ranking) > last_cut:
+            ranking = top_rows(addresses.read(), order, k)
+        rankings.write(number, ranking)

@@ -14,7 +14,8 @@ class DeclarationVersions(LineJob):
     """The newest version of each declaration in a feed of update rows.
 
     A row can be delivered again at any time, so each `row_id` is remembered. Totals are kept per
-    version, so neither a split delivery nor a late older version can spoil the newest.
+    version, so neither a split delivery nor a late older version can spoil the newest. A batch
+    stores only the versions that it changed; of a declaration's stored rows, the newest is current.
     """
 
     columns = ("row_id", "export_no", "nro_doc", "fob_usd")
@@ -26,18 +27,12 @@ class DeclarationVersions(LineJob):
             .groupBy("nro_doc", "export_no")
             .agg(line_count(), *totals("fob_usd"))
         )
-        return self._each_batch(versions, "update", self._store)
+        return self._each_batch(versions, "update", self._versions.upsert)
 
     def read(self) -> DataFrame:
-        return self._declarations.read()
-
-    def _store(self, number: int, changed: DataFrame) -> None:
-        versions = KeyedTable(self._log("versions"), ["nro_doc", "export_no"])
-        touched = versions.upsert(number, changed).select("nro_doc")
         newest = F.max(F.struct("export_no", "batch", "n_lines", "fob_usd"))
-        declarations = (
-            versions.versions(changed.schema)
-            .join(touched, "nro_doc", "left_semi")
+        return (
+            self._versions.versions()
             .groupBy("nro_doc")
             .agg(
                 newest["export_no"].alias("export_no"),
@@ -46,11 +41,10 @@ class DeclarationVersions(LineJob):
                 newest["fob_usd"].cast("double").alias("fob_usd"),
             )
         )
-        self._declarations.upsert(number, declarations)
 
     @property
-    def _declarations(self) -> KeyedTable:
-        return KeyedTable(self._log("declarations"), ["nro_doc"])
+    def _versions(self) -> KeyedTable:
+        return KeyedTable(self._log("declarations"), ["nro_doc", "export_no"])
 
 
 class TradeLinks(LineJob):

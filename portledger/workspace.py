@@ -7,7 +7,9 @@ application keeps to its own sub-folder, which can be expired once the applicati
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -15,9 +17,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from portledger import filesystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _FIELD_BYTES = 8
 
+_scratch_tables: ContextVar[list[str] | None] = ContextVar("scratch_tables", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach; only a one-machine session may leave it unset."""
@@ -41,10 +47,29 @@ def materialize(frame: DataFrame, label: str, *partition_by: str) -> DataFrame:
     """Compute `frame` once, now, and return the written copy."""
     spark = frame.sparkSession
     path = new_folder(spark, label)
+    if (written := _scratch_tables.get()) is not None:
+        written.append(path)
     frame.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the tables that `materialize` has written within it.
+
+    This is for work that repeats without end, such as the batches of a stream.
+    """
+    written: list[str] = []
+    outer = _scratch_tables.set(written)
+    try:
+        yield
+    finally:
+        _scratch_tables.reset(outer)
+        for path in written:
+            system, table = filesystem.locate(spark, path)
+            system.delete(table, True)
+
+
 @dataclass(frozen=True)
 class SizedTable:
     """A table with upper bounds on its rows and uncompressed bytes, exact if it was measured."""
