@@ -4,9 +4,15 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from portledger.analytics.queries import fact_explorer, importer_search
 from portledger.catalog import named_queries
 from portledger.functions.periods import REPORTING_PERIOD, Period
+from portledger.plans.line_table import load_lines
 from portledger.plans.refresh import refresh_from_workbooks, refresh_tables
+from portledger.report.enrichment import FACT_FIELDS
 from portledger.schema import DATA_SHEET
 from portledger.session import build_session
 
@@ -37,12 +43,37 @@ def _tables(arguments: argparse.Namespace) -> None:
     refresh_tables(lines, arguments.output, arguments.secondary, arguments.period).show()
 
 
+def _load(arguments: argparse.Namespace) -> None:
+    lines = load_lines(build_session(), arguments.exports, arguments.data, arguments.sheet)
+    print(f"{arguments.data} holds {lines.count()} lines")
+
+
 def _query(arguments: argparse.Namespace) -> None:
-    result = named_queries()[arguments.name](build_session(), arguments.data)
+    _deliver(named_queries()[arguments.name](build_session(), arguments.data), arguments)
+
+
+def _explore(arguments: argparse.Namespace) -> None:
+    facts = fact_explorer(build_session(), arguments.data, dict(arguments.filters))
+    _deliver(facts, arguments, F.asc("position"))
+
+
+def _search(arguments: argparse.Namespace) -> None:
+    found = importer_search(build_session(), arguments.data, arguments.text)
+    _deliver(found, arguments, F.desc("fob_usd"))
+
+
+def _deliver(result: DataFrame, arguments: argparse.Namespace, *preview_order: Column) -> None:
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
-        result.show(truncate=60)
+        (result.orderBy(*preview_order) if preview_order else result).show(truncate=60)
+
+
+def _filter(text: str) -> tuple[str, str]:
+    field, equals, value = text.partition("=")
+    if not equals or field not in FACT_FIELDS:
+        raise argparse.ArgumentTypeError(f"expected FIELD=VALUE; fields: {', '.join(FACT_FIELDS)}")
+    return field, value
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -75,12 +106,28 @@ def _parser() -> argparse.ArgumentParser:
             help=f"the report's label (default: {REPORTING_PERIOD.label})",
         )
 
+    load = commands.add_parser("load", help="add new XLSX exports to a data folder's line table")
+    load.add_argument("--exports", required=True, help="a folder of workbooks")
+    load.add_argument("--data", required=True, help="the data folder to create or extend")
+    load.add_argument("--sheet", default=DATA_SHEET, help="the sheet that holds the lines")
+    load.set_defaults(run=_load)
+
     query = commands.add_parser("query", help="run a named query on a data folder")
     query.add_argument("name", choices=named_queries(), metavar="NAME")
-    query.add_argument("--data", required=True, help="the folder of Parquet tables")
-    query.add_argument("--output", help="a new Parquet table for the result (default: a preview)")
     query.set_defaults(run=_query)
 
+    explore = commands.add_parser("explore", help="list the facts that meet all given filters")
+    explore.add_argument("filters", nargs="*", type=_filter, metavar="FIELD=VALUE")
+    explore.set_defaults(run=_explore)
+
+    search = commands.add_parser("search", help="find importers by a piece of their name")
+    search.add_argument("text", metavar="TEXT")
+    search.set_defaults(run=_search)
+
+    for reader in (query, explore, search):
+        reader.add_argument("--data", required=True, help="the folder of Parquet tables")
+        reader.add_argument("--output", help="a new Parquet table to write (default: a preview)")
+
     commands.add_parser("list", help="list the named queries").set_defaults(run=_list)
     return parser
 

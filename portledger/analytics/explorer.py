@@ -15,6 +15,7 @@ from portledger.workspace import materialize
 
 # The explorer's filters; in a cube's `filters` the first has the highest bit.
 EXPLORER_FILTERS = ("anio", "categoria", "pais_origen", "importador")
+_MAX_DIRECT_ROWS = 10_000
 
 
 def drill_down(facts: DataFrame, filters: Mapping[str, object], page_size: int = 50) -> DataFrame:
@@ -31,9 +32,16 @@ def drill_down(facts: DataFrame, filters: Mapping[str, object], page_size: int =
 def one_page(
     facts: DataFrame, filters: Mapping[str, object], page: int, page_size: int = 50
 ) -> DataFrame:
-    """The facts on one page of `drill_down`, in order, from a single scan with no shuffle."""
+    """The facts on one page of `drill_down`, in order.
+
+    An early page takes a single scan with no shuffle. For a late one, each task would have to
+    pass on all pages before it, so the facts are numbered instead.
+    """
     if page < 1:
         raise ValueError("pages are numbered from 1")
+    if page * page_size > _MAX_DIRECT_ROWS:
+        on_page = drill_down(facts, filters, page_size).where(F.col("page") == page)
+        return on_page.orderBy("position").drop("position", "page")
     in_order = _filtered(facts, filters).orderBy(*_highest_first())
     return in_order.offset((page - 1) * page_size).limit(page_size)
 

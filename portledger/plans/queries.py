@@ -1,11 +1,16 @@
 """The end-to-end jobs run on the tables of a data folder. Their outputs go to the shared folder."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from portledger.plans import merge, refresh
-from portledger.plans.revisions import DeclarationTable, MonthlyLayer
-from portledger.sources.archive import restore_workbooks
-from portledger.sources.tables import instalments, read_table
+from portledger.plans.line_table import load_lines
+from portledger.plans.revisions import DeclarationTable, MonthlyLayer, apply_updates
+from portledger.report.editions import Editions
+from portledger.report.enrichment import enrich
+from portledger.sources.archive import as_archived, restore_workbooks
+from portledger.sources.tables import instalments, read_deliveries, read_table
 from portledger.workspace import new_folder
 
 
@@ -16,12 +21,30 @@ def workbook_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.refresh_from_workbooks(spark, inbox, f"{folder}/report", allow_empty=True)
 
 
+def workbook_lines_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line table that the analyses read, built from the archived workbooks."""
+    folder = new_folder(spark, "workbook-lines")
+    archive = read_deliveries(spark, data_dir, "customs_workbooks")
+    inbox = restore_workbooks(archive, f"{folder}/inbox")
+    lines = load_lines(spark, inbox, f"{folder}/data", describe=partial(as_archived, archive))
+    return lines.drop("source_file")
+
+
 def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the eleven layers of the primary export as tables and return their control totals."""
     lines = read_table(spark, data_dir, "customs_lines")
     return refresh.refresh_tables(lines, new_folder(spark, "report-refresh"))
 
 
+def report_revision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the report before and after the later exports, and show how each figure moved."""
+    lines = read_table(spark, data_dir, "customs_lines")
+    editions = Editions(spark, new_folder(spark, "report-editions"))
+    earlier = editions.publish(enrich(lines))
+    corrected = apply_updates(lines, read_table(spark, data_dir, "customs_updates"))
+    return editions.compare(earlier, editions.publish(enrich(corrected)))
+
+
 def exports_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written union of the primary and secondary exports, with no line counted twice."""
     return merge.write_merged(

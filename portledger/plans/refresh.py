@@ -6,14 +6,11 @@ while all outputs come from the same finished run.
 """
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portledger import filesystem
 from portledger.functions.measures import total
 from portledger.functions.periods import REPORTING_PERIOD, Period
 from portledger.report import publishing
@@ -26,8 +23,6 @@ from portledger.sources import conform
 from portledger.sources.workbooks import read_files, scan_workbooks
 from portledger.workspace import materialize
 
-STATUS_FILE = "_STATUS"
-
 _log = logging.getLogger(__name__)
 
 
@@ -51,14 +46,14 @@ def refresh_from_workbooks(
     scan = scan_workbooks(read_files(spark, primary), sheet)
     if scan.n_skipped == scan.n_files and not allow_empty:
         raise ValueError(f"none of the {scan.n_files} files at {primary} is a loadable workbook")
-    with _refreshing(spark, output):
+    with publishing.refreshing(spark, output):
         lines, _, bad_rows = run_together(
             spark,
             lambda: materialize(conform.accepted_rows(scan.rows).select(*EXPORT_FIELDS), "lines"),
             lambda: replace_table(scan.skipped, f"{output}/quarantine/files"),
             lambda: replace_table(conform.refused_rows(scan.rows), f"{output}/quarantine/rows"),
         )
-        publishing.publish_report(enrich(lines), output, period)
+        publishing.write_report(enrich(lines), output, period)
 
         def published(figure: str, kind: str) -> Column:
             return F.variant_get("document", f"$.meta.{figure}", kind).alias(figure)
@@ -96,7 +91,7 @@ def refresh_tables(
         writes = (partial(replace_table, rows, f"{output}/{name}") for name, rows in layers.items())
         return dict(zip(layers, run_together(spark, *writes)))
 
-    with _refreshing(spark, output):
+    with publishing.refreshing(spark, output):
         summaries, facts = run_together(
             spark, write_summaries, lambda: write_facts(enriched, f"{output}/facts")
         )
@@ -120,13 +115,6 @@ def _control_totals(name: str, table: DataFrame) -> DataFrame:
     )
 
 
-@contextmanager
-def _refreshing(spark: SparkSession, output: str) -> Iterator[None]:
-    filesystem.write_text(spark, f"{output}/{STATUS_FILE}", "incomplete\n")
-    yield
-    filesystem.write_text(spark, f"{output}/{STATUS_FILE}", "complete\n")
-
-
 def _note_unread(secondary: str | None) -> None:
     if secondary is not None:
         _log.info("%s is not read: the primary export already holds its lines", secondary)

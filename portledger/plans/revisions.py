@@ -5,24 +5,27 @@ and in any order, and one version can be split over several instalments. Update
 therefore kept by `row_id`, which makes every step here safe to repeat.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from portledger import filesystem
 from portledger.functions.measures import as_doubles, filled, totals
 from portledger.operators.joins import lookup_join
 from portledger.report.enrichment import with_labels
 from portledger.report.layers import tally
-from portledger.schema import EXPORT_FIELDS, require_columns
-from portledger.session import run_together
+from portledger.schema import EXPORT_FIELDS, empty_frame, require_columns
+from portledger.session import run_together, shuffle_partitions
 from portledger.sinks.batches import BatchLog
-from portledger.sinks.tables import replace_table
-from portledger.workspace import SizedTable, measure
+from portledger.workspace import SizedTable, materialize, measure, scratch
 
+_PARTS_FILE = "_PARTS"
 _MONTH = ("anio", "mes", "categoria")
 _SUMS = ("fob_usd", "ops", "peso_kg", "n_lines")
 
@@ -38,14 +41,20 @@ def newest_lines(updates: DataFrame, newest: SizedTable) -> DataFrame:
     return lookup_join(updates, newest, ["nro_doc", "export_no"], "left_semi").distinct()
 
 
+def apply_updates(lines: DataFrame, updates: DataFrame) -> DataFrame:
+    """An export's lines with each re-sent declaration in its newest version, without storing."""
+    newest = newest_exports(updates)
+    kept = lookup_join(lines, newest, ["nro_doc"], "left_anti")
+    return kept.unionByName(newest_lines(updates, newest).select(*lines.columns))
+
+
 @dataclass(frozen=True)
 class DeclarationTable:
     """A stored table of lines in which whole declarations are replaced or added.
 
-    Corrections are scattered over all files of the primary export, so rewriting the files they
-    touch would mean rewriting the table. The export stays as stored under `primary` instead, and
-    each upsert writes the next version of `revised`: the current lines of all declarations that
-    were ever re-sent. A version counts only when complete. One writer at a time is assumed.
+    Lines are dealt into parts by their declaration number. An upsert reads only the parts that it
+    touches and writes them anew as the next version, which counts once it is complete. The table
+    is the newest copy of each part, so reading it needs no join. One writer at a time is assumed.
     """
 
     spark: SparkSession
@@ -53,75 +62,103 @@ class DeclarationTable:
 
     @classmethod
     def create(
-        cls, lines: DataFrame, path: str, fields: Sequence[str] = EXPORT_FIELDS
+        cls,
+        lines: DataFrame,
+        path: str,
+        fields: Sequence[str] = EXPORT_FIELDS,
+        n_parts: int | None = None,
     ) -> "DeclarationTable":
-        """Store the export's `fields` as version 0, unless a finished table is already there."""
+        """Store the export's `fields` as version 0, unless a finished table is already there.
+
+        By default there are as many parts as the session has shuffle partitions.
+        """
         table = cls(lines.sparkSession, path)
-        if not table._revised.numbers():
+        if not table._versions.numbers():
+            n_parts = n_parts or shuffle_partitions(table.spark)
+            filesystem.write_text(table.spark, f"{path}/{_PARTS_FILE}", str(n_parts))
             no_export = F.lit(None).cast("int").alias("export_no")
             lines = require_columns(lines, ("row_id", *fields)).select("row_id", no_export, *fields)
-            replace_table(lines, f"{path}/primary")
-            table._revised.write(0, lines.limit(0))
+            table._quarantine.write(0, lines.limit(0))
+            table._write(0, lines)
         return table
 
     @property
     def version(self) -> int:
         """The newest complete version."""
-        numbers = self._revised.numbers()
+        numbers = self._versions.numbers()
         if not numbers:
             raise FileNotFoundError(f"no declaration table at {self.path}")
         return numbers[-1]
 
-    @cached_property
-    def primary_lines(self) -> DataFrame:
-        """The primary export as it was stored."""
-        return self.spark.read.parquet(f"{self.path}/primary")
-
     def upsert(self, updates: DataFrame) -> int:
         """Merge update rows in and return the new version; rows without a number are set aside."""
-        columns = self.primary_lines.columns
+        columns, version = self._schema.names, self.version + 1
         updates = require_columns(updates, columns).select(*columns)
-        version = self.version + 1
-        known = self._revised_lines(version - 1).unionByName(updates)
-        newest, _ = run_together(
-            self.spark,
-            lambda: newest_exports(known),
-            lambda: self._quarantine.write(version, updates.where(~filled("nro_doc"))),
-        )
-        self._revised.write(version, newest_lines(known, newest).select(*columns))
+        numbered = updates.where(filled("nro_doc"))
+        with scratch(self.spark):
+            sent = numbered.select("nro_doc").distinct()
+            sent = measure(sent, "declarations", parts=F.collect_set(self._part))
+            stored = self._read(version - 1, set(sent.statistics["parts"]))
+            before = materialize(lookup_join(stored, sent, ["nro_doc"], "left_semi"), "replaced")
+            known = before.unionByName(numbered)
+            after = newest_lines(known, newest_exports(known)).withColumn("sign", F.lit(1))
+            changes = before.withColumn("sign", F.lit(-1)).unionByName(after)
+            changes, _ = run_together(
+                self.spark,
+                lambda: self._changes.write(version, changes),
+                lambda: self._quarantine.write(version, updates.where(~filled("nro_doc"))),
+            )
+            untouched = lookup_join(stored, sent, ["nro_doc"], "left_anti")
+            self._write(version, untouched.unionByName(changes.where("sign = 1").drop("sign")))
         return version
 
     def lines(self, version: int | None = None) -> DataFrame:
         """The table at the given or newest version; `origin` is `primary` or `update`."""
-        revised = self._revised_lines(self.version if version is None else version)
-        replaced = revised.select("nro_doc").distinct()
-        kept = lookup_join(self.primary_lines, replaced, ["nro_doc"], "left_anti")
-        return kept.select(F.lit("primary").alias("origin"), *revised.columns).unionByName(
-            revised.withColumn("origin", F.lit("update"))
-        )
+        origin = F.when(filled("export_no"), "update").otherwise("primary").alias("origin")
+        return self._read(self.version if version is None else version).select(origin, "*")
 
     def difference(self, since: int, until: int) -> DataFrame:
         """Lines to take away (`sign` -1) and to add (1) to get from one version to a later one.
 
-        A revised line that both versions have is listed with both signs and cancels out.
+        A line that was re-sent without effect is listed with both signs and cancels out.
         """
-        sign = F.col("sign")
-        revised = self._revised_lines(since).withColumn("sign", F.lit(-1))
-        revised = revised.unionByName(self._revised_lines(until).withColumn("sign", F.lit(1)))
-        first_revised = revised.groupBy("nro_doc").agg(F.min(sign).alias("sign")).where(sign == 1)
-        replaced = lookup_join(self.primary_lines, first_revised, ["nro_doc"], "left_semi")
-        return revised.unionByName(replaced.withColumn("sign", F.lit(-1)))
+        return self._changes.read(range(since + 1, until + 1)).drop("batch")
 
     def quarantined(self) -> DataFrame:
         """The update rows that had no document number, each once."""
-        return self._quarantine.read(schema=self.primary_lines.schema).drop("batch").distinct()
+        return self._quarantine.read(schema=self._schema).drop("batch").distinct()
+
+    def _read(self, version: int, parts: set[int] | None = None) -> DataFrame:
+        copies = filesystem.matching(self.spark, f"{self._versions.path}/batch=*/part=*")
+        placed = ((*map(int, re.findall(r"=(-?\d+)", copy)[-2:]), copy) for copy in copies)
+        newest = {part: copy for number, part, copy in sorted(placed) if number <= version}
+        folders = [copy for part, copy in newest.items() if parts is None or part in parts]
+        if not folders:
+            return empty_frame(self.spark, self._schema)
+        return self.spark.read.schema(self._schema).parquet(*folders)
+
+    def _write(self, version: int, lines: DataFrame) -> None:
+        # Rebalancing gives a part few files, but cuts one with a huge declaration into many.
+        parted = lines.withColumn("part", self._part).hint("rebalance", "part")
+        self._versions.write(version, parted, "part")
 
-    def _revised_lines(self, version: int) -> DataFrame:
-        return self._revised.read([version], self.primary_lines.schema).drop("batch")
+    @cached_property
+    def _part(self) -> Column:
+        """Lines without a number are never replaced, and have a part of their own."""
+        n_parts = int(filesystem.read_text(self.spark, f"{self.path}/{_PARTS_FILE}"))
+        return F.when(filled("nro_doc"), F.pmod(F.xxhash64("nro_doc"), n_parts)).otherwise(-1)
+
+    @cached_property
+    def _schema(self) -> StructType:
+        return self._quarantine.read([0]).drop("batch").schema
+
+    @property
+    def _versions(self) -> BatchLog:
+        return BatchLog(self.spark, f"{self.path}/versions")
 
     @property
-    def _revised(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self.path}/revised")
+    def _changes(self) -> BatchLog:
+        return BatchLog(self.spark, f"{self.path}/changes")
 
     @property
     def _quarantine(self) -> BatchLog:
@@ -145,7 +182,7 @@ class MonthlyLayer:
     def catch_up(self) -> None:
         """Store the initial layer if there is none, then merge in all changes since the last."""
         if not self._snapshots.numbers():
-            initial = _signed_sums(self.table.primary_lines.withColumn("sign", F.lit(1)))
+            initial = _signed_sums(self.table.lines(0).withColumn("sign", F.lit(1)))
             self._snapshots.write(0, _by_month(initial))
         since, until = self._snapshots.numbers()[-1], self.table.version
         if since < until:

@@ -4,7 +4,8 @@ The summary is sized by the calendar and the top-k cuts, so it can be a single f
 grow with the data and are written in parallel as JSON lines.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,12 @@ from portledger.functions.periods import REPORTING_PERIOD, Period
 from portledger.report.enrichment import FACT_FIELDS
 from portledger.report.layers import LISTS, build_layers
 from portledger.session import run_together
+from portledger.workspace import materialize
 
 DOCUMENT_FILE = "report.json"
 FACTS_FOLDER = "facts"
+STATUS_FILE = "_STATUS"
+_COMPLETE = "complete\n"
 
 # The field names under which the dashboard expects the summary layers' key columns.
 JSON_NAMES = {
@@ -46,6 +50,13 @@ def write_fact_records(enriched: DataFrame, path: str) -> None:
     enriched.select(fact_record()).write.mode("overwrite").text(path)
 
 
+def export_fact_records(enriched: DataFrame, path: str) -> DataFrame:
+    """The same, and return each `record` with its `row_id`; the lines are encoded only once."""
+    records = materialize(enriched.select("row_id", fact_record()), "fact-records")
+    records.select("record").write.mode("overwrite").text(path)
+    return records
+
+
 def summary_records(name: str, layer: DataFrame) -> DataFrame:
     """Each row of the named summary layer as a JSON `record` with the dashboard's field names."""
     return layer.select(F.to_json(_renamed(name, layer), _EXPLICIT_NULLS).alias("record"))
@@ -58,15 +69,34 @@ def summary_document(layers: Mapping[str, DataFrame]) -> DataFrame:
     return parts.select(F.to_json(F.struct("*"), _EXPLICIT_NULLS).alias("document"))
 
 
+@contextmanager
+def refreshing(spark: SparkSession, output: str) -> Iterator[None]:
+    """Mark `output` as incomplete, and as complete only if the block runs to its end."""
+    filesystem.write_text(spark, f"{output}/{STATUS_FILE}", "incomplete\n")
+    yield
+    filesystem.write_text(spark, f"{output}/{STATUS_FILE}", _COMPLETE)
+
+
+def is_complete(spark: SparkSession, output: str) -> bool:
+    """Whether everything in `output` comes from one finished run."""
+    return filesystem.read_text(spark, f"{output}/{STATUS_FILE}") == _COMPLETE
+
+
 def publish_report(enriched: DataFrame, output: str, period: Period = REPORTING_PERIOD) -> None:
-    """Replace `output/facts` and then `output/report.json`."""
+    """Replace the report in `output`, which is marked as incomplete until that is done."""
+    with refreshing(enriched.sparkSession, output):
+        write_report(enriched, output, period)
+
+
+def write_report(enriched: DataFrame, output: str, period: Period) -> None:
+    """Replace `output/facts` and then, in one step, `output/report.json`."""
     spark = enriched.sparkSession
     document, _ = run_together(
         spark,
         lambda: summary_document(build_layers(enriched, period)).first()["document"],
         lambda: write_fact_records(enriched, f"{output}/{FACTS_FOLDER}"),
     )
-    filesystem.write_text(spark, f"{output}/{DOCUMENT_FILE}", document + "\n")
+    filesystem.replace_text(spark, f"{output}/{DOCUMENT_FILE}", document + "\n")
 
 
 def read_document(spark: SparkSession, output: str) -> DataFrame:
@@ -75,20 +105,29 @@ def read_document(spark: SparkSession, output: str) -> DataFrame:
     return text.select(F.parse_json("value").alias("document"))
 
 
-def published_values(spark: SparkSession, output: str) -> DataFrame:
-    """Every scalar of the published summary by layer, position and field, for checks and diffs."""
+def published_records(spark: SparkSession, output: str) -> DataFrame:
+    """Each row of the published summary as its `layer`, its `position` and a `record` map."""
     fields, records = "map<string, variant>", "array<map<string, variant>>"
-    content, value = F.col("content"), F.col("value")
+    content = F.col("content")
     as_list = F.coalesce(content.try_cast(records), F.array(content.try_cast(fields)))
-    is_text = F.schema_of_variant(value) == "STRING"
     return (
         read_document(spark, output)
         .select(F.explode(F.col("document").cast(fields)).alias("layer", "content"))
-        .select("layer", F.posexplode(as_list).alias("index", "record"))
-        .select("layer", "index", F.explode("record").alias("field", "value"))
+        .select("layer", F.posexplode(as_list).alias("position", "record"))
+        .withColumn("position", F.col("position") + 1)
+    )
+
+
+def published_values(spark: SparkSession, output: str) -> DataFrame:
+    """Every scalar of the published summary by layer, position and field, for checks and diffs."""
+    value = F.col("value")
+    is_text = F.schema_of_variant(value) == "STRING"
+    return (
+        published_records(spark, output)
+        .select("layer", "position", F.explode("record").alias("field", "value"))
         .select(
             "layer",
-            (F.col("index") + 1).alias("position"),
+            "position",
             "field",
             F.when(is_text, value.cast("string")).alias("text_value"),
             F.when(~is_text, value.cast("double")).alias("number_value"),

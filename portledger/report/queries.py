@@ -84,8 +84,7 @@ def estado(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the facts as JSON lines; returns each line's `row_id` and record."""
     lines = enriched_lines(spark, data_dir)
-    publishing.write_fact_records(lines, new_folder(spark, "fact-records"))
-    return lines.select("row_id", publishing.fact_record())
+    return publishing.export_fact_records(lines, new_folder(spark, "fact-records"))
 
 
 def report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,12 +106,12 @@ def test_a_stopped_refresh_is_marked_and_a_restart_leaves_nothing_old(
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(publishing, "summary_document", stop)
         refresh.refresh_from_workbooks(spark, one_file, str(output))
-    assert (output / refresh.STATUS_FILE).read_text() == "incomplete\n"
+    assert (output / publishing.STATUS_FILE).read_text() == "incomplete\n"
 
     summary = refresh.refresh_from_workbooks(spark, one_file, str(output), "/no/such/file.xlsx")
     assert_rows(summary, [(1, 0, 0, 3, 250, 3, 1, 2)])
     assert len(written_lines(output / "facts")) == 3
-    assert (output / refresh.STATUS_FILE).read_text() == "complete\n"
+    assert (output / publishing.STATUS_FILE).read_text() == "complete\n"
 
 
 def test_a_table_refresh_drops_years_that_are_gone(spark, tmp_path):
