@@ -7,104 +7,157 @@ from portledger.functions.measures import filled, leader, line_count, total, tot
 from portledger.functions.text import without_accents, words
 from portledger.models.phrase_classifier import classify, learn_phrases, phrases_of
 from portledger.operators.joins import lookup_join
-from portledger.operators.ranking import top_rows_per_group
 from portledger.report.enrichment import with_product
-from portledger.workspace import materialize, measure
+from portledger.workspace import materialize
+
+# Words for pack, size, strength and lot, which say nothing about the kind of drink.
+PACKAGING_WORDS = (
+    "ML CL LT LTS LITRO LITROS OZ ALC VOL GL LOTE SABOR CAJA CAJAS LATA LATAS BOTELLA BOTELLAS"
+).split()
+# Words that can stand inside a name, but cannot open or end one.
+CONNECTORS = "DE DEL CON SIN EN PARA POR AL EL LA LOS LAS".split()
 
 # How sure the other words of a wording must be for it to join a family.
 _MIN_CONFIDENCE = 0.9
-# A family is named by the words that this share of its wordings have, if that share is this many
-# times higher than in the other families.
-_NAME_COVERAGE = 0.7
-_NAME_LIFT = 1.5
-_MAX_NAME_WORDS = 20
-# A keyword is in at least this share of its family's wordings, and this share of its uses is there.
-_MIN_COVERAGE = 0.1
-_MIN_PRECISION = 0.5
-_N_KEYWORDS = 5
-
-
-def discover_families(lines: DataFrame, min_wordings: int = 3, one_in: int = 500) -> DataFrame:
+# An opening is a misspelling if one that is a letter away is this many times as common.
+_MISSPELLING_RATIO = 10
+# A family's name goes on for as long as this share of its wordings go on in the same way.
+_NAME_COVERAGE = 0.55
+# A keyword is in at least this share of its family's descriptions, and this share of the
+# descriptions that hold it are in the family.
+_MIN_COVERAGE = 0.05
+_MIN_PRECISION = 0.9
+_MIN_KEYWORD_LENGTH = 4
+
+
+def discover_families(lines: DataFrame, min_wordings: int = 3) -> DataFrame:
     """One row per family: a proposed name and keywords, its size and value, and an example.
 
     Descriptions mostly open with the kind of drink, whereas brands, flavours and packs turn up
     anywhere. So a word or pair of words founds a family if it opens most of the wordings it is in,
-    and at least `min_wordings` and one in `one_in` of all. Wordings without such a phrase, misspelt
-    ones for instance, join the family that their other words clearly point to. The rest are
-    reported under a null `family`, so the rows add up to all unmatched descriptions.
+    and at least `min_wordings`. Wordings without such a phrase join the family that their other
+    words clearly point to. Each row is meant to become `ProductRule(family, any_of=keywords)`, so
+    keywords are judged by that rule's own test, and a family without a precise one is not proposed.
+    The rest are reported under a null `family`, so the rows add up to all unmatched descriptions.
     """
-    text = F.array_join(words(without_accents(F.upper("producto_raw")), min_letters=2), " ")
-    descriptions = (
+    telling = F.filter(
+        words(without_accents(F.upper("producto_raw")), min_letters=2),
+        lambda word: ~word.isin(PACKAGING_WORDS),
+    )
+    descriptions = materialize(
         with_product(lines.where(filled("producto_raw")))
         .groupBy("producto_raw")
         .agg(line_count(), *totals("fob_usd"), F.max("rule_no").alias("rule_no"))
         .where(F.col("rule_no").isNull())
+        .withColumn("text", F.array_join(telling, " ")),
+        "descriptions",
     )
-    wordings = measure(
-        descriptions.groupBy(text.alias("text")).agg(
-            *totals("n_lines", "fob_usd"),
-            F.count("*").alias("n_descriptions"),
-            leader("producto_raw", "n_lines").alias("example"),
-        ),
-        "wordings",
-    )
-    seeds = _seed_families(wordings.rows, max(min_wordings, wordings.n_rows / one_in))
-    adopted = classify(wordings.rows.join(seeds, "text", "left_anti"), learn_phrases(seeds))
+    wordings = descriptions.groupBy("text").agg(*totals("n_lines"))
+    seeds = _seed_families(wordings, min_wordings)
+    adopted = classify(wordings.join(seeds, "text", "left_anti"), learn_phrases(seeds))
     adopted = adopted.where(F.col("confidence") >= _MIN_CONFIDENCE)
     membership = seeds.select("text", "label").unionByName(adopted.select("text", "label"))
-    sizes = (
-        wordings.rows.join(membership, "text", "left")
-        .groupBy("label")
+    members = materialize(descriptions.join(membership, "text", "left"), "members")
+    sizes = members.groupBy("label").agg(
+        F.count("*").alias("n_descriptions"),
+        *totals("n_lines", "fob_usd"),
+        leader("producto_raw", "n_lines").alias("example"),
+    )
+    return (
+        sizes.join(_keywords(members, _names(seeds), sizes), "label", "left")
+        .groupBy("family", "keywords")
         .agg(
             *totals("n_descriptions", "n_lines"),
             total("fob_usd").cast("double").alias("fob_usd"),
             F.min("example")["name"].alias("example"),
         )
     )
-    return _proposals(seeds).join(sizes, "label", "right").drop("label")
 
 
-def _seed_families(wordings: DataFrame, needed: float) -> DataFrame:
+def _seed_families(wordings: DataFrame, min_wordings: int) -> DataFrame:
     """The wordings that hold a founding phrase, with the most used such phrase as their `label`."""
-    text, space = F.col("text"), F.lit(" ")
+    text, phrase, n_opened = F.col("text"), F.col("phrase"), F.col("n_opened")
     occurrences = wordings.select(text, "n_lines", F.explode(phrases_of(text)).alias("phrase"))
-    opens = F.concat(text, space).startswith(F.concat("phrase", space))
+    openers = materialize(
+        occurrences.groupBy(phrase)
+        .agg(
+            F.count_if(_spaced(text).startswith(_spaced(phrase))).alias("n_opened"),
+            F.count("*").alias("n_wordings"),
+        )
+        .where((n_opened >= min_wordings) & ~F.substring_index(phrase, " ", 1).isin(CONNECTORS))
+        .withColumn("label", F.when(2 * n_opened >= F.col("n_wordings"), phrase)),
+        "openers",
+    )
+    # Phrases that are a letter apart become equal when at most one letter is taken from each.
+    places = F.sequence(F.lit(1), F.length(phrase) + 1)
+    shortened = F.transform(places, lambda at: F.xxhash64(F.overlay(phrase, F.lit(""), at, 1)))
+    variants = openers.withColumn("variant", F.explode(shortened))
+    usual = variants.groupBy("variant").agg(F.max(F.struct(n_opened, "label")).alias("usual"))
+    misspelt = F.col("usual.n_opened") >= _MISSPELLING_RATIO * n_opened
     founders = (
-        occurrences.groupBy("phrase")
-        .agg(F.count_if(opens).alias("n_opened"), F.count("*").alias("n_wordings"))
-        .where((F.col("n_opened") >= needed) & (2 * F.col("n_opened") >= F.col("n_wordings")))
+        variants.join(usual, "variant")
+        .groupBy(phrase, "n_wordings")
+        .agg(F.max(F.when(misspelt, F.col("usual")).otherwise(F.struct(n_opened, "label"))))
+        .toDF("phrase", "n_wordings", "founder")
+        .where(filled("founder.label"))
     )
     seeds = (
-        lookup_join(occurrences, founders, ["phrase"], spread_by="text")
+        lookup_join(occurrences, founders, ["phrase"], spread_by="text", counted_by="n_wordings")
         .groupBy("text", "n_lines")
-        .agg(leader("phrase", "n_opened")["name"].alias("label"))
+        .agg(leader("founder.label", "founder.n_opened")["name"].alias("label"))
     )
     return materialize(seeds, "families")
 
 
-def _proposals(seeds: DataFrame) -> DataFrame:
-    """A `family` name from the words that most wordings have, and the most telling `keywords`."""
-    distinct_words = F.array_distinct(F.split("text", " "))
-    uses = seeds.select("label", F.posexplode(distinct_words).alias("place", "word"))
-    uses = uses.groupBy("label", "word").agg(F.count("*").alias("n"), F.avg("place").alias("place"))
-    uses = materialize(uses, "word-uses")
-    family_sizes = seeds.groupBy("label").agg(F.count("*").alias("family_size"))
-    word_totals = uses.groupBy("word").agg(F.sum("n").alias("word_total"))
-    coverage, precision = F.col("n") / F.col("family_size"), F.col("n") / F.col("word_total")
-    common = lookup_join(uses, family_sizes, ["label"], spread_by="word")
-    common = common.where(coverage >= _MIN_COVERAGE).join(word_totals, "word")
-    n_others = seeds.agg(F.count("*")).scalar() - F.col("family_size")
-    elsewhere = (F.col("word_total") - F.col("n")) / F.greatest(n_others, F.lit(1))
-    common = common.withColumn("elsewhere", elsewhere)
-    is_typical = coverage >= F.greatest(F.lit(_NAME_COVERAGE), F.col("elsewhere") * _NAME_LIFT)
-    telling_first = [(coverage * precision).desc(), "word"]
-    best = top_rows_per_group(common, ["label"], telling_first, _MAX_NAME_WORDS)
-
-    def listed(condition: Column, order: str) -> Column:
-        chosen = condition | F.array_contains(F.split("label", " "), F.col("word"))
-        return F.sort_array(F.collect_list(F.when(chosen, F.struct(order, "word"))))["word"]
-
-    return best.groupBy("label").agg(
-        F.array_join(listed(is_typical, "place"), " ").alias("family"),
-        F.slice(listed(precision >= _MIN_PRECISION, "position"), 1, _N_KEYWORDS).alias("keywords"),
+def _names(seeds: DataFrame) -> DataFrame:
+    """Each `label` with its `family` name: the label and the words that usually follow it."""
+    text = _spaced(F.col("text"))
+    start = F.position(_spaced(F.col("label")), text)
+    onwards = F.posexplode(F.split(F.trim(F.substr(text, start)), " ")).alias("place", "word")
+    uses = seeds.where(start > 0).select("label", onwards).groupBy("label", "place", "word").count()
+    sizes = uses.where(F.col("place") == 0).select("label", F.col("count").alias("size"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))
+    unbroken = F.array_join(F.filter(in_order, lambda one, at: one.place == at)["word"], " ")
+    name = F.regexp_replace(unbroken, f"(?: (?:{'|'.join(CONNECTORS)}))+$", "")
+    typical = uses.join(sizes, "label").where(F.col("count") >= _NAME_COVERAGE * F.col("size"))
+    return typical.groupBy("label").agg(name.alias("family"))
+
+
+def _keywords(members: DataFrame, names: DataFrame, sizes: DataFrame) -> DataFrame:
+    """`label`, `family`, and as `keywords` the precise spellings of parts of the family's name."""
+    text, keyword = F.upper("producto_raw"), F.col("keyword")
+    spellings = members.select("label", F.explode(phrases_of(text)).alias("keyword")).distinct()
+    candidates = (
+        spellings.where(F.length(keyword) >= _MIN_KEYWORD_LENGTH)
+        .join(names, "label")
+        .where(_spaced(F.col("family")).contains(_spaced(without_accents(keyword))))
+        .withColumn("anchor", F.left(keyword, F.lit(_MIN_KEYWORD_LENGTH)))
+    )
+    pieces = F.regexp_extract_all(text, F.lit(f"(?=(.{{{_MIN_KEYWORD_LENGTH}}}))."), 1)
+    probes = members.select(
+        F.col("label").alias("own_label"),
+        text.alias("text"),
+        F.explode(F.array_distinct(pieces)).alias("anchor"),
+    )
+    n_inside = F.col("n_inside")
+    widest_first = F.sort_array(F.collect_list(F.struct(-n_inside, keyword)))["keyword"]
+
+    def adds_something(one: Column) -> Column:
+        return ~F.exists("keywords", lambda other: (other != one) & one.contains(other))
+
+    return (
+        lookup_join(probes, candidates, ["anchor"], spread_by="text")
+        .where(F.col("text").contains(keyword))
+        .groupBy("label", "family", keyword)
+        .agg(F.count_if(F.col("own_label") == F.col("label")).alias("n_inside"), line_count())
+        .join(sizes.select("label", "n_descriptions"), "label")
+        .where(n_inside >= _MIN_PRECISION * F.col("n_lines"))
+        .where(n_inside >= _MIN_COVERAGE * F.col("n_descriptions"))
+        .groupBy("label", "family")
+        .agg(widest_first.alias("keywords"))
+        .withColumn("keywords", F.filter("keywords", adds_something))
     )
+
+
+def _spaced(text: Column) -> Column:
+    return F.concat(F.lit(" "), text, F.lit(" "))

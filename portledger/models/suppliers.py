@@ -3,93 +3,68 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portledger.functions.measures import filled
+from portledger.functions.measures import filled, leader
 from portledger.operators.joins import lookup_join
 from portledger.operators.ranking import number_rows, top_rows_per_group
-from portledger.session import run_together
-from portledger.workspace import SizedTable, materialize, measure
+from portledger.workspace import materialize, measure
 
 _PAIR = ["importador", "proveedor"]
 
 
-def suggest_suppliers(
-    lines: DataFrame, last_year: int, k: int = 5, walks_per_link: int = 24
-) -> DataFrame:
+def suggest_suppliers(lines: DataFrame, last_year: int, k: int = 5) -> DataFrame:
     """For each importer, `k` suppliers that it has not bought from up to `last_year`, best first.
 
-    Short random walks go from each of its suppliers to another customer and on to one of that
-    customer's suppliers; those reached most often come first. Unlike counting all co-purchases,
-    this takes the same work for every link, however large a hub is. Places that the walks leave
-    open go to the suppliers with the most customers. The walks are hashed, so results repeat.
+    Importers are grouped into communities by label propagation, and are offered the suppliers with
+    the most customers in their community, and after those the ones with the most customers of all.
+    Every link counts, and costs the same however large a hub is.
     """
     history = lines.where((F.col("anio") <= last_year) & filled(*_PAIR))
     history = materialize(history.select(*_PAIR).distinct(), "history")
-
-    def degrees(actor: str, name: str) -> SizedTable:
-        return measure(history.groupBy(actor).agg(F.count("*").alias(name)), "degrees")
-
-    spark = lines.sparkSession
-    importers, suppliers = run_together(
-        spark,
-        lambda: degrees("importador", "n_suppliers"),
-        lambda: degrees("proveedor", "n_customers"),
+    suppliers = history.groupBy("proveedor").agg(F.count("*").alias("n_customers"))
+    suppliers = measure(suppliers, "suppliers")
+    links = lookup_join(history, suppliers, ["proveedor"], "inner", "importador", "n_customers")
+    importers = measure(_communities(history, links), "communities")
+
+    local = (
+        lookup_join(links, importers, ["importador"], "inner", "proveedor", "n_links")
+        .groupBy(F.col("label.proveedor").alias("community"), "proveedor", "n_customers")
+        .agg(F.count("*").alias("n_peers"), F.lit(True).alias("is_local"))
     )
-    customers, purchases, by_popularity = run_together(
-        spark,
-        lambda: _exits(history, "proveedor", "importador", importers),
-        lambda: _exits(history, "importador", "proveedor", suppliers),
-        lambda: number_rows(suppliers.rows, [F.desc("n_customers"), "proveedor"], "rank"),
+    whole_market = {"community": F.lit(""), "n_peers": F.lit(0), "is_local": F.lit(False)}
+    offers = materialize(local.unionByName(suppliers.rows.withColumns(whole_market)), "offers")
+    best_first = [F.desc("n_peers"), F.desc("n_customers"), "proveedor"]
+    offers = number_rows(offers, best_first, "rank", by=["is_local", "community"])
+
+    # Of the first n + k of any ranking, at least k are new to an importer with n suppliers.
+    wanted = (
+        importers.rows.withColumn("is_local", F.explode(F.lit([True, False])))
+        .withColumn("community", F.when(F.col("is_local"), F.col("label.proveedor")).otherwise(""))
+        .withColumn("rank", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("n_links") + k)))
     )
-
-    reached = _walk(customers, purchases, suppliers, walks_per_link)
     candidates = (
-        reached.unionByName(_fallbacks(purchases, by_popularity, k), allowMissingColumns=True)
-        .groupBy(*_PAIR)
-        .agg(F.count("walk").alias("visits"), F.max("n_customers").alias("n_customers"))
+        lookup_join(wanted, offers, ["is_local", "community", "rank"], spread_by="importador")
+        .groupBy(*_PAIR, "n_customers")
+        .agg(F.max("n_peers").alias("n_peers"))
         .join(history, _PAIR, "left_anti")
     )
-    order = [F.desc("visits"), F.desc("n_customers"), "proveedor"]
-    best = top_rows_per_group(candidates, ["importador"], order, k)
+    best = top_rows_per_group(candidates, ["importador"], best_first, k)
     return best.select("importador", "position", "proveedor")
 
 
-def _exits(history: DataFrame, actor: str, partner: str, degrees: SizedTable) -> DataFrame:
-    """Each actor's links numbered from 1 as `exit`, with the degree of the partner they lead to."""
-    links = lookup_join(history, degrees, [partner], spread_by=actor)
-    return number_rows(links, [partner], "exit", by=[actor])
-
-
-def _walk(customers: DataFrame, purchases: DataFrame, suppliers: SizedTable, n: int) -> DataFrame:
-    """One row per `walk`: the importer that it started from and the supplier that it reached.
+def _communities(history: DataFrame, links: DataFrame) -> DataFrame:
+    """Each importer's `label` and `n_links`.
 
-    Each step joins on the actor and the chosen exit, which spreads a hub's walks over its links.
+    An importer starts with its largest supplier as its label. Suppliers then take the commonest
+    label of their customers, and importers that of their suppliers; larger ones win ties.
     """
-    n_customers = F.col("n_customers")
-    n_others = F.nullif(n_customers - 1, F.lit(0))
-    # A link's walks take the supplier's other exits in turn, from a random one on.
-    skipped = F.pmod(F.hash(*_PAIR).cast("bigint") + F.col("number"), n_others)
-    at_suppliers = (
-        lookup_join(customers, suppliers, ["proveedor"], spread_by="exit")
-        .where(n_customers > 1)
-        .withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(n))))
-        .select(
-            F.col("importador").alias("origin"),
-            F.xxhash64(*_PAIR, "number").alias("walk"),
-            "proveedor",
-            (F.pmod(F.col("exit") + skipped, n_customers) + 1).alias("exit"),
+    largest = F.min(F.struct((-F.col("n_customers")).alias("order"), "proveedor")).alias("label")
+    labels = links.groupBy("importador").agg(largest, F.count("*").alias("n_links"))
+    for voter, actor in (_PAIR, _PAIR[::-1]):
+        labels = (
+            lookup_join(history, labels, [voter], spread_by=actor, counted_by="n_links")
+            .groupBy(actor, "label")
+            .count()
+            .groupBy(actor)
+            .agg(leader("label", "count")["name"].alias("label"), F.sum("count").alias("n_links"))
         )
-    )
-    at_customers = at_suppliers.join(customers, ["proveedor", "exit"]).select(
-        "origin", "walk", "importador", (F.pmod("walk", "n_suppliers") + 1).alias("exit")
-    )
-    return at_customers.join(purchases, ["importador", "exit"]).select(
-        F.col("origin").alias("importador"), "proveedor", "n_customers", "walk"
-    )
-
-
-def _fallbacks(purchases: DataFrame, by_popularity: DataFrame, k: int) -> DataFrame:
-    """For an importer with n suppliers the n + k most popular, of which at least k are new."""
-    link = F.col("exit")
-    ranks = F.sequence(F.when(link == 1, link).otherwise(link + k), link + k)
-    wanted = purchases.select("importador", F.explode(ranks).alias("rank"))
-    return lookup_join(wanted, by_popularity, ["rank"], spread_by="importador").drop("rank")
+    return labels

@@ -1,5 +1,6 @@
 """Match whole texts against a table of keyword rules, without pairing every text and rule."""
 
+import re
 from collections import defaultdict
 
 import ahocorasick
@@ -14,7 +15,6 @@ from portledger.workspace import SizedTable, measure
 MAX_AUTOMATON_BYTES = 4 << 20
 # Beyond that, rules are found by joining on this many leading characters of their longest term.
 _ANCHOR_LENGTH = 4
-_WORD_CHARACTER = r"[\p{L}\p{Nd}]"
 
 
 def with_best_rule(
@@ -79,6 +79,11 @@ def _stands_alone(text: str, start: int, end: int) -> bool:
     return not any(character.isalpha() or character.isdecimal() for character in neighbours)
 
 
+def _occurs_alone(text: str, term: str) -> bool:
+    starts = (found.start() for found in re.finditer(f"(?={re.escape(term)})", text))
+    return any(_stands_alone(text, start, start + len(term)) for start in starts)
+
+
 def _match_by_join(
     rows: DataFrame, text: str, rules: SizedTable, whole_words: bool
 ) -> DataFrame:
@@ -97,19 +102,18 @@ def _match_by_join(
         starts = F.sequence(F.lit(1), F.length(content))
         return F.transform(starts, lambda start: F.substring(content, start, length))
 
-    def occurs(term: Column) -> Column:
-        if not whole_words:
-            return content.contains(term)
-        literal = F.regexp_replace(term, r"\p{Punct}", r"\\$0")
-        alone = F.concat(F.lit(f"(?<!{_WORD_CHARACTER})"), literal, F.lit(f"(?!{_WORD_CHARACTER})"))
-        return content.contains(term) & F.regexp_like(content, alone)
+    @F.arrow_udf("boolean")
+    def all_stand_alone(texts: pa.Array, terms: pa.Array) -> pa.Array:
+        pairs = zip(texts.tolist(), terms.tolist())
+        verdicts = (all(_occurs_alone(one, term) for term in wanted) for one, wanted in pairs)
+        return pa.array(verdicts, pa.bool_())
 
     anchors = F.array_distinct(F.concat(*map(pieces, lengths)))
     probes = rows.select("row_id", text, F.explode(anchors).alias("_anchor"))
-    best = (
-        lookup_join(probes, anchored, ["_anchor"])
-        .where(F.forall("terms", occurs))
-        .groupBy("row_id")
-        .agg(F.min("_order")["rule_id"].alias("rule_id"))
-    )
+    matches = lookup_join(probes, anchored, ["_anchor"])
+    matches = matches.where(F.forall("terms", lambda term: content.contains(term)))
+    if whole_words:
+        # The JVM knows another version of Unicode, so its idea of a letter must not be used here.
+        matches = matches.where(all_stand_alone(content, "terms"))
+    best = matches.groupBy("row_id").agg(F.min("_order")["rule_id"].alias("rule_id"))
     return rows.join(best, "row_id", "left")

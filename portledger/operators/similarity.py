@@ -1,109 +1,94 @@
 """Find a similar, more frequent spelling for each short name, by trigram Jaccard similarity."""
 
-import math
-from collections.abc import Iterator
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portledger.operators.joins import lookup_join
 from portledger.session import shuffle_partitions
-from portledger.workspace import SizedTable, materialize, measure
+from portledger.workspace import materialize, measure
 
-# Two names with similarity 0.8 share at least one of these MinHash bands 98.8% of the time.
-_BANDS = 24
-_HASHES_PER_BAND = 8
 _BITMAP_WORDS = ("bits_0", "bits_1", "bits_2", "bits_3")
 # A name first meets about this many of each bucket; if still open, this many times more.
 _FIRST_REACH = 4
 _WIDENING = 64
-# What is still open in a MinHash bucket larger than this is searched by rare trigrams instead.
-CROWD_SIZE = 256
 # The seekers of a large bucket are joined in tiles of this many, to spread it over tasks.
 _TILE = 4096
 
 
-def better_spellings(
-    names: DataFrame, threshold: float = 0.8, crowd_size: int = CROWD_SIZE
-) -> DataFrame:
-    """For names that have one, a name at least `threshold` similar that ranks before them.
+def better_spellings(names: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """For every name that has one, a name at least `threshold` similar that ranks before it.
 
     `names` has a distinct `name` and its `weight`; more weight ranks first, then the lower
-    spelling. Returns `name`, `weight`, `similar_to` and the exact `similarity`. No row is false,
-    and a match is missed only if MinHash never puts the two names in one bucket.
+    spelling. Returns `name`, `weight`, `similar_to` and the exact `similarity`. No row is false
+    and none is missing.
 
     A bucket's names are offered in ever wider waves, and each name stops seeking at its first wave
-    with a match, so a crowd of near copies is settled at once. A crowd that shares a template but
-    not enough of it stays open, and is then searched exactly by the trigrams that differ.
+    with a match, so a crowd of near copies is settled at once.
     """
-    members = _minhash_buckets(names)
-    matches, unsettled = _search(members, members, threshold, crowd_size)
-    if unsettled.n_rows:
-        crowds = members.where(F.col("size") > crowd_size).drop("bucket", "size", "place")
-        seeking, offered = _rare_trigram_buckets(crowds.distinct(), threshold)
-        seeking = seeking.join(unsettled.rows, "name", "left_semi")
-        matches += _search(seeking, offered, threshold, math.inf)[0]
-    return reduce(DataFrame.unionByName, matches)
-
-
-def _search(
-    seeking: DataFrame, offered: DataFrame, threshold: float, max_reach: float
-) -> tuple[list[DataFrame], SizedTable]:
-    """The matches of each wave, and the seekers left in buckets that go beyond `max_reach`."""
+    seeking, offered = rare_pair_buckets(names, threshold)
     tried, reach, matches = 0, _FIRST_REACH, []
     while True:
         wave = offered.where(F.col("place").between(tried, reach - 1))
         matches.append(materialize(_match(seeking, wave, threshold), "matches"))
         unsettled = seeking.where(F.col("size") > reach).join(matches[-1], "name", "left_anti")
         unsettled = measure(unsettled, "unmatched")
-        if not unsettled.n_rows or reach >= max_reach:
-            return matches, unsettled
+        if not unsettled.n_rows:
+            return reduce(DataFrame.unionByName, matches)
         seeking, tried, reach = unsettled.rows, reach, reach * _WIDENING
 
 
-def _minhash_buckets(names: DataFrame) -> DataFrame:
-    bitmap = ", ".join(f"{word} bigint" for word in _BITMAP_WORDS)
-    schema = f"name string, weight bigint, n_trigrams bigint, {bitmap}, bucket array<bigint>"
-    # A fixed count, because the work per name is far more than its few bytes suggest to Spark.
-    names = names.repartition(shuffle_partitions(names.sparkSession))
-    sketches = names.select("name", F.col("weight").cast("bigint")).mapInArrow(_sketch, schema)
-    members = materialize(sketches, "sketches").withColumn("bucket", F.explode("bucket"))
-    return materialize(_placed(members, min_size=2), "buckets")
+def rare_pair_buckets(names: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Seekers and offers such that any two similar names meet in a `bucket`, by prefix filtering.
 
-
-def _rare_trigram_buckets(names: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
-    """Seekers and offers such that any two similar names meet, by prefix filtering.
-
-    Similar names share a trigram that is among the few rarest of both, and among even fewer, the
-    `rarest`, of the shorter one. So names never meet on a trigram that is rarest for neither.
+    Similar names differ in few trigrams. So the two rarest that they share are among the few rarest
+    of both, and among even fewer, the `rarest`, of the shorter one. Names that only share a
+    template never meet, since its trigrams are their commonest.
     """
 
-    def is_among_first(share: float) -> Column:
-        return F.col("rarity") <= F.floor(F.round(F.col("n_trigrams") * share, 9)) + 1
-
-    members = names.withColumn("bucket", F.explode(_trigrams(F.col("name"))))
-    rare = materialize(
-        _placed(members, min_size=1)
-        .withColumn("rarity", F.rank().over(Window.partitionBy("name").orderBy("size", "bucket")))
-        .where(is_among_first(1 - threshold) & (F.col("size") > 1))
-        .withColumn("rarest", is_among_first((1 - threshold) / (1 + threshold))),
-        "buckets",
+    def n_leading(missing_share: float) -> Column:
+        return F.floor(F.round(F.col("n_trigrams") * missing_share, 9)).cast("int") + 2
+
+    # Each name ends in one more trigram that all share, so that even the shortest has a pair.
+    shared_by_all = F.expr("struct(2L AS size, 0L AS hash)")
+    leading = F.slice(F.array_append("trigrams", shared_by_all), 1, n_leading(1 - threshold))
+    pairs = (
+        materialize(_by_rarity(names).withColumn("trigrams", leading), "rare-trigrams")
+        .select("*", F.posexplode("trigrams").alias("position", "second"))
+        .withColumn("first", F.explode(F.slice("trigrams", 1, F.col("position"))))
+        .where(F.col("first.size") > 1)
+        .withColumn("bucket", F.xxhash64("first.hash", "second.hash"))
+        .withColumn("rarest", F.col("position") < n_leading((1 - threshold) / (1 + threshold)))
+        .drop("trigrams", "position", "first", "second")
     )
+    sizes = pairs.groupBy("bucket").agg(F.count("*").alias("size"), F.max("rarest").alias("useful"))
+    sizes = sizes.where(F.col("useful") & (F.col("size") > 1)).drop("useful")
+    members = lookup_join(pairs, sizes, ["bucket"], spread_by="name", counted_by="size")
+    place = F.pmod(F.xxhash64("name", "bucket"), "size")
+    members = materialize(members.withColumn("place", place), "buckets")
     partners = F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("rarest"))))
     bucket = {"bucket": F.xxhash64("bucket", "rarest")}
-    return rare.withColumn("rarest", partners).withColumns(bucket), rare.withColumns(bucket)
+    return members.withColumn("rarest", partners).withColumns(bucket), members.withColumns(bucket)
 
 
-def _placed(members: DataFrame, min_size: int) -> DataFrame:
-    """The members of each large enough `bucket`, with its `size` and a random `place` in it."""
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
-    sizes = sizes.where(F.col("size") >= min_size)
-    sized = lookup_join(members, sizes, ["bucket"], spread_by="name")
-    return sized.withColumn("place", F.pmod(F.xxhash64("name", "bucket"), "size"))
+def _by_rarity(names: DataFrame) -> DataFrame:
+    """Each name that has `trigrams`, rarest first, with their number and their bitmap."""
+    uses = names.select("name", "weight", F.explode(_trigrams(F.col("name"))).alias("hash"))
+    uses = materialize(uses.withColumn("hash", F.xxhash64("hash")), "trigrams")
+    sizes = uses.groupBy("hash").agg(F.count("*").alias("size"))
+    bitmap = (
+        F.expr(f"bit_xor(shiftleft(1L, int(shiftright(hash, {6 * index}) & 63)))").alias(word)
+        for index, word in enumerate(_BITMAP_WORDS)
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("size", "hash"))).alias("trigrams")
+    return (
+        lookup_join(uses, sizes, ["hash"], spread_by="name", counted_by="size")
+        # A fixed count, because the work per name is far more than its few bytes suggest to Spark.
+        .repartition(shuffle_partitions(names.sparkSession), "name")
+        .groupBy("name", F.col("weight").cast("bigint").alias("weight"))
+        .agg(in_order, F.count("*").alias("n_trigrams"), *bitmap)
+    )
 
 
 def _match(seeking: DataFrame, offered: DataFrame, threshold: float) -> DataFrame:
@@ -154,39 +139,3 @@ def _first_similar(threshold: float) -> Column:
 
 def _trigrams(name: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(name, F.lit("(?s)(?=(...))."), 1))
-
-
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the trigram count, bitmap and MinHash buckets to each name that has a trigram."""
-    random = np.random.default_rng(0)
-    multipliers = random.integers(0, 2**64, (_BANDS, _HASHES_PER_BAND, 1), np.uint64) | 1
-    for batch in batches:
-        batch = batch.filter(pc.greater_equal(pc.utf8_length(batch["name"]), 3))
-        if not batch.num_rows:
-            continue
-        coded = [_trigram_codes(name) for name in batch["name"].to_pylist()]
-        sizes = np.array([len(codes) for codes in coded])
-        starts = np.cumsum(sizes) - sizes
-        hashes = _scramble(np.concatenate(coded))
-
-        batch = batch.append_column("n_trigrams", pa.array(sizes))
-        for index, word in enumerate(_BITMAP_WORDS):
-            bits = np.bitwise_xor.reduceat(np.uint64(1) << ((hashes >> 6 * index) & 63), starts)
-            batch = batch.append_column(word, pa.array(bits.view(np.int64)))
-
-        minima = (np.minimum.reduceat(band * hashes, starts, axis=1) for band in multipliers)
-        buckets = np.column_stack([_scramble(band).sum(axis=0) for band in minima])
-        yield batch.append_column("bucket", pa.array(list(buckets.view(np.int64))))
-
-
-def _trigram_codes(name: str) -> np.ndarray:
-    """Each distinct trigram as one integer: three code points of 21 bits."""
-    points = np.frombuffer(name.encode("utf-32-le"), "<u4").astype(np.uint64)
-    return np.unique(points[:-2] << 42 | points[1:-1] << 21 | points[2:])
-
-
-def _scramble(values: np.ndarray) -> np.ndarray:
-    """The SplitMix64 output function."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
