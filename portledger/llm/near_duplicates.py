@@ -183,16 +183,16 @@ def _link_parts(
 ) -> DataFrame:
     """Links between labels, from all candidate pairs that are not inside one settled part."""
     placed = labelled.select("node", "label", "part", "n_slices")
-    members = materialize(shared.select("bucket", "node").join(placed, "node"), "meetings")
-    present = members.groupBy(
-        "bucket", F.col("part").alias("other"), F.col("n_slices").alias("other_slices")
-    ).count()
+    members = materialize(shared.drop("lowest").join(placed, "node"), "meetings")
+    present = members.select(
+        "bucket", "size", F.col("part").alias("other"), F.col("n_slices").alias("other_slices")
+    ).distinct()
     own = F.struct("part", _own_slice().alias("slice"))
     other = F.struct(F.col("other").alias("part"), "slice")
     return (
-        lookup_join(members, present, ["bucket"], spread_by="node", counted_by="count")
+        lookup_join(members.drop("size"), present, ["bucket"], spread_by="node", counted_by="size")
         .where((F.col("other") != F.col("part")) | ~F.col("part.settled"))
-        .drop("bucket", "count")
+        .drop("bucket", "size")
         .distinct()
         .join(candidates.select("node", *_CONTENT), "node")
         .withColumn("slice", F.explode(_all_slices("other_slices")))

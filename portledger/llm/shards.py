@@ -6,14 +6,12 @@ lost executor can leave a stray file, but never a missing, doubled or half-writt
 """
 
 import uuid
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from portledger.filesystem import make_folder, qualified
+from portledger.filesystem import in_task, make_folder, qualified
 
 _MANIFEST = "manifest.parquet"
 
@@ -42,21 +40,11 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 def create_file(address: str) -> pa.NativeFile:
     """Open a new file for writing bytes as they are."""
-    system, path = _locate(address)
+    system, path = in_task(address)
     return system.open_output_stream(path, compression=None, buffer_size=1 << 20)
 
 
-def open_file(address: str) -> pa.NativeFile:
-    """Open a file for reading at any offset."""
-    system, path = _locate(address)
-    return system.open_input_file(path)
-
-
 def open_stream(address: str) -> pa.NativeFile:
     """Open a file for reading from start to end, decompressed if its name says so."""
-    system, path = _locate(address)
+    system, path = in_task(address)
     return system.open_input_stream(path)
-
-
-def _locate(address: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(quote(address.replace("s3a://", "s3://", 1), safe="/:@"))

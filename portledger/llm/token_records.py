@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from portledger.filesystem import qualified
+from portledger.filesystem import open_in_task, qualified
 from portledger.llm import shards
 from portledger.llm.corpus import id_and_text
 from portledger.llm.crc32c import crc32c
@@ -127,13 +127,13 @@ def _read_shards(
 ) -> Iterator[pa.RecordBatch]:
     for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
         path = f"{folder}/{shard['name']}"
-        with shards.open_file(f"{path}.index") as index:
+        with open_in_task(f"{path}.index") as index:
             entries = np.frombuffer(index.read(), _INDEX_ENTRY)
         if len(entries) != shard["n_records"]:
             raise ValueError(f"{path}.index lists {len(entries)} of {shard['n_records']} records")
         if seed is not None:
             entries = np.random.default_rng([seed, shard["shard"]]).permutation(entries)
-        with shards.open_file(f"{path}.records") as records:
+        with open_in_task(f"{path}.records") as records:
             for some in runs_within(entries["size"], SLICE_BYTES):
                 payloads = _read_payloads(records, entries[some], path)
                 yield _decode(payloads, shard["start"] + entries["tokens_before"][some])
