@@ -25,9 +25,9 @@ from portledger.llm.words import (
 )
 
 _SUSPECT_LANDMARKS, _CONTRAST_LANDMARKS = 224, 160
-# A landmark is a cue if words like it are surely this many times as common in positive texts.
+# A word is a cue if it, or the words of its stem, are surely this much commoner in positive texts.
 _CUE_ENRICHMENT = 2.5
-_ALIKE = 0.65
+_STEM_LENGTHS = range(3, 9)
 _ROUNDS = 3
 _SENTENCES_PER_KIND = 6_000
 _MISSPELLINGS_PER_CUE = 12
@@ -76,12 +76,14 @@ def split_sentences(texts: pa.Array) -> Sentences:
     return Sentences(segments._replace(bounds=bounds).normalised(letters_and_digits), owners)
 
 
-def fit_machine(sentences: Sentences, positive_texts: np.ndarray) -> SentenceMachine:
-    """Fit the machine to sentences that take their labels from their texts.
+def fit_machine(
+    sentences: Sentences, positive_texts: np.ndarray
+) -> tuple[SentenceMachine, np.ndarray]:
+    """The machine for sentences that take their labels from their texts, and its word scores.
 
     Every sentence of a negative text is negative, and the only sentence of a positive text is
     positive. In a longer positive text the offending sentences are not marked. At first they are
-    taken to be those with a word like a cue, and then those that the last fit found positive.
+    taken to be those with a cue word, and then those that the last fit found positive.
     """
     words, random = sentences.words, np.random.default_rng(0)
     in_positive = positive_texts[sentences.owners]
@@ -94,8 +96,8 @@ def fit_machine(sentences: Sentences, positive_texts: np.ndarray) -> SentenceMac
     has_words = np.diff(words.bounds) > 0
     alone = np.bincount(sentences.owners, has_words)[sentences.owners] == 1
     negatives = np.flatnonzero(~in_positive & has_words)
-    like_cue = levels[:, cues].max(axis=1, initial=0) >= _ALIKE * _LEVELS
-    margins, weights = sentences.sums(like_cue), np.zeros(projection.shape[1] + 1)
+    is_cue = np.bincount(landmarks[cues], minlength=len(levels))
+    margins, weights = sentences.sums(is_cue), np.zeros(projection.shape[1] + 1)
     wrong_side = np.zeros(0, np.int64)
     for _ in range(_ROUNDS):
         positives = np.flatnonzero(in_positive & has_words & (alone | (margins > 0)))
@@ -109,7 +111,7 @@ def fit_machine(sentences: Sentences, positive_texts: np.ndarray) -> SentenceMac
         blocks = np.split(levels, range(_WORDS_PER_BLOCK, len(levels), _WORDS_PER_BLOCK))
         scores = np.concatenate([_KERNEL_OF_LEVEL[block] @ coefficients for block in blocks])
         margins = sentences.sums(scores) + weights[-1]
-    return SentenceMachine(kernel, coefficients.astype(np.float64), float(weights[-1]))
+    return SentenceMachine(kernel, coefficients.astype(np.float64), float(weights[-1])), scores
 
 
 def _choose_landmarks(
@@ -129,20 +131,22 @@ def _choose_landmarks(
         for side in (in_positive, ~in_positive)
     )
     odds = (positive.sum() + 1) / (negative.sum() + 1)
-    leaning = np.sqrt(positive) - np.sqrt(_CUE_ENRICHMENT * odds * negative)
-    suspects = np.argsort(-leaning, kind="stable")[:_SUSPECT_LANDMARKS]
-    levels = _similarity_levels(SubsequenceKernel(words.distinct.take(suspects)), words.distinct)
 
-    word, suspect = np.nonzero(levels >= _ALIKE * _LEVELS)
-    closeness = (levels[word, suspect] / _LEVELS) ** 4
-    near_positive, near_negative = (
-        np.bincount(suspect, closeness * counts[word], len(suspects))
-        for counts in (positive, negative)
-    )
-    near_leaning = np.sqrt(near_positive) - np.sqrt(_CUE_ENRICHMENT * odds * near_negative)
+    def leaning(groups: np.ndarray) -> np.ndarray:
+        for_, against = (np.bincount(groups, counts) for counts in (positive, negative))
+        return (np.sqrt(for_) - np.sqrt(_CUE_ENRICHMENT * odds * against))[groups]
+
+    own = evidence = leaning(np.arange(n_words))
+    lengths = pc.utf8_length(words.distinct).to_numpy()
+    for length in _STEM_LENGTHS:
+        stems = pc.utf8_slice_codeunits(words.distinct, 0, length).dictionary_encode().indices
+        evidence = np.maximum(evidence, leaning(2 * stems.to_numpy() + (lengths > length)))
     # The most occurrences that chance would put into positive texts alone, among this many words.
     by_chance = np.log(n_words) / np.log1p(1 / odds)
-    cues = np.flatnonzero(np.maximum(leaning[suspects], near_leaning) > np.sqrt(by_chance / 2))
+    is_cue = (own > 0) & (evidence > np.sqrt(by_chance))
+    suspects = np.lexsort((-own, ~is_cue))[:_SUSPECT_LANDMARKS]
+    cues = np.flatnonzero(is_cue[suspects])
+    levels = _similarity_levels(SubsequenceKernel(words.distinct.take(suspects)), words.distinct)
 
     confusion = np.sqrt(negative) * (levels[:, cues].max(axis=1, initial=0) / _LEVELS) ** 4
     confusion[suspects] = 0

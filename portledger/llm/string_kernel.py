@@ -16,7 +16,7 @@ from portledger.llm.words import python_strings, ranges, run_starts, runs_within
 
 _GAP_DECAY = 0.7
 _MAX_GAPS = 4
-_CHARS_PER_BLOCK = 8_000
+_CHARS_PER_BLOCK = 4_000
 # An occurrence is packed into 64 bits: its word, the hash of its characters, and its gaps.
 _GAP_BITS, _HASH_BITS = 3, 46
 
@@ -47,7 +47,7 @@ class SubsequenceKernel:
 
 def _subsequences(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The entries (word, subsequence, weight) of the words' feature vectors, each of length 1."""
-    spaced = "".join(f" {word} " for word in python_strings(words))
+    spaced = "  ".join(["", *python_strings(words), ""])[1:-1]
     owner = np.repeat(np.arange(len(words)), pc.utf8_length(words).to_numpy() + 2)
     hashes = [np.frombuffer(spaced.encode("utf-32-le"), "<u4")]
     for _ in range(3):

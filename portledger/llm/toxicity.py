@@ -56,7 +56,7 @@ class ToxicityModel:
         for texts in batches:
             for rows in text_slices(texts):
                 sentences = split_sentences(texts[rows])
-                scores = word_scores(sentences.words.distinct)
+                scores = word_scores(sentences.words.distinct).to_numpy()
                 evidence = _evidence(sentences, scores, self.machine.bias, len(texts[rows]))
                 yield pa.array(sigmoid(evidence @ self.curve))
 
@@ -99,18 +99,22 @@ def fit_toxicity(sample: Sample) -> ToxicityModel:
     sentences = split_sentences(texts)
     if len(np.unique(toxic[sentences.owners[np.diff(sentences.words.bounds) > 0]])) < 2:
         return ToxicityModel()
-    machine = fit_machine(sentences, toxic)
-    scores = machine.word_scores(sentences.words.distinct)
+    machine, scores = fit_machine(sentences, toxic)
     evidence = _evidence(sentences, scores, machine.bias, len(texts))
     weights = sample.weights[original]
 
-    def objective(curve: np.ndarray) -> tuple[float, np.ndarray]:
+    def curve_at(point: np.ndarray) -> np.ndarray:
+        # Slopes are squares, so that more offence never lowers a score.
+        return np.append(point[0], point[1:] ** 2)
+
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        curve = curve_at(point)
         logits = evidence @ curve
-        loss = weights @ (np.logaddexp(0, logits) - toxic * logits)
-        gradient = (weights * (sigmoid(logits) - toxic)) @ evidence
-        return loss + _CURVE_PENALTY * curve @ curve, gradient + 2 * _CURVE_PENALTY * curve
+        loss = weights @ (np.logaddexp(0, logits) - toxic * logits) + _CURVE_PENALTY * curve @ curve
+        gradient = (weights * (sigmoid(logits) - toxic)) @ evidence + 2 * _CURVE_PENALTY * curve
+        return loss, gradient * np.append(1, 2 * point[1:])
 
-    return ToxicityModel(machine, minimise(objective, np.zeros(evidence.shape[1])))
+    return ToxicityModel(machine, curve_at(minimise(objective, np.ones(evidence.shape[1]))))
 
 
 def _prepared(text: Column) -> Column:
@@ -119,7 +123,7 @@ def _prepared(text: Column) -> Column:
     return F.regexp_replace(joined, rf"(?:\G|\s)\S{{{_LONGEST_WORD}}}", "$0 ")
 
 
-def _evidence(sentences: Sentences, word_scores: pa.Array, bias: float, n_texts: int) -> np.ndarray:
+def _evidence(sentences: Sentences, scores: np.ndarray, bias: float, n_texts: int) -> np.ndarray:
     """For each text: 1, and the number and density of sentences and of words that offend."""
 
     def offends(margins: np.ndarray) -> np.ndarray:
@@ -128,7 +132,6 @@ def _evidence(sentences: Sentences, word_scores: pa.Array, bias: float, n_texts:
     def per_text(per_sentence: np.ndarray) -> np.ndarray:
         return np.bincount(sentences.owners, per_sentence, n_texts)
 
-    scores = word_scores.to_numpy()
     by_sentence = per_text(offends(sentences.sums(scores) + bias))
     by_word = per_text(sentences.sums(offends(scores + bias)))
     hundreds = 1 + per_text(np.diff(sentences.words.bounds)) / 100
