@@ -74,7 +74,7 @@ def _numbered(files: SizedTable, taken: DataFrame) -> DataFrame:
         claims = waiting.groupBy(file_no.alias("file_no")).agg(F.min(F.struct("*")).alias("file"))
         free = claims.join(taken, "file_no", "left_anti")
         won = measure(free.select("file.*", "file_no"), "numbered-files")
-        numbered = won.rows if numbered is None else numbered.union(won.rows)
+        numbered = won.rows if numbered is None else numbered.unionByName(won.rows)
         n_numbered += won.n_rows
         if n_numbered == files.n_rows:
             return numbered

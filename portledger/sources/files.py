@@ -34,7 +34,8 @@ def list_files(spark: SparkSession, location: str) -> DataFrame:
     names = filesystem.qualified(spark, location).split("/")
     fixed = list(takewhile(lambda name: not re.search(r"[*?\[{]", name), names))
     patterns = iter(names[len(fixed) :])
-    folders, levels = spark.range(1, numPartitions=1).select(F.lit("/".join(fixed))), []
+    folders = spark.range(1, numPartitions=1).select(F.lit("/".join(fixed)).alias("path"))
+    levels = []
     while folders is not None:
         entries = folders.mapInArrow(partial(_list_folders, next(patterns, "*")), _ENTRIES)
         level = measure(entries, "listing", n_folders=F.count_if("is_folder"))
