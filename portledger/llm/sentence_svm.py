@@ -24,6 +24,10 @@ from portledger.llm.words import (
     split_segments,
 )
 
+# The margin of a sentence without evidence. Were it learnt, it could turn out positive whenever
+# clean sentences happen to be longer, and text in an unseen language would then offend.
+BIAS = -1.3
+
 _SUSPECT_LANDMARKS, _CONTRAST_LANDMARKS = 224, 160
 # A word is a cue if it, or the words of its stem, are surely this much commoner in positive texts.
 _CUE_ENRICHMENT = 2.5
@@ -51,11 +55,10 @@ class Sentences(NamedTuple):
 
 @dataclass(frozen=True)
 class SentenceMachine:
-    """A sentence's margin is `bias` plus the `word_scores` of its words; above 0 is positive."""
+    """A sentence's margin is `BIAS` plus the `word_scores` of its words; above 0 is positive."""
 
     kernel: SubsequenceKernel
     coefficients: np.ndarray
-    bias: float
 
     def word_scores(self, words: pa.Array) -> pa.Array:
         """What each word adds to a margin."""
@@ -87,17 +90,17 @@ def fit_machine(
     """
     words, random = sentences.words, np.random.default_rng(0)
     in_positive = positive_texts[sentences.owners]
-    landmarks, levels, cues = _choose_landmarks(words, in_positive[words.owners()])
+    landmarks, levels, cues, sure_cues = _choose_landmarks(words, in_positive[words.owners()])
     kernel = SubsequenceKernel(words.distinct.take(landmarks))
     projection = _nystrom_projection(kernel, words.distinct.take(landmarks))
-    misspelt = _misspellings(words.distinct.take(landmarks[cues]), random)
+    misspelt = _misspellings(words.distinct.take(landmarks[sure_cues]), random)
     misspelt = _KERNEL_OF_LEVEL[_similarity_levels(kernel, misspelt)] @ projection
 
     has_words = np.diff(words.bounds) > 0
     alone = np.bincount(sentences.owners, has_words)[sentences.owners] == 1
     negatives = np.flatnonzero(~in_positive & has_words)
     is_cue = np.bincount(landmarks[cues], minlength=len(levels))
-    margins, weights = sentences.sums(is_cue), np.zeros(projection.shape[1] + 1)
+    margins, weights = sentences.sums(is_cue), np.zeros(projection.shape[1])
     wrong_side = np.zeros(0, np.int64)
     for _ in range(_ROUNDS):
         positives = np.flatnonzero(in_positive & has_words & (alone | (margins > 0)))
@@ -107,17 +110,18 @@ def fit_machine(
         chosen = random.permutation(positives)[:_SENTENCES_PER_KIND], np.union1d(wrong_side, usual)
         features = [_sentence_features(words, some, levels) @ projection for some in chosen]
         weights = _fit_linear(np.vstack([features[0], misspelt]), features[1], weights)
-        coefficients = projection @ weights[:-1].astype(np.float32)
+        coefficients = projection @ weights.astype(np.float32)
         blocks = np.split(levels, range(_WORDS_PER_BLOCK, len(levels), _WORDS_PER_BLOCK))
         scores = np.concatenate([_KERNEL_OF_LEVEL[block] @ coefficients for block in blocks])
-        margins = sentences.sums(scores) + weights[-1]
-    return SentenceMachine(kernel, coefficients.astype(np.float64), float(weights[-1])), scores
+        margins = sentences.sums(scores) + BIAS
+    return SentenceMachine(kernel, coefficients.astype(np.float64)), scores
 
 
 def _choose_landmarks(
     words: Words, in_positive: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The landmarks' codes, all words' similarity levels to them, and which landmarks are cues.
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The landmarks' codes, all words' similarity levels to them, the landmarks that are cues, and
+    those that are cues without the help of their stem.
 
     Suspects are the words that lean most towards positive texts. Contrast landmarks are common
     words of negative texts that look like cues, which the machine must be able to tell apart.
@@ -146,13 +150,14 @@ def _choose_landmarks(
     is_cue = (own > 0) & (evidence > np.sqrt(by_chance))
     suspects = np.lexsort((-own, ~is_cue))[:_SUSPECT_LANDMARKS]
     cues = np.flatnonzero(is_cue[suspects])
+    sure_cues = np.flatnonzero(own[suspects] > np.sqrt(by_chance))
     levels = _similarity_levels(SubsequenceKernel(words.distinct.take(suspects)), words.distinct)
 
     confusion = np.sqrt(negative) * (levels[:, cues].max(axis=1, initial=0) / _LEVELS) ** 4
     confusion[suspects] = 0
     contrast = np.argsort(-confusion, kind="stable")[:_CONTRAST_LANDMARKS]
     more = _similarity_levels(SubsequenceKernel(words.distinct.take(contrast)), words.distinct)
-    return np.concatenate([suspects, contrast]), np.hstack([levels, more]), cues
+    return np.concatenate([suspects, contrast]), np.hstack([levels, more]), cues, sure_cues
 
 
 def _similarity_levels(kernel: SubsequenceKernel, words: pa.Array) -> np.ndarray:
@@ -193,16 +198,14 @@ def _sentence_features(words: Words, chosen: np.ndarray, levels: np.ndarray) ->
 
 
 def _fit_linear(positives: np.ndarray, negatives: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """The weights, and last the bias, that minimise the penalised squared hinge loss."""
+    """The weights that minimise the penalised squared hinge loss."""
 
-    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, bias = point[:-1], point[-1]
-        value, gradient = _PENALTY * weights @ weights, np.append(2 * _PENALTY * weights, 0)
+    def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        value, gradient = _PENALTY * weights @ weights, 2 * _PENALTY * weights
         for features, sign in ((positives, 1), (negatives, -1)):
-            shortfall = np.maximum(1 - sign * (features @ weights.astype(np.float32) + bias), 0)
+            shortfall = np.maximum(1 - sign * (features @ weights.astype(np.float32) + BIAS), 0)
             value += shortfall @ shortfall
-            by_weight = shortfall.astype(np.float32) @ features
-            gradient -= 2 * sign * np.append(by_weight, shortfall.sum())
+            gradient -= 2 * sign * (shortfall @ features)
         return value, gradient
 
     return minimise(objective, start, tolerance=1e-4)

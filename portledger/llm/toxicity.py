@@ -13,7 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portledger.llm.corpus import id_and_text, text_column
-from portledger.llm.sentence_svm import SentenceMachine, Sentences, fit_machine, split_sentences
+from portledger.llm.sentence_svm import (
+    BIAS,
+    SentenceMachine,
+    Sentences,
+    fit_machine,
+    split_sentences,
+)
 from portledger.llm.training import (
     MAX_TRAINING_BYTES,
     MAX_TRAINING_ROWS,
@@ -57,7 +63,7 @@ class ToxicityModel:
             for rows in text_slices(texts):
                 sentences = split_sentences(texts[rows])
                 scores = word_scores(sentences.words.distinct).to_numpy()
-                evidence = _evidence(sentences, scores, self.machine.bias, len(texts[rows]))
+                evidence = _evidence(sentences, scores, len(texts[rows]))
                 yield pa.array(sigmoid(evidence @ self.curve))
 
 
@@ -100,7 +106,7 @@ def fit_toxicity(sample: Sample) -> ToxicityModel:
     if len(np.unique(toxic[sentences.owners[np.diff(sentences.words.bounds) > 0]])) < 2:
         return ToxicityModel()
     machine, scores = fit_machine(sentences, toxic)
-    evidence = _evidence(sentences, scores, machine.bias, len(texts))
+    evidence = _evidence(sentences, scores, len(texts))
     weights = sample.weights[original]
 
     def curve_at(point: np.ndarray) -> np.ndarray:
@@ -123,7 +129,7 @@ def _prepared(text: Column) -> Column:
     return F.regexp_replace(joined, rf"(?:\G|\s)\S{{{_LONGEST_WORD}}}", "$0 ")
 
 
-def _evidence(sentences: Sentences, scores: np.ndarray, bias: float, n_texts: int) -> np.ndarray:
+def _evidence(sentences: Sentences, scores: np.ndarray, n_texts: int) -> np.ndarray:
     """For each text: 1, and the number and density of sentences and of words that offend."""
 
     def offends(margins: np.ndarray) -> np.ndarray:
@@ -132,8 +138,8 @@ def _evidence(sentences: Sentences, scores: np.ndarray, bias: float, n_texts: in
     def per_text(per_sentence: np.ndarray) -> np.ndarray:
         return np.bincount(sentences.owners, per_sentence, n_texts)
 
-    by_sentence = per_text(offends(sentences.sums(scores) + bias))
-    by_word = per_text(sentences.sums(offends(scores + bias)))
+    by_sentence = per_text(offends(sentences.sums(scores) + BIAS))
+    by_word = per_text(sentences.sums(offends(scores + BIAS)))
     hundreds = 1 + per_text(np.diff(sentences.words.bounds)) / 100
     amounts = [by_sentence, by_word, by_sentence / hundreds, by_word / hundreds]
     return np.column_stack([np.ones(n_texts), *np.log1p(amounts)])
