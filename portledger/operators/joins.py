@@ -1,6 +1,7 @@
 """Joins of many rows to a keyed table whose size is not known in advance."""
 
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -38,12 +39,16 @@ def lookup_join(
         table = measure(table, "lookup")
     if table.n_bytes <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(table.rows), list(on), how)
-    slot = F.pmod(F.xxhash64(*on), F.lit(_KEY_SLOTS))
     if counted_by:
-        hot_slots = _hot_slots_from_counts(table.rows, slot, counted_by)
+        shares = _shares_from_counts(table.rows, on, counted_by)
     else:
-        hot_slots = _hot_slots(rows, slot)
-    return _salted_join(rows, table.rows, on, how, spread_by, slot, hot_slots)
+        shares = _shares_from_rows(rows, on)
+    salts = _salts(shares, on)
+    if salts is None:
+        return rows.join(table.rows.hint("merge"), list(on), how)
+    spread = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    copies = table.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -58,43 +63,31 @@ def piece_count(spark: SparkSession) -> int:
     return _PIECES_PER_PARTITION * shuffle_partitions(spark)
 
 
-def _hot_slots(rows: DataFrame, slot: Column) -> DataFrame:
+def _slot(on: Sequence[str]) -> str:
+    return f"pmod(xxhash64({', '.join(f'`{key}`' for key in on)}), {_KEY_SLOTS})"
+
+
+def _shares_from_rows(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     share = F.col("count") / F.sum("count").over(Window.partitionBy())
-    return (
-        rows.groupBy(slot.alias("_slot"))
-        .count()
-        .select("_slot", F.ceil(share * piece_count(rows.sparkSession)).alias("_salts"))
-        .where(F.col("_salts") > 1)
-    )
+    return rows.groupBy(F.expr(_slot(on)).alias("slot")).count().withColumn("share", share)
 
 
-def _hot_slots_from_counts(table: DataFrame, slot: Column, counted_by: str) -> DataFrame:
-    """Fewer keys than there are pieces can hold more than a piece, so one task gathers them."""
+def _shares_from_counts(table: DataFrame, on: Sequence[str], counted_by: str) -> DataFrame:
     share = F.try_divide(F.col(counted_by), table.agg(F.sum(counted_by)).scalar())
-    salts = F.ceil(share * piece_count(table.sparkSession))
-    hot = table.select(slot.alias("_slot"), salts.alias("_salts")).where(F.col("_salts") > 1)
-    return hot.repartition(1).groupBy("_slot").agg(F.max("_salts").alias("_salts"))
+    return table.select(F.expr(_slot(on)).alias("slot"), share.alias("share"))
 
 
-def _salted_join(
-    rows: DataFrame,
-    table: DataFrame,
-    on: Sequence[str],
-    how: str,
-    spread_by: str,
-    slot: Column,
-    hot_slots: DataFrame,
-) -> DataFrame:
-    """`hot_slots` has at most `_KEY_SLOTS` rows, whatever the size of the data."""
-
-    def with_salts(side: DataFrame) -> DataFrame:
-        return side.withColumn("_slot", slot).join(F.broadcast(hot_slots), "_slot", "left")
-
-    salts = F.coalesce("_salts", F.lit(1))
-    spread = with_salts(rows).withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
-    copies = with_salts(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return (
-        spread.drop("_slot", "_salts")
-        .join(copies.drop("_slot", "_salts"), [*on, "_salt"], how)
-        .drop("_salt")
-    )
+def _salts(shares: DataFrame, on: Sequence[str]) -> Column | None:
+    """Into how many pieces, a power of two, a row's key is cut; None if no key is hot.
+
+    Shares add up to 1, so fewer than `piece_count` of them are collected, whatever the data.
+    """
+    pieces = F.col("share") * piece_count(shares.sparkSession)
+    slots_by_salts = defaultdict(set)
+    for slot, power in shares.where(pieces > 1).select("slot", F.ceil(F.log2(pieces))).collect():
+        slots_by_salts[1 << power].add(slot)
+    cases = [
+        f"WHEN {_slot(on)} IN ({', '.join(f'{slot}L' for slot in sorted(slots))}) THEN {salts}L"
+        for salts, slots in sorted(slots_by_salts.items(), reverse=True)
+    ]
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1L END") if cases else None
