@@ -26,7 +26,7 @@ SCHEMAS = {
     "customs_text_rows": pa.schema({"row_id": pa.int64(), **dict.fromkeys(_TYPES, pa.string())}),
     "customs_workbooks": pa.schema(
         {"workbook_id": pa.int64(), "file_name": pa.string(), "file_bytes": pa.binary()}
-    ),
+    ).append(_LINES.field("received_at")),
     "tax_rates": pa.schema(
         {"mercado": pa.string(), "hs4": pa.string(), "duty": _RATE, "excise": _RATE, "vat": _RATE}
     ),

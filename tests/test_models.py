@@ -10,8 +10,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from portledger.functions.products import ProductRule
 from portledger.models import families, forecast, imputation, names, queries, segments
-from portledger.operators.similarity import better_spellings
+from portledger.operators.similarity import better_spellings, rare_pair_buckets
 from portledger.report.enrichment import enrich
 from portledger.report.queries import enrich as enriched_lines
 from portledger.sqltext import load_sql
@@ -34,7 +35,7 @@ def with_changed(lines, column, condition, value):
 
 
 def assert_sound_suggestions(suggested, weights):
-    """No suggestion is false, and at most one in twenty of the possible ones is missing."""
+    """No suggestion is false, and none of the possible ones is missing."""
     trigrams = {name: {name[at : at + 3] for at in range(len(name) - 2)} for name in weights}
     ranked = sorted(weights, key=lambda name: (-weights[name], name))
     candidates = defaultdict(dict)
@@ -44,7 +45,7 @@ def assert_sound_suggestions(suggested, weights):
             similarity = shared / (len(trigrams[name]) + len(trigrams[other]) - shared)
             if similarity >= 0.8:
                 candidates[name][other] = similarity
-    assert len({row[0] for row in suggested}) == len(suggested) >= 0.95 * len(candidates)
+    assert len({row[0] for row in suggested}) == len(suggested) == len(candidates)
     for name, weight, other, similarity in suggested:
         assert (weight, similarity) == (weights[name], candidates[name].get(other))
 
@@ -77,10 +78,21 @@ def test_the_search_by_rare_trigrams_finds_matches_of_unequal_length(spark):
         for _ in range(1200)
     }
     crowd = spark.createDataFrame(list(weights.items()), "name string, weight bigint")
-    by_trigrams = better_spellings(crowd, crowd_size=4).collect()
-    assert_sound_suggestions(by_trigrams, weights)
-    by_buckets = better_spellings(crowd, crowd_size=len(weights)).collect()
-    assert {row.name for row in by_trigrams} >= {row.name for row in by_buckets}
+    assert_sound_suggestions(better_spellings(crowd).collect(), weights)
+
+
+def test_the_shortest_names_find_their_equals(spark):
+    weights = {"AAA": 1, "AAAA": 2, "ABAB": 1, "BABA": 1, "XYZ": 1}
+    few = spark.createDataFrame([*weights.items(), ("AB", 1)], "name string, weight bigint")
+    assert_sound_suggestions(better_spellings(few).collect(), weights)
+
+
+def test_names_that_only_share_a_template_are_seldom_compared(spark):
+    lot = F.lpad(F.pmod(F.xxhash64("id"), F.lit(10**12)).cast("string"), 12, "0")
+    name = F.concat(F.lit("AGUA CARBONATADA CON ALCOHOL UVA LOTE "), lot).alias("name")
+    crowd = spark.range(4_000).select(name, F.lit(1).alias("weight"))
+    seeking, offered = rare_pair_buckets(crowd, 0.8)
+    assert seeking.join(offered.select("bucket"), "bucket").count() < 50 * 4_000
 
 
 def test_company_names_are_linked_by_single_edits_only(spark):
@@ -289,8 +301,28 @@ def test_planted_families_are_recovered(spark):
         found.select("family", F.sort_array("keywords"), "n_lines"),
         [
             ("KOMBUCHA FUERTE", ["FUERTE", "KOMBUCHA"], 43),
-            ("TE FERMENTADO CON JUGO", ["CON", "FERMENTADO", "JUGO", "TE"], 42),
+            ("TE FERMENTADO CON JUGO", ["FERMENTADO", "JUGO"], 42),
             ("PERADA", ["PERADA"], 42),
             (None, None, 1),
         ],
     )
+
+
+def test_proposals_work_as_rules_however_much_else_there_is(spark):
+    draw = random.Random(1)
+    sizes = {"COCTEL PREPARADO": 3_000, "MEZCLA DE FRUTAS": 40, "MEZCAL": 20, "RON AÑEJO": 4}
+
+    def line(kind, spelling):
+        brand = "".join(draw.choices("BDGRONAEI", k=8))
+        return {"producto_raw": f"{spelling} {brand} SABOR UVA 5% ALC. VOL.", "proveedor": kind}
+
+    lines = [line(kind, kind) for kind, size in sizes.items() for _ in range(size)]
+    lines += [line("COCTEL PREPARADO", "COCTELL PREPARADO") for _ in range(30)]
+    lines = frame(spark, lines)
+    proposals = families.discover_families(lines).collect()
+    assert {row.family for row in proposals} == {kind.replace("Ñ", "N") for kind in sizes}
+    for row in proposals:
+        rule = ProductRule(row.family, any_of=row.keywords)
+        caught = lines.where(rule.matches(F.col("producto_raw"))).groupBy("proveedor").count()
+        ((kind, n_caught),) = caught.collect()
+        assert kind.replace("Ñ", "N") == row.family and n_caught == row.n_lines >= sizes[kind]

@@ -189,6 +189,20 @@ def test_both_ways_of_matching_rules_equal_trying_every_rule(spark, whole_words,
     assert_rows(matched.select("row_id", "rule_id"), enumerate(map(best, texts)))
 
 
+@pytest.mark.parametrize("limit", [0, 1 << 20])
+def test_recently_encoded_letters_are_letters_on_both_paths(spark, limit):
+    texts = list(enumerate(["LUMO\u9ffd", "\u0870LUMO", "LUMO\u9ffd LUMO."]))
+    rules = [(1, 0, ["LUMO"])]
+    matched = with_best_rule(
+        spark.createDataFrame(texts, "row_id bigint, text string"),
+        "text",
+        spark.createDataFrame(rules, "rule_id bigint, precedence int, terms array<string>"),
+        True,
+        limit,
+    )
+    assert_rows(matched.select("row_id", "rule_id"), [(0, None), (1, None), (2, 1)])
+
+
 def test_a_keyed_table_folds_its_batches_and_survives_a_repeat(spark, tmp_path):
     table = KeyedTable(BatchLog(spark, str(tmp_path)), ["key"], fold_every=2)
     for number in (0, 1, 2, 2, 3, 4, 5):

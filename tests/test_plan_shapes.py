@@ -68,6 +68,21 @@ def test_all_summary_layers_share_one_scan(spark, awkward_dir, written_plans):
     assert sum(scans) == 2, "one scan for the facts and one for the roll-ups"
 
 
+@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.parametrize(
+    "name, scans",
+    [
+        ("layer_records", 1),
+        ("tariff_code_model", 2),
+        ("missing_value_model", 2),
+        ("unit_price_outliers", 3),
+    ],
+)
+def test_hot_keys_and_exports_cost_no_extra_scan(spark, awkward_dir, written_plans, name, scans):
+    written_plans.append(plan_of(QUERIES[name](spark, awkward_dir)))
+    assert sum(plan.count("customs_lines.parquet") for plan in written_plans) == scans
+
+
 def test_the_explorer_prunes_the_fact_table(spark, awkward_dir, written_plans):
     drill_down(QUERIES["facts"](spark, awkward_dir), {"anio": 2024, "pais_origen": "VALDORIA"})
     assert re.search(r"PartitionFilters: \[[^]]*anio#\d+ = 2024", written_plans[1])

@@ -1,6 +1,7 @@
 """Merging exports, upserting declarations and updating the monthly layer."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from portledger.functions.tariffs import OTHER
 from portledger.plans.merge import merge_exports, write_merged
@@ -58,8 +59,8 @@ def test_a_restart_ignores_a_half_written_version_and_catches_up(spark, tmp_path
     layer.apply(instalment(spark, 0))
     layer.table.upsert(instalment(spark, 1))
     # Made-up debris of an upsert that was stopped while writing.
-    unfinished = tmp_path / "lines" / "revised" / "batch=3"
-    unfinished.mkdir()
+    unfinished = tmp_path / "lines" / "versions" / "batch=3" / "part=0"
+    unfinished.mkdir(parents=True)
     (unfinished / "part-0.parquet").write_bytes(b"PAR1")
 
     restarted = open_layer(spark, tmp_path)
@@ -68,3 +69,18 @@ def test_a_restart_ignores_a_half_written_version_and_catches_up(spark, tmp_path
     assert_rows(restarted.table.lines().select("origin", "row_id"), FINAL_LINES)
     assert_rows(restarted.read(), FINAL_MONTHS)
     assert restarted.table.lines(version=0).count() == len(PRIMARY)
+
+
+def test_one_declaration_reads_and_rewrites_one_part(spark, tmp_path):
+    lines = frame(spark, [line(str(n), 1, 1) for n in range(2_000)])
+    table = DeclarationTable.create(lines, f"{tmp_path}/lines", n_parts=20)
+    layer = MonthlyLayer(table, f"{tmp_path}/monthly")
+    layer.catch_up()
+    # Every other part is spoilt on purpose, so that reading any of them would fail.
+    own_file = table.lines().where("nro_doc = '7'").select(F.input_file_name()).first()[0]
+    for file in tmp_path.glob("lines/versions/batch=0/*/*.parquet"):
+        if not own_file.endswith(f"{file.parent.name}/{file.name}"):
+            file.write_bytes(b"spoilt")
+    layer.apply(frame(spark, [line("7", 2, 5, export_no=1)], "customs_updates"))
+    assert spark.read.parquet(f"{tmp_path}/lines/versions/batch=1").count() < 150
+    assert_rows(layer.read().select("mes", "fob_usd"), [(1, 1_999), (2, 5)])

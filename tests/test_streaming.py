@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from portledger import filesystem
 from portledger.sinks.batches import BatchLog
 from portledger.sources.tables import instalments, read_deliveries
 from portledger.sqltext import load_sql
@@ -12,6 +13,7 @@ from portledger.streaming.loading import WorkbookLoad
 from portledger.streaming.matching import SecondaryMatches
 from portledger.streaming.report import LiveFacts, LiveMonthlyLayer, LiveTopImporters
 from portledger.streaming.tracking import ArrivalMonitor, DeclarationVersions, TradeLinks
+from portledger.workspace import shared_folder
 from tests.support.compare import assert_matches_sql, assert_rows, setting
 from tests.support.tables import frame, write_tables
 from tests.support.workbooks import export
@@ -151,3 +153,75 @@ def test_each_distinct_workbook_is_loaded_once(spark, tmp_path, crash):
     )
     assert job.lines().count() == 4
     assert spark.read.parquet(f"{job.path}/quarantine/files").count() == 1
+
+
+def test_hidden_nested_and_oversized_workbooks_are_accounted_for(spark, tmp_path):
+    inbox, job = tmp_path / "in box", WorkbookLoad(spark, f"{tmp_path}/job")
+    job.max_file_bytes = 5_000
+    files = {"2025/a": export({"fob_usd": 1}), "_old/b": export({"fob_usd": 2}), "c": bytes(6_000)}
+    for name, content in files.items():
+        (inbox / name).parent.mkdir(parents=True, exist_ok=True)
+        (inbox / name).write_bytes(content)
+    job.catch_up(str(inbox))
+    (inbox / "_alone.xlsx").write_bytes(export({"fob_usd": 4}))
+    job.catch_up(str(inbox))
+    found = job.read().select("n_files", "status", "fob_usd")
+    assert_rows(found, [(1, "ok", 1), (1, "ok", 2), (1, "ok", 4), (1, "unreadable", 0)])
+
+
+def test_a_stopped_backfill_gives_each_line_once(spark, tmp_path, monkeypatch):
+    lines, job = frame(spark, [{"anio_raw": 24}] * 20), LiveFacts(spark, str(tmp_path))
+
+    def run_then_stop(*sources):
+        LiveFacts.catch_up(job, *sources)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(job, "catch_up", run_then_stop)
+        job.backfill(lines)
+    with pytest.raises(ValueError, match="begun with 2 loads"):
+        job.backfill(lines, loads=3)
+    assert_rows(job.backfill(lines).select("row_id"), [(n,) for n in range(1, 21)])
+
+
+def rows_shuffled(spark, action):
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first, context.dagScheduler().nextStageId())
+    return sum(context.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in stages)
+
+
+def scratch_tables(spark):
+    return set(filesystem.matching(spark, f"{shared_folder(spark)}/portledger-*/*"))
+
+
+@pytest.mark.parametrize("kind", [LiveTopImporters, DeclarationVersions, SecondaryMatches])
+def test_a_small_batch_after_a_long_history_shuffles_little(spark, tmp_path, kind):
+    def send(numbers):
+        rows = [
+            dict(row_id=n, export_no=1, nro_doc=str(n), importador=str(n), fob_usd=n, **address)
+            for n in numbers
+        ]
+        deliver(job, *[rows] * (2 if kind is SecondaryMatches else 1), table="customs_updates")
+
+    address, job = {"estado": "E", "ciudad": "C"}, kind(spark, str(tmp_path))
+    before = scratch_tables(spark)
+    send(range(5_000))
+    assert rows_shuffled(spark, lambda: send([5_000])) < 100
+    assert scratch_tables(spark) == before
+
+
+def test_one_workbook_after_many_shuffles_little(spark, tmp_path):
+    def send(numbers):
+        for number in numbers:
+            (inbox / str(number)).write_bytes(export({"fob_usd": number}))
+        job.catch_up(str(inbox))
+
+    inbox, job = tmp_path / "inbox", WorkbookLoad(spark, f"{tmp_path}/job")
+    inbox.mkdir()
+    before = scratch_tables(spark)
+    send(range(300))
+    assert rows_shuffled(spark, lambda: send([300])) < 10
+    assert scratch_tables(spark) == before and job.lines().count() == 301

@@ -141,6 +141,25 @@ def test_faulty_files_are_named_and_do_not_stop_the_others(spark, tmp_path):
     )
 
 
+def test_an_oversized_file_is_named_and_not_read(spark, tmp_path):
+    small = export({"mes": 1})
+    (tmp_path / "small.xlsx").write_bytes(small)
+    (tmp_path / "large.xlsx").write_bytes(export(*({"nro_doc": n} for n in range(200))))
+    scan = scan_workbooks(read_files(spark, str(tmp_path)), max_bytes=len(small))
+    assert scan.rows.count() == 1
+    assert_rows(scan.skipped.select("path"), [(f"file:{tmp_path}/large.xlsx",)])
+
+
+def test_escapes_in_all_strings_and_a_negative_shared_index(spark):
+    cells = export_row(
+        importador="A_x2028_B_xD83D__xDE00_", nro_doc=Raw('t="str"><f>X</f><v>1_x000D_2</v>')
+    )
+    found = filled_cells(spark, workbook({DATA_SHEET: sheet([HEADERS, cells])}))
+    assert found == {2: {"importador": "A\u2028B\U0001f600", "nro_doc": "1\r2"}}
+    negative = workbook({DATA_SHEET: sheet([HEADERS, [Raw('t="s"><v>-1</v>')]])}, ["<t>last</t>"])
+    assert filled_cells(spark, negative) == {}
+
+
 def test_any_archived_file_name_can_be_restored(spark, tmp_path):
     names = ["", "../../up.xlsx", "_hidden", "a:b*[c].gz", "part._COPYING_", "ñ" * 400, "x", "x"]
     files = [
