@@ -90,17 +90,17 @@ def fit_machine(
     """
     words, random = sentences.words, np.random.default_rng(0)
     in_positive = positive_texts[sentences.owners]
-    landmarks, levels, cues, sure_cues = _choose_landmarks(words, in_positive[words.owners()])
-    kernel = SubsequenceKernel(words.distinct.take(landmarks))
-    projection = _nystrom_projection(kernel, words.distinct.take(landmarks))
-    misspelt = _misspellings(words.distinct.take(landmarks[sure_cues]), random)
-    misspelt = _KERNEL_OF_LEVEL[_similarity_levels(kernel, misspelt)] @ projection
+    evidence = _weigh_words(words, in_positive[words.owners()])
+    landmarks, levels = _choose_landmarks(words.distinct, evidence)
+    kernel = SubsequenceKernel(landmarks)
+    projection = _nystrom_projection(kernel, landmarks)
+    misspelt = _misspellings(words.distinct.filter(evidence.is_cue_without_stem), random)
+    misspelt = [(rows**2).astype(np.float32) @ projection for rows in kernel.similarities(misspelt)]
 
     has_words = np.diff(words.bounds) > 0
     alone = np.bincount(sentences.owners, has_words)[sentences.owners] == 1
     negatives = np.flatnonzero(~in_positive & has_words)
-    is_cue = np.bincount(landmarks[cues], minlength=len(levels))
-    margins, weights = sentences.sums(is_cue), np.zeros(projection.shape[1])
+    margins, weights = sentences.sums(evidence.is_cue), np.zeros(projection.shape[1])
     wrong_side = np.zeros(0, np.int64)
     for _ in range(_ROUNDS):
         positives = np.flatnonzero(in_positive & has_words & (alone | (margins > 0)))
@@ -109,7 +109,7 @@ def fit_machine(
         usual = random.permutation(negatives)[:_SENTENCES_PER_KIND]
         chosen = random.permutation(positives)[:_SENTENCES_PER_KIND], np.union1d(wrong_side, usual)
         features = [_sentence_features(words, some, levels) @ projection for some in chosen]
-        weights = _fit_linear(np.vstack([features[0], misspelt]), features[1], weights)
+        weights = _fit_linear(np.vstack([features[0], *misspelt]), features[1], weights)
         coefficients = projection @ weights.astype(np.float32)
         blocks = np.split(levels, range(_WORDS_PER_BLOCK, len(levels), _WORDS_PER_BLOCK))
         scores = np.concatenate([_KERNEL_OF_LEVEL[block] @ coefficients for block in blocks])
@@ -117,15 +117,16 @@ def fit_machine(
     return SentenceMachine(kernel, coefficients.astype(np.float64)), scores
 
 
-def _choose_landmarks(
-    words: Words, in_positive: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The landmarks' codes, all words' similarity levels to them, the landmarks that are cues, and
-    those that are cues without the help of their stem.
+class _Evidence(NamedTuple):
+    """For each distinct word: how far it leans towards positive texts, and its negative uses."""
 
-    Suspects are the words that lean most towards positive texts. Contrast landmarks are common
-    words of negative texts that look like cues, which the machine must be able to tell apart.
-    """
+    leaning: np.ndarray
+    n_negative: np.ndarray
+    is_cue: np.ndarray
+    is_cue_without_stem: np.ndarray
+
+
+def _weigh_words(words: Words, in_positive: np.ndarray) -> _Evidence:
     n_words = len(words.distinct)
     # A word counts once for each different word before it, so that repetition adds no evidence.
     pairs = words.codes.astype(np.int64) * n_words + np.roll(words.codes, 1)
@@ -140,32 +141,39 @@ def _choose_landmarks(
         for_, against = (np.bincount(groups, counts) for counts in (positive, negative))
         return (np.sqrt(for_) - np.sqrt(_CUE_ENRICHMENT * odds * against))[groups]
 
-    own = evidence = leaning(np.arange(n_words))
+    own = with_stem = leaning(np.arange(n_words))
     lengths = pc.utf8_length(words.distinct).to_numpy()
     for length in _STEM_LENGTHS:
         stems = pc.utf8_slice_codeunits(words.distinct, 0, length).dictionary_encode().indices
-        evidence = np.maximum(evidence, leaning(2 * stems.to_numpy() + (lengths > length)))
-    # The most occurrences that chance would put into positive texts alone, among this many words.
-    by_chance = np.log(n_words) / np.log1p(1 / odds)
-    is_cue = (own > 0) & (evidence > np.sqrt(by_chance))
-    suspects = np.lexsort((-own, ~is_cue))[:_SUSPECT_LANDMARKS]
-    cues = np.flatnonzero(is_cue[suspects])
-    sure_cues = np.flatnonzero(own[suspects] > np.sqrt(by_chance))
-    levels = _similarity_levels(SubsequenceKernel(words.distinct.take(suspects)), words.distinct)
-
-    confusion = np.sqrt(negative) * (levels[:, cues].max(axis=1, initial=0) / _LEVELS) ** 4
+        with_stem = np.maximum(with_stem, leaning(2 * stems.to_numpy() + (lengths > length)))
+    # From the most occurrences that chance would put into positive texts alone, among these words.
+    by_chance = np.sqrt(np.log(n_words) / np.log1p(1 / odds))
+    return _Evidence(own, negative, (own > 0) & (with_stem > by_chance), own > by_chance)
+
+
+def _choose_landmarks(words: pa.Array, evidence: _Evidence) -> tuple[pa.Array, np.ndarray]:
+    """The landmarks, and the similarity level of every word to each.
+
+    Suspects are the words that lean most towards positive texts. Contrast landmarks are common
+    words of negative texts that look like cues, which the machine must be able to tell apart.
+    """
+    suspects = np.lexsort((-evidence.leaning, ~evidence.is_cue))[:_SUSPECT_LANDMARKS]
+    n_contrast = min(_CONTRAST_LANDMARKS, len(words))
+    levels = np.empty((len(words), len(suspects) + n_contrast), np.uint8)
+    _fill_levels(levels[:, : len(suspects)], words.take(suspects), words)
+    likeness = levels[:, : evidence.is_cue[suspects].sum()].max(axis=1, initial=0) / _LEVELS
+    confusion = np.sqrt(evidence.n_negative) * likeness**4
     confusion[suspects] = 0
-    contrast = np.argsort(-confusion, kind="stable")[:_CONTRAST_LANDMARKS]
-    more = _similarity_levels(SubsequenceKernel(words.distinct.take(contrast)), words.distinct)
-    return np.concatenate([suspects, contrast]), np.hstack([levels, more]), cues, sure_cues
+    contrast = np.argsort(-confusion, kind="stable")[:n_contrast]
+    _fill_levels(levels[:, len(suspects) :], words.take(contrast), words)
+    return words.take(np.concatenate([suspects, contrast])), levels
 
 
-def _similarity_levels(kernel: SubsequenceKernel, words: pa.Array) -> np.ndarray:
-    levels, filled = np.empty((len(words), kernel.size), np.uint8), 0
-    for block in kernel.similarities(words):
+def _fill_levels(levels: np.ndarray, landmarks: pa.Array, words: pa.Array) -> None:
+    filled = 0
+    for block in SubsequenceKernel(landmarks).similarities(words):
         levels[filled : filled + len(block)] = block * _LEVELS + 0.5
         filled += len(block)
-    return levels
 
 
 def _nystrom_projection(kernel: SubsequenceKernel, landmarks: pa.Array) -> np.ndarray:
