@@ -10,7 +10,7 @@ tile reports only which of its rows are connected:
    member in the fullest buckets, so a group of near copies of any size is linked in linear work.
 4. A family's *settled* part is all of it if it fitted one tile, and otherwise whatever reached the
    hub. Any other two parts that share a bucket meet slice against slice, so no link is lost.
-5. The few links of that round are merged into connected components.
+5. The few links of that step are merged into connected components.
 """
 
 import numpy as np

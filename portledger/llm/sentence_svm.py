@@ -32,7 +32,7 @@ _SUSPECT_LANDMARKS, _CONTRAST_LANDMARKS = 224, 160
 # A word is a cue if it, or the words of its stem, are surely this much commoner in positive texts.
 _CUE_ENRICHMENT = 2.5
 _STEM_LENGTHS = range(3, 9)
-_ROUNDS = 3
+_FITS = 3
 _SENTENCES_PER_KIND = 6_000
 _MISSPELLINGS_PER_CUE = 12
 _PENALTY = 0.25
@@ -102,9 +102,9 @@ def fit_machine(
     negatives = np.flatnonzero(~in_positive & has_words)
     margins, weights = sentences.sums(evidence.is_cue), np.zeros(projection.shape[1])
     wrong_side = np.zeros(0, np.int64)
-    for _ in range(_ROUNDS):
+    for _ in range(_FITS):
         positives = np.flatnonzero(in_positive & has_words & (alone | (margins > 0)))
-        hardest = negatives[np.argsort(-margins[negatives])[: _SENTENCES_PER_KIND // _ROUNDS]]
+        hardest = negatives[np.argsort(-margins[negatives])[: _SENTENCES_PER_KIND // _FITS]]
         wrong_side = np.union1d(wrong_side, hardest)
         usual = random.permutation(negatives)[:_SENTENCES_PER_KIND]
         chosen = random.permutation(positives)[:_SENTENCES_PER_KIND], np.union1d(wrong_side, usual)

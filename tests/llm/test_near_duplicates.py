@@ -53,7 +53,7 @@ def test_slicing_families_loses_no_link(spark, no_broadcast):
     assert_rows(found, brute_force(rows, 4))
 
 
-def test_a_sliced_group_of_near_copies_needs_no_second_round(spark, monkeypatch):
+def test_a_sliced_group_of_near_copies_is_linked_through_its_hub_alone(spark, monkeypatch):
     def refuse(scheme, tile):
         raise AssertionError("slices of one settled family were compared")
 
