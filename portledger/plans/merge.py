@@ -1,6 +1,6 @@
 """Merge overlapping exports, whose lines have no key and may really repeat."""
 
-from urllib.parse import unquote, urlsplit
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,6 +54,7 @@ def merge_exports(primary: DataFrame, secondary: DataFrame) -> DataFrame:
 def write_merged(primary: DataFrame, secondary: DataFrame, path: str) -> DataFrame:
     """Replace the table at `path` with the merged exports, and return it."""
     folder = urlsplit(filesystem.qualified(primary.sparkSession, path)).path + "/"
-    if any(folder in unquote(uri) for lines in (primary, secondary) for uri in lines.inputFiles()):
+    source = F.url_decode(F.replace(F.input_file_name(), F.lit("+"), F.lit("%2B")))
+    if not all(lines.where(source.contains(folder)).isEmpty() for lines in (primary, secondary)):
         raise ValueError(f"{path} holds an input of the merge and cannot be replaced by it")
     return replace_table(merge_exports(primary, secondary), path)
