@@ -94,8 +94,9 @@ def fit_machine(
     landmarks, levels = _choose_landmarks(words.distinct, evidence)
     kernel = SubsequenceKernel(landmarks)
     projection = _nystrom_projection(kernel, landmarks)
-    misspelt = _misspellings(words.distinct.filter(evidence.is_cue_without_stem), random)
-    misspelt = [(rows**2).astype(np.float32) @ projection for rows in kernel.similarities(misspelt)]
+    is_sure = pc.is_in(landmarks, words.distinct.filter(evidence.is_cue_without_stem))
+    variants = _misspellings(landmarks.filter(is_sure), random)
+    misspelt = [(rows**2).astype(np.float32) @ projection for rows in kernel.similarities(variants)]
 
     has_words = np.diff(words.bounds) > 0
     alone = np.bincount(sentences.owners, has_words)[sentences.owners] == 1

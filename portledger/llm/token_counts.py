@@ -36,8 +36,9 @@ from portledger.llm.words import (
 _SIGNS = string.punctuation.replace("'", "")
 _PLAIN_SEGMENT = f"^[ \n]?[{PLAIN_LETTERS}0-9{re.escape(_SIGNS)}]{{1,32}}$"
 _KINDS = (" ", "\n", string.digits, _SIGNS)
-_KIND_OF_BYTE = np.array([[chr(byte) in kind for kind in _KINDS] + [True] for byte in range(256)])
-_KIND_OF_BYTE = _KIND_OF_BYTE.argmax(axis=1).astype(np.uint8)
+_KIND_OF_BYTE = np.uint8(
+    [sum(n for n, kind in enumerate(_KINDS, 1) if chr(byte) in kind) for byte in range(256)]
+)
 
 
 def prefix_token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
