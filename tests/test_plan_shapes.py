@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql.readwriter import DataFrameWriter
 
 from portledger.analytics.explorer import drill_down
@@ -78,7 +79,14 @@ def test_all_summary_layers_share_one_scan(spark, awkward_dir, written_plans):
         ("unit_price_outliers", 3),
     ],
 )
-def test_hot_keys_and_exports_cost_no_extra_scan(spark, awkward_dir, written_plans, name, scans):
+def test_hot_keys_and_exports_cost_no_extra_scan(
+    spark, awkward_dir, written_plans, monkeypatch, name, scans
+):
+    def record_and_collect(rows, collect=DataFrame.collect):
+        written_plans.append(plan_of(rows))
+        return collect(rows)
+
+    monkeypatch.setattr(DataFrame, "collect", record_and_collect)
     written_plans.append(plan_of(QUERIES[name](spark, awkward_dir)))
     assert sum(plan.count("customs_lines.parquet") for plan in written_plans) == scans
 
