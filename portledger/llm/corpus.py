@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from portledger.operators.joins import broadcast_limit
 from portledger.workspace import measure
 
+_MAX_FILTER_WORDS = 1 << 21
+_KEYS_PER_WORD, _SATURATING_KEYS_PER_WORD = 6, 24
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables `documents`, `labels`, `benchmark` and `pages` of a data folder."""
@@ -35,6 +38,28 @@ def join_by_row_key(rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
     return rows.join(sized.rows.hint("broadcast" if small else "merge"), "row_key", how)
 
 
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The `keyed_rows` whose `row_key` is not among `keys`, shuffling as few texts as possible.
+
+    Few keys are broadcast. More are folded into a Bloom filter of bounded size, and only the rows
+    that it cannot clear are shuffled. If they would saturate it, all rows are.
+    """
+    keys = measure(keys.select("row_key"), "keys")
+    if keys.n_bytes <= broadcast_limit(rows.sparkSession):
+        return rows.join(F.broadcast(keys.rows), "row_key", "left_anti")
+    if keys.n_rows > _SATURATING_KEYS_PER_WORD * _MAX_FILTER_WORDS:
+        return rows.join(keys.rows.hint("merge"), "row_key", "left_anti")
+
+    n_words = min(keys.n_rows // _KEYS_PER_WORD + 1, _MAX_FILTER_WORDS)
+    word = F.pmod(F.hash("row_key"), F.lit(n_words)).alias("word")
+    mask = F.expr(" | ".join(f"shiftleft(1L, hash(row_key, {n}) & 63)" for n in range(3)))
+    words = keys.rows.groupBy(word).agg(F.bit_or(mask).alias("bits"))
+    probed = rows.select("*", word).join(F.broadcast(words), "word", "left")
+    suspect = F.col("bits").bitwiseAND(mask).eqNullSafe(mask)
+    acquitted = probed.where(suspect).join(keys.rows.hint("merge"), "row_key", "left_anti")
+    return probed.where(~suspect).unionByName(acquitted).select(rows.columns)
+
+
 def keyed_rows(docs: DataFrame) -> DataFrame:
     """Each document as its `row_key` and one struct `row`, whose fields can clash with nothing."""
     return docs.select(row_key(), F.struct("*").alias("row"))

@@ -18,7 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portledger.llm.alignment import MATCH, align
-from portledger.llm.corpus import id_and_text, join_by_row_key, keyed_rows, row_key, text_column
+from portledger.llm.corpus import (
+    id_and_text,
+    join_by_row_key,
+    keyed_rows,
+    row_key,
+    text_column,
+    without_keys,
+)
 from portledger.llm.words import (
     Words,
     hash_windows,
@@ -115,7 +122,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, with all their columns, that hold no copy of a benchmark item."""
     contaminated = find_overlaps(docs, benchmark, settings).select("row_key").distinct()
-    return join_by_row_key(keyed_rows(docs), contaminated, "left_anti").select("row.*")
+    return without_keys(keyed_rows(docs), contaminated).select("row.*")
 
 
 def _words(texts: pa.Array) -> Words:

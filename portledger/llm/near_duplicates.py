@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from portledger.llm.corpus import id_and_text, join_by_row_key, keyed_rows, row_key
+from portledger.llm.corpus import id_and_text, join_by_row_key, keyed_rows, row_key, without_keys
 from portledger.llm.minhash import Scheme
 from portledger.operators.graphs import with_component
 from portledger.operators.joins import lookup_join
@@ -80,7 +80,7 @@ def drop_near_duplicates(
     )
     exceptions = materialize(verdicts.where("copy OR n_rows > 1"), "copies")
     rows = keyed_rows(docs)
-    kept = join_by_row_key(rows, exceptions.select("row_key"), "left_anti")
+    kept = without_keys(rows, exceptions)
     repeated = exceptions.where("NOT copy").select("row_key")
     if not repeated.isEmpty():
         kept = kept.union(join_by_row_key(rows, repeated, "left_semi").dropDuplicates(["row_key"]))

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from portledger.llm import minhash, near_duplicates
+from portledger.llm.corpus import keyed_rows, without_keys
 from portledger.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpora import awkward_rows, documents, edited, made_up_words, prose
 from tests.support.compare import assert_rows
@@ -89,6 +90,12 @@ def test_one_row_of_each_group_stays(spark):
     assert_rows(kept.select("doc_id", "text"), originals)
 
 
+def test_keys_that_cannot_be_broadcast_are_dropped_exactly(spark, no_broadcast):
+    rows = keyed_rows(spark.range(20_000).selectExpr("id AS doc_id", "string(id % 7) AS text"))
+    kept = without_keys(rows, rows.where("row.doc_id % 3 = 0"))
+    assert_rows(kept.select("row.doc_id"), [(n,) for n in range(20_000) if n % 3])
+
+
 def test_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
