@@ -37,6 +37,7 @@ _SENTENCES_PER_KIND = 6_000
 _MISSPELLINGS_PER_CUE = 12
 _PENALTY = 0.25
 _WORDS_PER_BLOCK = 8_192
+_LONGEST_WORD = 64
 # While fitting, a similarity is held in one byte; this is the kernel for each value of the byte.
 _LEVELS = 255
 _KERNEL_OF_LEVEL = (np.arange(_LEVELS + 1, dtype=np.float32) / _LEVELS) ** 2
@@ -67,8 +68,11 @@ class SentenceMachine:
 
 
 def split_sentences(texts: pa.Array) -> Sentences:
-    """Cut at line breaks and after stops; words lose their case and punctuation."""
+    """Cut at line breaks and after stops; words lose case and punctuation, endless ones break."""
     segments = split_segments(texts)
+    if pc.binary_length(segments.distinct).to_numpy().max(initial=0) > _LONGEST_WORD:
+        broken_up = pc.replace_substring_regex(texts, rf"\S{{{_LONGEST_WORD}}}", r"\0 ")
+        segments = split_segments(broken_up)
     data, offsets = raw_bytes(segments.distinct)
     after_break = pc.match_substring(segments.distinct, "\n").to_numpy(zero_copy_only=False)
     begins = np.append(after_break[segments.codes], True)

@@ -33,7 +33,6 @@ from portledger.llm.words import Memo, hash_windows, split_segments, text_slices
 THRESHOLD = 0.5
 # The space between two single letters, as in "i d i o t".
 _GAP_IN_WORD = r" (?=\p{L}(?![\p{L}\p{N}]))(?<=(?<![\p{L}\p{N}'])\p{L} )"
-_LONGEST_WORD = 64
 _CURVE_PENALTY = 0.03
 _COPY_WINDOW_WORDS = 4
 
@@ -54,7 +53,7 @@ class ToxicityModel:
         def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             return self.score_batches(batches)
 
-        return scores(_prepared(text))
+        return scores(_without_gaps(text))
 
     def score_batches(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         """The same for a task's texts. The kernel is evaluated once for each distinct word."""
@@ -78,9 +77,8 @@ def train_toxicity_model(
     The texts may be single sentences or whole documents. Null labels are ignored, and a document
     with several is toxic if any says so. Without words of both kinds nothing can be learnt.
     """
-    texts = id_and_text(docs).withColumn("text", _prepared(F.col("text")))
     labels = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("label"))
-    return fit_toxicity(labelled_sample(texts, labels, max_rows, max_bytes))
+    return fit_toxicity(labelled_sample(docs, labels, max_rows, max_bytes, _without_gaps))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -123,10 +121,9 @@ def fit_toxicity(sample: Sample) -> ToxicityModel:
     return ToxicityModel(machine, curve_at(minimise(objective, np.ones(evidence.shape[1]))))
 
 
-def _prepared(text: Column) -> Column:
-    """Words that are spelled out letter by letter are joined, and endless ones are broken up."""
-    joined = F.regexp_replace(text, _GAP_IN_WORD, "")
-    return F.regexp_replace(joined, rf"(?:\G|\s)\S{{{_LONGEST_WORD}}}", "$0 ")
+def _without_gaps(text: Column) -> Column:
+    """Words that are spelled out letter by letter are joined."""
+    return F.regexp_replace(text, _GAP_IN_WORD, "")
 
 
 def _evidence(sentences: Sentences, scores: np.ndarray, n_texts: int) -> np.ndarray:

@@ -35,11 +35,17 @@ def held_out() -> Column:
     return F.coalesce(fold == 0, F.lit(True))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> Sample:
+def labelled_sample(
+    docs: DataFrame,
+    labels: DataFrame,
+    max_rows: int,
+    max_bytes: int,
+    prepare: Callable[[Column], Column] = lambda text: text,
+) -> Sample:
     """At most `max_rows` whole texts of `max_bytes` together, drawn evenly from each `label`.
 
     The draw depends on `doc_id` alone. Null ids and labels are ignored, and of several labels or
-    texts for one id the greatest counts.
+    texts for one id the greatest counts. `prepare` is applied to the drawn texts only.
     """
     labels = labels.select(F.col("doc_id").cast("bigint"), "label").dropna()
     labels = labels.groupBy("doc_id").agg(F.max("label").alias("label"))
@@ -58,7 +64,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
         .where(F.octet_length("text") <= max_bytes * _LONGEST_SHARE)
         .join(F.broadcast(drawn), "doc_id")
         .groupBy("doc_id", "draw", "label")
-        .agg(F.max("text").alias("text")),
+        .agg(prepare(F.max("text")).alias("text")),
         "training-sample",
     )
     sizes = texts.select("draw", F.octet_length("text").alias("size")).toArrow().sort_by("draw")
