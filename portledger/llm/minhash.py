@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 import xxhash
 
 from portledger.llm.words import (
+    SLICE_BYTES,
     hash_tuples,
     hash_windows,
     ranges,
@@ -156,9 +157,10 @@ class _Overlaps:
     """The full sets of a tile, as bitmaps over the shingles that occur in more than one."""
 
     def __init__(self, texts: pa.Array, shingle_words: int):
-        shingles, bounds = shingle_sets(texts, shingle_words)
-        self._sizes = np.diff(bounds)
-        codes = pa.array(shingles).dictionary_encode().indices.to_numpy()
+        slices = runs_within(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
+        shingles, bounds = zip(*(shingle_sets(texts[rows], shingle_words) for rows in slices))
+        self._sizes = np.concatenate(list(map(np.diff, bounds)))
+        codes = pa.array(np.concatenate(shingles)).dictionary_encode().indices.to_numpy()
         repeated = np.bincount(codes) > 1
         useful = repeated[codes]
         bits = (np.cumsum(repeated) - 1)[codes[useful]]

@@ -20,6 +20,7 @@ from portledger.llm.words import (
     python_strings,
     ranges,
     raw_bytes,
+    release_memory,
     runs_within,
     split_segments,
 )
@@ -36,7 +37,7 @@ _FITS = 3
 _SENTENCES_PER_KIND = 6_000
 _MISSPELLINGS_PER_CUE = 12
 _PENALTY = 0.25
-_WORDS_PER_BLOCK = 8_192
+_WORDS_PER_BLOCK = 2_048
 _LONGEST_WORD = 64
 # While fitting, a similarity is held in one byte; this is the kernel for each value of the byte.
 _LEVELS = 255
@@ -95,6 +96,7 @@ def fit_machine(
     words, random = sentences.words, np.random.default_rng(0)
     in_positive = positive_texts[sentences.owners]
     evidence = _weigh_words(words, in_positive[words.owners()])
+    release_memory()
     landmarks, levels = _choose_landmarks(words.distinct, evidence)
     kernel = SubsequenceKernel(landmarks)
     projection = _nystrom_projection(kernel, landmarks)
@@ -218,7 +220,7 @@ def _fit_linear(positives: np.ndarray, negatives: np.ndarray, start: np.ndarray)
         for features, sign in ((positives, 1), (negatives, -1)):
             shortfall = np.maximum(1 - sign * (features @ weights.astype(np.float32) + BIAS), 0)
             value += shortfall @ shortfall
-            gradient -= 2 * sign * (shortfall @ features)
+            gradient -= 2 * sign * (shortfall.astype(np.float32) @ features)
         return value, gradient
 
     return minimise(objective, start, tolerance=1e-4)

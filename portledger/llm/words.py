@@ -82,7 +82,13 @@ def runs_within(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Ranges of whole texts that hold about `SLICE_BYTES` each."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
-    return runs_within(sizes + _ROW_BYTES, SLICE_BYTES)
+    yield from runs_within(sizes + _ROW_BYTES, SLICE_BYTES)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand back what Arrow has freed; its allocator would otherwise keep it for good."""
+    pa.default_memory_pool().release_unused()
 
 
 def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
