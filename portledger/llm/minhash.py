@@ -28,6 +28,8 @@ from portledger.llm.words import (
 N_SAMPLES = 256
 SKETCH_BITS = 512
 _MAX_BANDS = 40
+# A second banding has this many times the bands of the first.
+_REBANDING = 4
 _SHINGLES_IN_CACHE = 1 << 15
 
 
@@ -56,10 +58,12 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[kept], np.searchsorted(kept, bounds)
 
 
-def min_hashes(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Each set's minimum under `N_SAMPLES` permutations of 32-bit numbers; 0 for an empty set."""
-    multipliers = scramble(np.arange(N_SAMPLES)).astype(np.uint32) | 1
-    samples = np.zeros((N_SAMPLES, len(bounds) - 1), np.uint32)
+def min_hashes(
+    shingles: np.ndarray, bounds: np.ndarray, permutations: range = range(N_SAMPLES)
+) -> np.ndarray:
+    """Each set's minimum under the numbered permutations of 32-bit numbers; 0 for an empty set."""
+    multipliers = scramble(np.array(permutations)).astype(np.uint32) | 1
+    samples = np.zeros((len(permutations), len(bounds) - 1), np.uint32)
     filled = np.flatnonzero(np.diff(bounds))
     for some in runs_within(np.diff(bounds)[filled], _SHINGLES_IN_CACHE):
         sets = filled[some]
@@ -88,17 +92,18 @@ class Scheme:
     """How sets are banded and verified, derived from the similarity that counts as a link.
 
     Bands and sketches together lose a pair right at the threshold with at most
-    `miss_probability`, and a more similar pair far less often. They never add a link.
+    `miss_probability`, and a more similar pair far less often. They never add a link. That bound
+    includes a second banding, in which a linked pair shares more than `n_spare_bands` bands.
     """
 
     def __init__(self, shingle_words: int, threshold_pct: int, miss_probability: float):
         if shingle_words < 1 or not 0 < threshold_pct <= 100:
             raise ValueError("shingles need a word, and the threshold must be from 1 to 100")
         self.shingle_words, self.threshold_pct = shingle_words, threshold_pct
-        threshold = min(threshold_pct / 100, 0.99)
+        threshold, risk = min(threshold_pct / 100, 0.99), miss_probability / 3
 
         def bands_needed(rows: int) -> int:
-            return math.ceil(math.log(miss_probability / 2) / math.log1p(-(threshold**rows)))
+            return math.ceil(math.log(risk) / math.log1p(-(threshold**rows)))
 
         self.band_rows = 1
         while bands_needed(rows := self.band_rows + 1) <= min(_MAX_BANDS, N_SAMPLES // rows):
@@ -106,24 +111,32 @@ class Scheme:
         self.n_bands = bands_needed(self.band_rows)
         if self.n_bands > N_SAMPLES:
             raise ValueError("the threshold is too low for this miss probability")
-        self.min_estimate = estimate_similarity(_largest_distance(threshold, miss_probability / 2))
+        self.min_estimate = estimate_similarity(_largest_distance(threshold, risk))
+        at_most = np.cumsum(_binomial(_REBANDING * self.n_bands, threshold**self.band_rows))
+        self.n_spare_bands = int(np.searchsorted(at_most, risk, "right")) - 1
 
     def sign(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Replace `text` by `n_shingles`, a 128-bit `set_key`, the `bands` and the `sketch`."""
         for batch in small_batches(batches):
             shingles, bounds = shingle_sets(batch["text"], self.shingle_words)
             samples = min_hashes(shingles, bounds)
-            rows = np.split(samples[:, : self.band_rows * self.n_bands], self.band_rows, axis=1)
-            band_numbers = np.broadcast_to(np.arange(self.n_bands), rows[0].shape)
             signature = {
                 "n_shingles": pa.array(np.diff(bounds)),
                 "set_key": list(map(xxhash.xxh3_128_digest, np.split(shingles, bounds[1:-1]))),
-                "bands": _as_lists(hash_tuples([band_numbers, *rows])),
+                "bands": self._bands(samples, range(self.n_bands)),
                 "sketch": _as_lists(odd_sketches(samples)),
             }
             kept = batch.drop_columns("text")
             yield pa.record_batch(dict(zip(kept.column_names, kept.columns)) | signature)
 
+    def reband(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Replace `text` by the `bands` of the second banding, which has samples of its own."""
+        numbers = range(self.n_bands, (1 + _REBANDING) * self.n_bands)
+        permutations = range(N_SAMPLES, N_SAMPLES + self.band_rows * len(numbers))
+        for batch in small_batches(batches):
+            samples = min_hashes(*shingle_sets(batch["text"], self.shingle_words), permutations)
+            yield batch.drop_columns("text").append_column("bands", self._bands(samples, numbers))
+
     def link(self, tile: pa.Table, n_left: int) -> np.ndarray:
         """For each row of a tile, the first row that it is connected to within the tile.
 
@@ -152,6 +165,10 @@ class Scheme:
             roots = renamed[roots]
         return roots
 
+    def _bands(self, samples: np.ndarray, numbers: range) -> pa.ListArray:
+        rows = np.split(samples[:, : self.band_rows * len(numbers)], self.band_rows, axis=1)
+        return _as_lists(hash_tuples([np.broadcast_to(numbers, rows[0].shape), *rows]))
+
 
 class _Overlaps:
     """The full sets of a tile, as bitmaps over the shingles that occur in more than one."""
@@ -182,9 +199,7 @@ def _largest_distance(threshold: float, miss_probability: float) -> int:
     """The population count that a pair at the threshold exceeds with only that probability."""
     odd = np.arange(SKETCH_BITS + 1)
     given_flips, overall = 1.0 * (odd == 0), np.zeros(len(odd))
-    for differing in range(N_SAMPLES + 1):
-        ways = math.comb(N_SAMPLES, differing)
-        chance = ways * (1 - threshold) ** differing * threshold ** (N_SAMPLES - differing)
+    for chance in _binomial(N_SAMPLES, 1 - threshold):
         overall += chance * given_flips
         # A sample that differs flips one bit for each of the two sets.
         for _ in range(2):
@@ -193,6 +208,10 @@ def _largest_distance(threshold: float, miss_probability: float) -> int:
     return int(np.searchsorted(np.cumsum(overall), 1 - miss_probability))
 
 
+def _binomial(trials: int, p: float) -> list[float]:
+    return [math.comb(trials, k) * p**k * (1 - p) ** (trials - k) for k in range(trials + 1)]
+
+
 def _as_lists(matrix: np.ndarray) -> pa.ListArray:
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel().view(np.int64))

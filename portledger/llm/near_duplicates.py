@@ -4,19 +4,21 @@ No pairs are ever written out and no bucket is capped. Texts meet in tiles of bo
 tile reports only which of its rows are connected:
 
 1. Documents with equal shingle sets become one *node*.
-2. A node that shares a band's bucket steps to the lowest node in any of its buckets, and on to that
+2. Boilerplate fills a few buckets with unrelated nodes. The nodes of a bucket that outgrows a tile
+   are banded again, so richly that near copies share many buckets, and meet in the emptier ones.
+3. A node that shares a band's bucket steps to the lowest node in any of its buckets, and on to that
    node's lowest. All that arrive at the same node are a *family*.
-3. Each family is one tile. A large one is cut into slices that each get a copy of its *hub*, the
+4. Each family is one tile. A large one is cut into slices that each get a copy of its *hub*, the
    member in the fullest buckets, so a group of near copies of any size is linked in linear work.
-4. A family's *settled* part is all of it if it fitted one tile, and otherwise whatever reached the
+5. A family's *settled* part is all of it if it fitted one tile, and otherwise whatever reached the
    hub. Any other two parts that share a bucket meet slice against slice, so no link is lost.
-5. The few links of that step are merged into connected components.
+6. The few links of that step are merged into connected components.
 """
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from portledger.llm.corpus import id_and_text, join_by_row_key, keyed_rows, row_key, without_keys
@@ -107,7 +109,7 @@ def _grouped_rows(docs: DataFrame, scheme: Scheme, slice_shingles: int) -> DataF
     nodes = materialize(with_ids(nodes, "node"), "nodes")
     n_slices = F.ceil(F.sum("weight") / slice_shingles).alias("n_slices")
 
-    shared = _shared_buckets(nodes)
+    shared = candidate_buckets(nodes, texts, scheme, slice_shingles // _NODE_WEIGHT)
     candidates = _families(nodes, shared, texts, n_slices)
     labelled = _link_families(candidates, scheme, n_slices)
     links = _link_parts(candidates, shared, labelled, scheme)
@@ -123,9 +125,43 @@ def _grouped_rows(docs: DataFrame, scheme: Scheme, slice_shingles: int) -> DataF
     return rows.withColumn("first", F.coalesce("first", itself))
 
 
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """Each `node` in each `bucket` that holds others too, with its `size` and `lowest` node."""
-    members = nodes.select("node", F.explode("bands").alias("bucket"))
+def candidate_buckets(
+    nodes: DataFrame, texts: DataFrame, scheme: Scheme, slice_rows: int
+) -> DataFrame:
+    """Each `node` in each `bucket` where it must meet others, with its `size` and `lowest` node.
+
+    Buckets of over `slice_rows` nodes are replaced by a second banding of all their nodes. There a
+    linked pair shares more than `n_spare_bands` buckets, so the emptiest of them is not among that
+    many fullest of either node. Meeting in those as well would find no further link.
+    """
+    shared = _shared_buckets(_bucket_members(nodes))
+    crowded = shared.where(F.col("size") > slice_rows).select("node").distinct()
+    if crowded.isEmpty():
+        return shared
+    keys = nodes.join(crowded, "node").select("node", "first.row_key")
+    rebanded = (
+        join_by_row_key(texts, keys, "inner")
+        .select("node", "text")
+        .mapInArrow(scheme.reband, "node bigint, bands array<bigint>")
+        .dropDuplicates(["node"])
+    )
+    fullest_first = Window.partitionBy("node").orderBy(F.desc("size"), "bucket")
+    needed = (
+        _shared_buckets(_bucket_members(materialize(rebanded, "second-bands")))
+        .withColumn("place", F.row_number().over(fullest_first))
+        .where(F.col("place") > scheme.n_spare_bands)
+        .select("node", "bucket")
+    )
+    replacements = _shared_buckets(materialize(needed, "needed-buckets"))
+    return shared.where(F.col("size") <= slice_rows).unionByName(replacements)
+
+
+def _bucket_members(nodes: DataFrame) -> DataFrame:
+    return nodes.select("node", F.explode("bands").alias("bucket"))
+
+
+def _shared_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets that hold several, with the bucket's `size` and `lowest` node."""
     buckets = (
         members.groupBy("bucket")
         .agg(F.min("node").alias("lowest"), F.count("*").alias("size"))

@@ -66,6 +66,42 @@ def test_a_sliced_group_of_near_copies_is_linked_through_its_hub_alone(spark, mo
     assert_rows(found.groupBy("component_id").count(), [(0, 401)])
 
 
+def test_documents_that_only_share_boilerplate_hardly_meet(spark, monkeypatch):
+    find_buckets, meetings = near_duplicates.candidate_buckets, []
+
+    def counting(nodes, texts, scheme, slice_rows):
+        for largest_bucket in (10_000, slice_rows):
+            buckets = find_buckets(nodes, texts, scheme, largest_bucket)
+            meetings.append(buckets.selectExpr("sum(size - 1)").first()[0])
+        return buckets
+
+    monkeypatch.setattr(near_duplicates, "candidate_buckets", counting)
+    rows = [(n, f"{prose(100, 'boilerplate')} {prose(100, n)}") for n in range(3_000)]
+    copies = [(n + 3_000, edited(text, 4, n)) for n, text in rows[:20]]
+    found = near_duplicate_groups(documents(spark, rows + copies), slice_shingles=20_000)
+    assert_rows(
+        found.where("NOT kept").select("doc_id", "component_id"),
+        [(n, n - 3_000) for n, _ in copies],
+    )
+    banded_once, banded_twice = meetings
+    # A copy and its original rightly meet each other in some sixty buckets.
+    assert banded_twice < len(rows) + 2 * 60 * len(copies) < banded_once / 25
+
+
+def test_a_pair_at_the_threshold_shares_more_than_the_spare_bands():
+    scheme = minhash.Scheme(1, 80, 1e-6)
+    texts = [
+        " ".join(f"{pair}-{n}" for n in range(start, start + 90))
+        for pair in range(1_000)
+        for start in (0, 10)
+    ]
+    batches = scheme.reband([pa.record_batch({"node": range(len(texts)), "text": texts})])
+    bands = np.array(pa.Table.from_batches(batches)["bands"].to_pylist())
+    shared = (bands[::2] == bands[1::2]).sum(axis=1)
+    assert shared.min() > scheme.n_spare_bands > 0
+    assert shared.mean() / bands.shape[1] == pytest.approx(0.8**scheme.band_rows, abs=0.01)
+
+
 def test_awkward_rows_and_the_exact_threshold(spark):
     words = [f"w{n}" for n in range(14)]
     rows = awkward_rows() + [
