@@ -34,25 +34,6 @@ LEGAL_WORDS = {
     "under": r"(?:released|distributed|published|available|provided|modify\W+it)\W+under",
 }
 
-# Equivalent wordings, applied in this order.
-REWORDINGS = (
-    (r"licenc", "licens"),
-    (r"\b(?:the|an?) ", ""),
-    (r"\b(?:released|distributed|published|available|provided) under\b", "licensed under"),
-    (r"\bunder terms (?:and conditions )?of\b", "under"),
-    (r"\bspdx license identifier\b|^ ?license\b", "licensed under"),
-    (r"\b(?:gnu )?affero general public license\b", "agpl"),
-    (r"\b(?:gnu )?(?:lesser|library) general public license\b", "lgpl"),
-    (r"\b(?:gnu )?general public license\b", "gpl"),
-    (r"\bgnu (?=[al]?gpl)| as published by free software foundation(?: either)?", ""),
-    (r"(?:(?<=gpl)| )(?:version |v ?)(?=\d)", " "),
-    (r"\bcreative commons\b", "cc"),
-    (r"\bcc attribution\b", "cc by"),
-    (r"\bnon ?commercial\b", "nc"),
-    (r"\bshare ?alike\b", "sa"),
-    (r"\bno ?deriv(?:ative)?s\b", "nd"),
-)
-
 _GRANT = r"(?<!not )(?<!never )(?<!n t )(?<!no longer )\b(?:licensed|modify it) under "
 _GNU = {"AGPL": ("3.0",), "LGPL": ("2.0", "2.1", "3.0"), "GPL": ("2.0", "3.0")}
 _CC_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
@@ -98,6 +79,30 @@ def _named_licenses() -> list[tuple[str, str, str]]:
     return named
 
 
+_ANY_NAME = rf"(?:{'|'.join(pattern for _, _, pattern in _named_licenses())})\b"
+
+# Equivalent wordings, applied in this order.
+REWORDINGS = (
+    (r"licenc", "licens"),
+    (r"\b(?:the|an?) ", ""),
+    (r"\b(?:released|distributed|published|available|provided) under\b", "licensed under"),
+    (r"\bunder terms (?:and conditions )?of\b", "under"),
+    (r"\bspdx license identifier\b|^ ?license\b", "licensed under"),
+    (r"\b(?:gnu )?affero general public license\b", "agpl"),
+    (r"\b(?:gnu )?(?:lesser|library) general public license\b", "lgpl"),
+    (r"\b(?:gnu )?general public license\b", "gpl"),
+    (r"\bgnu (?=[al]?gpl)| as published by free software foundation(?: either)?", ""),
+    (r"(?:(?<=gpl)| )(?:version |v ?)(?=\d)", " "),
+    (r"\bcreative commons\b", "cc"),
+    (r"\bcc attribution\b", "cc by"),
+    (r"\bnon ?commercial\b", "nc"),
+    (r"\bshare ?alike\b", "sa"),
+    (r"\bno ?deriv(?:ative)?s\b", "nd"),
+    (r"\bunder (?:either (?:of )?|both )", "under "),
+    # A grant that lists several licences is said again before each of them.
+    (rf" (?:(?:and|or|under) ){{1,3}}(?={_ANY_NAME})(?<={_GRANT}.{{1,120}})", " licensed under "),
+)
+
 # The telling words of each sentence of the standard licence texts and notices.
 SENTENCES = {
     "copyright": r"\bcopyright (?:c |copyright )?\d{4}\b",

@@ -37,7 +37,8 @@ def scan_licenses(
     knows; such a sentence also breaks a rule's sequence. `licenses` are distinct, strictest first
     and then by name. `license` is the first of them and `usage` says what it allows. Without one,
     `usage` is `unknown` if there is legal text and otherwise `none`, as for a null or empty text.
-    Whole texts are read. Every row gives one row, repeated or without an id.
+    Licences joined by "and" or "or" all count, so the strictest of a choice decides too. Whole
+    texts are read. Every row gives one row, repeated or without an id.
     """
     undefined = {name for rule in rules for name in rule.sentences} - set(sentences)
     if undefined:

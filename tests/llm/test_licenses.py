@@ -41,6 +41,11 @@ NOTICES = [
     ("Licensed under MIT. Art licensed under CC BY-NC.", ["CC-BY-NC", "MIT"], "noncommercial"),
     ("Licensed under MIT. Released under the MIT licence.", ["MIT"], "permissive"),
     ("This file is not licensed under the MIT License.", [], "unknown"),
+    ("SPDX-License-Identifier: MIT AND GPL-2.0", ["GPL-2.0", "MIT"], "copyleft"),
+    ("SPDX-License-Identifier: GPL-2.0-or-later OR MIT", ["GPL-2.0-or-later", "MIT"], "copyleft"),
+    ("Dual-licensed under either ISC or the MIT License.", ["ISC", "MIT"], "permissive"),
+    ("Released under MIT and/or ISC or under the GPL.", ["GPL", "ISC", "MIT"], "copyleft"),
+    ("It is not licensed under MIT or the GPL.", [], "unknown"),
     ("A driving licence is needed.", [], "unknown"),
     ("Sie kam mit dem Zug, right under the bridge.", [], "none"),
     (MIT, ["MIT"], "permissive"),
