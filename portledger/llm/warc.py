@@ -1,7 +1,8 @@
 """Write pages to WARC 1.1 archives and read archives as a table of chunks.
 
-Payloads travel in both directions as rows of a record and a chunk number. Neither the writer nor
-the reader ever holds a whole record, so a payload may be far larger than a task's memory.
+Payloads travel in both directions as rows of a record and a chunk number. The writer cuts each
+page's html into chunks and compresses them one by one. The reader never holds a whole record, so
+an archived payload may be far larger than a task's memory.
 """
 
 import base64
@@ -86,7 +87,7 @@ def write_archives(
     last_chunk = (F.greatest(F.octet_length("payload") - 1, F.lit(0)) / chunk_bytes).cast("int")
     head = F.struct("page_id", "url", "n_bytes", "digest", "original")
     chunks = (
-        lookup_join(records, originals, _CONTENT_KEY, "left", spread_by="page_id")
+        lookup_join(records, originals, _CONTENT_KEY, "left", "page_id", counted_by="n_rows")
         .withColumn("payload", F.when(revisit, F.lit(b"")).otherwise(F.col("payload")))
         .withColumn("chunk_no", F.explode(F.sequence(F.lit(0), last_chunk)))
         .select(
@@ -142,17 +143,18 @@ def summarise_records(chunks: DataFrame) -> DataFrame:
 
 
 def _originals(records: DataFrame) -> DataFrame:
-    """For each payload of several pages, the `original` that the others refer to."""
+    """For each payload of several pages, its `n_rows` and the `original` that they refer to."""
     pages = records.groupBy(*_CONTENT_KEY, "page_id").agg(
         F.max("url").alias("url"), F.count("*").alias("n_rows")
     )
     # Record ids must be unique, so none is set aside for a page that has several rows.
     record_id = F.when(F.col("last.n_rows") == 1, F.expr("uuid()")).alias("record_id")
+    original = F.struct("last.page_id", "last.url", record_id).alias("original")
     return (
         pages.groupBy(*_CONTENT_KEY)
-        .agg(F.max(F.struct("page_id", "url", "n_rows")).alias("last"), F.count("*").alias("n"))
-        .where(F.col("n") > 1)
-        .select(*_CONTENT_KEY, F.struct("last.page_id", "last.url", record_id).alias("original"))
+        .agg(F.max(F.struct("page_id", "url", "n_rows")).alias("last"), F.sum("n_rows").alias("n"))
+        .where(F.col("n") > F.col("last.n_rows"))
+        .select(*_CONTENT_KEY, F.col("n").alias("n_rows"), original)
     )
 
 
