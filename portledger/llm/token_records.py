@@ -30,6 +30,8 @@ _LENGTH_BYTES, _CHECKSUM_BYTES = 8, 4
 _PAYLOAD_HEAD = "<q?B"
 _PAYLOAD_HEAD_BYTES = struct.calcsize(_PAYLOAD_HEAD)
 _INDEX_ENTRY = np.dtype([("offset", "<i8"), ("size", "<i8"), ("tokens_before", "<i8")])
+# Shard bounds are sampled keys. This much text keeps them small and still splits a common id.
+_BOUND_CHARS = 256
 # Added to a rotated checksum, so that data which holds checksums is itself checked well.
 _MASK_DELTA = 0xA282EAD8
 
@@ -40,8 +42,9 @@ def write_token_records(
     """Write one record for each row, its text's ids and then `end_id`, to a new folder.
 
     Shards hold consecutive ranges of ascending `doc_id`; Spark picks their number unless
-    `n_shards` is given. Null ids come first and equal ids go by their text. A null or empty text
-    gives `end_id` alone, a long one stays one record, and no rows give no shards.
+    `n_shards` is given. Null ids come first, and equal ids go by their text and may span shards.
+    A null or empty text gives `end_id` alone, a long one stays one record, and no rows give no
+    shards.
     """
     encoder = Encoder(tokenizer_path, end_id)
     stored_type = np.dtype("<u2") if encoder.largest_id < 1 << 16 else ID_TYPE
@@ -52,9 +55,10 @@ def write_token_records(
         if (first := next(encoded, None)) is not None:
             yield _write_shard(folder, stored_type, chain([first], encoded))
 
+    bounds = ["doc_id", F.substring("text", 1, _BOUND_CHARS)]
     written = (
         id_and_text(docs)
-        .repartitionByRange(*([n_shards] if n_shards else []), "doc_id")
+        .repartitionByRange(*([n_shards] if n_shards else []), *bounds)
         .sortWithinPartitions("doc_id", "text")
         .mapInArrow(write, "shard bigint, name string, n_records bigint, n_tokens bigint")
     )

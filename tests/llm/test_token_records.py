@@ -9,6 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from portledger.llm.crc32c import crc32c
+from portledger.llm.shards import read_manifest
 from portledger.llm.token_records import read_token_records, write_token_records
 from portledger.llm.tokenizing import tokenizer_file
 from tests.llm.corpora import awkward_rows, documents, prose
@@ -102,3 +103,10 @@ def test_no_rows_and_no_second_write(spark, tmp_path):
     assert read_token_records(spark, str(tmp_path)).isEmpty()
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         write_token_records(*arguments)
+
+
+def test_rows_without_an_id_are_spread_over_the_shards(spark, tmp_path):
+    docs = documents(spark, [(None, prose(20, n)) for n in range(400)])
+    write_token_records(docs, str(tmp_path), tokenizer_file(TOKENIZER), 1, n_shards=4)
+    sizes = [shard.n_records for shard in read_manifest(spark, str(tmp_path)).collect()]
+    assert sum(sizes) == 400 and max(sizes) < 150
