@@ -31,7 +31,7 @@ _PAYLOAD_HEAD = "<q?B"
 _PAYLOAD_HEAD_BYTES = struct.calcsize(_PAYLOAD_HEAD)
 _INDEX_ENTRY = np.dtype([("offset", "<i8"), ("size", "<i8"), ("tokens_before", "<i8")])
 # Shard bounds are sampled keys. This much text keeps them small and still splits a common id.
-_BOUND_CHARS = 256
+_BOUND_CHARS = 32
 # Added to a rotated checksum, so that data which holds checksums is itself checked well.
 _MASK_DELTA = 0xA282EAD8
 
