@@ -30,17 +30,21 @@ def resolve_companies(
     spellings = materialize(with_ids(spellings.withColumn("key", key), "node"), "spellings")
 
     keyed = spellings.where(F.col("key") != "")
-    keys = measure(keyed.groupBy("key").agg(F.min("node").alias("dst")), "name-keys")
-    same_key = lookup_join(keyed, keys, ["key"], spread_by="node").select("node", "dst")
+    keys = keyed.groupBy("key").agg(F.min("node").alias("dst"), F.count("*").alias("size"))
+    keys = measure(keys, "name-keys")
+    same_key = lookup_join(keyed, keys, ["key"], spread_by="node", counted_by="size")
     one_edit = _one_edit_links(keys.rows.where(F.length("key") >= min_length))
-    members = with_component(spellings, same_key.toDF("src", "dst").unionByName(one_edit))
+    links = same_key.select(F.col("node").alias("src"), "dst").unionByName(one_edit)
+    members = with_component(spellings, links)
 
     companies = members.groupBy("component").agg(
         leader(name, "n_lines")["name"].alias("company"),
         F.count("*").alias("n_spellings"),
         F.sum("fob_usd").cast("double").alias("company_fob_usd"),
     )
-    named = lookup_join(members, companies, ["component"], spread_by="node")
+    named = lookup_join(
+        members, companies, ["component"], spread_by="node", counted_by="n_spellings"
+    )
     return named.select(name, "fob_usd", "company", "n_spellings", "company_fob_usd")
 
 

@@ -39,8 +39,9 @@ def merge_exports(primary: DataFrame, secondary: DataFrame) -> DataFrame:
     of an earlier merge, whose `origin` is kept; merging the same secondary again adds nothing.
     """
     copies = count_copies(primary, secondary)
-    short = copies.where(F.col("n_secondary") > F.col("n_primary")).drop("n_secondary")
-    candidates = lookup_join(secondary.withColumns(line_key()), short, LINE_KEY)
+    short = copies.where(F.col("n_secondary") > F.col("n_primary"))
+    keyed = secondary.withColumns(line_key())
+    candidates = lookup_join(keyed, short, LINE_KEY, counted_by="n_secondary")
     numbered = number_rows(materialize(candidates, "surplus"), ["row_id"], "copy", by=LINE_KEY)
     added = numbered.where(F.col("copy") > F.col("n_primary"))
 
