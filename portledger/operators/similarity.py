@@ -5,14 +5,21 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from portledger.operators.joins import lookup_join
+from portledger.operators.cell_search import (
+    BITMAP_WORDS,
+    FIRST_REACH,
+    MATCH_SCHEMA,
+    WIDENING,
+    search_cell,
+)
+from portledger.operators.joins import lookup_join, piece_count
 from portledger.session import shuffle_partitions
-from portledger.workspace import materialize, measure
+from portledger.workspace import SizedTable, materialize, measure
 
-_BITMAP_WORDS = ("bits_0", "bits_1", "bits_2", "bits_3")
-# A name first meets about this many of each bucket; if still open, this many times more.
-_FIRST_REACH = 4
-_WIDENING = 64
+# Cells are planned for this many rows, and none beyond the limit is given to one task.
+_CELL_ROWS = 1 << 15
+_CELL_LIMIT = 1 << 18
+_CELLS_PER_TASK = 8
 # The seekers of a large bucket are joined in tiles of this many, to spread it over tasks.
 _TILE = 4096
 
@@ -24,19 +31,22 @@ def better_spellings(names: DataFrame, threshold: float = 0.8) -> DataFrame:
     spelling. Returns `name`, `weight`, `similar_to` and the exact `similarity`. No row is false
     and none is missing.
 
-    A bucket's names are offered in ever wider waves, and each name stops seeking at its first wave
-    with a match, so a crowd of near copies is settled at once.
+    Names meet in the buckets of `rare_pair_buckets`. Buckets with the same first trigram share a
+    cell, so a name is shuffled once per rare trigram and not once per pair of them. A bucket's
+    names are offered in ever wider waves, and each name stops seeking at its first wave with a
+    match, so a crowd of near copies is settled at once. The names of cells that are too large for
+    one task go through the same waves as joins.
     """
-    seeking, offered = rare_pair_buckets(names, threshold)
-    tried, reach, matches = 0, _FIRST_REACH, []
-    while True:
-        wave = offered.where(F.col("place").between(tried, reach - 1))
-        matches.append(materialize(_match(seeking, wave, threshold), "matches"))
-        unsettled = seeking.where(F.col("size") > reach).join(matches[-1], "name", "left_anti")
-        unsettled = measure(unsettled, "unmatched")
-        if not unsettled.n_rows:
-            return reduce(DataFrame.unionByName, matches)
-        seeking, tried, reach = unsettled.rows, reach, reach * _WIDENING
+    leads = _leads(names, threshold)
+    n_cells = max(piece_count(names.sparkSession), leads.n_rows // _CELL_ROWS)
+    cells = _deal(leads.rows, n_cells)
+    crowded = _oversized(cells, "cell", _CELL_LIMIT)
+    bounded = cells.join(F.broadcast(crowded.rows), "cell", "left_anti")
+    matches = materialize(_search_cells(bounded, n_cells, threshold), "matches")
+    if not crowded.n_rows:
+        return matches
+    crowd = cells.join(F.broadcast(crowded.rows), "cell", "left_semi").select("name", "weight")
+    return _search_crowd(crowd.distinct(), matches, threshold)
 
 
 def rare_pair_buckets(names: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
@@ -46,64 +56,137 @@ def rare_pair_buckets(names: DataFrame, threshold: float) -> tuple[DataFrame, Da
     of both, and among even fewer, the `rarest`, of the shorter one. Names that only share a
     template never meet, since its trigrams are their commonest.
     """
-
-    def n_leading(missing_share: float) -> Column:
-        return F.floor(F.round(F.col("n_trigrams") * missing_share, 9)).cast("int") + 2
-
-    # Each name ends in one more trigram that all share, so that even the shortest has a pair.
-    shared_by_all = F.expr("struct(2L AS size, 0L AS hash)")
-    leading = F.slice(F.array_append("trigrams", shared_by_all), 1, n_leading(1 - threshold))
-    pairs = (
-        materialize(_by_rarity(names).withColumn("trigrams", leading), "rare-trigrams")
-        .select("*", F.posexplode("trigrams").alias("position", "second"))
-        .withColumn("first", F.explode(F.slice("trigrams", 1, F.col("position"))))
-        .where(F.col("first.size") > 1)
-        .withColumn("bucket", F.xxhash64("first.hash", "second.hash"))
-        .withColumn("rarest", F.col("position") < n_leading((1 - threshold) / (1 + threshold)))
-        .drop("trigrams", "position", "first", "second")
-    )
+    pairs = _with_pairs(_leads(names, threshold).rows).select("*", F.inline("pairs")).drop("pairs")
     sizes = pairs.groupBy("bucket").agg(F.count("*").alias("size"), F.max("rarest").alias("useful"))
     sizes = sizes.where(F.col("useful") & (F.col("size") > 1)).drop("useful")
     members = lookup_join(pairs, sizes, ["bucket"], spread_by="name", counted_by="size")
-    place = F.pmod(F.xxhash64("name", "bucket"), "size")
-    members = materialize(members.withColumn("place", place), "buckets")
+    members = members.withColumn("place", F.pmod("draw", "size")).drop("draw")
+    members = materialize(members, "buckets")
     partners = F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("rarest"))))
     bucket = {"bucket": F.xxhash64("bucket", "rarest")}
     return members.withColumn("rarest", partners).withColumns(bucket), members.withColumns(bucket)
 
 
+def _leads(names: DataFrame, threshold: float) -> SizedTable:
+    """Each name once per rare trigram that it shares, the `first`, with the `seconds` after it."""
+
+    def as_second(trigram: Column, position: Column) -> Column:
+        rarest = position < F.col("n_rarest")
+        return F.struct(trigram["hash"].alias("hash"), rarest.alias("rarest"))
+
+    # Each name ends in one more trigram that all share, so that even the shortest has a pair.
+    shared_by_all = F.expr("struct(2L AS size, 0L AS hash)")
+    leading = F.slice(F.array_append("trigrams", shared_by_all), 1, _n_leading(1 - threshold))
+    n_firsts = F.size("trigrams") - 1
+    rare = _by_rarity(names).withColumn("trigrams", leading)
+    rare = measure(rare, "rare-trigrams", most_firsts=F.max(n_firsts))
+    leads = (
+        rare.rows.withColumn("n_rarest", _n_leading((1 - threshold) / (1 + threshold)))
+        .withColumn("seconds", F.transform("trigrams", as_second))
+        .select("*", F.posexplode(F.slice("trigrams", 1, n_firsts)).alias("position", "first"))
+        .where(F.col("first.size") > 1)
+        .withColumn("first", F.col("first.hash"))
+        .withColumn("seconds", F.slice("seconds", F.col("position") + 2, F.size("seconds")))
+        .drop("trigrams", "position", "n_rarest")
+    )
+    return rare.derive(leads, growth=rare.statistics["most_firsts"] or 0)
+
+
+def _with_pairs(leads: DataFrame) -> DataFrame:
+    """Turn `first` and `seconds` into `pairs`, each a `bucket`, `rarest` and a `draw` of places."""
+
+    def pair(second: Column) -> Column:
+        bucket = F.xxhash64("first", second["hash"])
+        draw = F.xxhash64("name", bucket).alias("draw")
+        return F.struct(bucket.alias("bucket"), second["rarest"].alias("rarest"), draw)
+
+    return leads.withColumn("pairs", F.transform("seconds", pair)).drop("first", "seconds")
+
+
 def _by_rarity(names: DataFrame) -> DataFrame:
     """Each name that has `trigrams`, rarest first, with their number and their bitmap."""
-    uses = names.select("name", "weight", F.explode(_trigrams(F.col("name"))).alias("hash"))
-    uses = materialize(uses.withColumn("hash", F.xxhash64("hash")), "trigrams")
+    names = materialize(names.select("name", F.col("weight").cast("bigint")), "names")
+    # Dealt before they are taken apart, so that a name's trigrams need no shuffle to meet again.
+    # A fixed count, because the work per name is far more than its few bytes suggest to Spark.
+    uses = (
+        names.repartition(shuffle_partitions(names.sparkSession), "name")
+        .withColumn("hash", F.explode(_trigrams(F.col("name"))))
+        .withColumn("hash", F.xxhash64("hash"))
+    )
     sizes = uses.groupBy("hash").agg(F.count("*").alias("size"))
     bitmap = (
         F.expr(f"bit_xor(shiftleft(1L, int(shiftright(hash, {6 * index}) & 63)))").alias(word)
-        for index, word in enumerate(_BITMAP_WORDS)
+        for index, word in enumerate(BITMAP_WORDS)
     )
     in_order = F.sort_array(F.collect_list(F.struct("size", "hash"))).alias("trigrams")
     return (
         lookup_join(uses, sizes, ["hash"], spread_by="name", counted_by="size")
-        # A fixed count, because the work per name is far more than its few bytes suggest to Spark.
-        .repartition(shuffle_partitions(names.sparkSession), "name")
-        .groupBy("name", F.col("weight").cast("bigint").alias("weight"))
+        .groupBy("name", "weight")
         .agg(in_order, F.count("*").alias("n_trigrams"), *bitmap)
     )
 
 
+def _deal(leads: DataFrame, n_cells: int) -> DataFrame:
+    """Give each lead the `cell` of its first trigram. A common one is split up by the seconds."""
+
+    def cell_of(second: Column) -> Column:
+        return F.pmod(F.xxhash64("first", F.pmod(second["hash"], _n_parts())), F.lit(n_cells))
+
+    common = F.broadcast(_oversized(leads, "first", _CELL_ROWS).rows)
+    is_split, seconds = F.col("n_parts").isNotNull(), F.col("seconds")
+    cells = F.when(is_split, F.array_distinct(F.transform(seconds, cell_of)))
+    in_cell = F.when(is_split, F.filter(seconds, lambda second: cell_of(second) == F.col("cell")))
+    return (
+        leads.join(common, "first", "left")
+        .withColumn("cell", F.explode(cells.otherwise(F.array(cell_of(seconds[0])))))
+        .withColumn("seconds", in_cell.otherwise(seconds))
+        .drop("n_parts")
+    )
+
+
+def _search_cells(cells: DataFrame, n_cells: int, threshold: float) -> DataFrame:
+    """Of each name's matches in all its cells, the most promising one of the earliest wave."""
+    match = F.struct(-F.col("wave"), "upper_bound", "other_weight", "similar_to", "similarity")
+    return (
+        _with_pairs(cells.repartition(n_cells // _CELLS_PER_TASK, "cell"))
+        .groupBy("cell")
+        .applyInArrow(lambda cell: search_cell(cell, threshold), MATCH_SCHEMA)
+        .groupBy("name", "weight")
+        .agg(F.max(match).alias("match"))
+        .select("name", "weight", "match.similar_to", "match.similarity")
+    )
+
+
+def _search_crowd(crowd: DataFrame, settled: DataFrame, threshold: float) -> DataFrame:
+    """The `settled` matches, and for the other names of the crowd their matches within it."""
+    seeking, offered = rare_pair_buckets(crowd, threshold)
+    seeking = seeking.join(settled, "name", "left_anti")
+    tried, reach, matches = 0, FIRST_REACH, [settled]
+    while True:
+        wave = offered.where(F.col("place").between(tried, reach - 1))
+        matches.append(materialize(_match(seeking, wave, threshold), "matches"))
+        unsettled = seeking.where(F.col("size") > reach).join(matches[-1], "name", "left_anti")
+        unsettled = measure(unsettled, "unmatched")
+        if not unsettled.n_rows:
+            return reduce(DataFrame.unionByName, matches)
+        seeking, tried, reach = unsettled.rows, reach, reach * WIDENING
+
+
 def _match(seeking: DataFrame, offered: DataFrame, threshold: float) -> DataFrame:
     """One wave. A bitmap test in the join discards dissimilar names before they become rows."""
-    shown = ("name", "weight", "n_trigrams", *_BITMAP_WORDS)
-    others = offered.select(
+    shown = ("name", "weight", "n_trigrams", *BITMAP_WORDS)
+    # Offers are copied once per tile, so only the names that are still seeking count for tiles.
+    tiled = F.broadcast(_oversized(seeking.where(F.col("size") > _TILE), "bucket", _TILE).rows)
+    others = offered.join(tiled, "bucket", "left").select(
         "bucket",
-        F.explode(F.sequence(F.lit(0), F.floor(F.col("size") / _TILE))).alias("tile"),
+        F.explode(F.sequence(F.lit(0), _n_parts() - 1)).alias("tile"),
         *(F.col(name).alias(f"other_{name}") for name in shown),
     )
     heavier = F.col("other_weight") - F.col("weight")
     ranks_before = (heavier > 0) | ((heavier == 0) & (F.col("other_name") < F.col("name")))
     # Each trigram flips one bit per word, so differing bits never outnumber differing trigrams.
     differing_bits = F.greatest(
-        *(F.bit_count(F.col(word).bitwiseXOR(F.col(f"other_{word}"))) for word in _BITMAP_WORDS)
+        *(F.bit_count(F.col(word).bitwiseXOR(F.col(f"other_{word}"))) for word in BITMAP_WORDS)
     )
     sizes = F.col("n_trigrams") + F.col("other_n_trigrams")
     upper_bound = (sizes - differing_bits) / (sizes + differing_bits)
@@ -112,7 +195,8 @@ def _match(seeking: DataFrame, offered: DataFrame, threshold: float) -> DataFram
         F.struct(upper_bound, "other_weight", "other_name", "other_n_trigrams")
     )
     return (
-        seeking.withColumn("tile", F.floor(F.col("place") / _TILE))
+        seeking.join(tiled, "bucket", "left")
+        .withColumn("tile", F.pmod("place", _n_parts()))
         .join(others, ["bucket", "tile"])
         .where((upper_bound >= threshold) & ranks_before)
         .groupBy("name", "weight")
@@ -137,5 +221,19 @@ def _first_similar(threshold: float) -> Column:
     return F.aggregate("candidates", nothing, check_next)
 
 
+def _oversized(rows: DataFrame, key: str, limit: int) -> SizedTable:
+    """Each `key` with more than `limit` rows, and into how many parts of that size they go."""
+    parts = rows.groupBy(key).agg(F.ceil(F.count("*") / limit).alias("n_parts"))
+    return measure(parts.where(F.col("n_parts") > 1), "oversized")
+
+
+def _n_parts() -> Column:
+    return F.coalesce("n_parts", F.lit(1))
+
+
+def _n_leading(missing_share: float) -> Column:
+    return F.floor(F.round(F.col("n_trigrams") * missing_share, 9)).cast("int") + 2
+
+
 def _trigrams(name: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(name, F.lit("(?s)(?=(...))."), 1))

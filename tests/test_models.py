@@ -7,11 +7,14 @@ from collections import Counter, defaultdict
 from statistics import median
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from portledger import workspace
 from portledger.functions.products import ProductRule
 from portledger.models import families, forecast, imputation, names, queries, segments
+from portledger.operators.cell_search import search_cell
 from portledger.operators.similarity import better_spellings, rare_pair_buckets
 from portledger.report.enrichment import enrich
 from portledger.report.queries import enrich as enriched_lines
@@ -95,6 +98,38 @@ def test_names_that_only_share_a_template_are_seldom_compared(spark):
     assert seeking.join(offered.select("bucket"), "bucket").count() < 50 * 4_000
 
 
+def test_the_search_stores_rows_per_name_and_not_per_trigram(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path))
+    draw = random.Random(3)
+    weights = {f"AGUA CARBONATADA CON ALCOHOL LOTE {draw.randrange(10**7)}": 1 for _ in range(600)}
+    crowd = spark.createDataFrame(list(weights.items()), "name string, weight bigint")
+    assert_sound_suggestions(better_spellings(crowd).collect(), weights)
+    stored = sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("part-*.parquet"))
+    assert len(weights) <= stored < 6 * len(weights)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_no_match_is_lost_in_cells_that_are_split_or_too_large_for_a_task(spark, monkeypatch):
+    def search_if_bounded(cell, threshold):
+        if cell.num_rows > 80:
+            raise MemoryError(f"a cell of {cell.num_rows} rows went to one task")
+        return search_cell(cell, threshold)
+
+    small = {"_CELL_ROWS": 40, "_CELL_LIMIT": 80, "_TILE": 16, "search_cell": search_if_bounded}
+    for name, value in small.items():
+        monkeypatch.setattr(f"portledger.operators.similarity.{name}", value)
+    monkeypatch.setattr("portledger.operators.cell_search._PAIRS_PER_BATCH", 8)
+    draw = random.Random(4)
+    endings = ["".join(draw.choices("ABCÑÉ", k=draw.randint(4, 11))) for _ in range(200)]
+    spellings = [
+        *(f"BEBIDA DE PRUEBA CON UN NOMBRE LARGO {ending}" for ending in endings),
+        *(f"AGUA CARBONATADA CON ALCOHOL LOTE {lot}" for lot in range(300)),
+    ]
+    weights = {name: draw.randint(1, 3) for name in spellings}
+    crowd = spark.createDataFrame(list(weights.items()), "name string, weight bigint")
+    assert_sound_suggestions(better_spellings(crowd).collect(), weights)
+
+
 def test_company_names_are_linked_by_single_edits_only(spark):
     companies = [
         ["ABCDEFGHIJ", "abcdefghij", "ABCDEFGHIJK", "XBCDEFGHIJK", "XBCDEFGHJK"],
