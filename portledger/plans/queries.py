@@ -9,6 +9,7 @@ from portledger.plans.line_table import load_lines
 from portledger.plans.revisions import DeclarationTable, MonthlyLayer, apply_updates
 from portledger.report.editions import Editions
 from portledger.report.enrichment import enrich
+from portledger.report.publishing import GZIP
 from portledger.sources.archive import as_archived, restore_workbooks
 from portledger.sources.tables import instalments, read_deliveries, read_table
 from portledger.workspace import new_folder
@@ -18,7 +19,8 @@ def workbook_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived workbooks, publish their JSON report and return the run summary."""
     folder = new_folder(spark, "workbook-refresh")
     inbox = restore_workbooks(read_table(spark, data_dir, "customs_workbooks"), f"{folder}/inbox")
-    return refresh.refresh_from_workbooks(spark, inbox, f"{folder}/report", allow_empty=True)
+    output = f"{folder}/report"
+    return refresh.refresh_from_workbooks(spark, inbox, output, allow_empty=True, compression=GZIP)
 
 
 def workbook_lines_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,7 @@ def refresh_from_workbooks(
     period: Period = REPORTING_PERIOD,
     sheet: str = DATA_SHEET,
     allow_empty: bool = False,
+    compression: str = publishing.PLAIN,
 ) -> DataFrame:
     """Publish the JSON report of the workbooks at `primary`; returns a one-row run summary.
 
@@ -41,6 +42,7 @@ def refresh_from_workbooks(
     `report.json`, `facts`, `summary`, and under `quarantine` the bad `files` and `rows` with their
     reasons. A `secondary` export repeats part of the primary, so it is accepted but never read.
     If no workbook can be loaded, the earlier report is left alone unless `allow_empty` is set.
+    `compression` applies to the files in `facts`.
     """
     _note_unread(secondary)
     scan = scan_workbooks(read_files(spark, primary), sheet)
@@ -53,7 +55,7 @@ def refresh_from_workbooks(
             lambda: replace_table(scan.skipped, f"{output}/quarantine/files"),
             lambda: replace_table(conform.refused_rows(scan.rows), f"{output}/quarantine/rows"),
         )
-        publishing.write_report(enrich(lines), output, period)
+        publishing.write_report(enrich(lines), output, period, compression)
 
         def published(figure: str, kind: str) -> Column:
             return F.variant_get("document", f"$.meta.{figure}", kind).alias(figure)

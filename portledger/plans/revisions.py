@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from portledger import filesystem
 from portledger.functions.measures import as_doubles, filled, totals
-from portledger.operators.joins import lookup_join
+from portledger.operators.joins import anti_join, lookup_join
 from portledger.report.enrichment import with_labels
 from portledger.report.layers import tally
 from portledger.schema import EXPORT_FIELDS, empty_frame, require_columns
@@ -42,10 +42,14 @@ def newest_lines(updates: DataFrame, newest: SizedTable) -> DataFrame:
 
 
 def apply_updates(lines: DataFrame, updates: DataFrame) -> DataFrame:
-    """An export's lines with each re-sent declaration in its newest version, without storing."""
+    """An export's lines with each re-sent declaration in its newest version.
+
+    The bulk of the lines, which no update touches, is read where it lies. The rest is joined once
+    and stored, so reading the result shuffles nothing.
+    """
     newest = newest_exports(updates)
-    kept = lookup_join(lines, newest, ["nro_doc"], "left_anti")
-    return kept.unionByName(newest_lines(updates, newest).select(*lines.columns))
+    resent = materialize(newest_lines(updates, newest).select(*lines.columns), "resent-lines")
+    return anti_join(lines, newest, ["nro_doc"]).unionByName(resent)
 
 
 @dataclass(frozen=True)

@@ -18,10 +18,12 @@ class Editions:
     """Each edition is a report in a folder of its own that is never written again.
 
     The current one is the newest that is complete, so a stopped run changes nothing for readers.
+    Every edition holds all the fact records, so they are gzipped unless `compression` says not to.
     """
 
     spark: SparkSession
     path: str
+    compression: str = publishing.GZIP
 
     def folder(self, number: int) -> str:
         """Where an edition's document and facts are."""
@@ -36,7 +38,7 @@ class Editions:
     def publish(self, enriched: DataFrame, period: Period = REPORTING_PERIOD) -> int:
         """Publish the report of these lines as the next edition and return its number."""
         number = max(self._started(), default=0) + 1
-        publishing.publish_report(enriched, self.folder(number), period)
+        publishing.publish_report(enriched, self.folder(number), period, self.compression)
         return number
 
     def compare(self, earlier: int, later: int) -> DataFrame:

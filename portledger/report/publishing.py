@@ -1,7 +1,8 @@
 """The report as JSON: one small document of summary layers, with the fact records beside it.
 
 The summary is sized by the calendar and the top-k cuts, so it can be a single file. The facts
-grow with the data and are written in parallel as JSON lines.
+grow with the data and are written in parallel as JSON lines. Every line spells out its field names,
+so as plain text they take about ten times the room of the table that they come from.
 """
 
 from collections.abc import Iterator, Mapping
@@ -21,6 +22,8 @@ DOCUMENT_FILE = "report.json"
 FACTS_FOLDER = "facts"
 STATUS_FILE = "_STATUS"
 _COMPLETE = "complete\n"
+# Values for `compression`, which may be any codec that Spark has for text files.
+PLAIN, GZIP = "none", "gzip"
 
 # The field names under which the dashboard expects the summary layers' key columns.
 JSON_NAMES = {
@@ -45,9 +48,10 @@ def fact_record() -> Column:
     return F.to_json(F.struct(*FACT_FIELDS), _EXPLICIT_NULLS).alias("record")
 
 
-def write_fact_records(enriched: DataFrame, path: str) -> None:
+def write_fact_records(enriched: DataFrame, path: str, compression: str = PLAIN) -> None:
     """Replace the folder at `path` with one UTF-8 JSON line per fact."""
-    enriched.select(fact_record()).write.mode("overwrite").text(path)
+    writer = enriched.select(fact_record()).write.mode("overwrite")
+    writer.option("zlib.compress.level", "THREE").text(path, compression=compression)
 
 
 def export_fact_records(enriched: DataFrame, path: str) -> DataFrame:
@@ -82,19 +86,23 @@ def is_complete(spark: SparkSession, output: str) -> bool:
     return filesystem.read_text(spark, f"{output}/{STATUS_FILE}") == _COMPLETE
 
 
-def publish_report(enriched: DataFrame, output: str, period: Period = REPORTING_PERIOD) -> None:
+def publish_report(
+    enriched: DataFrame, output: str, period: Period = REPORTING_PERIOD, compression: str = PLAIN
+) -> None:
     """Replace the report in `output`, which is marked as incomplete until that is done."""
     with refreshing(enriched.sparkSession, output):
-        write_report(enriched, output, period)
+        write_report(enriched, output, period, compression)
 
 
-def write_report(enriched: DataFrame, output: str, period: Period) -> None:
-    """Replace `output/facts` and then, in one step, `output/report.json`."""
+def write_report(
+    enriched: DataFrame, output: str, period: Period, compression: str = PLAIN
+) -> None:
+    """Replace `output/facts`, with that `compression`, then in one step `output/report.json`."""
     spark = enriched.sparkSession
     document, _ = run_together(
         spark,
         lambda: summary_document(build_layers(enriched, period)).first()["document"],
-        lambda: write_fact_records(enriched, f"{output}/{FACTS_FOLDER}"),
+        lambda: write_fact_records(enriched, f"{output}/{FACTS_FOLDER}", compression),
     )
     filesystem.replace_text(spark, f"{output}/{DOCUMENT_FILE}", document + "\n")
 

@@ -90,5 +90,5 @@ def layer_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the JSON report; returns every value of the written summary document."""
     output = new_folder(spark, "report-bundle")
-    publishing.publish_report(enriched_lines(spark, data_dir), output)
+    publishing.publish_report(enriched_lines(spark, data_dir), output, compression=publishing.GZIP)
     return publishing.published_values(spark, output)

@@ -1,5 +1,7 @@
 """Republishing the report. The lines are made up."""
 
+import gzip
+
 import pytest
 
 from portledger.plans.queries import report_revision
@@ -43,6 +45,18 @@ def test_figures_and_ranks_that_move_enter_and_leave(spark, tmp_path):
     assert sum(row[:4] == ("meta", None, None, None) for row in moves) == 8
 
 
+def test_an_edition_holds_every_fact_record_in_a_fraction_of_the_room(spark, tmp_path):
+    def contents(folder):
+        return [path.read_bytes() for path in (tmp_path / folder / "facts").glob("part-*")]
+
+    lines = enrich(frame(spark, GOLDEN_LINES * 100))
+    publishing.write_fact_records(lines, f"{tmp_path}/plain/facts")
+    Editions(spark, str(tmp_path)).publish(lines)
+    plain, stored = b"".join(contents("plain")), b"".join(contents("edition-1"))
+    assert 5 * len(stored) < len(plain)
+    assert sorted(gzip.decompress(stored).splitlines()) == sorted(plain.splitlines())
+
+
 def test_a_stopped_edition_is_marked_and_never_becomes_current(spark, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError

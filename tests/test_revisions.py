@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from portledger.functions.tariffs import OTHER
+from portledger.operators import joins
 from portledger.plans.merge import merge_exports, write_merged
-from portledger.plans.revisions import DeclarationTable, MonthlyLayer
-from tests.support.compare import assert_rows
+from portledger.plans.revisions import DeclarationTable, MonthlyLayer, apply_updates
+from tests.support.compare import assert_rows, plan_of
 from tests.support.tables import frame
 
 
@@ -84,3 +85,23 @@ def test_one_declaration_reads_and_rewrites_one_part(spark, tmp_path):
     layer.apply(frame(spark, [line("7", 2, 5, export_no=1)], "customs_updates"))
     assert spark.read.parquet(f"{tmp_path}/lines/versions/batch=1").count() < 150
     assert_rows(layer.read().select("mes", "fob_usd"), [(1, 1_999), (2, 5)])
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_lines_that_no_update_touches_are_not_shuffled(spark, monkeypatch):
+    def count_and_join(rows, *arguments, join=joins.lookup_join):
+        joined.append(rows.count())
+        return join(rows, *arguments)
+
+    joined = []
+    monkeypatch.setattr(joins, "lookup_join", count_and_join)
+    numbers = [*map(str, range(2000)), None]
+    lines = frame(spark, [line(number, 1, 1) for number in numbers * 2])
+    resent = [line(str(number), 2, 5, row_id=number, export_no=1) for number in range(120)]
+    corrected = apply_updates(lines, frame(spark, resent * 2, "customs_updates"))
+    assert "hashpartitioning" not in plan_of(corrected)
+    assert 2 * 120 < sum(joined) < 400, "the re-sent lines and a few false alarms"
+    assert_rows(
+        corrected.select("nro_doc", "fob_usd"),
+        [(number, 5) for number in numbers[:120]] + [(number, 1) for number in numbers[120:]] * 2,
+    )
