@@ -17,6 +17,7 @@ from portledger.operators.ranking import accumulate, number_rows
 from portledger.sinks.batches import BatchLog, KeyedTable
 from portledger.workspace import materialize, measure, shared_folder
 from tests.support.compare import assert_rows, plan_of, setting
+from tests.support.counters import rows_read
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -65,6 +66,14 @@ def test_a_salted_join_spreads_the_hot_key(spark):
     assert max(sizes.values()) < sizes.total() / 4
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_hot_keys_are_searched_for_unless_the_largest_share_rules_them_out(spark):
+    table, skewed = measure(labels(spark), "labels"), skewed_rows(spark)
+    even = materialize(skewed.where("key > 0"), "even")
+    assert rows_read(spark, lambda: lookup_join(even, table, ["key"], max_share=1 / 498)) == 0
+    assert "_salt" in plan_of(lookup_join(skewed, table, ["key"], max_share=0.34))
+
+
 def test_running_aggregates_carry_across_ranges(spark):
     draw = random.Random(1)
     rows = [(draw.choice([None, None, 1, 1, 1, 2, n]), n, draw.randint(-9, 99)) for n in range(900)]
@@ -127,6 +136,23 @@ def test_interval_matches_equal_those_of_all_pairs(spark):
     assert_rows(matches_within(*frames, ["key"], 5), expected)
 
 
+@pytest.mark.parametrize("threshold", ["10MB", "-1"])
+def test_interval_matches_with_nulls_repeated_ids_and_no_rows(spark, threshold):
+    probes, targets = (
+        spark.createDataFrame(rows, "row_id long, key string, time long")
+        for rows in (
+            [(1, "a", 0), (1, "a", 0), (2, None, 0), (3, "a", None), (4, "", 0), (5, "b", 0)],
+            [(7, "a", 1), (7, "a", 1), (6, None, 0), (8, "", 5), (9, "", 6), (5, "c", 0)],
+        )
+    )
+    expected = [(1, 2, 7), (1, 2, 7), (2, 0, None), (3, 0, None), (4, 1, 8), (5, 0, None)]
+    unmatched = [(row_id, 0, None) for row_id, *_ in expected]
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", threshold):
+        assert_rows(matches_within(probes, targets, ["key"], 5), expected)
+        assert_rows(matches_within(probes, targets.limit(0), ["key"], 5), unmatched)
+        assert_rows(matches_within(probes.limit(0), targets, ["key"], 5), [])
+
+
 def test_components_of_a_long_chain_a_star_and_loners(spark):
     chain = [(n, n + 1) for n in range(1499)]
     star = [(n, 1500) for n in range(1501, 2500)]

@@ -15,6 +15,7 @@ from portledger.streaming.report import LiveFacts, LiveMonthlyLayer, LiveTopImpo
 from portledger.streaming.tracking import ArrivalMonitor, DeclarationVersions, TradeLinks
 from portledger.workspace import shared_folder
 from tests.support.compare import assert_matches_sql, assert_rows, setting
+from tests.support.counters import rows_read, rows_shuffled
 from tests.support.tables import frame, write_tables
 from tests.support.workbooks import export
 
@@ -117,6 +118,28 @@ def test_a_secondary_line_is_matched_when_its_primary_comes(spark, tmp_path):
     assert_rows(deliver(job, [line(5, noon + week)], []), [(1, 2, 5)])
 
 
+@pytest.mark.parametrize("threshold", ["10MB", "-1"])
+def test_blank_repeated_and_undated_lines_are_matched_across_batches(spark, tmp_path, threshold):
+    blank, undated = {"row_id": 1}, {"row_id": 2, "received_at": None}
+    empty_text = {"row_id": 3, "nro_doc": ""}
+    job = SecondaryMatches(spark, str(tmp_path))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", threshold):
+        assert_rows(deliver(job, [], []), [])
+        first = deliver(job, [undated], [blank, blank, undated, empty_text])
+        assert_rows(first, [(1, 0, None), (3, 0, None)])
+        assert_rows(deliver(job, [blank, blank], []), [(1, 2, 1), (3, 0, None)])
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_large_batch_is_not_read_again_for_each_step_of_the_match(spark, tmp_path):
+    primary = [{"nro_doc": str(n)} for n in range(2_000)]
+    out_of_reach = {"nro_doc": "0", "received_at": datetime(2024, 1, 9)}
+    job = SecondaryMatches(spark, str(tmp_path))
+    n_read = rows_read(spark, lambda: deliver(job, [*primary, out_of_reach], primary[:10]))
+    assert len(primary) < n_read < 4 * len(primary), "to log it, to find hot lines and to join"
+    assert_rows(job.read(), [(n, 1, n) for n in range(1, 11)])
+
+
 def test_days_are_utc_in_any_session_time_zone(spark, tmp_path):
     line = {"importador": "A", "proveedor": "B", "received_at": datetime(2024, 3, 31, 23, 30)}
     data_dir = write_tables(tmp_path, customs_lines=[line])
@@ -184,15 +207,6 @@ def test_a_stopped_backfill_gives_each_line_once(spark, tmp_path, monkeypatch):
     assert_rows(job.backfill(lines).select("row_id"), [(n,) for n in range(1, 21)])
 
 
-def rows_shuffled(spark, action):
-    context = spark.sparkContext._jsc.sc()
-    first = context.dagScheduler().nextStageId()
-    action()
-    context.listenerBus().waitUntilEmpty()
-    stages = range(first, context.dagScheduler().nextStageId())
-    return sum(context.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in stages)
-
-
 def scratch_tables(spark):
     return set(filesystem.matching(spark, f"{shared_folder(spark)}/portledger-*/*"))
 
