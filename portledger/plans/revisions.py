declaration_upsert: split the stored lines in one join

Symptom: An upsert too large to broadcast scanned the touched parts of the table four times and shuffled their lines three times.
Evidence: On 1,500,000 lines a semi join for the replaced lines and an anti join for the others each made its own hot-key pass, scanned 1,485,072 rows again and shuffled 171 MB.
Fix: One left join marks the lines and one write puts them in the table's new carried folder, split by the mark; the re-sent lines are written last and complete the version. Existing tables stay readable, but after an upsert their readers need this code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 690 -> 765 s, shuffle 3.70 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 2.62 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 268 -> 252 MB; at 6 GB of input CPU 3561 -> 2725 s, shuffle 43.00 -> 32.83 GB, spill 0.00 -> 0.00 GB, read 22.29 -> 16.29 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 558 -> 558 MB; with hot keys, at 1 GB of input CPU 758 -> 625 s, shuffle 3.86 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 2.62 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -57,8 +57,9 @@ class DeclarationTable:
     """A stored table of lines in which whole declarations are replaced or added.
 
     Lines are dealt into parts by their declaration number. An upsert reads only the parts that it
-    touches and writes them anew as the next version, which counts once it is complete. The table
-    is the newest copy of each part, so reading it needs no join. One writer at a time is assumed.
+    touches and writes them anew as the next version: first the lines that it carries over, then
+    those of the re-sent declarations, which complete the version and make it count. The table is
+    the newest copy of each part, so reading it needs no join. One writer at a time is assumed.
     """
 
     spark: SparkSession
@@ -83,7 +84,7 @@ class DeclarationTable:
             no_export = F.lit(None).cast("int").alias("export_no")
             lines = require_columns(lines, ("row_id", *fields)).select("row_id", no_export, *fields)
             table._quarantine.write(0, lines.limit(0))
-            table._write(0, lines)
+            table._write(table._versions, 0, lines)
         return table
 
     @property
@@ -100,20 +101,20 @@ class DeclarationTable:
         updates = require_columns(updates, columns).select(*columns)
         numbered = updates.where(filled("nro_doc"))
         with scratch(self.spark):
-            sent = numbered.select("nro_doc").distinct()
+            sent = numbered.groupBy("nro_doc").agg(F.max("export_no").alias("export_no"))
             sent = measure(sent, "declarations", parts=F.collect_set(self._part))
-            stored = self._read(version - 1, set(sent.statistics["parts"]))
-            before = materialize(lookup_join(stored, sent, ["nro_doc"], "left_semi"), "replaced")
-            known = before.unionByName(numbered)
-            after = newest_lines(known, newest_exports(known)).withColumn("sign", F.lit(1))
+            before = self._carry_over(version, sent)
+            # Primary lines yield to any export; only those of earlier updates can still be newest.
+            revised = before.where(filled("export_no"))
+            newest = newest_exports(revised.select("nro_doc", "export_no").unionByName(sent.rows))
+            after = newest_lines(revised.unionByName(numbered), newest).withColumn("sign", F.lit(1))
             changes = before.withColumn("sign", F.lit(-1)).unionByName(after)
             changes, _ = run_together(
                 self.spark,
                 lambda: self._changes.write(version, changes),
                 lambda: self._quarantine.write(version, updates.where(~filled("nro_doc"))),
             )
-            untouched = lookup_join(stored, sent, ["nro_doc"], "left_anti")
-            self._write(version, untouched.unionByName(changes.where("sign = 1").drop("sign")))
+            self._write(self._versions, version, changes.where("sign = 1").drop("sign"))
         return version
 
     def lines(self, version: int | None = None) -> DataFrame:
@@ -132,19 +133,37 @@ class DeclarationTable:
         """The update rows that had no document number, each once."""
         return self._quarantine.read(schema=self._schema).drop("batch").distinct()
 
+    def _carry_over(self, version: int, sent: SizedTable) -> DataFrame:
+        """Split the touched parts in one join, and return the stored lines of `sent` declarations.
+
+        All other lines of those parts are thereby in place for `version`.
+        """
+        stored = self._read(version - 1, set(sent.statistics["parts"]))
+        marks = sent.select("nro_doc", F.lit(True).alias("resent"))
+        marked = lookup_join(stored, marks, ["nro_doc"], "left").fillna({"resent": False})
+        written = self._write(self._carried, version, marked, "resent")
+        return written.where("resent").drop("resent", "part")
+
     def _read(self, version: int, parts: set[int] | None = None) -> DataFrame:
-        copies = filesystem.matching(self.spark, f"{self._versions.path}/batch=*/part=*")
-        placed = ((*map(int, re.findall(r"=(-?\d+)", copy)[-2:]), copy) for copy in copies)
-        newest = {part: copy for number, part, copy in sorted(placed) if number <= version}
-        folders = [copy for part, copy in newest.items() if parts is None or part in parts]
+        copies = [
+            *filesystem.matching(self.spark, f"{self._versions.path}/batch=*/part=*"),
+            *filesystem.matching(self.spark, f"{self._carried.path}/batch=*/resent=false/part=*"),
+        ]
+        placed = sorted((*map(int, re.findall(r"=(-?\d+)", copy)[-2:]), copy) for copy in copies)
+        newest = {part: number for number, part, _ in placed if number <= version}
+        folders = [
+            copy
+            for number, part, copy in placed
+            if number == newest.get(part) and (parts is None or part in parts)
+        ]
         if not folders:
             return empty_frame(self.spark, self._schema)
         return self.spark.read.schema(self._schema).parquet(*folders)
 
-    def _write(self, version: int, lines: DataFrame) -> None:
+    def _write(self, log: BatchLog, version: int, lines: DataFrame, *split_by: str) -> DataFrame:
         # Rebalancing gives a part few files, but cuts one with a huge declaration into many.
         parted = lines.withColumn("part", self._part).hint("rebalance", "part")
-        self._versions.write(version, parted, "part")
+        return log.write(version, parted, *split_by, "part")
 
     @cached_property
     def _part(self) -> Column:
@@ -160,6 +179,10 @@ class DeclarationTable:
     def _versions(self) -> BatchLog:
         return BatchLog(self.spark, f"{self.path}/versions")
 
+    @property
+    def _carried(self) -> BatchLog:
+        return BatchLog(self.spark, f"{self.path}/carried")
+
     @property
     def _changes(self) -> BatchLog:
         return BatchLog(self.spark, f"{self.path}/changes")

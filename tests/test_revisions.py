@@ -7,7 +7,9 @@ from portledger.functions.tariffs import OTHER
 from portledger.operators import joins
 from portledger.plans.merge import merge_exports, write_merged
 from portledger.plans.revisions import DeclarationTable, MonthlyLayer, apply_updates
-from tests.support.compare import assert_rows, plan_of
+from portledger.sinks.batches import BatchLog
+from tests.support.compare import assert_rows, plan_of, setting
+from tests.support.counters import rows_read
 from tests.support.tables import frame
 
 
@@ -84,9 +86,59 @@ def test_one_declaration_reads_and_rewrites_one_part(spark, tmp_path):
             file.write_bytes(b"spoilt")
     layer.apply(frame(spark, [line("7", 2, 5, export_no=1)], "customs_updates"))
     assert spark.read.parquet(f"{tmp_path}/lines/versions/batch=1").count() < 150
+    assert spark.read.parquet(f"{tmp_path}/lines/carried/batch=1").count() < 150
     assert_rows(layer.read().select("mes", "fob_usd"), [(1, 1_999), (2, 5)])
 
 
+@pytest.mark.parametrize("threshold, passes", [("10MB", 1), ("-1", 2)])
+def test_an_upsert_joins_the_stored_lines_once(spark, tmp_path, threshold, passes):
+    """A shuffled join takes one more pass, over the numbers alone, to find huge declarations."""
+    lines = [line(str(n), 1, 1) for n in range(2_000)]
+    table = DeclarationTable.create(frame(spark, lines), str(tmp_path), n_parts=1)
+    updates = frame(spark, [line("7", 2, 5, export_no=1)], "customs_updates")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", threshold):
+        assert rows_read(spark, lambda: table.upsert(updates)) // len(lines) == passes
+    assert_rows(table.lines().groupBy("origin").count(), [("primary", 1_999), ("update", 1)])
+
+
+@pytest.mark.parametrize("threshold", ["10MB", "-1"])
+def test_an_upsert_of_null_empty_and_repeated_rows(spark, tmp_path, threshold):
+    stored = [{"row_id": n, "nro_doc": doc} for n, doc in enumerate([None, "", "A", "a", "B"])]
+    sent = [
+        {"row_id": n, "nro_doc": doc, "export_no": export_no}
+        for n, (doc, export_no) in enumerate([(None, 1), ("", 1), ("A", 1), ("A", 2), ("B", None)])
+    ]
+    table = DeclarationTable.create(frame(spark, stored * 2), str(tmp_path), n_parts=1)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", threshold):
+        for updates in (sent * 2, []):
+            table.upsert(frame(spark, updates, "customs_updates"))
+            assert_rows(
+                table.lines().select("origin", "row_id"),
+                [("primary", 0), ("primary", 3)] * 2 + [("update", 1), ("update", 3)],
+            )
+    assert_rows(table.quarantined().select("row_id"), [(0,)])
+    assert_rows(
+        table.difference(0, 2).select("sign", "row_id"),
+        [(-1, 1), (-1, 2), (-1, 4)] * 2 + [(1, 1), (1, 3)],
+    )
+
+
+def test_lines_carried_over_by_a_stopped_upsert_do_not_count(spark, tmp_path, monkeypatch):
+    def write_then_stop(*arguments, write=BatchLog.write):
+        write(*arguments)
+        raise InterruptedError
+
+    table = DeclarationTable.create(frame(spark, PRIMARY), str(tmp_path))
+    primary = [("primary", n) for n in range(1, 5)]
+    updates = frame(spark, [line(str(n), 1, 1, export_no=1) for n in range(99)], "customs_updates")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(BatchLog, "write", write_then_stop)
+        table.upsert(updates.unionByName(instalment(spark, 0)))
+    assert_rows(table.lines().select("origin", "row_id"), primary)
+    assert table.upsert(updates.where("row_id = 1")) == 1
+    assert_rows(table.lines().select("origin", "row_id"), [*primary, ("update", 1)])
+
+
 @pytest.mark.usefixtures("no_broadcast")
 def test_lines_that_no_update_touches_are_not_shuffled(spark, monkeypatch):
     def count_and_join(rows, *arguments, join=joins.lookup_join):
