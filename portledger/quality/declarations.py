@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from portledger.functions.measures import as_doubles, filled, line_count, total, totals
+from portledger.schema import TEXT_FIELDS
+from portledger.session import shuffle_partitions
 
 # Fields that should be the same on all lines of a declaration.
 HEADER_FIELDS = ("anio", "mes", "importador", "aduana", "peso_kg")
@@ -14,18 +16,35 @@ HEADER_FIELDS = ("anio", "mes", "importador", "aduana", "peso_kg")
 
 def declaration_totals(enriched: DataFrame) -> DataFrame:
     """One row per document number: its sums, its weight once, and whether headers disagree."""
-    # Comparing hashes keeps the aggregate fixed-width; a minimum of texts would force a sort.
-    hashes = [F.when(filled(name), F.xxhash64(name)) for name in HEADER_FIELDS]
-    disagreement = reduce(operator.or_, (F.min(value) != F.max(value) for value in hashes))
-    declarations = (
+    # Hashing the texts keeps the aggregates fixed-width; a minimum of texts would force a sort.
+    texts = [name for name in HEADER_FIELDS if name in TEXT_FIELDS]
+    differing = (F.min(name) != F.max(name) for name in HEADER_FIELDS)
+    disagreement = F.coalesce(reduce(operator.or_, differing), F.lit(False))
+    # A distinct count would carry all minima, maxima and unfinished sums through both shuffles.
+    # Settling each tariff code first leaves one value per field for the second.
+    by_code = (
         enriched.where(filled("nro_doc"))
-        .groupBy("nro_doc")
+        .withColumns({name: F.when(filled(name), F.xxhash64(name)) for name in texts})
+        .groupBy("nro_doc", "partida")
         .agg(
+            filled("partida").alias("has_code"),
+            disagreement.alias("conflicting"),
             line_count(),
-            F.count_distinct("partida").alias("n_partidas"),
+            *(F.max(name).alias(name) for name in HEADER_FIELDS),
+            *totals("fob_usd", "cantidad_litros"),
+        )
+    )
+    # However many lines a declaration has, only one row per code is left. Those lie in different
+    # tasks, so aggregating them before the shuffle would take memory and save next to nothing.
+    declarations = (
+        by_code.repartition(shuffle_partitions(enriched.sparkSession), "nro_doc")
+        .groupBy("nro_doc")
+        .agg(
+            *totals("n_lines"),
+            F.count_if("has_code").alias("n_partidas"),
             *totals("fob_usd", "cantidad_litros"),
             F.max("peso_kg").alias("peso_kg"),
-            F.coalesce(disagreement, F.lit(False)).alias("conflicting"),
+            (disagreement | (F.count_if("conflicting") > 0)).alias("conflicting"),
         )
     )
     return as_doubles(declarations, "fob_usd", "cantidad_litros", "peso_kg")

@@ -102,6 +102,14 @@ def test_the_top_three_of_a_market_are_cut_before_the_shuffle(spark, sample_dir)
     assert re.search(r"WindowGroupLimit .* 3, Partial", plan)
 
 
+def test_declarations_are_shuffled_narrow_and_never_sorted(spark, sample_dir):
+    plan = plan_of(QUERIES["declaration_totals"](spark, sample_dir))
+    assert "merge_" not in plan, "unfinished aggregates must not cross a second shuffle"
+    assert set(re.findall(r"xxhash64\((\w+)", plan)) == {"importador", "aduana"}
+    assert "partial_sum" in plan.rpartition("Exchange")[2], "lines are combined where they lie"
+    assert plan.count("FileScan") == 1 and not re.search("Sort|ObjectHashAggregate", plan)
+
+
 @pytest.mark.parametrize("name", ["competitor_matrix", "formulation_mix"])
 def test_descriptions_are_searched_for_brands_once(spark, awkward_dir, name):
     plan = plan_of(QUERIES[name](spark, awkward_dir))
